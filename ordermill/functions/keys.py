@@ -16,13 +16,3 @@ def key_text(column: str) -> Column:
 def surrogate_key(*columns: str) -> Column:
     """The hex MD5 of the columns' text, the same on every run and every cluster."""
     return F.md5(F.concat_ws(KEY_SEPARATOR, *map(key_text, columns)))
-
-
-def month_key(day: Column) -> Column:
-    """The number yyyymm."""
-    return F.year(day) * 100 + F.month(day)
-
-
-def date_key(day: Column) -> Column:
-    """The number yyyymmdd."""
-    return month_key(day) * 100 + F.dayofmonth(day)

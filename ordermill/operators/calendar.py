@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.keys import date_key, month_key
 from ordermill.rules import DEFAULT_RULES, Rules
 
 # English names in calendar order. Weeks start on Sunday, which is day 0.
-MONTH_NAMES = "January February March April May June July August September October November December".split()
-DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
+MONTH_NAMES = tuple("January February March April May June July August September October November December".split())
+DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 _NAMES_IN_ORDER = {
     "month_name": MONTH_NAMES,
@@ -28,42 +27,40 @@ def date_spine(rows: DataFrame, column: str) -> DataFrame:
     return offsets.select(F.date_add(F.to_date(F.lit(start.isoformat())), F.col("id").cast("int")).alias("date_day"))
 
 
-def fiscal_periods(day: Column, start_month: int) -> dict[str, Column]:
-    """The fiscal year, named for the year in which it starts, and the month within it."""
-    shifted = F.add_months(day, 1 - start_month)
-    return {"fiscal_year": F.year(shifted), "fiscal_month_number": F.month(shifted)}
+def fiscal_periods(day: str, start_month: int) -> dict[str, str]:
+    """SQL expressions for the fiscal year, named for the year in which it starts, and the month within it."""
+    shifted = f"add_months({day}, {1 - start_month})"
+    return {"fiscal_year": f"year({shifted})", "fiscal_month_number": f"month({shifted})"}
 
 
-def calendar_attributes(day: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
-    """Every column of the calendar dimension as a function of the day."""
-    day_of_week = F.dayofweek(day) - 1
+def calendar_attributes(day: str, rules: Rules = DEFAULT_RULES) -> dict[str, str]:
+    """Every column of the calendar dimension as a SQL expression over the date column `day`."""
     return {
-        "date_key": date_key(day),
+        "date_key": f"year({day}) * 10000 + month({day}) * 100 + day({day})",
         "date_day": day,
-        "calendar_year": F.year(day),
-        "calendar_quarter": F.quarter(day),
-        "month_number": F.month(day),
-        "month_name": F.get(F.lit(MONTH_NAMES), F.month(day) - 1),
-        "month_short": F.monthname(day),
-        "month_start": F.trunc(day, "month"),
-        "year_month_key": month_key(day),
-        "iso_week": F.weekofyear(day),
-        "day_of_week": day_of_week,
-        "day_name": F.get(F.lit(DAY_NAMES), day_of_week),
-        "is_weekend": day_of_week.isin(0, 6),
+        "calendar_year": f"year({day})",
+        "calendar_quarter": f"quarter({day})",
+        "month_number": f"month({day})",
+        "month_name": f"element_at(array{MONTH_NAMES}, month({day}))",
+        "month_short": f"monthname({day})",
+        "month_start": f"trunc({day}, 'month')",
+        "year_month_key": f"year({day}) * 100 + month({day})",
+        "iso_week": f"weekofyear({day})",
+        "day_of_week": f"dayofweek({day}) - 1",
+        "day_name": f"element_at(array{DAY_NAMES}, dayofweek({day}))",
+        "is_weekend": f"dayofweek({day}) in (1, 7)",
         **fiscal_periods(day, rules.fiscal_start_month),
     }
 
 
 def build_date_dim(spine: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The calendar dimension for the days of a `date_spine`."""
-    attributes = calendar_attributes(F.col("date_day"), rules)
-    return spine.select(*(value.alias(name) for name, value in attributes.items()))
+    return spine.selectExpr(*(f"{value} as {name}" for name, value in calendar_attributes("date_day", rules).items()))
 
 
 def calendar_order(*columns: str) -> list[Column]:
     """Sort keys for the columns that put month and day names in calendar order, not in alphabetical order."""
     return [
-        F.array_position(F.lit(_NAMES_IN_ORDER[name]), F.col(name)) if name in _NAMES_IN_ORDER else F.col(name)
+        F.array_position(F.lit(list(_NAMES_IN_ORDER[name])), F.col(name)) if name in _NAMES_IN_ORDER else F.col(name)
         for name in columns
     ]

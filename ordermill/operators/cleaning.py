@@ -94,24 +94,34 @@ def route_guests(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return lines.withColumns({"customer_key": customer_key, "is_guest": F.isnull("customer_id")})
 
 
-def conform_lines(survivors: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The kept lines: the survivors that are products. Cancellations, zero prices and gaps in a line all stay."""
-    products = interpret_lines(survivors, rules).where(~F.col("is_non_product"))
-    conformed = route_guests(products, rules).withColumns(
+def _with_silver_columns(lines: DataFrame, rules: Rules) -> DataFrame:
+    return route_guests(interpret_lines(lines, rules), rules).withColumns(
         {
             "order_line_key": surrogate_key(*LINE_KEY),
             "invoice_date": F.to_date("invoice_ts"),
             "was_duplicated": F.col("copies") > 1,
         }
     )
-    return conformed.select(*(name for name in column_names(KEPT_LINES) if name in conformed.columns))
 
 
-def quarantine_lines(ranked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The ranked rows that are not kept, with a `reject_reason`. A surplus copy of a fee counts as a duplicate."""
+def judge_lines(ranked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every ranked row with the columns of both silver tables. Its `reject_reason` is null if it is kept.
+
+    A surplus copy of a fee counts as a duplicate, so three equal fee rows give two duplicates and one non-product.
+    """
     reason = F.when(~F.col("is_survivor"), EXACT_DUPLICATE).when(F.col("is_non_product"), NON_PRODUCT)
-    judged = interpret_lines(ranked, rules).withColumn("reject_reason", reason)
-    return judged.where(F.isnotnull("reject_reason")).select(*column_names(REJECTED_LINES))
+    return _with_silver_columns(ranked, rules).withColumn("reject_reason", reason)
+
+
+def conform_lines(survivors: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The kept lines: the survivors that are products. Cancellations, zero prices and gaps in a line all stay."""
+    products = _with_silver_columns(survivors, rules).where(~F.col("is_non_product"))
+    return products.select(*(name for name in column_names(KEPT_LINES) if name in products.columns))
+
+
+def quarantine_lines(ranked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ranked rows that are not kept, each with its `reject_reason`."""
+    return judge_lines(ranked, rules).where(F.isnotnull("reject_reason")).select(*column_names(REJECTED_LINES))
 
 
 def _product_survivors(bronze: DataFrame, rules: Rules) -> DataFrame:
@@ -123,6 +133,15 @@ def kept_lines(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return conform_lines(_product_survivors(bronze, rules), rules)
 
 
+def kept_lines_with_copies(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each kept line as often as it landed, with only the columns that all its copies share.
+
+    This takes no shuffle, and serves whatever repeats cannot change: distinct counts, first and last dates.
+    """
+    copies = stage_lines(bronze, rules).select(*DUPLICATE_KEY, F.lit(1).alias("copies"))
+    return conform_lines(copies, rules).drop("was_duplicated")
+
+
 def shared_kept_lines(
     bronze: DataFrame, rules: Rules = DEFAULT_RULES, details: Sequence[str] = COPY_DETAILS
 ) -> DataFrame:

@@ -9,10 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.keys import date_key, surrogate_key
+from ordermill.functions.keys import surrogate_key
 from ordermill.functions.numbers import MONEY, or_zero, rounded_quotient
 from ordermill.functions.ordering import latest_first, nulls_last
-from ordermill.operators.calendar import build_date_dim, date_spine
+from ordermill.operators.calendar import build_date_dim, calendar_attributes, date_spine
 from ordermill.operators.staging import is_line_type
 from ordermill.rules import CANCELLATION, DEFAULT_RULES, SALE, Rules
 from ordermill.sources.schemas import DIM_COUNTRY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT, column_names
@@ -37,7 +37,7 @@ def with_fact_columns(kept: DataFrame) -> DataFrame:
     """The kept lines with the fact's split amounts and dimension keys added. The country is the order's own."""
     return split_by_line_type(kept).withColumns(
         {
-            "date_key": date_key(F.col("invoice_date")),
+            "date_key": F.expr(calendar_attributes("invoice_date")["date_key"]),
             "customer_key_sk": surrogate_key("customer_key"),
             "product_key": surrogate_key("stock_code"),
             "country_key": surrogate_key("country"),

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import MONEY
 from ordermill.operators.checks import Check, Tables, gold_checks, list_violations, run_checks, silver_checks
-from ordermill.operators.cleaning import conform_lines, quarantine_lines, rank_duplicates, stage_for_cleaning
+from ordermill.operators.cleaning import judge_lines, rank_duplicates, stage_for_cleaning
 from ordermill.operators.joins import stack
 from ordermill.operators.staging import stage_lines
 from ordermill.operators.star import build_gold_table
 from ordermill.rules import DEFAULT_RULES, Rules
+from ordermill.semantic import SalesModel
 from ordermill.sources.schemas import FACT, GOLD_TABLES, KEPT_LINES, REJECTED_LINES, SCHEMAS, SILVER_TABLES, STAGING
-from ordermill.sources.store import Table, TableStore
+from ordermill.sources.store import SECTION, Table, TableStore
 
-LAYERS = {"silver": SILVER_TABLES, "gold": GOLD_TABLES}
+SILVER = "silver"
+GOLD = "gold"
+LAYERS = {SILVER: SILVER_TABLES, GOLD: GOLD_TABLES}
 
 # The files of each load that silver holds, so that none is taken in twice.
 MERGED_LOADS = "merged_loads"
@@ -24,11 +27,14 @@ LOAD_KEY = ("loaded_at", "source_file", "source_sha256")
 
 _CHECK_LABELS = "table_name string, check_name string, column_name string"
 _TABLES = {
+    SILVER: Table(
+        SILVER, f"{SCHEMAS[KEPT_LINES]}, reject_reason string, {SECTION} string", by_month=True, has_sections=True
+    ),
     **{
-        name: Table(f"{layer}/{name}", SCHEMAS[name], by_month=name in (KEPT_LINES, REJECTED_LINES, FACT))
-        for layer, names in LAYERS.items()
-        for name in names
+        name: Table(f"{SILVER}/{SECTION}={name}", SCHEMAS[name], by_month=True, section_of=SILVER)
+        for name in SILVER_TABLES
     },
+    **{name: Table(f"{GOLD}/{name}", SCHEMAS[name], by_month=name == FACT) for name in GOLD_TABLES},
     **{
         f"{layer}_{kind}": Table(f"audit/{layer}_{kind}", f"{_CHECK_LABELS}, {columns}")
         for layer in LAYERS
@@ -51,6 +57,10 @@ class Warehouse(TableStore):
         """The five gold tables."""
         return {name: self.read(name) for name in GOLD_TABLES}
 
+    def model(self) -> SalesModel:
+        """The star for queries. Those that filter on the calendar read only the months of the fact that they need."""
+        return SalesModel({name: self.read(name, keep_month=True) for name in GOLD_TABLES})
+
 
 class LayerResult(NamedTuple):
     """The checks that ran on a layer and those of them that failed."""
@@ -64,25 +74,22 @@ def count_loads(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(*LOAD_KEY).agg(F.count("*").alias("row_count"))
 
 
+def silver_rows(ranked: DataFrame, rules: Rules) -> DataFrame:
+    """The ranked rows, each addressed to one of the two silver tables."""
+    section = F.when(F.isnull("reject_reason"), KEPT_LINES).otherwise(REJECTED_LINES)
+    return judge_lines(ranked, rules).withColumn(SECTION, section)
+
+
 def store_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Replace the kept lines and the quarantine. Duplicates are ranked once for both."""
-    rules = warehouse.rules
-    ranked = rank_duplicates(stage_for_cleaning(bronze, rules), in_time_order=True).persist()
-    try:
-        contents = {
-            KEPT_LINES: conform_lines(ranked.where("is_survivor"), rules),
-            REJECTED_LINES: quarantine_lines(ranked, rules),
-            MERGED_LOADS: count_loads(bronze),
-        }
-        warehouse.replace(contents, in_time_order=[KEPT_LINES])
-    finally:
-        ranked.unpersist()
+    """Replace the kept lines and the quarantine in one shuffle and one write, so that they can never disagree."""
+    ranked = rank_duplicates(stage_for_cleaning(bronze, warehouse.rules), in_time_order=True)
+    warehouse.replace({SILVER: silver_rows(ranked, warehouse.rules), MERGED_LOADS: count_loads(bronze)})
 
 
 def store_gold(warehouse: Warehouse, tables: Sequence[str] = GOLD_TABLES) -> None:
     """Replace gold tables, building them from the stored kept lines alone."""
     kept = warehouse.read(KEPT_LINES)
-    warehouse.replace({name: build_gold_table(name, kept, warehouse.rules) for name in tables}, in_time_order=[FACT])
+    warehouse.replace({name: build_gold_table(name, kept, warehouse.rules) for name in tables})
 
 
 def _check_layer(warehouse: Warehouse, layer: str, checks: Sequence[Check], tables: Tables) -> LayerResult:
@@ -97,13 +104,13 @@ def _check_layer(warehouse: Warehouse, layer: str, checks: Sequence[Check], tabl
 def check_silver(warehouse: Warehouse, bronze: DataFrame) -> LayerResult:
     """Check the stored silver tables, and store the outcome as `silver_checks` and `silver_violations`."""
     tables = {STAGING: stage_lines(bronze, warehouse.rules), **{name: warehouse.read(name) for name in SILVER_TABLES}}
-    return _check_layer(warehouse, "silver", silver_checks(), tables)
+    return _check_layer(warehouse, SILVER, silver_checks(), tables)
 
 
 def check_gold(warehouse: Warehouse) -> LayerResult:
     """Check the stored gold tables, and store the outcome as `gold_checks` and `gold_violations`."""
     tables = {KEPT_LINES: warehouse.read(KEPT_LINES), **warehouse.star()}
-    return _check_layer(warehouse, "gold", gold_checks(warehouse.rules), tables)
+    return _check_layer(warehouse, GOLD, gold_checks(warehouse.rules), tables)
 
 
 def refresh(warehouse: Warehouse, bronze: DataFrame, stop_on_failure: bool = True) -> dict[str, LayerResult]:
@@ -114,10 +121,10 @@ def refresh(warehouse: Warehouse, bronze: DataFrame, stop_on_failure: bool = Tru
     """
     stage_lines(bronze, warehouse.rules).createOrReplaceTempView(STAGING)
     store_silver(warehouse, bronze)
-    results = {"silver": check_silver(warehouse, bronze)}
-    if not (stop_on_failure and results["silver"].failed):
+    results = {SILVER: check_silver(warehouse, bronze)}
+    if not (stop_on_failure and results[SILVER].failed):
         store_gold(warehouse)
-        results["gold"] = check_gold(warehouse)
+        results[GOLD] = check_gold(warehouse)
     return results
 
 

@@ -102,4 +102,4 @@ def stale_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that the measures agree with each other, with the dimensions and with silver."""
     model = LiveSalesModel(inputs.bronze(spark, data_dir))
-    return tie_out.measure_tie_out(model, model.shared_lines)
+    return tie_out.measure_tie_out(model, model.shared_lines())

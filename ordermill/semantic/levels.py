@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEVEL = "_level"
@@ -11,19 +11,26 @@ LEVEL = "_level"
 
 @dataclass(frozen=True)
 class Levels:
-    """The grouping columns of each level. A row's `LEVEL` column is its level's position here."""
+    """The grouping columns of each level. A row holds the position of its level in the column `tag`."""
 
     columns: Sequence[Sequence[str]]
+    tag: str = LEVEL
 
     def __len__(self) -> int:
         return len(self.columns)
 
+    def narrowed(self, columns: Sequence[str], tag: str) -> tuple["Levels", Column]:
+        """The different levels that remain if only these columns count, and which of them a row belongs to."""
+        remaining = [tuple(name for name in columns if name in used) for used in self.columns]
+        different = list(dict.fromkeys(remaining))
+        return Levels(different, tag), F.get(F.lit([different.index(used) for used in remaining]), self.tag)
+
     def blank_unused(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
         """Set those of the columns to null that the row's level does not group by."""
         users = {name: [level for level, used in enumerate(self.columns) if name in used] for name in columns}
         return rows.withColumns(
             {
-                name: F.when(F.col(LEVEL).isin(levels), F.col(name))
+                name: F.when(F.col(self.tag).isin(levels), F.col(name))
                 for name, levels in users.items()
                 if len(levels) < len(self)
             }
@@ -32,4 +39,4 @@ class Levels:
     def expand(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
         """A copy of each row for each level."""
         level = F.explode(F.lit(list(range(len(self))))) if len(self) > 1 else F.lit(0)
-        return self.blank_unused(rows.withColumn(LEVEL, level), columns)
+        return self.blank_unused(rows.withColumn(self.tag, level), columns)

@@ -4,16 +4,15 @@ Attributes are written `table.column`, because a name like `country` is on more
 """
 
 import copy
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.calendar import build_date_dim, calendar_attributes, date_spine
-from ordermill.operators.cleaning import kept_lines, shared_kept_lines
+from ordermill.operators.cleaning import kept_lines, kept_lines_with_copies, shared_kept_lines
 from ordermill.operators.joins import prepare_lookup
-from ordermill.operators.staging import is_non_product
 from ordermill.operators.star import build_gold_table, market_flags, with_fact_columns
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.sources.schemas import (
@@ -28,6 +27,7 @@ from ordermill.sources.schemas import (
     column_names,
 )
 from ordermill.sources.scratch import materialize
+from ordermill.sources.store import MONTH, UNDATED, month_partition
 
 ORDER_COUNTRY = f"{DIM_COUNTRY}.country"
 
@@ -51,6 +51,8 @@ def attribute_column(attribute: str) -> str:
 class SalesModel:
     """A stored fact linked to its four stored dimensions. Filters flow from a dimension to the fact, never back."""
 
+    # Whether the fact is laid out by time, so that `skipping_other_days` applies.
+    can_skip_days = True
     # The fact columns that tell customers and products apart.
     _members = {"customer_member": FOREIGN_KEYS[DIM_CUSTOMER], "product_member": FOREIGN_KEYS[DIM_PRODUCT]}
 
@@ -69,6 +71,17 @@ class SalesModel:
         restricted._markets = allowed if self._markets is None else allowed & self._markets
         return restricted
 
+    def skipping_other_days(self, days: DataFrame, first: str, last: str) -> "SalesModel":
+        """A model that need not read the lines dated before the days' lowest `first` or after their highest `last`."""
+        start, end = (F.lit(day).cast("date") for day in days.agg(F.min(first), F.max(last)).first())
+        fact = self._star[FACT].where(F.col("invoice_date").between(start, end) | F.isnull("invoice_date"))
+        if MONTH in fact.columns:
+            month = F.col(MONTH)
+            fact = fact.where(month.between(month_partition(start), month_partition(end)) | (month == UNDATED))
+        narrowed = copy.copy(self)
+        narrowed._star = {**self._star, FACT: fact}
+        return narrowed
+
     def table(self, name: str) -> DataFrame:
         """The visible rows of a gold table."""
         if self._markets is not None and name == FACT:
@@ -80,22 +93,28 @@ class SalesModel:
     def lines(self, attributes: Iterable[str] = ()) -> DataFrame:
         """The visible fact rows with an `attribute_column` per attribute. Only the dimensions named are joined."""
         wanted = dict.fromkeys([*attributes, *([] if self._markets is None else [ORDER_COUNTRY])])
-        on_line = {attribute: self._from_fact_row(*split_attribute(attribute)) for attribute in wanted}
         to_join: dict[str, list[Column]] = {}
-        for attribute in (attribute for attribute, value in on_line.items() if value is None):
+        for attribute in wanted:
             table, column = split_attribute(attribute)
-            to_join.setdefault(table, []).append(F.col(column).alias(attribute_column(attribute)))
+            if self._from_fact_row(table, column) is None:
+                to_join.setdefault(table, []).append(F.col(column).alias(attribute_column(attribute)))
 
-        lines = self._joined_fact(to_join).withColumns(
-            {member: F.col(column) for member, column in self._members.items()}
-            | {attribute_column(attribute): value for attribute, value in on_line.items() if value is not None}
-        )
+        lines = self._with_row_attributes(self._joined_fact(to_join), wanted)
         if self._markets is None:
             return lines
         return lines.where(F.col(attribute_column(ORDER_COUNTRY)).isin(*sorted(self._markets)))
 
+    def lines_with_repeats(self, attributes: Collection[str]) -> DataFrame | None:
+        """Cheaper `lines` in which rows may repeat and columns may be missing, if the model has such a thing."""
+        return None
+
+    def _with_row_attributes(self, fact: DataFrame, attributes: Iterable[str]) -> DataFrame:
+        values = {attribute_column(name): self._from_fact_row(*split_attribute(name)) for name in dict.fromkeys(attributes)}
+        members = {member: F.col(column) for member, column in self._members.items()}
+        return fact.withColumns(members | {name: value for name, value in values.items() if value is not None})
+
     def _whole_table(self, name: str) -> DataFrame:
-        return self._star[name]
+        return self._star[name].select(*column_names(name))
 
     def _from_fact_row(self, table: str, column: str) -> Column | None:
         """The attribute computed from a fact row alone, or None if it takes a join."""
@@ -116,47 +135,64 @@ class LiveSalesModel(SalesModel):
     dimension nor a hashed key. A dimension is built only for its lifetime attributes.
     """
 
+    can_skip_days = False
     _members = {"customer_member": NATURAL_KEYS[DIM_CUSTOMER], "product_member": NATURAL_KEYS[DIM_PRODUCT]}
 
     def __init__(self, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__({})
         self._bronze = bronze
         self._rules = rules
-        self._has_shared_lines = False
+        self._shared_lines: DataFrame | None = None
 
-    @cached_property
     def shared_lines(self) -> DataFrame:
-        """The kept lines, computed once. From the first use on, every query of this model reads them."""
-        self._has_shared_lines = True
-        return shared_kept_lines(self._bronze, self._rules, ("description", "country"))
+        """The kept lines, computed once. From the first call on, every query of this model reads them."""
+        if self._shared_lines is None:
+            self._shared_lines = shared_kept_lines(self._bronze, self._rules, ("description", "country"))
+        return self._shared_lines
+
+    def lines_with_repeats(self, attributes: Collection[str]) -> DataFrame | None:
+        """The product rows without collapsing their copies, unless an attribute depends on which copy survives."""
+
+        def is_same_on_all_copies(table: str, column: str) -> bool:
+            if table == FACT:
+                return column in _CALCULATED or column in self._copies.columns
+            return table != DIM_COUNTRY and self._from_fact_row(table, column) is not None
+
+        is_worthwhile = self._markets is None and self._shared_lines is None
+        if is_worthwhile and all(is_same_on_all_copies(*split_attribute(attribute)) for attribute in attributes):
+            return self._with_row_attributes(self._copies, attributes)
+        return None
 
     @cached_property
-    def _calendar(self) -> DataFrame:
-        # Copies of a line share its time, so the raw product rows span the same years as the kept lines.
-        products = self._bronze.where(~is_non_product(self._rules))
-        return build_date_dim(date_spine(products, "invoice_time"), self._rules)
+    def _copies(self) -> DataFrame:
+        return kept_lines_with_copies(self._bronze, self._rules)
 
     @cached_property
-    def _line_attributes(self) -> dict[str, dict[str, Column]]:
-        return {
-            DIM_DATE: calendar_attributes(F.col("invoice_date"), self._rules),
-            DIM_COUNTRY: {"country": F.col("country"), **market_flags(self._rules)},
-            DIM_CUSTOMER: {"customer_key": F.col("customer_key"), "is_guest": F.col("is_guest")},
-            DIM_PRODUCT: {"stock_code": F.col("stock_code")},
-        }
+    def _fact_read_once(self) -> DataFrame:
+        return with_fact_columns(kept_lines(self._bronze, self._rules))
+
+    @cached_property
+    def _calendar(self) -> DataFrame:
+        return build_date_dim(date_spine(self._copies, "invoice_ts"), self._rules)
 
     def _whole_table(self, name: str) -> DataFrame:
-        return self._calendar if name == DIM_DATE else build_gold_table(name, self.shared_lines, self._rules)
+        return self._calendar if name == DIM_DATE else build_gold_table(name, self.shared_lines(), self._rules)
 
     def _from_fact_row(self, table: str, column: str) -> Column | None:
-        return super()._from_fact_row(table, column) if table == FACT else self._line_attributes[table].get(column)
+        if table == FACT:
+            return super()._from_fact_row(table, column)
+        if table == DIM_DATE:
+            return F.expr(calendar_attributes("invoice_date", self._rules)[column])
+        if column == NATURAL_KEYS[table] or (table, column) == (DIM_CUSTOMER, "is_guest"):
+            return F.col(column)
+        return market_flags(self._rules).get(column) if table == DIM_COUNTRY else None
 
     def _joined_fact(self, columns_by_dimension: Mapping[str, list[Column]]) -> DataFrame:
-        shared = self._has_shared_lines or columns_by_dimension
-        kept = self.shared_lines if shared else kept_lines(self._bronze, self._rules)
-        lines = with_fact_columns(kept)
+        if self._shared_lines is None and not columns_by_dimension:
+            return self._fact_read_once
+        lines = with_fact_columns(self.shared_lines())
         for name, columns in columns_by_dimension.items():
             key = NATURAL_KEYS[name]
             dimension = materialize(self._whole_table(name).select(key, *columns))
-            lines = prepare_lookup(dimension, [key], kept, "left")(lines)
+            lines = prepare_lookup(dimension, [key], self.shared_lines(), "left")(lines)
         return lines

@@ -11,12 +11,12 @@ from ordermill.semantic.levels import LEVEL, Levels
 from ordermill.semantic.measures import Measure, Part, measure_value, name_parts, resolve_measures
 from ordermill.semantic.model import SalesModel, attribute_column, split_attribute
 from ordermill.semantic.periods import TimeCalculation, resolve_calculations
-from ordermill.semantic.tally import Tally, filtered_attributes, matches
+from ordermill.semantic.tally import Tally, matches
 from ordermill.semantic.timeline import Timeline
 from ordermill.sources.schemas import DIM_DATE
 
-# Computes parts from fact rows, grouped by the given columns.
-_Totals = Callable[[DataFrame, Sequence[str], Mapping[Part, str]], DataFrame]
+# Computes the parts of a tally, grouped by the given columns.
+_Totals = Callable[[Tally, Sequence[str]], DataFrame]
 
 
 def _named_levels(levels: Iterable[Sequence[str]]) -> dict[str, Sequence[str]]:
@@ -90,20 +90,31 @@ def output_names(by: Sequence[str] | Mapping[str, str]) -> dict[str, str]:
     }
 
 
+def _is_on_calendar(attribute: str) -> bool:
+    return split_attribute(attribute)[0] == DIM_DATE
+
+
+def _selected_days(model: SalesModel, by: Sequence[str], where: Mapping[str, object]) -> DataFrame:
+    """The days that pass the calendar filters, with the calendar attributes that the query uses."""
+    used = {attribute_column(name): F.col(split_attribute(name)[1]) for name in (*by, *where) if _is_on_calendar(name)}
+    filters = {attribute: test for attribute, test in where.items() if _is_on_calendar(attribute)}
+    return model.table(DIM_DATE).withColumns(used).where(matches(filters))
+
+
 def _evaluate_parts(
     model: SalesModel, parts: Mapping[Part, str], by: Sequence[str], where: Mapping[str, object], totals: _Totals
 ) -> DataFrame:
     """Compute all parts. Those whose own filter replaces a slice of the query are computed without that slice."""
     sliced = {*by, *where}
-    lines = model.lines([*by, *where, *filtered_attributes(parts)])
     parts_by_lifted: dict[frozenset[str], dict[Part, str]] = {frozenset(): {}}
     for part, name in parts.items():
         parts_by_lifted.setdefault(frozenset(sliced.intersection(part.where)), {})[part] = name
 
     cells = None
     for lifted, some_parts in parts_by_lifted.items():
-        visible = lines.where(matches({attribute: test for attribute, test in where.items() if attribute not in lifted}))
-        values = totals(visible, [attribute_column(attribute) for attribute in by if attribute not in lifted], some_parts)
+        groups = [attribute for attribute in by if attribute not in lifted]
+        filters = {attribute: test for attribute, test in where.items() if attribute not in lifted}
+        values = totals(Tally.of(model, some_parts, groups, filters), list(map(attribute_column, groups)))
         keys = [column for column in values.columns if column not in some_parts.values()]
         cells = values if cells is None else null_safe_join(cells, values, keys, "left")
     return cells
@@ -112,17 +123,18 @@ def _evaluate_parts(
 def _without_time(
     model: SalesModel, measures: Sequence[Measure], by: Sequence[str], where: Mapping[str, object], levels: Levels
 ) -> tuple[DataFrame, dict[str, Column]]:
-    def totals(lines: DataFrame, keys: Sequence[str], parts: Mapping[Part, str]) -> DataFrame:
-        tally = Tally.of(lines, keys, parts)
+    def totals(tally: Tally, keys: Sequence[str]) -> DataFrame:
         if keys and len(levels) > 1:
             tally = tally.compact(keys)
         grand_totals = [
-            lines.sparkSession.range(1, numPartitions=1).select(F.lit(level).alias(LEVEL))
+            tally.amounts.sparkSession.range(1, numPartitions=1).select(F.lit(level).alias(LEVEL))
             for level, columns in enumerate(levels.columns)
             if not columns
         ]
         return tally.map(lambda rows: levels.expand(rows, keys)).total([LEVEL, *keys], always=grand_totals)
 
+    if model.can_skip_days and any(map(_is_on_calendar, where)):
+        model = model.skipping_other_days(_selected_days(model, (), where), "date_day", "date_day")
     parts = name_parts(measures)
     cells = _evaluate_parts(model, parts, by, where, totals)
     return cells, {measure.name: measure_value(measure, parts) for measure in measures}
@@ -137,19 +149,15 @@ def _over_time(
     calculations: Sequence[TimeCalculation],
     plain_names: bool,
 ) -> tuple[DataFrame, dict[str, Column]]:
-    on_calendar = {attribute for attribute in (*by, *where) if split_attribute(attribute)[0] == DIM_DATE}
-    days = (
-        model.table(DIM_DATE)
-        .withColumns({attribute_column(attribute): F.col(split_attribute(attribute)[1]) for attribute in on_calendar})
-        .where(matches({attribute: test for attribute, test in where.items() if attribute in on_calendar}))
-    )
     periods = list(dict.fromkeys(period for calculation in calculations for period in calculation.periods))
-    cell_columns = [attribute_column(attribute) for attribute in by if attribute in on_calendar]
-    timeline = Timeline.of(days, cell_columns, levels, periods)
+    cell_columns = [attribute_column(attribute) for attribute in by if _is_on_calendar(attribute)]
+    timeline = Timeline(_selected_days(model, by, where), cell_columns, levels, periods)
+    if model.can_skip_days and any(map(_is_on_calendar, where)):
+        model = model.skipping_other_days(timeline.spans, "first_day", "last_day")
 
     parts = name_parts(measures)
-    groups = [attribute for attribute in by if attribute not in on_calendar]
-    filters = {attribute: test for attribute, test in where.items() if attribute not in on_calendar}
+    groups = [attribute for attribute in by if not _is_on_calendar(attribute)]
+    filters = {attribute: test for attribute, test in where.items() if not _is_on_calendar(attribute)}
     cells = _evaluate_parts(model, parts, groups, filters, timeline.totals)
 
     parts_by_period = {periods[0]: parts}

@@ -11,11 +11,11 @@ from ordermill.semantic.measures import DistinctCount, Measure, Part, measure_va
 from ordermill.semantic.model import ORDER_COUNTRY, SalesModel, attribute_column
 from ordermill.semantic.periods import TIME_CALCULATIONS
 from ordermill.semantic.security import markets_by_user
-from ordermill.semantic.tally import COUNTED_IN, Tally, filtered_attributes
+from ordermill.semantic.tally import COUNTED_IN, Tally
 from ordermill.sources.schemas import DIM_DATE
 from ordermill.sources.scratch import materialize
 
-_COUNTRY = attribute_column(ORDER_COUNTRY)
+_LINE_TYPE = "fct_sales.line_type"
 _MOST_PERIODS = max(len(calculation.periods) for calculation in TIME_CALCULATIONS.values())
 
 
@@ -95,18 +95,18 @@ def answer_requests(
         counted_in = F.col(COUNTED_IN) if COUNTED_IN in rows.columns else F.lit(None).cast("string")
         return rows.withColumns({"month": month_start("invoice_date"), COUNTED_IN: counted_in})
 
-    lines = model.lines([ORDER_COUNTRY, *filtered_attributes(parts)]).where(F.isnotnull("invoice_date"))
-    deliver = prepare_lookup(subscriptions, ["month", COUNTED_IN], addressed(lines))
+    tally = Tally.of(model, parts, [ORDER_COUNTRY, _LINE_TYPE], where={"fct_sales.invoice_date": F.isnotnull})
+    largest = tally.amounts if tally.members is None else tally.members
+    deliver = prepare_lookup(subscriptions, ["month", COUNTED_IN], like=addressed(largest))
+    country, line_type = attribute_column(ORDER_COUNTRY), attribute_column(_LINE_TYPE)
     is_selected = (
         F.col("invoice_date").between(F.col("first_day"), F.col("last_day"))
-        & (F.isnull("only_country") | (F.col("only_country") == F.col(_COUNTRY)))
-        & (F.isnull("only_line_type") | (F.col("only_line_type") == F.col("line_type")))
-        & (F.col("unrestricted") | F.array_contains("markets", F.col(_COUNTRY)))
+        & (F.isnull("only_country") | (F.col("only_country") == F.col(country)))
+        & (F.isnull("only_line_type") | (F.col("only_line_type") == F.col(line_type)))
+        & (F.col("unrestricted") | F.array_contains("markets", F.col(country)))
     )
-    grain = ["invoice_date", _COUNTRY, "line_type"]
     totals = (
-        Tally.of(lines, grain, parts)
-        .add_up_amounts(grain)
+        tally.add_up_amounts(["invoice_date", country, line_type])
         .map(lambda rows: deliver(addressed(rows)).where(is_selected))
         .total(["request_id", "position"])
     )

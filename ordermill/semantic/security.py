@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import prepare_lookup
 from ordermill.semantic.measures import Measure, measure_value, name_parts, resolve_measures
 from ordermill.semantic.model import ORDER_COUNTRY, SalesModel, attribute_column
-from ordermill.semantic.tally import Tally, filtered_attributes
+from ordermill.semantic.tally import Tally
 from ordermill.sources.schemas import DIM_DATE
 
 
@@ -39,11 +39,14 @@ def yearly_measures_per_user(
     users = markets_by_user(grants)
     audiences = users.groupBy("markets").agg(F.min("user_id").alias("audience"))
 
-    lines = model.lines([ORDER_COUNTRY, *filtered_attributes(parts)]).withColumn("calendar_year", F.year("invoice_date"))
-    show_to_audiences = prepare_lookup(audiences.select("audience", F.explode("markets").alias(country)), [country], lines)
-    market_years = [country, "calendar_year"]
-    tally = Tally.of(lines, market_years, parts).compact(market_years)
-    seen = tally.map(show_to_audiences).total(["audience", "calendar_year"])
+    tally = Tally.of(model, parts, [ORDER_COUNTRY])
+    audience_markets = audiences.select("audience", F.explode("markets").alias(country))
+    seen = (
+        tally.map(lambda rows: rows.withColumn("calendar_year", F.year("invoice_date")))
+        .compact([country, "calendar_year"])
+        .map(prepare_lookup(audience_markets, [country], like=tally.amounts))
+        .total(["audience", "calendar_year"])
+    )
 
     years = model.table(DIM_DATE).agg(F.collect_set("calendar_year")).scalar()
     return (

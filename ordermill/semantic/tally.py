@@ -1,6 +1,6 @@
 """Fact rows reduced to what the parts of some measures need, in a form that can still be regrouped exactly."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import stack
 from ordermill.semantic.measures import Aggregate, DistinctCount, Part, Sum
-from ordermill.semantic.model import attribute_column
+from ordermill.semantic.model import SalesModel, attribute_column
 
 COUNTED_IN = "_counted_in"
 MEMBER = "_member"
@@ -29,11 +29,6 @@ def matches(where: Mapping[str, object]) -> Column:
     return reduce(lambda left, right: left & right, tests, F.lit(True))
 
 
-def filtered_attributes(parts: Iterable[Part]) -> list[str]:
-    """The attributes that the parts' own filters read."""
-    return [attribute for part in parts for attribute in part.where]
-
-
 def _of_kind(parts: Mapping[Part, str], kind: type[Part]) -> dict[Part, str]:
     return {part: name for part, name in parts.items() if isinstance(part, kind)}
 
@@ -66,23 +61,33 @@ class Tally:
     values: DataFrame | None
 
     @classmethod
-    def of(cls, lines: DataFrame, keys: Sequence[str], parts: Mapping[Part, str]) -> "Tally":
-        """The tally of fact rows that have the key columns and the `filtered_attributes`."""
-
-        def inputs(kind: type[Part]) -> list[Column]:
-            return [_input(part).alias(name) for part, name in _of_kind(parts, kind).items()]
-
-        counted = [
-            F.struct(F.lit(name).alias(COUNTED_IN), _input(part).cast("string").alias(MEMBER))
-            for part, name in _of_kind(parts, DistinctCount).items()
-        ]
-        others = inputs(Aggregate)
-        return cls(
-            parts,
-            amounts=lines.select(*keys, *inputs(Sum)),
-            members=lines.select(*keys, F.inline(F.array(*counted))).where(F.isnotnull(MEMBER)) if counted else None,
-            values=lines.select(*keys, *others) if others else None,
-        )
+    def of(
+        cls,
+        model: SalesModel,
+        parts: Mapping[Part, str],
+        by: Sequence[str],
+        where: Mapping[str, object] | None = None,
+    ) -> "Tally":
+        """The tally of the fact rows that pass the filters, keyed by `invoice_date` and the attributes in `by`."""
+        attributes = [*by, *(where or {}), *(attribute for part in parts for attribute in part.where)]
+        keys = ["invoice_date", *map(attribute_column, by)]
+        is_selected = matches(where or {})
+        lines = model.lines(attributes).where(is_selected)
+
+        def inputs(kind: type[Part]) -> DataFrame:
+            return lines.select(*keys, *(_input(part).alias(name) for part, name in _of_kind(parts, kind).items()))
+
+        members = None
+        if counts := _of_kind(parts, DistinctCount):
+            cheaper = model.lines_with_repeats(attributes)
+            will_do = cheaper is not None and all(str(part.value) in cheaper.columns for part in counts)
+            rows = cheaper.where(is_selected) if will_do else lines
+            counted = (
+                F.struct(F.lit(name).alias(COUNTED_IN), _input(part).cast("string").alias(MEMBER))
+                for part, name in counts.items()
+            )
+            members = rows.select(*keys, F.inline(F.array(*counted))).where(F.isnotnull(MEMBER))
+        return cls(parts, inputs(Sum), members, inputs(Aggregate) if _of_kind(parts, Aggregate) else None)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "Tally":
         """Apply the same step, such as a join that adds key columns, to each frame."""

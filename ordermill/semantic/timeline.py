@@ -3,121 +3,113 @@
 The spans come from the calendar, not from the fact, so a quiet month still has a year-to-date figure. Their
 ends cut the calendar into slots, which are months for a monthly report and days for a daily one, and the
 fact is reduced to slots before anything is repeated. A slot is named by its first day.
+
+Whatever is broadcast here has at most a row per calendar day, level and period, however large the fact is.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import fits_broadcast, stack
 from ordermill.semantic.levels import LEVEL, Levels
-from ordermill.semantic.measures import Part
 from ordermill.semantic.periods import Period
 from ordermill.semantic.tally import COUNTED_IN, MEMBER, Tally
-from ordermill.sources.scratch import materialize
+
+_GROUPING = "_grouping"
 
 
-@dataclass(frozen=True)
 class Timeline:
-    """The calendar cells of a report and the days that each of them evaluates.
-
-    Attributes:
-        spans: `LEVEL`, the cell columns, `period`, `first_day` and `last_day`. It never outgrows the calendar
-            times the levels and periods, whatever the size of the fact.
-        cell_columns: The calendar attributes that the report groups by.
-        levels: The report's levels of detail.
-        periods: The periods that its time calculations need.
-    """
-
-    spans: DataFrame
-    cell_columns: Sequence[str]
-    levels: Levels
-    periods: Sequence[Period]
-
-    @classmethod
-    def of(cls, days: DataFrame, cell_columns: Sequence[str], levels: Levels, periods: Sequence[Period]) -> "Timeline":
+    """The calendar cells of a report, and in `spans` the `first_day` and `last_day` of each cell and `period`."""
+
+    def __init__(self, days: DataFrame, cell_columns: Sequence[str], levels: Levels, periods: Sequence[Period]) -> None:
         """Group the selected `date_day` rows into cells. A cell such as 'Sundays' is several runs of days."""
-        cell = [LEVEL, *cell_columns]
-        position = F.row_number().over(Window.partitionBy(*cell).orderBy("date_day"))
+        self._cell = [LEVEL, *cell_columns]
+        self._levels = levels
+        self._periods = periods
+
+        in_cell = Window.partitionBy(*self._cell)
         runs = (
-            levels.expand(days, cell_columns)
-            .withColumn("run", F.date_sub("date_day", position))
-            .groupBy(*cell, "run")
+            levels.expand(days.coalesce(1), cell_columns)
+            .withColumn("run", F.date_sub("date_day", F.row_number().over(in_cell.orderBy("date_day"))))
+            .groupBy(*self._cell, "run")
             .agg(F.min("date_day").alias("run_start"), F.max("date_day").alias("run_end"))
-            .withColumn("is_last_run", F.col("run_end") == F.max("run_end").over(Window.partitionBy(*cell)))
+            .withColumn("is_last_run", F.col("run_end") == F.max("run_end").over(in_cell))
         )
-        to_date = [period.name for period in periods if period.since]
         spans = F.array(*(period.span(F.col("run_start"), F.col("run_end")) for period in periods))
-        evaluated = runs.select(*cell, "is_last_run", F.inline(spans))
-        wanted = evaluated.where(F.col("is_last_run") | ~F.col("period").isin(to_date)).drop("is_last_run")
-        return cls(wanted, cell_columns, levels, periods)
+        is_to_date = F.col("period").isin([period.name for period in periods if period.since])
+        evaluated = runs.select(*self._cell, "is_last_run", F.inline(spans))
+        self.spans = evaluated.where(F.col("is_last_run") | ~is_to_date).drop("is_last_run")
+
+        cuts = self.spans.select(F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("slot")).distinct()
+        self._slots = cuts.withColumn("slot_end", F.date_sub(F.lead("slot").over(Window.orderBy("slot")), 1)).dropna()
 
     def cells(self) -> DataFrame:
         """Every calendar cell, with or without trade."""
-        return self.spans.select(LEVEL, *self.cell_columns).distinct()
-
-    def totals(self, lines: DataFrame, groups: Sequence[str], parts: Mapping[Part, str]) -> DataFrame:
-        """The parts per `LEVEL`, calendar cell, value of the other `groups` and `period` with fact rows."""
-        slots = self._slots()
-        slot_of_day = slots.select("slot", F.explode(F.sequence("slot", "slot_end")).alias("invoice_date"))
-        tally = Tally.of(lines.join(F.broadcast(slot_of_day), "invoice_date"), [*groups, "slot"], parts)
-
-        periods_by_restart: dict[str | None, list[str]] = {}
-        for period in self.periods:
-            periods_by_restart.setdefault(period.since if tally.values is None else None, []).append(period.name)
-        if len(periods_by_restart) > 1:
-            tally = tally.compact([*groups, "slot"]).map(materialize)
-        elif len(self.levels) > 1:
-            tally = tally.compact([*groups, "slot"])
-
-        def evaluate(restart: str | None, names: list[str]) -> DataFrame:
-            spans = self.spans.where(F.col("period").isin(names))
-            if restart:
-                return self._carried_forward(tally, spans, slots, groups, restart)
-            return self._bridged(tally, spans, slots, groups)
-
-        return stack(evaluate(restart, names) for restart, names in periods_by_restart.items())
-
-    def _slots(self) -> DataFrame:
-        cuts = self.spans.select(F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("slot")).distinct()
-        return cuts.withColumn("slot_end", F.date_sub(F.lead("slot").over(Window.orderBy("slot")), 1)).dropna()
-
-    def _bridged(self, tally: Tally, spans: DataFrame, slots: DataFrame, groups: Sequence[str]) -> DataFrame:
-        """Hand each slot to every cell that covers it. Outside to-date periods that is about one per level."""
-        cell = [LEVEL, *self.cell_columns, "period"]
-        covered = spans.select(*cell, F.explode(F.sequence("first_day", "last_day")).alias("slot"))
-        bridge = covered.join(slots, "slot", "semi")
-        if not any(period.since for period in self.periods) or tally.values is None or fits_broadcast(bridge):
+        return self.spans.select(*self._cell).distinct()
+
+    def totals(self, tally: Tally, groups: Sequence[str]) -> DataFrame:
+        """The parts per calendar cell, `period` and value of the other `groups`, from a tally by `invoice_date`."""
+        slot_of_day = self._slots.select("slot", F.explode(F.sequence("slot", "slot_end")).alias("invoice_date"))
+        slotted = tally.map(lambda rows: rows.join(F.broadcast(slot_of_day), "invoice_date"))
+        groupings, grouping = self._levels.narrowed(groups, _GROUPING)
+        spans = self.spans.withColumn(_GROUPING, grouping)
+
+        carried = [period for period in self._periods if period.since and tally.values is None]
+        bridged = [period for period in self._periods if period not in carried]
+        if len(self._levels) > 1 or (carried and bridged):
+            slotted = slotted.compact([*groups, "slot"])
+        return stack(
+            method(slotted, spans.where(F.col("period").isin([p.name for p in periods])), periods, groups, groupings)
+            for method, periods in ((self._carried_forward, carried), (self._bridged, bridged))
+            if periods
+        ).select(*self._cell, "period", *groups, *tally.parts.values())
+
+    def _bridged(
+        self, tally: Tally, spans: DataFrame, periods: Sequence[Period], groups: Sequence[str], groupings: Levels
+    ) -> DataFrame:
+        """Hand each slot to every extent that covers it.
+
+        Cells with the same days, like May 2023 and the prior year of May 2024, share one extent.
+        """
+        runs = F.sort_array(F.collect_list(F.struct("first_day", "last_day")))
+        cells = (
+            spans.groupBy(*self._cell, "period", _GROUPING)
+            .agg(runs.alias("runs"))
+            .withColumn("extent", F.dense_rank().over(Window.orderBy(_GROUPING, "runs")))
+        )
+        bridge = (
+            cells.select("extent", _GROUPING, F.inline("runs"))
+            .distinct()
+            .select("extent", _GROUPING, F.explode(F.sequence("first_day", "last_day")).alias("slot"))
+        )
+        # To-date spans overlap, so only their bridge can outgrow the calendar.
+        if not any(period.since for period in periods) or fits_broadcast(bridge):
             bridge = F.broadcast(bridge)
-        spread = tally.map(lambda rows: self.levels.blank_unused(rows.join(bridge, "slot"), groups))
-        return spread.total([*cell, *groups])
+        spread = tally.map(lambda rows: groupings.blank_unused(rows.join(bridge, "slot"), groups))
+        return spread.total(["extent", *groups]).join(F.broadcast(cells.drop("runs")), "extent")
 
     def _carried_forward(
-        self, tally: Tally, spans: DataFrame, slots: DataFrame, groups: Sequence[str], restart: str
+        self, tally: Tally, spans: DataFrame, periods: Sequence[Period], groups: Sequence[str], groupings: Levels
     ) -> DataFrame:
-        """Running totals that restart every year, quarter or month, without repeating any fact row.
+        """Running totals from the start of each year, quarter or month, which every cell then looks up.
 
         A member counts in the slot in which it first appears, which turns a distinct count into a sum.
         """
-        run = [LEVEL, *groups, "first_day"]
+        starts = [F.trunc("slot", unit) for unit in sorted({period.since for period in periods})]
+        first_day = F.explode(F.array_distinct(F.array(*starts))) if len(starts) > 1 else starts[0]
+        run = [_GROUPING, *groups, "first_day"]
         steps = (
-            tally.map(lambda rows: self.levels.expand(rows, groups).withColumn("first_day", F.trunc("slot", restart)))
+            tally.map(lambda rows: groupings.expand(rows, groups).withColumn("first_day", first_day))
             .map_members(lambda rows: rows.groupBy(*run, COUNTED_IN, MEMBER).agg(F.min("slot").alias("slot")))
             .total([*run, "slot"])
         )
         in_order = Window.partitionBy(*run).orderBy("slot")
-        running = steps.select(
-            *run,
-            "slot",
-            F.lead("slot").over(in_order).alias("next_slot"),
-            *(F.sum(name).over(in_order).alias(name) for name in tally.parts.values()),
+        running = steps.withColumns(
+            {"next_slot": F.lead("slot").over(in_order)}
+            | {name: F.sum(name).over(in_order) for name in tally.parts.values()}
         )
         last_day = F.col("last_day")
         still_current = (last_day >= F.col("slot")) & (F.isnull("next_slot") | (last_day < F.col("next_slot")))
-        return (
-            running.join(F.broadcast(spans), [LEVEL, "first_day"])
-            .where(still_current)
-            .select(LEVEL, *self.cell_columns, "period", *groups, *tally.parts.values())
-        )
+        return running.join(F.broadcast(spans), [_GROUPING, "first_day"]).where(still_current)

@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.functions.keys import month_key
-from ordermill.functions.numbers import or_zero
 from ordermill.sources import files
 from ordermill.sources.tables import MARK_SUCCESS, MissingTableError, literal_frame
 
+# Partition columns, and the month under which undated lines are stored.
 MONTH = "invoice_month"
+SECTION = "table"
+UNDATED = 0
 
 
 def month_partition(moment: Column | str) -> Column:
-    """The partition of a line: yyyymm, or 0 if it is undated."""
-    return or_zero(month_key(F.to_date(moment)))
+    """The partition of a line: yyyymm, or `UNDATED`."""
+    return F.coalesce(F.year(moment) * 100 + F.month(moment), F.lit(UNDATED))
 
 
 def months_in(lines: DataFrame, moment: Column | str = "invoice_ts") -> list[int]:
@@ -30,6 +31,11 @@ def months_in(lines: DataFrame, moment: Column | str = "invoice_ts") -> list[int
     return sorted(row[0] for row in lines.select(month_partition(moment)).distinct().collect())
 
 
+def gather_months(lines: DataFrame) -> DataFrame:
+    """Shuffle lines that are in no order so that each task holds few months. Large months are split."""
+    return lines.withColumn(MONTH, month_partition("invoice_ts")).hint("rebalance", MONTH)
+
+
 def for_each_at_once(spark: SparkSession, action: Callable[[str], object], names: Iterable[str]) -> None:
     """Run a Spark action for each name side by side, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
@@ -40,11 +46,22 @@ def for_each_at_once(spark: SparkSession, action: Callable[[str], object], names
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place under the store's folder, its schema, and whether it is partitioned by invoice month."""
+    """How a table is stored.
+
+    Attributes:
+        path: Its folder under the store's root.
+        schema: Its columns.
+        by_month: Whether it is partitioned by the month of `invoice_ts`. Rows are written as they lie, so
+            they should come in time order or through `gather_months`.
+        has_sections: Whether its `SECTION` column splits it into tables that are always written together.
+        section_of: The table that this one is a section of. A section can be read but not written.
+    """
 
     path: str
     schema: str
     by_month: bool = False
+    has_sections: bool = False
+    section_of: str | None = None
 
 
 class TableStore:
@@ -62,14 +79,18 @@ class TableStore:
 
     def has(self, name: str) -> bool:
         """Whether the table is there and whole."""
-        return files.is_finished(self.spark, self.path(name)) and name not in self._unfinished()
+        written_as = self._tables[name].section_of or name
+        return files.is_finished(self.spark, self.path(written_as)) and written_as not in self._unfinished()
 
-    def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
+    def read(self, name: str, months: Collection[int] | None = None, keep_month: bool = False) -> DataFrame:
         """The table's rows, or those of some `month_partition` values."""
         if not self.has(name):
             raise MissingTableError(f"Table {name} at {self.path(name)} is missing or half-written")
+        if not files.exists(self.spark, self.path(name)):
+            return self.empty(name)
         rows = self._scan(name, self.path(name))
-        return (rows if months is None else rows.where(F.col(MONTH).isin(*months))).drop(MONTH)
+        chosen = rows if months is None else rows.where(F.col(MONTH).isin(*months))
+        return chosen if keep_month else chosen.drop(MONTH)
 
     def empty(self, name: str) -> DataFrame:
         """No rows, with the table's schema."""
@@ -79,43 +100,31 @@ class TableStore:
         """The table's rows, or none if nothing was ever written to it."""
         return self.read(name) if files.exists(self.spark, self.path(name)) else self.empty(name)
 
-    def replace(self, contents: Mapping[str, DataFrame], in_time_order: Collection[str] = ()) -> None:
-        """Overwrite whole tables with rows that can be computed again if the job stops.
-
-        Rows of the tables named in `in_time_order` already lie together by month and are not shuffled.
-        """
+    def replace(self, contents: Mapping[str, DataFrame]) -> None:
+        """Overwrite whole tables with rows that can be computed again if the job stops."""
         self.recover()
+        for_each_at_once(self.spark, lambda name: self._write(name, contents[name], self.path(name)), contents)
 
-        def overwrite(name: str) -> None:
-            self._write(name, self._laid_out(name, contents[name], name in in_time_order), self.path(name))
-
-        for_each_at_once(self.spark, overwrite, contents)
-
-    def update(self, contents: Mapping[str, DataFrame], in_time_order: Collection[str] = ()) -> None:
+    def update(self, contents: Mapping[str, DataFrame]) -> None:
         """Change several tables together, with rows that may be derived from those same tables.
 
         Of a table that is stored by month, only the months among the new rows are replaced. All rows are
         written aside first. A stop before that is done changes nothing; after it, `recover` finishes the job.
         """
         self.recover()
-
-        def write_aside(name: str) -> None:
-            self._write(name, self._laid_out(name, contents[name], name in in_time_order), self._aside(name))
-
-        for_each_at_once(self.spark, write_aside, contents)
+        for_each_at_once(self.spark, lambda name: self._write(name, contents[name], self._aside(name)), contents)
         files.write_note(self.spark, self._journal, list(contents))
         self.recover()
 
     def recover(self) -> None:
         """Put the rows of an unfinished `update` in place. Doing so twice does no harm."""
-
-        def put_in_place(name: str) -> None:
-            self._write(name, self._scan(name, self._aside(name)), self.path(name), overwrite="dynamic")
-
         if unfinished := self._unfinished():
-            for_each_at_once(self.spark, put_in_place, unfinished)
+            for_each_at_once(self.spark, self._put_in_place, unfinished)
             files.write_note(self.spark, self._journal, [])
 
+    def _put_in_place(self, name: str) -> None:
+        self._write(name, self._scan(name, self._aside(name)), self.path(name), overwrite="dynamic")
+
     def _unfinished(self) -> list[str]:
         return files.read_note(self.spark, self._journal, default=[])
 
@@ -126,15 +135,14 @@ class TableStore:
         table = self._tables[name]
         return self.spark.read.schema(f"{table.schema}, {MONTH} int" if table.by_month else table.schema).parquet(path)
 
-    def _laid_out(self, name: str, rows: DataFrame, in_time_order: bool) -> DataFrame:
-        declared = rows.to(StructType.fromDDL(self._tables[name].schema))
-        if not self._tables[name].by_month:
-            return declared
-        monthly = declared.withColumn(MONTH, month_partition("invoice_ts"))
-        return monthly if in_time_order else monthly.hint("rebalance", MONTH)
-
     def _write(self, name: str, rows: DataFrame, path: str, overwrite: str = "static") -> None:
-        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
-        if self._tables[name].by_month:
-            writer = writer.partitionBy(MONTH).option("partitionOverwriteMode", overwrite)
-        writer.parquet(path)
+        table = self._tables[name]
+        if table.section_of:
+            raise ValueError(f"Table {name} is written as part of {table.section_of}")
+        rows = rows.to(StructType.fromDDL(table.schema))
+        partitions = [SECTION] if table.has_sections else []
+        if table.by_month:
+            rows = rows.withColumn(MONTH, month_partition("invoice_ts"))
+            partitions.append(MONTH)
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite, **MARK_SUCCESS)
+        writer.parquet(path, partitionBy=partitions or None)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.sources import files
 from ordermill.sources.scratch import scratch_scope
-from ordermill.sources.store import MONTH, month_partition
+from ordermill.sources.store import MONTH, gather_months
 from ordermill.sources.tables import literal_frame
 
 
@@ -27,7 +27,7 @@ class BatchLog:
         """Store the rows of a batch and read them back."""
         declared = rows.to(StructType.fromDDL(self._schema))
         if self._by_month:
-            declared = declared.withColumn(MONTH, month_partition("invoice_ts")).hint("rebalance", MONTH)
+            declared = gather_months(declared)
         path = f"{self._path}/batch={batch_id}"
         writer = declared.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(path, partitionBy=[MONTH] if self._by_month else None)
