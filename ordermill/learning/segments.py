@@ -36,10 +36,13 @@ class SegmentModel:
         summary = customers.agg(F.array(*map(F.avg, _logged())), F.array(*spreads)).first()
         means = [mean or 0.0 for mean in summary[0]]
         scales = [1 / spread if spread else 0.0 for spread in summary[1]]
-        if not any(scales):
+        points = customers.select(F.array(*_standardised(means, scales)).alias("point"))
+        # KMeans fails unless its seeding finds k different centres. Each seeding step finds at least one more.
+        k = points.distinct().limit(segments).count()
+        if k < 2:
             return cls(means, scales, [[0.0] * len(FEATURES)])
-        points = customers.select(array_to_vector(F.array(*_standardised(means, scales))).alias("features"))
-        fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+        learner = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=0.005)
+        fitted = learner.fit(points.select(array_to_vector("point").alias("features")))
         return cls(means, scales, sorted(centre.tolist() for centre in fitted.clusterCenters()))
 
     @classmethod
