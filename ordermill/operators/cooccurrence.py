@@ -22,6 +22,8 @@ from ordermill.operators.ranking import top_k
 from ordermill.sources.scratch import materialize
 
 _PAIR = ["item", "partner"]
+# About one Arrow batch: keeping more of an item's stripes together would prune nothing further.
+_STRIPES_PER_SALT = 10_000
 
 
 def frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -94,32 +96,34 @@ def _split_stripes(in_large: DataFrame, owners: DataFrame, stripe_length: int) -
 
 
 def _count_stripes(stripes: DataFrame, min_baskets: int) -> DataFrame:
-    """Counts that are exact for the pairs that are frequent overall, and never too high for the others."""
-    together = stripes.hint("rebalance", "item").sortWithinPartitions("item")
-    counted = together.mapInArrow(partial(_count_batches, min_baskets), "item string, partner string, baskets bigint")
-    return counted.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
-
-
-def _count_batches(min_baskets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each batch on its own. A partner is dropped only if all the item's other baskets could not save it.
+    """Counts that are exact for the pairs that are frequent overall, and never too high for the others.
 
-    That holds however an item's stripes are divided among batches and tasks, so a popular item can be split.
+    Each Arrow batch is counted on its own, and drops a partner only if all the item's other baskets could not
+    save it. That holds however the stripes are divided, so those of a popular item are dealt out to many tasks.
     """
-    for batch in batches:
-        items = batch["item"].dictionary_encode()
-        partners = batch["partners"].flatten().dictionary_encode()
-        item_ids = items.indices.to_numpy().astype(np.int64)
-        width = max(len(partners.dictionary), 1)
-        cells = np.repeat(item_ids, batch["partners"].value_lengths().to_numpy()) * width + partners.indices.to_numpy()
-        cells, counts = np.unique(cells, return_counts=True)
-
-        elsewhere = np.zeros(len(items.dictionary), dtype=np.int64)
-        elsewhere[item_ids] = batch["item_baskets"].to_numpy()
-        np.subtract.at(elsewhere, item_ids, batch["is_whole"].to_numpy(zero_copy_only=False))
-        viable = counts + elsewhere[cells // width] >= min_baskets
-        owner, partner = np.divmod(cells[viable], width)
-        columns = [items.dictionary.take(owner), partners.dictionary.take(partner), pa.array(counts[viable])]
-        yield pa.record_batch(columns, names=["item", "partner", "baskets"])
+
+    # A nested function travels with the task, so executors do not need this package.
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = batch["item"].dictionary_encode()
+            partners = batch["partners"].flatten().dictionary_encode()
+            item_ids = items.indices.to_numpy().astype(np.int64)
+            width = max(len(partners.dictionary), 1)
+            rows = np.repeat(item_ids, batch["partners"].value_lengths().to_numpy())
+            cells, counts = np.unique(rows * width + partners.indices.to_numpy(), return_counts=True)
+
+            elsewhere = np.zeros(len(items.dictionary), dtype=np.int64)
+            elsewhere[item_ids] = batch["item_baskets"].to_numpy()
+            np.subtract.at(elsewhere, item_ids, batch["is_whole"].to_numpy(zero_copy_only=False))
+            viable = counts + elsewhere[cells // width] >= min_baskets
+            item, partner = np.divmod(cells[viable], width)
+            columns = [items.dictionary.take(item), partners.dictionary.take(partner), pa.array(counts[viable])]
+            yield pa.record_batch(columns, names=["item", "partner", "baskets"])
+
+    salt = F.spark_partition_id() % F.ceil(F.col("item_baskets") / _STRIPES_PER_SALT)
+    together = stripes.withColumn("salt", salt).repartition("item", "salt").drop("salt").sortWithinPartitions("item")
+    counted = together.mapInArrow(count_batches, "item string, partner string, baskets bigint")
+    return counted.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
