@@ -77,12 +77,13 @@ def customer_lifecycle_monthly(kept: DataFrame) -> DataFrame:
     # From here on there is one row per month.
     until = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), "month")
     is_active = F.col("month_start") == F.col("month")
+    counts = (F.when(is_active, F.col(name)).otherwise(0).alias(name) for name in ("buyers", *kinds))
     buyers_before = or_zero(F.lag("buyers").over(Window.orderBy("month_start")))
     return (
         active_months.withColumn("until", until)
         .withColumn("months_on", F.explode(F.sequence(F.lit(0), months_apart("until", "month"))))
         .withColumn("month_start", F.add_months("month", "months_on"))
-        .select("month_start", *(F.when(is_active, F.col(name)).otherwise(0).alias(name) for name in ("buyers", *kinds)))
+        .select("month_start", *counts)
         .withColumn("lapsed_buyers", buyers_before - F.col("retained_buyers"))
     )
 

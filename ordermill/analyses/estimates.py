@@ -43,10 +43,11 @@ def rolling_reach(kept: DataFrame, calendar: DataFrame, days: int = 90) -> DataF
     next. Running unions give both, which merges each day's sketch twice instead of `days` times.
     """
     reach = {"customers": "customer_id", "orders": "invoice_no", "products_sold": "stock_code"}
+    sketches = (_distinct_sketch(column).alias(name) for name, column in reach.items())
     daily = (
         kept.dropna(subset=["country", "invoice_ts"])
         .groupBy("country", F.unix_date("invoice_date").alias("day"))
-        .agg(F.count("*").alias("line_count"), *(_distinct_sketch(column).alias(name) for name, column in reach.items()))
+        .agg(F.count("*").alias("line_count"), *sketches)
         .withColumn("block_end", F.col("day") - F.pmod("day", F.lit(days)) + (days - 1))
     )
 
@@ -61,7 +62,8 @@ def rolling_reach(kept: DataFrame, calendar: DataFrame, days: int = 90) -> DataF
 
     day, in_order = F.col("day"), Window.partitionBy("country", "block_end").orderBy("day")
     start_of_block = piece(day.asc(), day, F.coalesce(F.lead(day).over(in_order) - 1, "block_end"))
-    end_of_block = piece(day.desc(), F.coalesce(F.lag(day).over(in_order) + days, F.col("block_end") + 1), day + (days - 1))
+    once_earlier_days_drop_out = F.coalesce(F.lag(day).over(in_order) + days, F.col("block_end") + 1)
+    end_of_block = piece(day.desc(), once_earlier_days_drop_out, day + (days - 1))
     return (
         daily.select("country", F.array(start_of_block, end_of_block).alias("pieces"))
         .select("country", F.inline("pieces"))
@@ -117,6 +119,5 @@ def frequent_values(rows: DataFrame, columns: tuple[str, ...], min_share: float
         )
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(round(2 / threshold)))
-    return sketches.select("column_name", F.inline(leaders).alias("column_value", "estimated_rows"), "total_rows").where(
-        F.col("estimated_rows") >= F.col("total_rows") * threshold
-    )
+    estimates = sketches.select("column_name", F.inline(leaders).alias("column_value", "estimated_rows"), "total_rows")
+    return estimates.where(F.col("estimated_rows") >= F.col("total_rows") * threshold)

@@ -1,6 +1,6 @@
 """Work lists for the people who repair the data: gaps, clashing keys, unseen markets and conflicting names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import MONEY, or_zero, ratio
@@ -59,14 +59,12 @@ def unlisted_countries(kept: DataFrame, grants: DataFrame) -> DataFrame:
 
 def dimension_conflicts(kept: DataFrame) -> DataFrame:
     """How many products have several names or none, and how many identified customers have several countries."""
-    sightings = F.array(
-        F.struct(F.lit(True).alias("is_product"), F.col("stock_code").alias("member"), F.col("description").alias("value")),
-        F.struct(
-            F.lit(False).alias("is_product"),
-            F.col("customer_id").cast("string").alias("member"),
-            F.col("country").alias("value"),
-        ),
-    )
+
+    def sighting(is_product: bool, member: str, value: str) -> Column:
+        fields = {"is_product": F.lit(is_product), "member": F.col(member).cast("string"), "value": F.col(value)}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    sightings = F.array(sighting(True, "stock_code", "description"), sighting(False, "customer_id", "country"))
     members = (
         kept.select(F.inline(sightings))
         .where(F.isnotnull("member"))

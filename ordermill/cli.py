@@ -78,7 +78,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _profile(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Profile bronze and save the report. Fails if the rows differ from the control totals."""
     control_totals = scan_table(spark, options.control_totals or options.source, "control_totals")
-    metrics = store_profile(scan_table(spark, options.source, BRONZE_TABLE), control_totals, options.output, options.rules)
+    bronze = scan_table(spark, options.source, BRONZE_TABLE)
+    metrics = store_profile(bronze, control_totals, options.output, options.rules)
     _show(metrics, options)
     return metrics.first()["reconciles"]
 
@@ -173,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         if feed:
             subparser.add_argument("--format", choices=FEED_FORMATS, default="table", help="how extracts are delivered")
         if rules:
-            subparser.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="JSON file of business rules")
+            subparser.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="a JSON file of rules")
         return subparser
 
     add(_audit, "source", "output", feed=True)
@@ -206,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add(_stream, "source", "output")
     stream.add_argument("job", choices=list(_STREAMS))
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running with batches this far apart, like '5 minutes'")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, like '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
     return parser
 

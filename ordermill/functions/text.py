@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The Unicode space separators (category Zs). Tabs and line breaks are not among them.
-SPACE_SEPARATORS = "                　"
+SPACE_SEPARATORS = " \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
 
 
 def empty_to_null(text: Column) -> Column:

@@ -42,8 +42,8 @@ class Recommender(NamedTuple):
 
         contents = basket_contents(history)
         items = frequent_items(contents, min_baskets)
-        directions = (F.struct(F.col(a).alias("item"), F.col(b).alias("stock_code")) for a, b in (("item", "partner"), ("partner", "item")))
-        both_ways = materialize(frequent_pairs(contents, items, min_baskets).select(F.inline(F.array(*directions)), "baskets"))
+        pairs = materialize(frequent_pairs(contents, items, min_baskets))
+        both_ways = pairs.union(pairs.select("partner", "item", "baskets")).withColumnRenamed("partner", "stock_code")
         rules = (
             lookup(both_ways, items, ["item"])
             .select(F.col("item").alias("bought"), "stock_code", ratio("baskets", "item_baskets").alias("confidence"))

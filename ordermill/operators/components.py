@@ -43,5 +43,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that points down has no other edge."""
     ends = edges.unpivot([], ["high", "low"], "end", "node")
-    nodes = ends.groupBy("node").agg(F.bool_or(F.col("end") == "high").alias("points_down"), F.count("*").alias("edges"))
-    return nodes.where(F.col("points_down") & (F.col("edges") > 1)).isEmpty()
+    is_unsettled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").isEmpty()

@@ -9,7 +9,6 @@ left out are then looked up for the few pairs that remain.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +68,8 @@ def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, stri
 
 def _whole_stripes(postings: DataFrame) -> DataFrame:
     """One stripe per item of each basket that is not large."""
-    baskets = postings.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("item", "item_baskets"))).alias("all"))
+    in_order = F.sort_array(F.collect_list(F.struct("item", "item_baskets")))
+    baskets = postings.groupBy("basket").agg(in_order.alias("all"))
     return baskets.select(F.col("all.item").alias("items"), F.posexplode("all").alias("position", "own")).select(
         "own.item",
         "own.item_baskets",

@@ -25,8 +25,9 @@ def reconcile_extracts(bronze: DataFrame, control_totals: DataFrame, label: str
         .otherwise("mismatch")
     )
     difference = or_zero("landed_rows") - or_zero("expected_rows")
-    both_sides = control_totals.join(rows_per_extract(bronze, label=label), label, "full")
-    return both_sides.select(label, "expected_rows", "landed_rows", difference.alias("difference"), status.alias("status"))
+    landed = rows_per_extract(bronze, label=label)
+    both_sides = control_totals.select(label, "expected_rows").join(landed, label, "full")
+    return both_sides.withColumns({"difference": difference, "status": status})
 
 
 def reconcile_rows(staged: DataFrame, kept: DataFrame, rejected: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -137,12 +137,13 @@ def describe_refresh(warehouse: Warehouse, bronze: DataFrame, results: dict[str,
     def describe(layer: str, name: str, rows: DataFrame | None, result: LayerResult | None) -> DataFrame:
         checks, failed = (sum(check.table == name for check in some) for some in result) if result else (None, None)
         stored = warehouse.empty(name) if rows is None else rows
+        amount = F.col("line_amount") if "line_amount" in stored.columns else F.lit(None).cast(MONEY)
         return stored.agg(
             F.lit(layer).alias("layer"),
             F.lit(name).alias("table_name"),
             F.lit("skipped" if result is None else "failed" if failed else "passed").alias("status"),
             F.when(F.lit(rows is not None), F.count("*")).alias("row_count"),
-            F.sum("line_amount" if "line_amount" in stored.columns else F.lit(None).cast(MONEY)).alias("line_amount_total"),
+            F.sum(amount).alias("line_amount_total"),
             F.lit(checks).cast("bigint").alias("checks"),
             F.lit(failed).cast("bigint").alias("failed_checks"),
         )

@@ -202,11 +202,9 @@ def customer_ytd_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         where={"dim_customer.is_guest": False},
         time_calc=list(prefixes),
     )
-    return compared.select(
-        F.col("customer_key").try_cast("bigint").alias("customer_id"),
-        "month_start",
-        *(F.col(f"{name}_{suffix}").alias(f"{prefix}_{name}") for suffix, prefix in prefixes.items() for name in measures),
-    )
+    names = {f"{name}_{suffix}": f"{prefix}_{name}" for suffix, prefix in prefixes.items() for name in measures}
+    customer_id = F.col("customer_key").try_cast("bigint").alias("customer_id")
+    return compared.select(customer_id, "month_start", *names).withColumnsRenamed(names)
 
 
 def product_yoy_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,4 +8,6 @@ select c.order_line_key, c.customer_key, c.stock_code, c.line_amount,
 from (from kept where line_type = 'cancellation') c
 left join (from kept where line_type = 'sale') s
     on s.customer_id = c.customer_id and s.stock_code = c.stock_code and s.invoice_ts <= c.invoice_ts
-qualify row_number() over (partition by c.order_line_key, c.customer_key order by s.invoice_ts desc, s.order_line_key) = 1
+qualify row_number() over (
+    partition by c.order_line_key, c.customer_key order by s.invoice_ts desc, s.order_line_key
+) = 1

@@ -1,8 +1,12 @@
 with histories as (
-    select list(distinct date_trunc('month', invoice_ts)) as bought from ($dated_sales) where not is_guest group by customer_id
+    select list(distinct date_trunc('month', invoice_ts)) as bought
+    from ($dated_sales)
+    where not is_guest
+    group by customer_id
 ),
 months as (
-    select unnest(generate_series(min(list_min(bought)), max(list_max(bought)), interval 1 month)) as month from histories
+    select unnest(generate_series(min(list_min(bought)), max(list_max(bought)), interval 1 month)) as month
+    from histories
 )
 select month::date as month_start,
     count(*) filter (this_month) as buyers,

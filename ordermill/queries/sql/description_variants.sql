@@ -2,7 +2,9 @@ with placed as (
     select stock_code, (row_number() over best_first)::int as place, description, line_count, first_used, last_used,
         first(description) over best_first as settled
     from (
-        select stock_code, description, count(*) as line_count, min(invoice_ts) as first_used, max(invoice_ts) as last_used
+        select stock_code, description, count(*) as line_count,
+            min(invoice_ts) as first_used,
+            max(invoice_ts) as last_used
         from ($silver_order_lines)
         where description is not null
         group by all
@@ -18,7 +20,8 @@ recoded as (
     from placed
 )
 select * exclude (settled, alphabet, stand_ins),
-    levenshtein(translate(description, alphabet, stand_ins), translate(settled, alphabet, stand_ins))::int as edit_distance,
+    levenshtein(translate(description, alphabet, stand_ins), translate(settled, alphabet, stand_ins))::int
+        as edit_distance,
     translate(description, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
         = translate(settled, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') as same_but_for_case
 from recoded

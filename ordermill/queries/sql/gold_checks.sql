@@ -8,7 +8,8 @@ cells (table_name, column_name, value) as materialized (
     select 'dim_customer', unnest(['customer_key_sk', 'customer_key']), unnest([customer_key_sk, customer_key])
     from ($gold_dim_customer)
     union all
-    select 'dim_product', unnest(['product_key', 'stock_code', 'description']), unnest([product_key, stock_code, description])
+    select 'dim_product', unnest(['product_key', 'stock_code', 'description']),
+        unnest([product_key, stock_code, description])
     from ($gold_dim_product)
     union all
     select 'dim_country', unnest(['country_key', 'country']), unnest([country_key, country]) from ($gold_dim_country)
@@ -33,7 +34,8 @@ declared as (
         ('dim_product', ['not_null'], ['description']),
         ('dim_country', ['not_null', 'unique'], ['country_key', 'country']),
         ('dim_date', ['not_null', 'unique'], ['date_key', 'date_day'])
-    ) listed (table_name, check_names, column_names), unnest(check_names) a (check_name), unnest(column_names) b (column_name)
+    ) listed (table_name, check_names, column_names),
+        unnest(check_names) a (check_name), unnest(column_names) b (column_name)
 ),
 counted as (
     select table_name, check_name, column_name, ifnull(sum(case

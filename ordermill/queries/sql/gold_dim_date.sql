@@ -15,6 +15,8 @@ select
     year(d - interval 3 month)::int as fiscal_year,
     month(d - interval 3 month)::int as fiscal_month_number
 from (
-    select unnest(range(make_date(min(year(invoice_ts)), 1, 1), make_date(max(year(invoice_ts)) + 1, 1, 1), interval 1 day)) as d
+    select unnest(range(
+        make_date(min(year(invoice_ts)), 1, 1), make_date(max(year(invoice_ts)) + 1, 1, 1), interval 1 day
+    )) as d
     from ($silver_order_lines)
 )

@@ -1,5 +1,7 @@
 with own_lines as (
-    select year(invoice_ts)::int as calendar_year, is_guest, $measures from ($dated_lines) group by calendar_year, is_guest
+    select year(invoice_ts)::int as calendar_year, is_guest, $measures
+    from ($dated_lines)
+    group by calendar_year, is_guest
 )
 select 'dim_customer' as flag_source, * from own_lines
 union all

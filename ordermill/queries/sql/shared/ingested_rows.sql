@@ -14,7 +14,9 @@ split as (
 named as (
     select body.*, [
         body.cells[list_position(header.cells, name)]
-        for name in ['Invoice', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'Price', 'Customer ID', 'Country']
+        for name in [
+            'Invoice', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'Price', 'Customer ID', 'Country'
+        ]
     ] as text
     from split body
     join split header on header.file_name = body.file_name and header.line_number = 1

@@ -22,7 +22,8 @@ fractions as (
 ),
 rounded as (
     select *,
-        ((abs(top) * 20000)::hugeint + (abs(bottom) * 10000)::hugeint) // nullif((abs(bottom) * 20000)::hugeint, 0) as steps,
+        ((abs(top) * 20000)::hugeint + (abs(bottom) * 10000)::hugeint) // nullif((abs(bottom) * 20000)::hugeint, 0)
+            as steps,
         if(steps > 0 and sign(top) <> sign(bottom), '-', '') as minus
     from fractions
 ),

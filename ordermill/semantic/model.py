@@ -109,7 +109,7 @@ class SalesModel:
         return None
 
     def _with_row_attributes(self, fact: DataFrame, attributes: Iterable[str]) -> DataFrame:
-        values = {attribute_column(name): self._from_fact_row(*split_attribute(name)) for name in dict.fromkeys(attributes)}
+        values = {attribute_column(name): self._from_fact_row(*split_attribute(name)) for name in attributes}
         members = {member: F.col(column) for member, column in self._members.items()}
         return fact.withColumns(members | {name: value for name, value in values.items() if value is not None})
 

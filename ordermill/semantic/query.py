@@ -162,7 +162,9 @@ def _over_time(
 
     parts_by_period = {periods[0]: parts}
     if len(periods) > 1 or not groups:
-        parts_by_period = {period: {part: f"{name}_{period.name}" for part, name in parts.items()} for period in periods}
+        parts_by_period = {
+            period: {part: f"{name}_{period.name}" for part, name in parts.items()} for period in periods
+        }
         side_by_side = [
             F.max(F.when(F.col("period") == period.name, F.col(parts[part]))).alias(name)
             for period, names in parts_by_period.items()

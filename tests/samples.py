@@ -82,11 +82,13 @@ SMALL_SHOP = [
 ]
 
 _CODES = ["10001", "10002", "10003", "10004", "10005a", "10005A", "100061", "10007 "]
-_ODD_CODES = [None, "", "FEE", " 10001", "1000", "١٢٣٤٥", "10008\n", "10009😀", "10009�"]
-_NAMES = ["mug", "Mug", " mug", "mug ", "\tmug", "café", "café", "CAFÉ", "😀", "�", " ", "", None]
-_COUNTRIES = [HOME] * 6 + ["France", "france", " France　", "Unspecified", "European Community", "Ølvania", " ", None]
+_ODD_CODES = [None, "", "FEE", " 10001", "1000", "\u0661\u0662\u0663\u0664\u0665", "10008\n", "10009😀", "10009\ufffd"]
+_NAMES = ["mug", "Mug", " mug", "mug\u00a0", "\tmug", "café", "cafe\u0301", "CAFÉ", "😀", "\ufffd", "\u2003", "", None]
+_ABROAD = ["France", "france", " France\u3000", "Unspecified", "European Community", "Ølvania", " ", None]
+_COUNTRIES = [HOME] * 6 + _ABROAD
 _QUANTITIES = [1, 1, 2, 2, 3, 0, -1, 0.5, 1.5, 2.5, -0.4, None, float("nan")]
 _PRICES = [2.5] * 5 + [0.1 + 0.2, 0.3, 12.5, 0.5, 0, -0.0, -3.00005, 1.00005, 1e-7, 99999.99, None, float("nan")]
+_GRANTS = [(1, HOME), (1, HOME), (1, "France"), (2, " France"), (2, "Ølvania"), (3, None), (4, "France"), (4, HOME)]
 _DAYS = ["2019-02-28", "2019-12-30", "2020-01-01", "2020-02-28", "2020-02-29", "2020-03-01", "2021-02-28", "2021-12-31"]
 
 
@@ -165,7 +167,8 @@ def _awkward_requests(chance):
         if first and last and chance.random() < 0.9:
             first, last = sorted((first, last))
         filters = chance.choice([None] * 5 + [HOME, "france"]), chance.choice([None] * 5 + ["sale", "cancellation"])
-        requests.append((number, measure, calculation, first, last, *filters, chance.choice([None] * 5 + [1, 2, 3, 99])))
+        user_id = chance.choice([None] * 5 + [1, 2, 3, 99])
+        requests.append((number, measure, calculation, first, last, *filters, user_id))
     return requests
 
 
@@ -186,6 +189,6 @@ def awkward_tables(seed=1):
         ],
         "extract_files": AWKWARD_DELIVERIES,
         "control_totals": [("a", sum(row[8] == "a" for row in landed)), ("b", 1), ("B", 10**6), ("never", 0)],
-        "market_access": [(1, HOME), (1, HOME), (1, "France"), (2, " France"), (2, "Ølvania"), (3, None), (4, "France"), (4, HOME)],
+        "market_access": _GRANTS,
         "report_requests": _awkward_requests(chance),
     }

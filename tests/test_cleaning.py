@@ -61,7 +61,11 @@ def test_the_duplicate_reason_outranks_the_non_product_reason(small_shop):
     rejected = small_shop.read(REJECTED_LINES).select("stock_code", "source_sheet", "reject_reason")
     assert_same_rows(
         rejected,
-        [("20001", "p2", "exact_duplicate"), ("SHIP", "p1", "non_product_stock_code"), ("SHIP", "p2", "exact_duplicate")],
+        [
+            ("20001", "p2", "exact_duplicate"),
+            ("SHIP", "p1", "non_product_stock_code"),
+            ("SHIP", "p2", "exact_duplicate"),
+        ],
     )
     assert_same_rows(small_shop.read(KEPT_LINES).groupBy("was_duplicated").count(), [(True, 1), (False, 8)])
 

@@ -36,7 +36,8 @@ def test_from_a_folder_of_files_to_a_merged_warehouse_under_other_rules(spark, t
 
 @pytest.mark.parametrize(("retry", "code"), [("whole", SUCCESS), ("cut", CHECK_FAILED)])
 def test_the_audit_fails_when_a_name_never_arrives_whole(tmp_path, retry, code):
-    write_tables(tmp_path, extract_files=[delivery(1, "a.csv", "", min_bytes=5), delivery(2, "a.csv", retry, min_bytes=5)])
+    deliveries = [delivery(1, "a.csv", "", min_bytes=5), delivery(2, "a.csv", retry, min_bytes=5)]
+    write_tables(tmp_path, extract_files=deliveries)
     assert run("audit", tmp_path, tmp_path) == code
 
 
@@ -64,7 +65,8 @@ def test_an_export_leaves_the_warehouse_alone_and_answers_queries(spark, small_s
     assert data_files(small_shop.root) == before
 
     question = "--measures net_sales --by dim_date.calendar_year --totals --where dim_customer.is_guest false".split()
-    assert run("query", tmp_path / "star", "--exported", *question, "--markets", "France", "--save", tmp_path / "answer") == SUCCESS
+    options = ["--exported", "--markets", "France", "--save", tmp_path / "answer"]
+    assert run("query", tmp_path / "star", *question, *options) == SUCCESS
     answer = spark.read.parquet(f"{tmp_path}/answer")
     assert_same_rows(answer, [("calendar_year", 2020, Decimal(7)), ("total", None, Decimal(7))])
 

@@ -44,7 +44,8 @@ def test_rolling_reach(spark, data_dir):
         from ({plain_sql("gold_dim_date")}) join {KEPT} on invoice_date between date_day - 89 and date_day
         where country is not null group by all
     """
-    assert_counts_close(insights.approx_rolling_reach(spark, data_dir).collect(), run_sql(exact, data_dir), key_length=2)
+    estimated = insights.approx_rolling_reach(spark, data_dir)
+    assert_counts_close(estimated.collect(), run_sql(exact, data_dir), key_length=2)
 
 
 def test_order_value_quantiles(spark, data_dir):

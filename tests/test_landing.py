@@ -53,7 +53,8 @@ def accepted_files(data_dir):
 def rows_of(file_name, sheet, text):
     header, *body = re.split("\r?\n", text)
     for cells in csv.DictReader(filter(None, body), next(csv.reader([header]))):
-        invoice, code, name, quantity, time, price, customer, country = (cells.get(key) or None for key in HEADER.split(","))
+        texts = (cells.get(key) or None for key in HEADER.split(","))
+        invoice, code, name, quantity, time, price, customer, country = texts
         quantity, price = (None if number(cell) is None else float(cell) for cell in (quantity, price))
         customer = number(customer)
         customer = int(customer) if customer is not None and customer % 1 == 0 else None
@@ -83,7 +84,8 @@ def test_bronze_and_its_manifest_hold_every_line_of_every_accepted_file_once(spa
             for name, (sheet, text) in loaded.items()
         ],
     )
-    assert {entry["output_name"] for entry in read_json_lines(tmp_path / "load_manifest.json")} == {"bronze_lines.parquet"}
+    saved = read_json_lines(tmp_path / "load_manifest.json")
+    assert {entry["output_name"] for entry in saved} == {"bronze_lines.parquet"}
 
 
 @pytest.mark.parametrize("feed_format", FEED_FORMATS)

@@ -32,7 +32,8 @@ def without_the_days_between(kept, cutoff, last_day):
 def test_segments_are_compact_and_the_stored_model_assigns_them_again(spark, typical_dir, tmp_path):
     segmented = insights.customer_segments(spark, typical_dir, str(tmp_path))
     rows = segmented.collect()
-    assert_same_rows([row[:4] for row in rows], [row[:4] for row in run_sql(plain_sql("customer_rfm_scores"), typical_dir)])
+    scored = run_sql(plain_sql("customer_rfm_scores"), typical_dir)
+    assert_same_rows([row[:4] for row in rows], [row[:4] for row in scored])
 
     points = np.log1p(np.maximum(np.array([row[1:4] for row in rows], dtype=float), 0))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -122,8 +123,8 @@ def test_recommendations_are_the_best_scored_new_products_and_keep_up_with_best_
     def best_ten(customer, rules):
         strongest = {code: confidence for bought, code, confidence in rules if bought in owned[customer]}
         scores = {code: len(buyers[code]) * (1.0 + strongest.get(code, 0)) for code in buyers.keys() - owned[customer]}
-        ranking = sorted(scores, key=lambda code: (-scores[code], code))[:10]
-        return [(customer, place, code, scores[code], (customer, code) in later) for place, code in enumerate(ranking, 1)]
+        ranking = enumerate(sorted(scores, key=lambda code: (-scores[code], code))[:10], start=1)
+        return [(customer, place, code, scores[code], (customer, code) in later) for place, code in ranking]
 
     assert_same_rows(rows, [row for customer in owned for row in best_ten(customer, rules)])
     best_seller_hits = sum(row[4] for customer in owned for row in best_ten(customer, []))

@@ -70,4 +70,5 @@ def test_a_calendar_filter_prunes_the_months_of_the_fact(small_shop, plan):
     ],
 )
 def test_reports_use_neither_python_nor_a_nested_loop(spark, many_files_dir, plan, query):
-    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", " ".join(steps(plan(query(spark, many_files_dir)))))
+    for step in steps(plan(query(spark, many_files_dir))):
+        assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", step)

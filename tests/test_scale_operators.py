@@ -48,7 +48,8 @@ def test_broadcasting_is_decided_by_measured_size(spark, configure):
 def test_running_aggregates_carry_across_slices(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "9"})
     chance = random.Random(0)
-    groups = {key: [chance.randint(-9, 99) for _ in range(size)] for key, size in {None: 60, "a": 1, "hot": 300}.items()}
+    sizes = {None: 60, "a": 1, "hot": 300}
+    groups = {key: [chance.randint(-9, 99) for _ in range(size)] for key, size in sizes.items()}
     rows = literal_frame(
         spark,
         [(key, place, value) for key, values in groups.items() for place, value in enumerate(values)],

@@ -1,9 +1,9 @@
 """The query layer against hand-worked figures and against a brute-force evaluation in Python."""
 
-import statistics
 from datetime import date, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,7 +153,7 @@ def present(rows, column):
 OWN_MEASURES = {
     Measure("moved", (Sum("abs(quantity)"),)): ("quantity", lambda values: sum(map(abs, values))),
     Measure("prices", (DistinctCount("unit_price"),)): ("unit_price", lambda values: len(set(values))),
-    Measure("typical", (Aggregate("quantity", F.median),)): ("quantity", lambda values: float(statistics.median(values))),
+    Measure("typical", (Aggregate("quantity", F.median),)): ("quantity", np.median),
 }
 
 
@@ -179,7 +179,8 @@ def test_own_measures_over_broken_runs_of_days_with_subtotals(model, lines, meas
     expected = []
     for level, columns in levels.items():
         for month in range(1, 13) if "month_number" in columns else [None]:
-            periods = [days([day for day in selected if month in (None, day.month)]) for days in EVALUATED_DAYS.values()]
+            days = [day for day in selected if month in (None, day.month)]
+            periods = [evaluated(days) for evaluated in EVALUATED_DAYS.values()]
             for line_type in ("sale", "cancellation", "adjustment") if "line_type" in columns else [None]:
                 typed = [row for row in visible if line_type in (None, row.line_type)]
                 cells = [[row for row in typed if row.invoice_date in period] for period in periods]
@@ -194,10 +195,7 @@ def test_own_measures_over_broken_runs_of_days_with_subtotals(model, lines, meas
 
 def test_a_calendar_filter_can_ask_for_undated_lines(model, lines):
     year = "dim_date.calendar_year"
-    assert_same_rows(
-        query_star(model, ["net_sales"], by=[year], where={year: [2020, None]}),
-        [
-            (wanted, sum(present([row for row in lines if getattr(row.invoice_date, "year", None) == wanted], "line_amount")))
-            for wanted in (2020, None)
-        ],
-    )
+    undated = present([row for row in lines if row.invoice_date is None], "line_amount")
+    in_2020 = present([row for row in lines if row.invoice_date and row.invoice_date.year == 2020], "line_amount")
+    result = query_star(model, ["net_sales"], by=[year], where={year: [2020, None]})
+    assert_same_rows(result, [(2020, sum(in_2020)), (None, sum(undated))])

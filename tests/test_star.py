@@ -47,7 +47,9 @@ def test_the_calendar_covers_whole_years(small_shop):
     assert (days[0], days[-1], len(days)) == (date(2019, 1, 1), date(2020, 12, 31), 731)
 
 
-@pytest.mark.parametrize(("start_month", "expected"), [(1, (2024, 3)), (3, (2024, 1)), (4, (2023, 12)), (12, (2023, 4))])
+@pytest.mark.parametrize(
+    ("start_month", "expected"), [(1, (2024, 3)), (3, (2024, 1)), (4, (2023, 12)), (12, (2023, 4))]
+)
 def test_the_fiscal_year_is_named_for_the_year_it_starts_in(spark, start_month, expected):
     march = literal_frame(spark, [(date(2024, 3, 31),)], "date_day date")
     day = build_date_dim(march, Rules(fiscal_start_month=start_month)).first()
