@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import or_zero
-from ordermill.operators.joins import shuffle_partitions
 from ordermill.operators.profiling import CARDINALITY_COLUMNS
 from ordermill.operators.staging import is_line_type
 from ordermill.rules import SALE
@@ -13,6 +12,7 @@ from ordermill.rules import SALE
 _HLL_BITS = 14
 # Counts are then off by at most about 0.02% of the rows.
 _TRACKED_VALUES = 10_000
+_LANES = 256
 
 
 def _distinct_sketch(column: str) -> Column:
@@ -20,10 +20,17 @@ def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_BITS)
 
 
+def _with_lanes(rows: DataFrame) -> DataFrame:
+    """Sketches are merged per `lane` first, so that no task receives one from every input partition."""
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES)
+
+
 def load_summaries(bronze: DataFrame) -> DataFrame:
     """For each load, its rows and a sketch of its invoices, codes, customers and countries."""
     sketches = (_distinct_sketch(column).alias(name) for name, column in CARDINALITY_COLUMNS.items())
-    return bronze.groupBy("loaded_at").agg(F.count("*").alias("row_count"), *sketches)
+    lanes = _with_lanes(bronze).groupBy("loaded_at", "lane").agg(F.count("*").alias("row_count"), *sketches)
+    merged = (F.hll_union_agg(name).alias(name) for name in CARDINALITY_COLUMNS)
+    return lanes.groupBy("loaded_at").agg(F.sum("row_count").alias("row_count"), *merged)
 
 
 def estimate_cardinalities(summaries: DataFrame) -> DataFrame:
@@ -97,15 +104,12 @@ def order_value_quantiles(kept: DataFrame, percents: tuple[int, ...] = (50, 90,
 
 
 def frequent_values(rows: DataFrame, columns: tuple[str, ...], min_share: float = 0.005) -> DataFrame:
-    """The values, null included, on at least `min_share` of the rows. Some down to nine tenths of it may show too.
-
-    Sketches are merged in two steps, so that the last task does not receive one from every input partition.
-    """
+    """The values, null included, on at least `min_share` of the rows. Some down to nine tenths of it may show too."""
     threshold = 0.9 * min_share
     tracked = max(_TRACKED_VALUES, round(50 / min_share))
-    lane = (F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).alias("lane")
     sketches = (
-        rows.select(lane, *(F.col(column).cast("string") for column in columns))
+        _with_lanes(rows)
+        .select("lane", *(F.col(column).cast("string") for column in columns))
         .unpivot("lane", list(columns), "column_name", "value")
         .groupBy("column_name", "lane")
         .agg(

@@ -20,7 +20,7 @@ from ordermill.plans.incremental import apply_loads
 from ordermill.plans.warehouse import Warehouse, check_gold, describe_refresh, refresh
 from ordermill.queries.catalog import all_queries
 from ordermill.rules import DEFAULT_RULES, Rules
-from ordermill.semantic import MEASURES, TIME_CALCULATIONS, SalesModel, query_star, rollup
+from ordermill.semantic import MEASURES, TIME_CALCULATIONS, StoredSalesModel, query_star, rollup
 from ordermill.semantic.query import output_names
 from ordermill.session import build_session
 from ordermill.sources.schemas import BRONZE_TABLE
@@ -117,7 +117,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Evaluate measures on a warehouse or on an exported star."""
-    model = SalesModel(load_star(spark, options.star)) if options.exported else Warehouse(spark, options.star).model()
+    folder = options.star
+    model = StoredSalesModel(load_star(spark, folder)) if options.exported else Warehouse(spark, folder).model()
     visible = model if options.markets is None else model.restrict_to_markets(options.markets)
 
     def is_one_of(values: Sequence[str]) -> Callable[[Column], Column]:
@@ -126,7 +127,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     where = {attribute: is_one_of(values) for attribute, *values in options.where}
     columns = list(output_names(options.by))
     levels = rollup(*columns) if options.totals else None
-    result = query_star(visible, options.measures, options.by, where, levels, options.time_calc)
+    result = query_star(visible, options.measures, options.by, where, levels, options.time_calc, options.as_text)
     in_order = [key.asc_nulls_last() for key in calendar_order(*columns)]
     _deliver(result.orderBy(*in_order) if columns else result, options)
     return True
@@ -197,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--where", nargs="+", action="append", default=[], metavar=("TABLE.COLUMN", "VALUE"))
     query.add_argument("--totals", action="store_true", help="add subtotals and a grand total")
     query.add_argument("--time-calc", choices=list(TIME_CALCULATIONS))
+    query.add_argument("--as-text", action="store_true", help="show the figures in their report formats")
     query.add_argument("--markets", nargs="*", metavar="COUNTRY", help="see only these markets")
 
     report = add(_report, "source", rules=False)

@@ -10,8 +10,8 @@ from ordermill.functions.numbers import MONEY, rounded_quotient
 
 
 def _formatted(value: Column, denominator: Column | None, places: int, pattern: str) -> Column:
-    rounded = rounded_quotient(value, F.lit(1) if denominator is None else denominator, places)
-    return F.call_function("format_number", rounded, F.lit(pattern))
+    rounded = F.round(value, places) if denominator is None else rounded_quotient(value, denominator, places)
+    return F.call_function("format_number", rounded.cast(MONEY), F.lit(pattern))
 
 
 def whole_pounds(value: Column, denominator: Column | None = None) -> Column:
@@ -29,6 +29,11 @@ def whole_number(value: Column, denominator: Column | None = None) -> Column:
     return _formatted(value, denominator, 0, "#,##0")
 
 
+def two_decimals(value: Column, denominator: Column | None = None) -> Column:
+    """Like '1,204.50'."""
+    return _formatted(value, denominator, 2, "#,##0.00")
+
+
 def percentage(value: Column, denominator: Column | None = None) -> Column:
     """A fraction shown like '3.4%' or '-0.2%'."""
-    return _formatted(value.cast(MONEY) * 100, denominator, 1, "0.0'%'")
+    return _formatted(value * 100, denominator, 1, "0.0'%'")

@@ -1,7 +1,5 @@
 """The calendar dimension: whole years of days without gaps, so that quiet days still have a to-date figure."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +18,11 @@ _NAMES_IN_ORDER = {
 
 def date_spine(rows: DataFrame, column: str) -> DataFrame:
     """Every `date_day` from 1 January of the column's first year to 31 December of its last."""
-    first_year, last_year = rows.agg(F.year(F.min(column)), F.year(F.max(column))).first()
-    start = date(first_year or 1970, 1, 1)
-    days = (date(last_year, 12, 31) - start).days + 1 if last_year else 0
-    offsets = rows.sparkSession.range(0, days, numPartitions=1)
-    return offsets.select(F.date_add(F.to_date(F.lit(start.isoformat())), F.col("id").cast("int")).alias("date_day"))
+    first_day = F.trunc(F.to_date(F.min(column)), "year")
+    day_after_last = F.add_months(F.trunc(F.to_date(F.max(column)), "year"), 12)
+    start, end = rows.agg(F.unix_date(first_day), F.unix_date(day_after_last)).first()
+    days = rows.sparkSession.range(start or 0, end or 0, numPartitions=1)
+    return days.select(F.date_from_unix_date("id").alias("date_day"))
 
 
 def fiscal_periods(day: str, start_month: int) -> dict[str, str]:

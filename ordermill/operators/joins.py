@@ -30,7 +30,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def key_hash(keys: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from ordermill.operators.joins import stack
 from ordermill.operators.staging import stage_lines
 from ordermill.operators.star import build_gold_table
 from ordermill.rules import DEFAULT_RULES, Rules
-from ordermill.semantic import SalesModel
+from ordermill.semantic import SalesModel, StoredSalesModel
 from ordermill.sources.schemas import FACT, GOLD_TABLES, KEPT_LINES, REJECTED_LINES, SCHEMAS, SILVER_TABLES, STAGING
 from ordermill.sources.store import SECTION, Table, TableStore
 
@@ -25,13 +25,12 @@ LAYERS = {SILVER: SILVER_TABLES, GOLD: GOLD_TABLES}
 MERGED_LOADS = "merged_loads"
 LOAD_KEY = ("loaded_at", "source_file", "source_sha256")
 
+_JUDGED_LINES = f"{SCHEMAS[KEPT_LINES]}, reject_reason string, {SECTION} string"
 _CHECK_LABELS = "table_name string, check_name string, column_name string"
 _TABLES = {
-    SILVER: Table(
-        SILVER, f"{SCHEMAS[KEPT_LINES]}, reject_reason string, {SECTION} string", by_month=True, has_sections=True
-    ),
+    SILVER: Table(f"{SILVER}/lines", _JUDGED_LINES, by_month=True, has_sections=True),
     **{
-        name: Table(f"{SILVER}/{SECTION}={name}", SCHEMAS[name], by_month=True, section_of=SILVER)
+        name: Table(f"{SILVER}/lines/{SECTION}={name}", SCHEMAS[name], by_month=True, section_of=SILVER)
         for name in SILVER_TABLES
     },
     **{name: Table(f"{GOLD}/{name}", SCHEMAS[name], by_month=name == FACT) for name in GOLD_TABLES},
@@ -59,7 +58,7 @@ class Warehouse(TableStore):
 
     def model(self) -> SalesModel:
         """The star for queries. Those that filter on the calendar read only the months of the fact that they need."""
-        return SalesModel({name: self.read(name, keep_month=True) for name in GOLD_TABLES})
+        return StoredSalesModel({name: self.read(name, keep_month=True) for name in GOLD_TABLES})
 
 
 class LayerResult(NamedTuple):

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import ratio
@@ -11,7 +11,7 @@ from ordermill.operators.joins import stack
 from ordermill.plans.export import export_star, load_star
 from ordermill.queries import inputs
 from ordermill.rules import DEFAULT_RULES
-from ordermill.semantic import MEASURES, TIME_CALCULATIONS, Measure, SalesModel, query_star, rollup
+from ordermill.semantic import MEASURES, TIME_CALCULATIONS, Measure, StoredSalesModel, query_star, rollup
 from ordermill.semantic.measures import GROSS, UNITS
 from ordermill.semantic.query import output_names
 from ordermill.semantic.requests import answer_requests
@@ -34,7 +34,7 @@ def star_measures(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """The eleven measures per year and in total, from the star as it reads back after an export."""
     folder, live = inputs.folder(spark, output_dir), inputs.model(spark, data_dir)
     export_star(spark, {name: live.table(name) for name in GOLD_TABLES}, folder)
-    yearly = query_star(SalesModel(load_star(spark, folder)), by=[_YEAR], levels=rollup("calendar_year"))
+    yearly = query_star(StoredSalesModel(load_star(spark, folder)), by=[_YEAR], levels=rollup("calendar_year"))
     year_label = F.coalesce(F.col("calendar_year").cast("string"), F.lit("undated"))
     label = F.when(F.col("level_name") == "total", "total").otherwise(year_label)
     return yearly.select(label.alias("period_label"), *MEASURES)
@@ -149,19 +149,18 @@ def time_calculation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         levels={"year": ["year"], "quarter": ["year", "quarter"], "month": ["year", "month"]},
         time_calc=list(TIME_CALCULATIONS),
     )
-
-    def figure(calculation: str, measure: str) -> Column:
-        return F.struct(
-            F.lit(calculation).alias("time_calc"),
-            F.lit(measure).alias("measure_name"),
-            F.col(f"{measure}_{calculation}").cast("double").alias("measure_value"),
-        )
-
+    figures = ", ".join(
+        f"'{calculation}', '{measure}', double({measure}_{calculation})"
+        for calculation in TIME_CALCULATIONS
+        for measure in MEASURES
+    )
     first_month = F.coalesce("month", F.col("quarter") * 3 - 2, F.lit(1))
     return cells.select(
         F.col("level_name").alias("grain"),
         F.make_date("year", first_month, F.lit(1)).alias("period_start"),
-        F.inline(F.array(*(figure(calculation, measure) for calculation in TIME_CALCULATIONS for measure in MEASURES))),
+        F.expr(f"stack({len(TIME_CALCULATIONS) * len(MEASURES)}, {figures})").alias(
+            "time_calc", "measure_name", "measure_value"
+        ),
     )
 
 
@@ -223,22 +222,17 @@ def report_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of each Monday-to-Sunday week as report text, with net sales to date on its Sunday."""
     model = inputs.model(spark, data_dir)
-    headlines = [
-        *(MEASURES[name].as_text() for name in ("net_sales", "orders", "avg_order_value", "cancellation_rate")),
-        MEASURES["guest_revenue_share"].as_text("guest_share_text"),
-    ]
-    weeks = query_star(model, headlines, by=["fct_sales.week_start"], where=_DATED)
-    to_sunday = query_star(
-        model,
-        [MEASURES["net_sales"].as_text("ytd_net_sales_text")],
-        by=[_DAY],
-        where={"dim_date.day_name": "Sunday"},
-        time_calc="ytd",
-    )
-    return weeks.join(to_sunday, F.date_add("week_start", 6) == F.col("date_day"), "left").select(
+    headlines = ["net_sales", "orders", "avg_order_value", "cancellation_rate", "guest_revenue_share"]
+    weeks = query_star(model, headlines, by=["fct_sales.week_start"], where=_DATED, as_text=True)
+    sundays = {"dim_date.day_name": "Sunday"}
+    to_sunday = query_star(model, ["net_sales"], [_DAY], sundays, time_calc="ytd", as_text=True).toDF("sunday", "ytd")
+    return weeks.join(to_sunday, F.date_add("week_start", 6) == F.col("sunday"), "left").selectExpr(
         "week_start",
-        F.weekofyear("week_start").alias("iso_week"),
-        "net_sales_text",
-        "ytd_net_sales_text",
-        *(headline.name for headline in headlines[1:]),
+        "weekofyear(week_start) as iso_week",
+        "net_sales as net_sales_text",
+        "ytd as ytd_net_sales_text",
+        "orders as orders_text",
+        "avg_order_value as avg_order_value_text",
+        "cancellation_rate as cancellation_rate_text",
+        "guest_revenue_share as guest_share_text",
     )

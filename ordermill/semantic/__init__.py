@@ -1,7 +1,7 @@
 """Business measures over the star: defined once, evaluated for any grouping, filter, period and market."""
 
 from ordermill.semantic.measures import MEASURES, Aggregate, DistinctCount, Measure, Sum
-from ordermill.semantic.model import LiveSalesModel, SalesModel
+from ordermill.semantic.model import LiveSalesModel, SalesModel, StoredSalesModel
 from ordermill.semantic.periods import TIME_CALCULATIONS
 from ordermill.semantic.query import cube, query_star, rollup
 
@@ -13,6 +13,7 @@ __all__ = [
     "LiveSalesModel",
     "Measure",
     "SalesModel",
+    "StoredSalesModel",
     "Sum",
     "cube",
     "query_star",

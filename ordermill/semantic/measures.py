@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.functions.display import percentage, pounds_and_pence, whole_number, whole_pounds
+from ordermill.functions.display import percentage, pounds_and_pence, two_decimals, whole_number, whole_pounds
 from ordermill.functions.numbers import ratio
 
 
@@ -63,19 +63,27 @@ class Measure:
         name: Its output column.
         parts: The aggregates that it needs.
         formula: Computes the figure from one column per part.
-        display: Computes its report text from the same columns.
+        display: Its report format, from `ordermill.functions.display`.
     """
 
     name: str
     parts: tuple[Part, ...]
     formula: Callable[..., Column] = _unchanged
-    display: Callable[..., Column] | None = None
+    display: Callable[..., Column] = two_decimals
 
-    def as_text(self, name: str | None = None) -> "Measure":
-        """This measure in its report format."""
-        if self.display is None:
-            raise ValueError(f"Measure {self.name} has no display format")
-        return Measure(name or f"{self.name}_text", self.parts, self.display)
+    def value(self, columns: Mapping[Part, str]) -> Column:
+        """The figure, given the column that holds each part."""
+        return self.formula(*self._inputs(columns))
+
+    def text(self, columns: Mapping[Part, str]) -> Column:
+        """The figure in its report format. A ratio is rounded from its exact numerator and denominator."""
+        return self.display(*self._inputs(columns)) if self.formula is ratio else self.display(self.value(columns))
+
+    def _inputs(self, columns: Mapping[Part, str]) -> list[Column]:
+        return [
+            F.nullif(columns[part], F.lit(0)) if isinstance(part, DistinctCount) else F.col(columns[part])
+            for part in self.parts
+        ]
 
 
 _GUESTS = {"fct_sales.is_guest": True}
@@ -126,9 +134,15 @@ def name_parts(measures: Iterable[Measure]) -> dict[Part, str]:
     return {part: f"_part_{number}" for number, part in enumerate(parts)}
 
 
-def measure_value(measure: Measure, parts: Mapping[Part, str]) -> Column:
-    """The measure computed from the columns of its parts."""
-    return measure.formula(
-        *(F.nullif(parts[part], F.lit(0)) if isinstance(part, DistinctCount) else F.col(parts[part])
-          for part in measure.parts)
-    )
+def suffixed(parts: Mapping[Part, str], suffix: object) -> dict[Part, str]:
+    """The column names that `side_by_side` gives to the parts of one period."""
+    return {part: f"{name}_{suffix}" for part, name in parts.items()}
+
+
+def side_by_side(parts: Mapping[Part, str], period_column: str, periods: Iterable[object]) -> list[Column]:
+    """Aggregates that turn a cell's rows, one per period, into columns of a single row."""
+    return [
+        F.expr(f"max({parts[part]}) filter (where {period_column} = {period!r}) as {name}")
+        for period in periods
+        for part, name in suffixed(parts, period).items()
+    ]

@@ -1,11 +1,10 @@
-"""The star as queries see it: fact rows with any attribute of the fact or of a dimension beside them.
-
-Attributes are written `table.column`, because a name like `country` is on more than one table.
-"""
+"""The star as queries see it: fact rows with any attribute of the fact or of a dimension beside them."""
 
 import copy
-from collections.abc import Collection, Iterable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,14 @@ from ordermill.operators.cleaning import kept_lines, kept_lines_with_copies, sha
 from ordermill.operators.joins import prepare_lookup
 from ordermill.operators.star import build_gold_table, market_flags, with_fact_columns
 from ordermill.rules import DEFAULT_RULES, Rules
+from ordermill.semantic.attributes import (
+    CALCULATED,
+    ORDER_COUNTRY,
+    attribute_column,
+    from_own_table,
+    matches,
+    split_attribute,
+)
 from ordermill.sources.schemas import (
     DIM_COUNTRY,
     DIM_CUSTOMER,
@@ -22,45 +29,27 @@ from ordermill.sources.schemas import (
     DIM_PRODUCT,
     FACT,
     FOREIGN_KEYS,
-    GOLD_TABLES,
     NATURAL_KEYS,
     column_names,
 )
 from ordermill.sources.scratch import materialize
 from ordermill.sources.store import MONTH, UNDATED, month_partition
 
-ORDER_COUNTRY = f"{DIM_COUNTRY}.country"
-
-# Attributes of the fact that are not stored.
-_CALCULATED = {"hour_of_day": "hour(invoice_ts)", "week_start": "trunc(invoice_date, 'week')"}
-
+Filters = Mapping[str, object]
 
-def split_attribute(attribute: str) -> tuple[str, str]:
-    """The table and column of a known attribute."""
-    table, _, column = attribute.partition(".")
-    if table in GOLD_TABLES and (column in column_names(table) or (table == FACT and column in _CALCULATED)):
-        return table, column
-    raise ValueError(f"Unknown attribute {attribute!r}; write table.column with a table from {GOLD_TABLES}")
+# The dimensions that do not grow come first, so that their filters thin out the fact before any shuffle.
+_JOIN_ORDER = (DIM_COUNTRY, DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER)
 
 
-def attribute_column(attribute: str) -> str:
-    """The name under which `SalesModel.lines` returns an attribute."""
-    return "__".join(split_attribute(attribute))
+class SalesModel(ABC):
+    """A fact linked many-to-one to four dimensions. Filters flow from a dimension to the fact, never back."""
 
+    # The column that links the fact to each dimension.
+    _keys: Mapping[str, str]
+    # The countries that row security allows, or None if it does not apply.
+    _markets: frozenset[str] | None = None
 
-class SalesModel:
-    """A stored fact linked to its four stored dimensions. Filters flow from a dimension to the fact, never back."""
-
-    # Whether the fact is laid out by time, so that `skipping_other_days` applies.
-    can_skip_days = True
-    # The fact columns that tell customers and products apart.
-    _members = {"customer_member": FOREIGN_KEYS[DIM_CUSTOMER], "product_member": FOREIGN_KEYS[DIM_PRODUCT]}
-
-    def __init__(self, star: Mapping[str, DataFrame]) -> None:
-        self._star = star
-        self._markets: frozenset[str] | None = None
-
-    def restrict_to_markets(self, countries: Iterable[str]) -> "SalesModel":
+    def restrict_to_markets(self, countries: Iterable[str]) -> Self:
         """The model as a manager of these markets sees it. Restricting again can only narrow it further.
 
         The country dimension and the fact are filtered. The other dimensions stay whole, so their lifetime
@@ -71,61 +60,100 @@ class SalesModel:
         restricted._markets = allowed if self._markets is None else allowed & self._markets
         return restricted
 
-    def skipping_other_days(self, days: DataFrame, first: str, last: str) -> "SalesModel":
-        """A model that need not read the lines dated before the days' lowest `first` or after their highest `last`."""
-        start, end = (F.lit(day).cast("date") for day in days.agg(F.min(first), F.max(last)).first())
-        fact = self._star[FACT].where(F.col("invoice_date").between(start, end) | F.isnull("invoice_date"))
-        if MONTH in fact.columns:
-            month = F.col(MONTH)
-            fact = fact.where(month.between(month_partition(start), month_partition(end)) | (month == UNDATED))
-        narrowed = copy.copy(self)
-        narrowed._star = {**self._star, FACT: fact}
-        return narrowed
-
     def table(self, name: str) -> DataFrame:
         """The visible rows of a gold table."""
         if self._markets is not None and name == FACT:
             return self.lines().select(*column_names(FACT))
         if self._markets is not None and name == DIM_COUNTRY:
-            return self._whole_table(name).where(F.col("country").isin(*sorted(self._markets)))
+            return self._whole_table(name).where(F.col("country").isin(*self._markets))
         return self._whole_table(name)
 
-    def lines(self, attributes: Iterable[str] = ()) -> DataFrame:
-        """The visible fact rows with an `attribute_column` per attribute. Only the dimensions named are joined."""
-        wanted = dict.fromkeys([*attributes, *([] if self._markets is None else [ORDER_COUNTRY])])
-        to_join: dict[str, list[Column]] = {}
-        for attribute in wanted:
-            table, column = split_attribute(attribute)
-            if self._from_fact_row(table, column) is None:
-                to_join.setdefault(table, []).append(F.col(column).alias(attribute_column(attribute)))
+    def lines(self, attributes: Iterable[str] = (), where: Filters | None = None) -> DataFrame:
+        """The visible fact rows that pass the filters, with an `attribute_column` for each attribute.
 
-        lines = self._with_row_attributes(self._joined_fact(to_join), wanted)
-        if self._markets is None:
-            return lines
-        return lines.where(F.col(attribute_column(ORDER_COUNTRY)).isin(*sorted(self._markets)))
+        Only the dimensions that are named are joined, and each filter applies as early as it can.
+        """
+        filters = self._filters(where)
+        attributes_by_source = self._attributes_by_source(attributes, filters)
+
+        def filtered(rows: DataFrame, source: str) -> DataFrame:
+            tests = [(attribute, test) for attribute, test in filters if attribute in attributes_by_source[source]]
+            return rows.where(matches(tests)) if tests else rows
+
+        fact = self._fact(is_joined=len(attributes_by_source) > 1)
+        lines = unjoined = filtered(self._with_row_attributes(fact, attributes_by_source[FACT]), FACT)
+        for name in filter(attributes_by_source.get, _JOIN_ORDER):
+            key = self._keys[name]
+            dimension = self._dimension(name, [key, *map(from_own_table, attributes_by_source[name])])
+            lines = filtered(lines.transform(prepare_lookup(dimension, [key], unjoined, "left")), name)
+        return lines
 
-    def lines_with_repeats(self, attributes: Collection[str]) -> DataFrame | None:
-        """Cheaper `lines` in which rows may repeat and columns may be missing, if the model has such a thing."""
+    def lines_with_repeats(self, attributes: Iterable[str], where: Filters | None = None) -> DataFrame | None:
+        """Cheaper `lines` in which rows may repeat and fact columns may be missing, if the model has them."""
         return None
 
+    def skipping_other_days(self, days: Callable[[], DataFrame]) -> Self:
+        """A model that may leave out lines dated before the first or after the last `date_day` of the days."""
+        return self
+
+    def _filters(self, where: Filters | None) -> list[tuple[str, object]]:
+        role = [] if self._markets is None else [(ORDER_COUNTRY, self._markets)]
+        return [*role, *(where or {}).items()]
+
+    def _attributes_by_source(
+        self, attributes: Iterable[str], filters: Iterable[tuple[str, object]]
+    ) -> dict[str, list[str]]:
+        """The attributes that follow from a fact row, under `FACT`, and those that each dimension must supply."""
+        by_source: dict[str, list[str]] = {FACT: []}
+        for attribute in dict.fromkeys([*attributes, *dict(filters)]):
+            table, column = split_attribute(attribute)
+            by_source.setdefault(table if self._from_fact_row(table, column) is None else FACT, []).append(attribute)
+        return by_source
+
     def _with_row_attributes(self, fact: DataFrame, attributes: Iterable[str]) -> DataFrame:
+        members = {"customer_member": F.col(self._keys[DIM_CUSTOMER]), "product_member": F.col(self._keys[DIM_PRODUCT])}
         values = {attribute_column(name): self._from_fact_row(*split_attribute(name)) for name in attributes}
-        members = {member: F.col(column) for member, column in self._members.items()}
-        return fact.withColumns(members | {name: value for name, value in values.items() if value is not None})
-
-    def _whole_table(self, name: str) -> DataFrame:
-        return self._star[name].select(*column_names(name))
+        return fact.withColumns(members | values)
 
     def _from_fact_row(self, table: str, column: str) -> Column | None:
         """The attribute computed from a fact row alone, or None if it takes a join."""
-        return F.expr(_CALCULATED.get(column, column)) if table == FACT else None
+        return F.expr(CALCULATED.get(column, column)) if table == FACT else None
 
-    def _joined_fact(self, columns_by_dimension: Mapping[str, list[Column]]) -> DataFrame:
-        lines = self._star[FACT]
-        for name, columns in columns_by_dimension.items():
-            key = FOREIGN_KEYS[name]
-            lines = prepare_lookup(self._star[name].select(key, *columns), [key], self._star[FACT], "left")(lines)
-        return lines
+    def _dimension(self, name: str, columns: list[Column | str]) -> DataFrame:
+        return self._whole_table(name).select(*columns)
+
+    @abstractmethod
+    def _whole_table(self, name: str) -> DataFrame:
+        """A gold table before row security."""
+
+    @abstractmethod
+    def _fact(self, is_joined: bool) -> DataFrame:
+        """All fact rows with their `_keys`, for a query that does or does not join a dimension."""
+
+
+class StoredSalesModel(SalesModel):
+    """The model of five stored gold tables."""
+
+    _keys = FOREIGN_KEYS
+
+    def __init__(self, star: Mapping[str, DataFrame]) -> None:
+        self._star = star
+
+    def skipping_other_days(self, days: Callable[[], DataFrame]) -> Self:
+        start, end = (F.lit(day).cast("date") for day in days().agg(F.min("date_day"), F.max("date_day")).first())
+        fact = self._star[FACT].where(F.col("invoice_date").between(start, end) | F.isnull("invoice_date"))
+        if MONTH in fact.columns:
+            month = F.col(MONTH)
+            fact = fact.where(month.between(month_partition(start), month_partition(end)) | (month == UNDATED))
+        narrowed = copy.copy(self)
+        narrowed._star = {**self._star, FACT: fact}
+        return narrowed
+
+    def _whole_table(self, name: str) -> DataFrame:
+        return self._star[name].drop(MONTH)
+
+    def _fact(self, is_joined: bool) -> DataFrame:
+        return self._star[FACT]
 
 
 class LiveSalesModel(SalesModel):
@@ -135,11 +163,9 @@ class LiveSalesModel(SalesModel):
     dimension nor a hashed key. A dimension is built only for its lifetime attributes.
     """
 
-    can_skip_days = False
-    _members = {"customer_member": NATURAL_KEYS[DIM_CUSTOMER], "product_member": NATURAL_KEYS[DIM_PRODUCT]}
+    _keys = NATURAL_KEYS
 
     def __init__(self, bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__({})
         self._bronze = bronze
         self._rules = rules
         self._shared_lines: DataFrame | None = None
@@ -150,18 +176,18 @@ class LiveSalesModel(SalesModel):
             self._shared_lines = shared_kept_lines(self._bronze, self._rules, ("description", "country"))
         return self._shared_lines
 
-    def lines_with_repeats(self, attributes: Collection[str]) -> DataFrame | None:
-        """The product rows without collapsing their copies, unless an attribute depends on which copy survives."""
+    def lines_with_repeats(self, attributes: Iterable[str], where: Filters | None = None) -> DataFrame | None:
+        """The product rows without collapsing their copies, unless anything depends on which copy survives."""
 
-        def is_same_on_all_copies(table: str, column: str) -> bool:
-            if table == FACT:
-                return column in _CALCULATED or column in self._copies.columns
-            return table != DIM_COUNTRY and self._from_fact_row(table, column) is not None
+        def is_same_on_all_copies(attribute: str) -> bool:
+            table, column = split_attribute(attribute)
+            return column in (*CALCULATED, *self._copies.columns) if table == FACT else table != DIM_COUNTRY
 
-        is_worthwhile = self._markets is None and self._shared_lines is None
-        if is_worthwhile and all(is_same_on_all_copies(*split_attribute(attribute)) for attribute in attributes):
-            return self._with_row_attributes(self._copies, attributes)
-        return None
+        filters = self._filters(where)
+        on_row, *joined = self._attributes_by_source(attributes, filters).values()
+        if joined or self._shared_lines is not None or not all(map(is_same_on_all_copies, on_row)):
+            return None
+        return self._with_row_attributes(self._copies, on_row).where(matches(filters))
 
     @cached_property
     def _copies(self) -> DataFrame:
@@ -175,9 +201,6 @@ class LiveSalesModel(SalesModel):
     def _calendar(self) -> DataFrame:
         return build_date_dim(date_spine(self._copies, "invoice_ts"), self._rules)
 
-    def _whole_table(self, name: str) -> DataFrame:
-        return self._calendar if name == DIM_DATE else build_gold_table(name, self.shared_lines(), self._rules)
-
     def _from_fact_row(self, table: str, column: str) -> Column | None:
         if table == FACT:
             return super()._from_fact_row(table, column)
@@ -187,12 +210,12 @@ class LiveSalesModel(SalesModel):
             return F.col(column)
         return market_flags(self._rules).get(column) if table == DIM_COUNTRY else None
 
-    def _joined_fact(self, columns_by_dimension: Mapping[str, list[Column]]) -> DataFrame:
-        if self._shared_lines is None and not columns_by_dimension:
-            return self._fact_read_once
-        lines = with_fact_columns(self.shared_lines())
-        for name, columns in columns_by_dimension.items():
-            key = NATURAL_KEYS[name]
-            dimension = materialize(self._whole_table(name).select(key, *columns))
-            lines = prepare_lookup(dimension, [key], self.shared_lines(), "left")(lines)
-        return lines
+    def _dimension(self, name: str, columns: list[Column | str]) -> DataFrame:
+        return materialize(super()._dimension(name, columns))
+
+    def _whole_table(self, name: str) -> DataFrame:
+        return self._calendar if name == DIM_DATE else build_gold_table(name, self.shared_lines(), self._rules)
+
+    def _fact(self, is_joined: bool) -> DataFrame:
+        is_shared = is_joined or self._shared_lines is not None
+        return with_fact_columns(self.shared_lines()) if is_shared else self._fact_read_once

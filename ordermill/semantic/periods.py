@@ -1,13 +1,15 @@
 """Time calculations: each evaluates a measure again over other days than those that a cell selects."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import span_a_year_earlier
+from ordermill.functions.display import percentage
 from ordermill.functions.numbers import or_zero, ratio
+from ordermill.semantic.measures import Measure, Part
 
 
 @dataclass(frozen=True)
@@ -58,11 +60,22 @@ def yoy_variance_pct(current: Column, prior: Column) -> Column:
 
 @dataclass(frozen=True)
 class TimeCalculation:
-    """A name, the periods to evaluate a measure over, and how to `combine` one value per period."""
+    """The periods to evaluate a measure over, how to `combine` one value per period, and any format of its own."""
 
     name: str
     periods: tuple[Period, ...]
     combine: Callable[..., Column] = _only
+    display: Callable[[Column], Column] | None = None
+
+    def value(self, measure: Measure, columns: Sequence[Mapping[Part, str]]) -> Column:
+        """The figure, given for each period the columns that hold the measure's parts."""
+        return self.combine(*map(measure.value, columns))
+
+    def text(self, measure: Measure, columns: Sequence[Mapping[Part, str]]) -> Column:
+        """The figure in its report format."""
+        if self.combine is _only:
+            return measure.text(*columns)
+        return (self.display or measure.display)(self.value(measure, columns))
 
 
 TIME_CALCULATIONS = {
@@ -70,7 +83,7 @@ TIME_CALCULATIONS = {
     for calculation in (
         *(TimeCalculation(period.name, (period,)) for period in PERIODS),
         TimeCalculation("yoy_variance", (CURRENT, PRIOR_YEAR), yoy_variance),
-        TimeCalculation("yoy_variance_pct", (CURRENT, PRIOR_YEAR), yoy_variance_pct),
+        TimeCalculation("yoy_variance_pct", (CURRENT, PRIOR_YEAR), yoy_variance_pct, percentage),
     )
 }
 

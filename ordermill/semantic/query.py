@@ -1,17 +1,18 @@
 """Evaluating measures by star attributes, with filters, subtotals and time calculations."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import null_safe_join, stack
+from ordermill.semantic.attributes import attribute_column, from_own_table, matches, split_attribute
 from ordermill.semantic.levels import LEVEL, Levels
-from ordermill.semantic.measures import Measure, Part, measure_value, name_parts, resolve_measures
-from ordermill.semantic.model import SalesModel, attribute_column, split_attribute
-from ordermill.semantic.periods import TimeCalculation, resolve_calculations
-from ordermill.semantic.tally import Tally, matches
+from ordermill.semantic.measures import Measure, Part, name_parts, resolve_measures, side_by_side, suffixed
+from ordermill.semantic.model import Filters, SalesModel
+from ordermill.semantic.periods import Period, resolve_calculations
+from ordermill.semantic.tally import Tally
 from ordermill.semantic.timeline import Timeline
 from ordermill.sources.schemas import DIM_DATE
 
@@ -37,9 +38,10 @@ def query_star(
     model: SalesModel,
     measures: Iterable[Measure | str] | None = None,
     by: Sequence[str] | Mapping[str, str] = (),
-    where: Mapping[str, object] | None = None,
+    where: Filters | None = None,
     levels: Mapping[str, Sequence[str]] | None = None,
     time_calc: str | Sequence[str] | None = None,
+    as_text: bool = False,
 ) -> DataFrame:
     """Evaluate measures for each group of fact rows. Every row is computed from its own lines.
 
@@ -53,6 +55,7 @@ def query_star(
         time_calc: A name from `TIME_CALCULATIONS`. Calendar groupings and filters then select the days that it
             starts from, and undated lines never count. With a list of names, the measure columns are called
             `<measure>_<calculation>`.
+        as_text: Return the figures in their report formats, like '£1,235' and '3.4%'.
 
     Returns:
         The grouping columns and one column per measure. Groups without lines have no row, except for the grand
@@ -66,12 +69,21 @@ def query_star(
         raise ValueError(f"Levels can only group by the output columns {list(keys)}, not by {sorted(unknown)}")
     detail = Levels([[keys[name] for name in level] for level in (levels or {"": keys}).values()])
 
-    arguments = (model, chosen, list(dict.fromkeys(attributes.values())), dict(where or {}), detail)
+    parts = name_parts(chosen)
+    question = (model, parts, list(dict.fromkeys(attributes.values())), dict(where or {}), detail)
     if time_calc is None:
-        cells, figures = _without_time(*arguments)
+        cells = _without_time(*question)
+        figures = {measure.name: measure.text(parts) if as_text else measure.value(parts) for measure in chosen}
     else:
-        single = isinstance(time_calc, str)
-        cells, figures = _over_time(*arguments, resolve_calculations([time_calc] if single else time_calc), single)
+        is_single = isinstance(time_calc, str)
+        calculations = resolve_calculations([time_calc] if is_single else time_calc)
+        periods = dict.fromkeys(period for calculation in calculations for period in calculation.periods)
+        cells = _over_time(*question, list(periods))
+        figures = {}
+        for calculation, measure in product(calculations, chosen):
+            figure = calculation.text if as_text else calculation.value
+            name = measure.name if is_single else f"{measure.name}_{calculation.name}"
+            figures[name] = figure(measure, [suffixed(parts, period.name) for period in calculation.periods])
     return cells.select(
         *([F.get(F.lit(list(levels)), LEVEL).alias("level_name")] if levels else []),
         *(F.col(column).alias(name) for name, column in keys.items()),
@@ -94,15 +106,15 @@ def _is_on_calendar(attribute: str) -> bool:
     return split_attribute(attribute)[0] == DIM_DATE
 
 
-def _selected_days(model: SalesModel, by: Sequence[str], where: Mapping[str, object]) -> DataFrame:
+def _selected_days(model: SalesModel, by: Sequence[str], where: Filters) -> DataFrame:
     """The days that pass the calendar filters, with the calendar attributes that the query uses."""
-    used = {attribute_column(name): F.col(split_attribute(name)[1]) for name in (*by, *where) if _is_on_calendar(name)}
-    filters = {attribute: test for attribute, test in where.items() if _is_on_calendar(attribute)}
-    return model.table(DIM_DATE).withColumns(used).where(matches(filters))
+    used = list(filter(_is_on_calendar, dict.fromkeys([*by, *where])))
+    days = model.table(DIM_DATE).select("date_day", *map(from_own_table, used))
+    return days.where(matches((attribute, test) for attribute, test in where.items() if attribute in used))
 
 
 def _evaluate_parts(
-    model: SalesModel, parts: Mapping[Part, str], by: Sequence[str], where: Mapping[str, object], totals: _Totals
+    model: SalesModel, parts: Mapping[Part, str], by: Sequence[str], where: Filters, totals: _Totals
 ) -> DataFrame:
     """Compute all parts. Those whose own filter replaces a slice of the query are computed without that slice."""
     sliced = {*by, *where}
@@ -121,8 +133,10 @@ def _evaluate_parts(
 
 
 def _without_time(
-    model: SalesModel, measures: Sequence[Measure], by: Sequence[str], where: Mapping[str, object], levels: Levels
-) -> tuple[DataFrame, dict[str, Column]]:
+    model: SalesModel, parts: Mapping[Part, str], by: Sequence[str], where: Filters, levels: Levels
+) -> DataFrame:
+    """One row per cell, with a column for each part."""
+
     def totals(tally: Tally, keys: Sequence[str]) -> DataFrame:
         if keys and len(levels) > 1:
             tally = tally.compact(keys)
@@ -133,51 +147,30 @@ def _without_time(
         ]
         return tally.map(lambda rows: levels.expand(rows, keys)).total([LEVEL, *keys], always=grand_totals)
 
-    if model.can_skip_days and any(map(_is_on_calendar, where)):
-        model = model.skipping_other_days(_selected_days(model, (), where), "date_day", "date_day")
-    parts = name_parts(measures)
-    cells = _evaluate_parts(model, parts, by, where, totals)
-    return cells, {measure.name: measure_value(measure, parts) for measure in measures}
+    if any(map(_is_on_calendar, where)):
+        model = model.skipping_other_days(lambda: _selected_days(model, (), where).select("date_day"))
+    return _evaluate_parts(model, parts, by, where, totals)
 
 
 def _over_time(
     model: SalesModel,
-    measures: Sequence[Measure],
+    parts: Mapping[Part, str],
     by: Sequence[str],
-    where: Mapping[str, object],
+    where: Filters,
     levels: Levels,
-    calculations: Sequence[TimeCalculation],
-    plain_names: bool,
-) -> tuple[DataFrame, dict[str, Column]]:
-    periods = list(dict.fromkeys(period for calculation in calculations for period in calculation.periods))
+    periods: Sequence[Period],
+) -> DataFrame:
+    """One row per cell, with a column for each part that is `suffixed` with the name of each period."""
     cell_columns = [attribute_column(attribute) for attribute in by if _is_on_calendar(attribute)]
     timeline = Timeline(_selected_days(model, by, where), cell_columns, levels, periods)
-    if model.can_skip_days and any(map(_is_on_calendar, where)):
-        model = model.skipping_other_days(timeline.spans, "first_day", "last_day")
+    if any(map(_is_on_calendar, where)):
+        model = model.skipping_other_days(timeline.span_ends)
 
-    parts = name_parts(measures)
     groups = [attribute for attribute in by if not _is_on_calendar(attribute)]
     filters = {attribute: test for attribute, test in where.items() if not _is_on_calendar(attribute)}
-    cells = _evaluate_parts(model, parts, groups, filters, timeline.totals)
-
-    parts_by_period = {periods[0]: parts}
-    if len(periods) > 1 or not groups:
-        parts_by_period = {
-            period: {part: f"{name}_{period.name}" for part, name in parts.items()} for period in periods
-        }
-        side_by_side = [
-            F.max(F.when(F.col("period") == period.name, F.col(parts[part]))).alias(name)
-            for period, names in parts_by_period.items()
-            for part, name in names.items()
-        ]
-        every_cell = cells if groups else stack([cells, timeline.cells()])
-        cells = every_cell.groupBy(LEVEL, *map(attribute_column, by)).agg(*side_by_side)
-
-    figures = {
-        measure.name if plain_names else f"{measure.name}_{calculation.name}": calculation.combine(
-            *(measure_value(measure, parts_by_period[period]) for period in calculation.periods)
-        )
-        for calculation in calculations
-        for measure in measures
-    }
-    return cells, figures
+    totals = _evaluate_parts(model, parts, groups, filters, timeline.totals)
+    if groups and len(periods) == 1:
+        return totals.withColumnsRenamed({parts[part]: name for part, name in suffixed(parts, periods[0].name).items()})
+    every_cell = totals if groups else stack([totals, timeline.cells()])
+    columns = side_by_side(parts, "period", [period.name for period in periods])
+    return every_cell.groupBy(LEVEL, *map(attribute_column, by)).agg(*columns)

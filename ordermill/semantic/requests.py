@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_start, months_apart
 from ordermill.operators.joins import prepare_lookup
-from ordermill.semantic.measures import DistinctCount, Measure, Part, measure_value, name_parts, resolve_measures
-from ordermill.semantic.model import ORDER_COUNTRY, SalesModel, attribute_column
+from ordermill.semantic.attributes import ORDER_COUNTRY, attribute_column
+from ordermill.semantic.measures import (
+    DistinctCount,
+    Measure,
+    Part,
+    name_parts,
+    resolve_measures,
+    side_by_side,
+    suffixed,
+)
+from ordermill.semantic.model import SalesModel
 from ordermill.semantic.periods import TIME_CALCULATIONS
 from ordermill.semantic.security import markets_by_user
 from ordermill.semantic.tally import COUNTED_IN, Tally
@@ -16,7 +25,7 @@ from ordermill.sources.schemas import DIM_DATE
 from ordermill.sources.scratch import materialize
 
 _LINE_TYPE = "fct_sales.line_type"
-_MOST_PERIODS = max(len(calculation.periods) for calculation in TIME_CALCULATIONS.values())
+_POSITIONS = range(max(len(calculation.periods) for calculation in TIME_CALCULATIONS.values()))
 
 
 def _switch(column: str, cases: Mapping[str, Column]) -> Column:
@@ -63,10 +72,7 @@ def _subscriptions(
 
 def _figure(measure: Measure, parts: Mapping[Part, str]) -> Column:
     """The measure under the request's time calculation, from the parts of its periods side by side."""
-    values = [
-        measure_value(measure, {part: f"{name}_{position}" for part, name in parts.items()})
-        for position in range(_MOST_PERIODS)
-    ]
+    values = [measure.value(suffixed(parts, position)) for position in _POSITIONS]
     names_by_form: dict[tuple, list[str]] = {}
     for name, calculation in TIME_CALCULATIONS.items():
         names_by_form.setdefault((calculation.combine, len(calculation.periods)), []).append(name)
@@ -110,11 +116,6 @@ def answer_requests(
         .map(lambda rows: deliver(addressed(rows)).where(is_selected))
         .total(["request_id", "position"])
     )
-    side_by_side = [
-        F.max(F.when(F.col("position") == position, F.col(name))).alias(f"{name}_{position}")
-        for position in range(_MOST_PERIODS)
-        for name in parts.values()
-    ]
+    by_request = totals.groupBy("request_id").agg(*side_by_side(parts, "position", _POSITIONS))
     value = _switch("measure_name", {measure.name: _figure(measure, parts) for measure in chosen})
-    answered = requests.join(totals.groupBy("request_id").agg(*side_by_side), "request_id", "left")
-    return answered.select("request_id", value.alias("measure_value"))
+    return requests.join(by_request, "request_id", "left").select("request_id", value.alias("measure_value"))

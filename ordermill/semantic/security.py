@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import prepare_lookup
-from ordermill.semantic.measures import Measure, measure_value, name_parts, resolve_measures
-from ordermill.semantic.model import ORDER_COUNTRY, SalesModel, attribute_column
+from ordermill.semantic.attributes import ORDER_COUNTRY, attribute_column
+from ordermill.semantic.measures import Measure, name_parts, resolve_measures
+from ordermill.semantic.model import SalesModel
 from ordermill.semantic.tally import Tally
 from ordermill.sources.schemas import DIM_DATE
 
@@ -54,5 +55,5 @@ def yearly_measures_per_user(
         .withColumn("years", years)
         .withColumn("calendar_year", F.explode("years"))
         .join(seen, ["audience", "calendar_year"], "left")
-        .select("user_id", "calendar_year", *(measure_value(measure, parts).alias(measure.name) for measure in chosen))
+        .select("user_id", "calendar_year", *(measure.value(parts).alias(measure.name) for measure in chosen))
     )

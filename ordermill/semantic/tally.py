@@ -2,39 +2,26 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import stack
+from ordermill.semantic.attributes import attribute_column, matches
 from ordermill.semantic.measures import Aggregate, DistinctCount, Part, Sum
-from ordermill.semantic.model import SalesModel, attribute_column
+from ordermill.semantic.model import Filters, SalesModel
 
 COUNTED_IN = "_counted_in"
 MEMBER = "_member"
 
 
-def matches(where: Mapping[str, object]) -> Column:
-    """Whether a row passes all filters. Each is a value, a collection of values, or a function of the column."""
-
-    def passes(column: Column, test: object) -> Column:
-        if callable(test):
-            return test(column)
-        values = list(test) if isinstance(test, (list, tuple, set, frozenset)) else [test]
-        listed = column.isin(*(value for value in values if value is not None))
-        return listed | column.isNull() if None in values else listed
-
-    tests = [passes(F.col(attribute_column(attribute)), test) for attribute, test in where.items()]
-    return reduce(lambda left, right: left & right, tests, F.lit(True))
-
-
 def _of_kind(parts: Mapping[Part, str], kind: type[Part]) -> dict[Part, str]:
     return {part: name for part, name in parts.items() if isinstance(part, kind)}
 
 
 def _input(part: Part) -> Column:
-    return F.when(matches(part.where), part.column()) if part.where else part.column()
+    return F.when(matches(part.where.items()), part.column()) if part.where else part.column()
 
 
 def _grouped(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
@@ -61,27 +48,20 @@ class Tally:
     values: DataFrame | None
 
     @classmethod
-    def of(
-        cls,
-        model: SalesModel,
-        parts: Mapping[Part, str],
-        by: Sequence[str],
-        where: Mapping[str, object] | None = None,
-    ) -> "Tally":
+    def of(cls, model: SalesModel, parts: Mapping[Part, str], by: Sequence[str], where: Filters | None = None) -> Self:
         """The tally of the fact rows that pass the filters, keyed by `invoice_date` and the attributes in `by`."""
-        attributes = [*by, *(where or {}), *(attribute for part in parts for attribute in part.where)]
+        attributes = [*by, *(attribute for part in parts for attribute in part.where)]
         keys = ["invoice_date", *map(attribute_column, by)]
-        is_selected = matches(where or {})
-        lines = model.lines(attributes).where(is_selected)
+        lines = model.lines(attributes, where)
 
         def inputs(kind: type[Part]) -> DataFrame:
             return lines.select(*keys, *(_input(part).alias(name) for part, name in _of_kind(parts, kind).items()))
 
         members = None
         if counts := _of_kind(parts, DistinctCount):
-            cheaper = model.lines_with_repeats(attributes)
-            will_do = cheaper is not None and all(str(part.value) in cheaper.columns for part in counts)
-            rows = cheaper.where(is_selected) if will_do else lines
+            cheaper = model.lines_with_repeats(attributes, where)
+            available = [] if cheaper is None else cheaper.columns
+            rows = cheaper if all(isinstance(part.value, str) and part.value in available for part in counts) else lines
             counted = (
                 F.struct(F.lit(name).alias(COUNTED_IN), _input(part).cast("string").alias(MEMBER))
                 for part, name in counts.items()
@@ -89,21 +69,21 @@ class Tally:
             members = rows.select(*keys, F.inline(F.array(*counted))).where(F.isnotnull(MEMBER))
         return cls(parts, inputs(Sum), members, inputs(Aggregate) if _of_kind(parts, Aggregate) else None)
 
-    def map(self, step: Callable[[DataFrame], DataFrame]) -> "Tally":
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply the same step, such as a join that adds key columns, to each frame."""
         frames = (self.amounts, self.members, self.values)
-        return Tally(self.parts, *(None if frame is None else step(frame) for frame in frames))
+        return type(self)(self.parts, *(None if frame is None else step(frame) for frame in frames))
 
-    def map_members(self, step: Callable[[DataFrame], DataFrame]) -> "Tally":
+    def map_members(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step to the members alone."""
         return self if self.members is None else replace(self, members=step(self.members))
 
-    def add_up_amounts(self, keys: Sequence[str]) -> "Tally":
+    def add_up_amounts(self, keys: Sequence[str]) -> Self:
         """Reduce the amounts to one row per key."""
         sums = [F.sum(name).alias(name) for name in _of_kind(self.parts, Sum).values()]
         return replace(self, amounts=_grouped(self.amounts, keys, sums))
 
-    def compact(self, keys: Sequence[str]) -> "Tally":
+    def compact(self, keys: Sequence[str]) -> Self:
         """Add up amounts and drop repeated members per key. Do so before rows are copied to several cells."""
         return self.add_up_amounts(keys).map_members(lambda rows: rows.select(*keys, COUNTED_IN, MEMBER).distinct())
 

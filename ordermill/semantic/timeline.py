@@ -21,7 +21,7 @@ _GROUPING = "_grouping"
 
 
 class Timeline:
-    """The calendar cells of a report, and in `spans` the `first_day` and `last_day` of each cell and `period`."""
+    """The calendar cells of a report, and the spans of days that each of them evaluates in each period."""
 
     def __init__(self, days: DataFrame, cell_columns: Sequence[str], levels: Levels, periods: Sequence[Period]) -> None:
         """Group the selected `date_day` rows into cells. A cell such as 'Sundays' is several runs of days."""
@@ -40,21 +40,26 @@ class Timeline:
         spans = F.array(*(period.span(F.col("run_start"), F.col("run_end")) for period in periods))
         is_to_date = F.col("period").isin([period.name for period in periods if period.since])
         evaluated = runs.select(*self._cell, "is_last_run", F.inline(spans))
-        self.spans = evaluated.where(F.col("is_last_run") | ~is_to_date).drop("is_last_run")
+        self._spans = evaluated.where(F.col("is_last_run") | ~is_to_date).drop("is_last_run")
 
-        cuts = self.spans.select(F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("slot")).distinct()
-        self._slots = cuts.withColumn("slot_end", F.date_sub(F.lead("slot").over(Window.orderBy("slot")), 1)).dropna()
+        cuts = self._spans.select(F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("slot")).distinct()
+        bounded = cuts.withColumn("slot_end", F.date_sub(F.lead("slot").over(Window.orderBy("slot")), 1))
+        self._slots = bounded.where(F.isnotnull("slot") & F.isnotnull("slot_end"))
 
     def cells(self) -> DataFrame:
         """Every calendar cell, with or without trade."""
-        return self.spans.select(*self._cell).distinct()
+        return self._spans.select(*self._cell).distinct()
+
+    def span_ends(self) -> DataFrame:
+        """The first and last `date_day` of every span."""
+        return self._spans.select(F.explode(F.array("first_day", "last_day")).alias("date_day"))
 
     def totals(self, tally: Tally, groups: Sequence[str]) -> DataFrame:
         """The parts per calendar cell, `period` and value of the other `groups`, from a tally by `invoice_date`."""
         slot_of_day = self._slots.select("slot", F.explode(F.sequence("slot", "slot_end")).alias("invoice_date"))
         slotted = tally.map(lambda rows: rows.join(F.broadcast(slot_of_day), "invoice_date"))
         groupings, grouping = self._levels.narrowed(groups, _GROUPING)
-        spans = self.spans.withColumn(_GROUPING, grouping)
+        spans = self._spans.withColumn(_GROUPING, grouping)
 
         carried = [period for period in self._periods if period.since and tally.values is None]
         bridged = [period for period in self._periods if period not in carried]

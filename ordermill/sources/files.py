@@ -3,8 +3,9 @@
 import json
 from collections.abc import Callable
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,6 +30,12 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def scan_is_below(rows: DataFrame, file_count: int, total_bytes: int) -> bool:
+    """Whether the rows are read from some files, but fewer and smaller than that. A long list is never fetched."""
+    paths = rows._jdf.inputFiles()
+    return 0 < len(paths) < file_count and sum(size_bytes(rows.sparkSession, unquote(p)) for p in paths) < total_bytes
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
     """Create a folder that does not exist yet. It goes when the application ends or the result is called."""
     file_system, location = _locate(spark, path)

@@ -75,14 +75,10 @@ def save_json(report: DataFrame, path: str) -> DataFrame:
 def spread_small_scan(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that is too small to occupy half the cores over all of them; leave any other as it is.
 
-    The rows are placed by `keys`, so a later grouping on those columns needs no shuffle of its own.
+    The rows are placed by `keys`, so a later grouping on those columns needs no shuffle of its own. Such a scan
+    is under 32 MB in all, so one task can take any key, however frequent.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    busy_cores = min(cores // 2, 8)
-    if not 0 < len(paths) < busy_cores:
-        return rows
-    if sum(files.size_bytes(spark, path) for path in paths) >= busy_cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    enough_splits = min(cores // 2, 8)
+    is_small = files.scan_is_below(rows, enough_splits, enough_splits * _SMALLEST_SPLIT_BYTES)
+    return rows.repartition(cores, *keys) if is_small else rows

@@ -62,7 +62,7 @@ def typical_dir(tables_root):
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
+    return samples.write_tables(tmp_path_factory.mktemp("awkward tables"), **samples.awkward_tables())
 
 
 @pytest.fixture(scope="session")

@@ -49,6 +49,17 @@ def test_the_eight_time_calculations(small_shop):
     assert figures[2020, 4] == (None, 44, None, None, 9.5, 24.5, None, -1)
 
 
+def test_time_calculations_as_report_text(small_shop):
+    changes = query_star(
+        small_shop.model(),
+        ["net_sales", "avg_order_value"],
+        where={"dim_date.calendar_year": 2020},
+        time_calc=["prior_year", "yoy_variance", "yoy_variance_pct"],
+        as_text=True,
+    )
+    assert tuple(changes.first()) == ("£25", "£6.13", "£20", "£8.54", "79.6%", "139.5%")
+
+
 def test_a_role_hides_other_markets_but_leaves_other_dimensions_whole(small_shop):
     home = small_shop.model().restrict_to_markets([HOME])
     assert query_star(home, ["net_sales"]).first().net_sales == Decimal("49.5")
