@@ -47,6 +47,11 @@ def collapse_duplicates(staged: DataFrame) -> DataFrame:
     return groups.select(*DUPLICATE_KEY, *(f"survivor.{name}" for name in COPY_DETAILS), "copies")
 
 
+def by_time_ranges(lines: DataFrame) -> DataFrame:
+    """Shuffle lines into even ranges of time, so that they can be stored by month without many small files."""
+    return lines.repartitionByRange(*_KEY_IN_TIME_ORDER)
+
+
 def _elect_survivors(rows: DataFrame, *subgroup: str) -> DataFrame:
     group = Window.partitionBy(*_KEY_IN_TIME_ORDER, *subgroup).orderBy(*map(F.asc_nulls_last, COPY_DETAILS))
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -73,7 +78,7 @@ def rank_duplicates(staged: DataFrame, weight: Column | None = None, in_time_ord
     Args:
         staged: Staged lines.
         weight: How many copies a row stands for, if not one.
-        in_time_order: Shuffle by ranges of time, so that the result can be stored by month as it is.
+        in_time_order: Let that shuffle be `by_time_ranges`, for a result that is to be stored.
     """
     rows = staged.select(
         *DUPLICATE_KEY,
@@ -84,7 +89,7 @@ def rank_duplicates(staged: DataFrame, weight: Column | None = None, in_time_ord
     swamping = list(hot_keys(rows, DUPLICATE_KEY))
     is_swamping = key_hash(DUPLICATE_KEY).isin(swamping)
     ordinary = rows.where(~is_swamping) if swamping else rows
-    ranked = _elect_survivors(ordinary.repartitionByRange(*_KEY_IN_TIME_ORDER) if in_time_order else ordinary)
+    ranked = _elect_survivors(by_time_ranges(ordinary) if in_time_order else ordinary)
     return ranked.unionByName(_elect_in_heats(rows.where(is_swamping))) if swamping else ranked
 
 

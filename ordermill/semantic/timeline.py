@@ -57,7 +57,8 @@ class Timeline:
     def totals(self, tally: Tally, groups: Sequence[str]) -> DataFrame:
         """The parts per calendar cell, `period` and value of the other `groups`, from a tally by `invoice_date`."""
         slot_of_day = self._slots.select("slot", F.explode(F.sequence("slot", "slot_end")).alias("invoice_date"))
-        slotted = tally.map(lambda rows: rows.join(F.broadcast(slot_of_day), "invoice_date"))
+        dated = tally.map(lambda rows: rows.where(F.isnotnull("invoice_date")))
+        slotted = dated.map(lambda rows: rows.join(F.broadcast(slot_of_day), "invoice_date"))
         groupings, grouping = self._levels.narrowed(groups, _GROUPING)
         spans = self._spans.withColumn(_GROUPING, grouping)
 

@@ -31,11 +31,6 @@ def months_in(lines: DataFrame, moment: Column | str = "invoice_ts") -> list[int
     return sorted(row[0] for row in lines.select(month_partition(moment)).distinct().collect())
 
 
-def gather_months(lines: DataFrame) -> DataFrame:
-    """Shuffle lines that are in no order so that each task holds few months. Large months are split."""
-    return lines.withColumn(MONTH, month_partition("invoice_ts")).hint("rebalance", MONTH)
-
-
 def for_each_at_once(spark: SparkSession, action: Callable[[str], object], names: Iterable[str]) -> None:
     """Run a Spark action for each name side by side, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
@@ -52,7 +47,7 @@ class Table:
         path: Its folder under the store's root.
         schema: Its columns.
         by_month: Whether it is partitioned by the month of `invoice_ts`. Rows are written as they lie, so
-            they should come in time order or through `gather_months`.
+            each task should hold few months.
         has_sections: Whether its `SECTION` column splits it into tables that are always written together.
         section_of: The table that this one is a section of. A section can be read but not written.
     """

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ordermill.operators.cleaning import by_time_ranges
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.sources import files
 from ordermill.sources.scratch import scratch_scope
-from ordermill.sources.store import MONTH, gather_months
+from ordermill.sources.store import MONTH, month_partition
 from ordermill.sources.tables import literal_frame
 
 
 class BatchLog:
-    """An append-only table with a folder per micro-batch. A replayed batch overwrites its own folder."""
+    """An append-only table with a folder per micro-batch. A replayed batch overwrites its own folder.
+
+    A log of distinct order lines can be kept `by_month` as well.
+    """
 
     def __init__(self, path: str, schema: str, by_month: bool = False) -> None:
         self._path = path
@@ -27,7 +31,7 @@ class BatchLog:
         """Store the rows of a batch and read them back."""
         declared = rows.to(StructType.fromDDL(self._schema))
         if self._by_month:
-            declared = gather_months(declared)
+            declared = by_time_ranges(declared).withColumn(MONTH, month_partition("invoice_ts"))
         path = f"{self._path}/batch={batch_id}"
         writer = declared.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(path, partitionBy=[MONTH] if self._by_month else None)

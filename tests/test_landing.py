@@ -12,16 +12,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill import Rules
-from ordermill.operators.landing import accepted
+from ordermill.operators.landing import accepted, audit_deliveries, fingerprint_files, land_deliveries
 from ordermill.plans.bronze import ingest, store_profile
 from ordermill.plans.feeds import FEED_FORMATS, open_feed
 from ordermill.queries import landing
 from ordermill.sources.schemas import SCHEMAS
 from ordermill.sources.tables import MissingTableError, literal_frame, scan_table
 from tests.comparison import assert_same_rows
-from tests.samples import HEADER, SMALL_SHOP, bronze, extract_text
+from tests.samples import FIRST_LOAD, HEADER, SMALL_SHOP, bronze, delivery, extract_text
 
 
 def read_json_lines(folder):
@@ -88,6 +89,14 @@ def test_bronze_and_its_manifest_hold_every_line_of_every_accepted_file_once(spa
     assert {entry["output_name"] for entry in saved} == {"bronze_lines.parquet"}
 
 
+def test_one_large_file_is_parsed_by_several_tasks(spark, as_if_large):
+    text = extract_text(SMALL_SHOP * 5000)
+    deliveries = literal_frame(spark, [delivery(1, "year.csv", text)], SCHEMAS["extract_files"])
+    landed = land_deliveries(deliveries, audit_deliveries(fingerprint_files(deliveries)), FIRST_LOAD, len(text) - 1)
+    per_task = landed.groupBy(F.spark_partition_id()).agg(F.count("invoice_time").alias("rows")).collect()
+    assert sum(task.rows for task in per_task) == 60_000 and len(per_task) > 1
+
+
 @pytest.mark.parametrize("feed_format", FEED_FORMATS)
 def test_a_missing_source_is_an_error(spark, tmp_path, feed_format):
     with pytest.raises(MissingTableError):
