@@ -16,7 +16,7 @@ from ordermill.plans.bronze import ingest, store_audit, store_profile
 from ordermill.plans.end_to_end import FAILED, STAGES, FullRun
 from ordermill.plans.export import export_star, export_summary, load_star
 from ordermill.plans.feeds import FEED_FORMATS, open_feed
-from ordermill.plans.incremental import apply_loads
+from ordermill.plans.incremental import RowsUnaccountedError, apply_loads
 from ordermill.plans.warehouse import Warehouse, check_gold, describe_refresh, refresh
 from ordermill.queries.catalog import all_queries
 from ordermill.rules import DEFAULT_RULES, Rules
@@ -220,6 +220,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         return SUCCESS if options.command(spark, options) else CHECK_FAILED
-    except (MissingTableError, ValueError) as error:
+    except (MissingTableError, RowsUnaccountedError, ValueError) as error:
         print(f"ordermill: {error}", file=sys.stderr)
-        return BAD_INPUT
+        return CHECK_FAILED if isinstance(error, RowsUnaccountedError) else BAD_INPUT

@@ -109,7 +109,7 @@ def _with_silver_columns(lines: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def judge_lines(ranked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sort_out_lines(ranked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every ranked row with the columns of both silver tables. Its `reject_reason` is null if it is kept.
 
     A surplus copy of a fee counts as a duplicate, so three equal fee rows give two duplicates and one non-product.
@@ -126,7 +126,7 @@ def conform_lines(survivors: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def quarantine_lines(ranked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ranked rows that are not kept, each with its `reject_reason`."""
-    return judge_lines(ranked, rules).where(F.isnotnull("reject_reason")).select(*column_names(REJECTED_LINES))
+    return sort_out_lines(ranked, rules).where(F.isnotnull("reject_reason")).select(*column_names(REJECTED_LINES))
 
 
 def _product_survivors(bronze: DataFrame, rules: Rules) -> DataFrame:

@@ -1,6 +1,7 @@
 """The warehouse and its full refresh: silver from bronze, gold from stored silver, and the checks of both."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import MONEY
 from ordermill.operators.checks import Check, Tables, gold_checks, list_violations, run_checks, silver_checks
-from ordermill.operators.cleaning import judge_lines, rank_duplicates, stage_for_cleaning
+from ordermill.operators.cleaning import sort_out_lines, rank_duplicates, stage_for_cleaning
 from ordermill.operators.joins import stack
 from ordermill.operators.staging import stage_lines
 from ordermill.operators.star import build_gold_table
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.semantic import SalesModel, StoredSalesModel
+from ordermill.sources import files
 from ordermill.sources.schemas import FACT, GOLD_TABLES, KEPT_LINES, REJECTED_LINES, SCHEMAS, SILVER_TABLES, STAGING
 from ordermill.sources.store import SECTION, Table, TableStore
 
@@ -25,10 +27,11 @@ LAYERS = {SILVER: SILVER_TABLES, GOLD: GOLD_TABLES}
 MERGED_LOADS = "merged_loads"
 LOAD_KEY = ("loaded_at", "source_file", "source_sha256")
 
-_JUDGED_LINES = f"{SCHEMAS[KEPT_LINES]}, reject_reason string, {SECTION} string"
+_RULES_NOTE = "audit/built_with.json"
+_SILVER_LINES = f"{SCHEMAS[KEPT_LINES]}, reject_reason string, {SECTION} string"
 _CHECK_LABELS = "table_name string, check_name string, column_name string"
 _TABLES = {
-    SILVER: Table(f"{SILVER}/lines", _JUDGED_LINES, by_month=True, has_sections=True),
+    SILVER: Table(f"{SILVER}/lines", _SILVER_LINES, by_month=True, has_sections=True),
     **{
         name: Table(f"{SILVER}/lines/{SECTION}={name}", SCHEMAS[name], by_month=True, section_of=SILVER)
         for name in SILVER_TABLES
@@ -52,6 +55,19 @@ class Warehouse(TableStore):
         super().__init__(spark, root, _TABLES)
         self.rules = rules
 
+    def record_rules(self) -> None:
+        """Note the rules that silver was built by."""
+        files.write_note(self.spark, f"{self.root}/{_RULES_NOTE}", self._rules_as_text())
+
+    def require_recorded_rules(self) -> None:
+        """Refuse to build on a silver layer that follows other rules."""
+        recorded = files.read_note(self.spark, f"{self.root}/{_RULES_NOTE}", default={})
+        if different := dict(recorded.items() - self._rules_as_text().items()):
+            raise ValueError(f"The warehouse at {self.root} was built with other rules: {different}")
+
+    def _rules_as_text(self) -> dict[str, str]:
+        return {name: str(value) for name, value in asdict(self.rules).items()}
+
     def star(self) -> dict[str, DataFrame]:
         """The five gold tables."""
         return {name: self.read(name) for name in GOLD_TABLES}
@@ -76,18 +92,22 @@ def count_loads(bronze: DataFrame) -> DataFrame:
 def silver_rows(ranked: DataFrame, rules: Rules) -> DataFrame:
     """The ranked rows, each addressed to one of the two silver tables."""
     section = F.when(F.isnull("reject_reason"), KEPT_LINES).otherwise(REJECTED_LINES)
-    return judge_lines(ranked, rules).withColumn(SECTION, section)
+    return sort_out_lines(ranked, rules).withColumn(SECTION, section)
 
 
 def store_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Replace the kept lines and the quarantine in one shuffle and one write, so that they can never disagree."""
     ranked = rank_duplicates(stage_for_cleaning(bronze, warehouse.rules), in_time_order=True)
-    warehouse.replace({SILVER: silver_rows(ranked, warehouse.rules), MERGED_LOADS: count_loads(bronze)})
+    warehouse.replace({SILVER: silver_rows(ranked, warehouse.rules)})
+    warehouse.record_rules()
+    warehouse.replace({MERGED_LOADS: count_loads(bronze)})
 
 
 def store_gold(warehouse: Warehouse, tables: Sequence[str] = GOLD_TABLES) -> None:
     """Replace gold tables, building them from the stored kept lines alone."""
+    warehouse.recover()
     kept = warehouse.read(KEPT_LINES)
+    warehouse.require_recorded_rules()
     warehouse.replace({name: build_gold_table(name, kept, warehouse.rules) for name in tables})
 
 

@@ -25,6 +25,13 @@ _DAY = "dim_date.date_day"
 _COUNTRY = "dim_country.country"
 _PRODUCT = "dim_product.stock_code"
 _DATED = {_DAY: F.isnotnull}
+_WEEKDAY_EXPORT_TRADE = {
+    "dim_country.is_domestic": False,
+    "dim_country.is_unallocated": False,
+    "dim_date.is_weekend": False,
+    "dim_product.is_description_missing": False,
+    "dim_customer.is_guest": False,
+}
 
 # A measure beyond the standard ones, made from their parts.
 REALISED_PRICE = Measure("realised_unit_price", (GROSS, UNITS), ratio)
@@ -96,17 +103,15 @@ def measures_by_customer_market(spark: SparkSession, data_dir: str) -> DataFrame
     return query_star(inputs.model(spark, data_dir), by=by)
 
 
-def measures_filtered_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday export trade in named products to identified customers, by cohort and fiscal year."""
-    excluded = (
-        "dim_country.is_domestic",
-        "dim_country.is_unallocated",
-        "dim_date.is_weekend",
-        "dim_product.is_description_missing",
-        "dim_customer.is_guest",
-    )
-    by = ["dim_customer.cohort_month", "dim_date.fiscal_year"]
-    return query_star(inputs.model(spark, data_dir), by=by, where=dict.fromkeys(excluded, False))
+def measures_filtered_slice(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Iterable[Measure | str] | None = None,
+    by: Sequence[str] = ("dim_customer.cohort_month", "dim_date.fiscal_year"),
+    where: Mapping[str, object] = _WEEKDAY_EXPORT_TRADE,
+) -> DataFrame:
+    """The measures under filters; by default weekday exports of named products to identified customers, by cohort."""
+    return query_star(inputs.model(spark, data_dir), measures, by, where)
 
 
 def market_role_measures(

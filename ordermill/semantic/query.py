@@ -12,7 +12,7 @@ from ordermill.semantic.levels import LEVEL, Levels
 from ordermill.semantic.measures import Measure, Part, name_parts, resolve_measures, side_by_side, suffixed
 from ordermill.semantic.model import Filters, SalesModel
 from ordermill.semantic.periods import Period, resolve_calculations
-from ordermill.semantic.tally import Tally
+from ordermill.semantic.tally import Tally, grouped
 from ordermill.semantic.timeline import Timeline
 from ordermill.sources.schemas import DIM_DATE
 
@@ -127,8 +127,10 @@ def _evaluate_parts(
         groups = [attribute for attribute in by if attribute not in lifted]
         filters = {attribute: test for attribute, test in where.items() if attribute not in lifted}
         values = totals(Tally.of(model, some_parts, groups, filters), list(map(attribute_column, groups)))
-        keys = [column for column in values.columns if column not in some_parts.values()]
-        cells = values if cells is None else null_safe_join(cells, values, keys, "left")
+        if cells is None:
+            cells = values
+        else:
+            cells = null_safe_join(cells, values, [key for key in values.columns if key in cells.columns], "left")
     return cells
 
 
@@ -166,11 +168,15 @@ def _over_time(
     if any(map(_is_on_calendar, where)):
         model = model.skipping_other_days(timeline.span_ends)
 
+    def totals(tally: Tally, keys: Sequence[str]) -> DataFrame:
+        by_period = timeline.totals(tally, keys)
+        if keys and len(periods) == 1:
+            names = {parts[part]: name for part, name in suffixed(tally.parts, periods[0].name).items()}
+            return by_period.withColumnsRenamed(names)
+        every_cell = by_period if keys else stack([by_period, timeline.cells()])
+        columns = side_by_side(tally.parts, "period", [period.name for period in periods])
+        return grouped(every_cell, [LEVEL, *cell_columns, *keys], columns)
+
     groups = [attribute for attribute in by if not _is_on_calendar(attribute)]
     filters = {attribute: test for attribute, test in where.items() if not _is_on_calendar(attribute)}
-    totals = _evaluate_parts(model, parts, groups, filters, timeline.totals)
-    if groups and len(periods) == 1:
-        return totals.withColumnsRenamed({parts[part]: name for part, name in suffixed(parts, periods[0].name).items()})
-    every_cell = totals if groups else stack([totals, timeline.cells()])
-    columns = side_by_side(parts, "period", [period.name for period in periods])
-    return every_cell.groupBy(LEVEL, *map(attribute_column, by)).agg(*columns)
+    return _evaluate_parts(model, parts, groups, filters, totals)

@@ -24,7 +24,8 @@ def _input(part: Part) -> Column:
     return F.when(matches(part.where.items()), part.column()) if part.where else part.column()
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+def grouped(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """One row per key with the aggregates, of which there may be none."""
     return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
 
 
@@ -81,7 +82,7 @@ class Tally:
     def add_up_amounts(self, keys: Sequence[str]) -> Self:
         """Reduce the amounts to one row per key."""
         sums = [F.sum(name).alias(name) for name in _of_kind(self.parts, Sum).values()]
-        return replace(self, amounts=_grouped(self.amounts, keys, sums))
+        return replace(self, amounts=grouped(self.amounts, keys, sums))
 
     def compact(self, keys: Sequence[str]) -> Self:
         """Add up amounts and drop repeated members per key. Do so before rows are copied to several cells."""
@@ -100,4 +101,4 @@ class Tally:
             totals.append(self.values.groupBy(*keys).agg(*others))
         if len(totals) == 1:
             return totals[0]
-        return _grouped(stack(totals), keys, [F.max(name).alias(name) for name in self.parts.values()])
+        return grouped(stack(totals), keys, [F.max(name).alias(name) for name in self.parts.values()])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ordermill import Rules
 from ordermill.plans.incremental import RowsUnaccountedError, apply_loads, backfill_fact, merge_into_silver
 from ordermill.plans.warehouse import MERGED_LOADS, Warehouse, count_loads, store_gold, store_silver
 from ordermill.sources.schemas import DIM_DATE, FACT, GOLD_TABLES, SILVER_TABLES
@@ -67,8 +68,15 @@ def test_a_merge_and_a_backfill_stopped_midway_can_be_rerun(spark, tmp_path, ass
     assert_as_rebuilt(warehouse, [*SILVER_TABLES, FACT, DIM_DATE])
 
 
-def test_a_merge_notices_rows_that_silver_has_lost(spark, tmp_path):
-    warehouse = build(spark, tmp_path, SMALL_SHOP[1:], gold_tables=())
+def test_a_merge_leaves_silver_alone_if_it_does_not_match_the_recorded_loads(spark, tmp_path):
+    warehouse = build(spark, tmp_path, SMALL_SHOP + RESENT, gold_tables=())
     warehouse.replace({MERGED_LOADS: count_loads(bronze(spark, SMALL_SHOP))})
+    before = data_files(tmp_path)
     with pytest.raises(RowsUnaccountedError):
-        merge_into_silver(warehouse, bronze(spark, []))
+        merge_into_silver(warehouse, bronze(spark, RESENT))
+    assert data_files(tmp_path) == before
+
+
+def test_a_merge_under_other_rules_is_refused(spark, small_shop):
+    with pytest.raises(ValueError, match="guest_member"):
+        merge_into_silver(Warehouse(spark, small_shop.root, Rules(guest_member="?")), bronze(spark, []))

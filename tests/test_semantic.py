@@ -85,6 +85,12 @@ def test_a_measure_overrides_the_guest_flag_of_the_fact_only(small_shop, table,
     assert tuple(guests.first()) == (12, customers)
 
 
+def test_the_override_also_holds_in_a_period_without_guests(small_shop):
+    guests_in_2020 = {"fct_sales.is_guest": True, "dim_date.calendar_year": 2020}
+    change = query_star(small_shop.model(), ["customers"], where=guests_in_2020, time_calc="yoy_variance")
+    assert change.first().customers == 1
+
+
 def test_attributes_with_the_same_name_get_their_table_in_front(small_shop):
     crossed = query_star(small_shop.model(), ["orders"], by=["dim_customer.country", "dim_country.country"])
     assert crossed.columns == ["dim_customer_country", "dim_country_country", "orders"]

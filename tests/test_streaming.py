@@ -62,7 +62,8 @@ def test_a_replayed_batch_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp
 
 
 def test_a_line_moves_to_the_country_of_a_later_copy_that_outranks_it(spark, tmp_path):
-    copies = [[line(country="France", sheet="b")], [line(country="Spain", sheet="a")]]
+    only_a_fee = [line(code="SHIP")]
+    copies = [only_a_fee, [line(country="France", sheet="b")], only_a_fee, [line(country="Spain", sheet="a")]]
     days = DailyMarketSales(spark, tmp_path / "out").catch_up(as_stream(spark, tmp_path, "bronze_lines", copies))
     assert_same_rows(days.select("country", "line_count"), [("Spain", 1)])
 
