@@ -22,6 +22,7 @@ from ordermill.queries.catalog import all_queries
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.semantic import MEASURES, TIME_CALCULATIONS, StoredSalesModel, query_star, rollup
 from ordermill.semantic.query import output_names
+from ordermill.semantic.security import as_user
 from ordermill.session import build_session
 from ordermill.sources.schemas import BRONZE_TABLE
 from ordermill.sources.tables import MissingTableError, scan_table, stream_table
@@ -119,7 +120,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Evaluate measures on a warehouse or on an exported star."""
     folder = options.star
     model = StoredSalesModel(load_star(spark, folder)) if options.exported else Warehouse(spark, folder).model()
-    visible = model if options.markets is None else model.restrict_to_markets(options.markets)
+    if options.markets is not None:
+        model = model.restrict_to_markets(options.markets)
+    if options.as_user:
+        user_id, grants_folder = options.as_user
+        model = as_user(model, scan_table(spark, grants_folder, "market_access"), int(user_id))
 
     def is_one_of(values: Sequence[str]) -> Callable[[Column], Column]:
         return lambda column: column.cast("string").isin(*values)
@@ -127,7 +132,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     where = {attribute: is_one_of(values) for attribute, *values in options.where}
     columns = list(output_names(options.by))
     levels = rollup(*columns) if options.totals else None
-    result = query_star(visible, options.measures, options.by, where, levels, options.time_calc, options.as_text)
+    result = query_star(model, options.measures, options.by, where, levels, options.time_calc, options.as_text)
     in_order = [key.asc_nulls_last() for key in calendar_order(*columns)]
     _deliver(result.orderBy(*in_order) if columns else result, options)
     return True
@@ -200,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--time-calc", choices=list(TIME_CALCULATIONS))
     query.add_argument("--as-text", action="store_true", help="show the figures in their report formats")
     query.add_argument("--markets", nargs="*", metavar="COUNTRY", help="see only these markets")
+    query.add_argument("--as-user", nargs=2, metavar=("ID", "FOLDER"), help="see what the folder's grants allow a user")
 
     report = add(_report, "source", rules=False)
     report.add_argument("name", choices=list(all_queries()), metavar="name", help="one of the queries below")

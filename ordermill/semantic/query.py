@@ -149,8 +149,9 @@ def _without_time(
         ]
         return tally.map(lambda rows: levels.expand(rows, keys)).total([LEVEL, *keys], always=grand_totals)
 
-    if any(map(_is_on_calendar, where)):
-        model = model.skipping_other_days(lambda: _selected_days(model, (), where).select("date_day"))
+    binding = {name: test for name, test in where.items() if not any(name in part.where for part in parts)}
+    if any(map(_is_on_calendar, binding)):
+        model = model.skipping_other_days(lambda: _selected_days(model, (), binding))
     return _evaluate_parts(model, parts, by, where, totals)
 
 

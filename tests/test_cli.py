@@ -71,6 +71,12 @@ def test_an_export_leaves_the_warehouse_alone_and_answers_queries(spark, small_s
     assert_same_rows(answer, [("calendar_year", 2020, Decimal(7)), ("total", None, Decimal(7))])
 
 
+def test_a_query_as_a_user_sees_the_granted_markets(small_shop, tmp_path, capsys):
+    write_tables(tmp_path, market_access=[(7, "France")])
+    assert run("query", small_shop.root, "--measures", "net_sales", "--as-text", "--as-user", 7, tmp_path) == SUCCESS
+    assert "£19 " in capsys.readouterr().out
+
+
 def test_months_are_printed_in_calendar_order(small_shop, capsys):
     assert run("query", small_shop.root, "--measures", "orders", "--by", "dim_date.month_name") == SUCCESS
     printed = capsys.readouterr().out

@@ -91,6 +91,12 @@ def test_the_override_also_holds_in_a_period_without_guests(small_shop):
     assert change.first().customers == 1
 
 
+def test_a_measure_can_look_at_a_year_that_the_query_filters_out(small_shop):
+    base_year = Measure("base_year", (Sum("line_amount", where={"dim_date.calendar_year": 2019}),))
+    figures = query_star(small_shop.model(), ["net_sales", base_year], where={"dim_date.calendar_year": 2020})
+    assert tuple(figures.first()) == (44, 24.5)
+
+
 def test_attributes_with_the_same_name_get_their_table_in_front(small_shop):
     crossed = query_star(small_shop.model(), ["orders"], by=["dim_customer.country", "dim_country.country"])
     assert crossed.columns == ["dim_customer_country", "dim_country_country", "orders"]
