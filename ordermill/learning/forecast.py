@@ -1,10 +1,12 @@
-"""Daily gross sales per market, forecast as a level times a weekday factor.
+"""Daily gross sales per market, forecast as the market's level times a weekday factor and a season factor.
 
-Daily sales are spiky, so both are medians. Weekday factors are pooled over all markets, since most markets
-trade too rarely to show their own.
+Daily sales are spiky, so all three are medians. The factors are pooled over all markets, since most trade too
+rarely to show their own. Days are counted in `ahead` from the last known day, so history is at 0 and below.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.analyses.customers import dated_sales
@@ -12,70 +14,112 @@ from ordermill.functions.numbers import MONEY, money_total, or_zero, ratio
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import save_json, store_table
 
-_WEEKDAY_HISTORY_DAYS = 26 * 7
-_LEVEL_HISTORY_DAYS = 6 * 7
+_LEVEL_DAYS = 4 * 7
+_WEEKDAY_DAYS = 26 * 7
+# Whole weeks, so that a day a year earlier is the same weekday.
+_YEAR_DAYS = 52 * 7
+_SEASON_YEARS = 2
+_SEASON_REACH_DAYS = 7
 
 
-def _days(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(first, last)).alias("day")
+def _each_day(first: Column | int, last: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("ahead")
 
 
-def _sales_on(days: DataFrame, daily: DataFrame) -> DataFrame:
-    return days.join(daily, ["country", "day"], "left").withColumn("sales", or_zero("sales").cast(MONEY))
+def _weekday() -> Column:
+    return F.pmod("ahead", F.lit(7)).alias("weekday")
 
 
-def daily_market_sales(kept: DataFrame) -> DataFrame:
-    """The gross `sales` of each `country` and `day` with trade. Days are counted from the start of 1970."""
-    placed = dated_sales(kept).where(F.isnotnull("country"))
-    return placed.groupBy("country", F.unix_date("invoice_date").alias("day")).agg(money_total().alias("sales"))
-
-
-def fit_forecast(history: DataFrame, last_day: Column) -> DataFrame:
-    """The model: `forecast_sales` for each `country` and `weekday`, from `daily_market_sales` up to a day."""
-    first_trade = history.agg(F.min("day")).scalar()
-    markets = history.select("country").distinct().withColumn("first_trade", first_trade)
-    days = markets.select("country", _days(F.greatest("first_trade", last_day - (_WEEKDAY_HISTORY_DAYS - 1)), last_day))
-    recent = materialize(_sales_on(days, history).withColumn("weekday", F.pmod("day", F.lit(7))))
-    factors = (
-        recent.groupBy("day", "weekday")
-        .agg(F.sum("sales").alias("sales"))
-        .groupBy("weekday")
-        .agg(F.greatest(F.median("sales"), F.lit(0.0)).alias("factor"))
-    )
-    in_level_history = F.col("day") > last_day - _LEVEL_HISTORY_DAYS
-    level = or_zero(F.median(F.when(in_level_history, ratio("sales", "factor"))))
+def _not_negative(value: Column) -> Column:
+    return F.greatest(value, F.lit(0.0))
+
+
+def _season_factors(pooled: DataFrame) -> DataFrame:
+    """How the weeks around each coming day compared, in earlier years, with the weeks that set the level.
+
+    A year without any season is averaged in, which damps the noise of so few years.
+    """
+    ahead = F.col("ahead")
+    years = pooled.withColumn("year", F.explode(F.sequence(F.lit(1), F.lit(_SEASON_YEARS))))
+    aligned = years.withColumn("ahead", ahead + F.col("year") * _YEAR_DAYS)
+    bases = aligned.where(ahead.between(1 - _LEVEL_DAYS, 0)).groupBy("year").agg(F.median("adjusted").alias("base"))
     return (
-        recent.join(F.broadcast(factors), "weekday")
-        .groupBy("country")
-        .agg(F.greatest(level, F.lit(0.0)).alias("level"), F.collect_set(F.struct("weekday", "factor")).alias("week"))
-        .select("country", "level", F.inline("week"))
-        .withColumn("forecast_sales", F.col("level") * F.col("factor"))
+        aligned.select("year", "adjusted", _each_day(ahead - _SEASON_REACH_DAYS, ahead + _SEASON_REACH_DAYS))
+        .groupBy("year", "ahead")
+        .agg(F.median("adjusted").alias("around"))
+        .join(bases.where(F.col("base") > 0), "year")
+        .groupBy("ahead")
+        .agg(((1 + F.sum(_not_negative(ratio("around", "base")))) / (1 + F.count("*"))).alias("season_factor"))
     )
 
 
+class ForecastModel(NamedTuple):
+    """Each country's `level`, and each day `ahead` with its `weekday_factor` and `season_factor`."""
+
+    levels: DataFrame
+    factors: DataFrame
+
+    @classmethod
+    def fit(cls, history: DataFrame, horizon_days: int, folder: str) -> Self:
+        """Learn from the `sales` of each `country` and day with trade, and store both tables in the folder."""
+        ahead = F.col("ahead")
+        first_day = F.greatest(F.min(ahead), F.lit(1 - _LEVEL_DAYS - _SEASON_YEARS * _YEAR_DAYS))
+        recent_median = F.median(F.when(ahead > -_WEEKDAY_DAYS, F.col("sales"))).over(Window.partitionBy("weekday"))
+        pooled = materialize(
+            history.agg(first_day.alias("first_day"))
+            .select(_each_day(F.col("first_day"), 0))
+            .unionByName(history, allowMissingColumns=True)
+            .groupBy("ahead", _weekday())
+            .agg(money_total("sales").alias("sales"))
+            .withColumn("weekday_factor", _not_negative(recent_median))
+            .withColumn("adjusted", ratio("sales", "weekday_factor"))
+        )
+        levels = (
+            history.select("country")
+            .distinct()
+            .select("country", _each_day(1 - _LEVEL_DAYS, 0))
+            .join(pooled.select("ahead", "weekday_factor"), "ahead")
+            .join(history, ["country", "ahead"], "left")
+            .groupBy("country")
+            .agg(_not_negative(F.median(ratio(or_zero("sales"), "weekday_factor"))).alias("level"))
+        )
+        factors = (
+            history.sparkSession.range(1, numPartitions=1)
+            .select(_each_day(1, horizon_days))
+            .select("ahead", _weekday())
+            .join(pooled.select("weekday", "weekday_factor").distinct(), "weekday", "left")
+            .join(_season_factors(pooled), "ahead", "left")
+            .fillna({"weekday_factor": 0.0, "season_factor": 1.0})
+        )
+        return cls(store_table(levels, folder, "market_levels"), store_table(factors, folder, "day_factors"))
+
+    def forecast(self, horizon_days: int) -> DataFrame:
+        """The `forecast_sales` of each country and day `ahead`."""
+        days = self.levels.select("*", _each_day(1, horizon_days)).join(self.factors, "ahead")
+        return days.withColumn("forecast_sales", F.col("level") * F.col("weekday_factor") * F.col("season_factor"))
+
+
 def market_sales_forecast(kept: DataFrame, folder: str, horizon_days: int = 28) -> DataFrame:
     """Forecast the last `horizon_days` of trade from the days before, beside the actual and the naive figures.
 
     The naive figure repeats the last week before them. The model and both total errors are stored in the folder.
     """
-    daily = materialize(daily_market_sales(kept))
-    cutoff = F.lit(daily.agg(F.max("day")).first()[0]).cast("int") - horizon_days
-    model = store_table(fit_forecast(daily.where(F.col("day") <= cutoff), cutoff), folder, "forecast_model")
-
-    weekday = F.pmod("day", F.lit(7)).alias("weekday")
-    last_week = daily.where(F.col("day").between(cutoff - 6, cutoff))
-    test_days = model.select("country").distinct().select("country", _days(cutoff + 1, cutoff + horizon_days))
+    placed = dated_sales(kept).where(F.isnotnull("country"))
+    traded = materialize(placed.groupBy("country", "invoice_date").agg(money_total().alias("sales")))
+    cutoff = F.date_sub(F.lit(traded.agg(F.max("invoice_date")).first()[0]).cast("date"), horizon_days)
+    daily = traded.select("country", F.datediff("invoice_date", cutoff).alias("ahead"), "sales")
+    last_week = daily.where(F.col("ahead").between(-6, 0)).select("country", _weekday(), F.col("sales").alias("naive"))
     forecast = materialize(
-        _sales_on(test_days, daily)
-        .select("*", weekday)
-        .join(last_week.select("country", weekday, F.col("sales").alias("naive")), ["country", "weekday"], "left")
-        .join(model, ["country", "weekday"], "left")
+        ForecastModel.fit(daily.where(F.col("ahead") <= 0), horizon_days, folder)
+        .forecast(horizon_days)
+        .join(daily, ["country", "ahead"], "left")
+        .join(last_week, ["country", "weekday"], "left")
         .select(
             "country",
-            F.date_from_unix_date("day").alias("date_day"),
-            F.col("sales").alias("actual_sales"),
+            F.date_add(cutoff, "ahead").alias("date_day"),
+            or_zero("sales").cast(MONEY).alias("actual_sales"),
             or_zero("naive").cast(MONEY).alias("naive_sales"),
-            or_zero("forecast_sales").alias("forecast_sales"),
+            "forecast_sales",
         )
     )
     errors = (

@@ -5,7 +5,7 @@ of the customer's own products. Every product has a score, yet the best ones are
 them all: one that no rule leads to can only win if it is among the most popular that the customer lacks.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ class Recommender(NamedTuple):
     rules: DataFrame
 
     @classmethod
-    def fit(cls, history: DataFrame, folder: str, min_baskets: int = 5, min_confidence: float = 0.2) -> "Recommender":
+    def fit(cls, history: DataFrame, folder: str, min_baskets: int = 5, min_confidence: float = 0.2) -> Self:
         """Learn from stored purchase lines, and store both tables in the folder."""
         buyers = history.groupBy("stock_code").agg(F.count_distinct("customer_id").alias("buyers"))
         popularity = running_totals(buyers, [F.desc("buyers"), "stock_code"], {"rank": F.lit(1)})

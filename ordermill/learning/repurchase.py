@@ -1,6 +1,7 @@
 """The chance that a customer buys again soon, by logistic regression on their buying rhythm."""
 
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -59,7 +60,7 @@ class RepurchaseModel:
     weights: list[float]
 
     @classmethod
-    def fit(cls, snapshots: DataFrame) -> "RepurchaseModel":
+    def fit(cls, snapshots: DataFrame) -> Self:
         """Learn from `customer_snapshots`. Without examples of both outcomes, the odds just fall with recency."""
         if not _has_both_outcomes(snapshots):
             return cls(3.0, [-1.0 if name == "recency_days" else 0.0 for name in FEATURES])

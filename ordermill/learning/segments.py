@@ -1,6 +1,7 @@
 """Customer segments from how recently, how often and how much each customer buys."""
 
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -30,7 +31,7 @@ class SegmentModel:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, customers: DataFrame, segments: int = 5, seed: int = 0) -> "SegmentModel":
+    def fit(cls, customers: DataFrame, segments: int = 5, seed: int = 0) -> Self:
         """Learn the segments by k-means over all rows of `customer_value`."""
         spreads = (F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in _logged())
         summary = customers.agg(F.array(*map(F.avg, _logged())), F.array(*spreads)).first()
@@ -46,7 +47,7 @@ class SegmentModel:
         return cls(means, scales, sorted(centre.tolist() for centre in fitted.clusterCenters()))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that `save` wrote."""
         stored = files.read_note(spark, path, default=None)
         if stored is None:

@@ -1,7 +1,7 @@
 """Connected components by alternating star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
-never grows, and the number of passes grows with the logarithm of the longest chain.
+never grows, and each pass about halves the length of a chain.
 """
 
 from pyspark.sql import DataFrame
@@ -12,15 +12,14 @@ from ordermill.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Given pairs of nodes, return each linked `node` with the `lowest` node of its component, except that one."""
+    """Given pairs of nodes, return each `node` that is connected to a lower one, with the `lowest` of those."""
     one, other = links.columns
     pointing_down = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(pointing_down.where(F.col("high") != F.col("low")).distinct())
     always_small = fits_broadcast(edges)
 
     def with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-        lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-        lowest = lowest.withColumnRenamed("node", end)
+        lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
         if always_small:
             return edges.join(F.broadcast(lowest), end, "left")
         return lookup(edges, materialize(lowest), [end], "left")

@@ -5,10 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from ordermill.operators.cleaning import shared_kept_lines
 from ordermill.plans.warehouse import Warehouse, store_gold, store_silver
 from ordermill.session import build_session
-from ordermill.sources.tables import scan_table
 from tests import samples
 
 
@@ -65,11 +63,6 @@ def awkward_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("awkward tables"), **samples.awkward_tables())
 
 
-@pytest.fixture(scope="session")
-def typical_kept(spark, typical_dir):
-    return shared_kept_lines(scan_table(spark, typical_dir, "bronze_lines"))
-
-
 @pytest.fixture(scope="session")
 def small_shop(spark, tmp_path_factory):
     """A warehouse built from `samples.SMALL_SHOP`. Tests only read it."""

@@ -116,6 +116,22 @@ def _awkward_lines(chance, invoices, days, loads):
     return lines
 
 
+def habitual_trade(seed=1):
+    """Two years of lines from customers who each have a pace, a taste and a day they leave, plus awkward lines."""
+    chance = random.Random(seed)
+    lines = _awkward_lines(chance, range(40), _DAYS, loads=[0])
+    for customer in range(1000, 1300):
+        pace, taste = chance.choice([0.005, 0.02, 0.05]), chance.randrange(5)
+        country = chance.choice([HOME, HOME, HOME, "France"])
+        for day in range(min(chance.randrange(100, 1300), 731)):
+            time = datetime(2020, 1, 1, 12) + timedelta(days=day)
+            if chance.random() < pace * (0.2 if time.weekday() > 4 else 1):
+                for product in chance.sample(range(12), 4):
+                    code, quantity = f"3{taste}{product:03d}", chance.randint(1, 6)
+                    lines.append(line(f"{customer}-{day}", code, code, quantity, time, 2.5, customer, country))
+    return lines
+
+
 def extract_text(lines, newline="\n"):
     """The bronze rows as a comma-separated file."""
     text = io.StringIO()

@@ -13,15 +13,29 @@ from ordermill.learning.forecast import market_sales_forecast
 from ordermill.learning.recommendations import product_recommendations
 from ordermill.learning.repurchase import repurchase_propensity
 from ordermill.learning.segments import SegmentModel
+from ordermill.operators.cleaning import shared_kept_lines
 from ordermill.queries import insights
 from ordermill.queries.catalog import plain_sql
+from ordermill.sources.tables import scan_table
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import line, write_tables
+from tests.samples import habitual_trade, line, write_tables
+
+
+@pytest.fixture(scope="module", params=["typical", "habitual"])
+def data_dir(request, typical_dir, tmp_path_factory):
+    if request.param == "typical":
+        return typical_dir
+    return write_tables(tmp_path_factory.mktemp("habitual"), bronze_lines=habitual_trade())
+
+
+@pytest.fixture(scope="module")
+def kept(spark, data_dir):
+    return shared_kept_lines(scan_table(spark, data_dir, "bronze_lines"))
 
 
 @pytest.fixture(scope="module")
-def sales(typical_kept):
-    dated = typical_kept.where("line_type = 'sale' and invoice_date is not null")
+def sales(kept):
+    dated = kept.where("line_type = 'sale' and invoice_date is not null")
     return dated.select("customer_id", "invoice_no", "stock_code", "country", "invoice_date", "line_amount").collect()
 
 
@@ -29,10 +43,10 @@ def without_the_days_between(kept, cutoff, last_day):
     return kept.where((F.col("invoice_date") <= cutoff) | (F.col("invoice_date") == last_day))
 
 
-def test_segments_are_compact_and_the_stored_model_assigns_them_again(spark, typical_dir, tmp_path):
-    segmented = insights.customer_segments(spark, typical_dir, str(tmp_path))
+def test_segments_are_compact_and_the_stored_model_assigns_them_again(spark, data_dir, tmp_path):
+    segmented = insights.customer_segments(spark, data_dir, str(tmp_path))
     rows = segmented.collect()
-    scored = run_sql(plain_sql("customer_rfm_scores"), typical_dir)
+    scored = run_sql(plain_sql("customer_rfm_scores"), data_dir)
     assert_same_rows([row[:4] for row in rows], [row[:4] for row in scored])
 
     points = np.log1p(np.maximum(np.array([row[1:4] for row in rows], dtype=float), 0))
@@ -53,7 +67,7 @@ def area_under_curve(scores, outcomes):
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 
 
-def test_repurchase_ranks_as_well_as_recency_without_seeing_the_test_days(typical_kept, sales, tmp_path):
+def test_repurchase_ranks_as_well_as_recency_without_seeing_the_test_days(kept, sales, tmp_path):
     last_day = max(sale.invoice_date for sale in sales)
     cutoff = last_day - timedelta(days=90)
     known = defaultdict(list)
@@ -62,7 +76,7 @@ def test_repurchase_ranks_as_well_as_recency_without_seeing_the_test_days(typica
             known[sale.customer_id].append(sale)
     returned = {sale.customer_id for sale in sales if sale.invoice_date > cutoff}
 
-    rows = repurchase_propensity(typical_kept, f"{tmp_path}/model.json").collect()
+    rows = repurchase_propensity(kept, f"{tmp_path}/model.json").collect()
     assert {row.customer_id for row in rows} == set(known)
     for row in rows:
         history = known[row.customer_id]
@@ -75,12 +89,12 @@ def test_repurchase_ranks_as_well_as_recency_without_seeing_the_test_days(typica
     assert score >= area_under_curve([-row.recency_days for row in rows], outcomes) - 0.02
     assert json.loads((tmp_path / "model.json").read_text())["test_auc"] == pytest.approx(score)
 
-    blind = repurchase_propensity(without_the_days_between(typical_kept, cutoff, last_day), f"{tmp_path}/blind.json")
+    blind = repurchase_propensity(without_the_days_between(kept, cutoff, last_day), f"{tmp_path}/blind.json")
     seen = {row.customer_id: row.probability for row in rows}
     assert {row.customer_id: row.probability for row in blind.collect()} == pytest.approx(seen)
 
 
-def test_the_forecast_keeps_up_with_repeating_last_week_without_seeing_the_test_days(typical_kept, sales, tmp_path):
+def test_the_forecast_keeps_up_with_repeating_last_week_without_seeing_the_test_days(kept, sales, tmp_path):
     daily = defaultdict(int)
     for sale in sales:
         if sale.country is not None:
@@ -89,7 +103,7 @@ def test_the_forecast_keeps_up_with_repeating_last_week_without_seeing_the_test_
     cutoff = last_day - timedelta(days=28)
     markets = {country for country, day in daily if day <= cutoff}
 
-    rows = market_sales_forecast(typical_kept, str(tmp_path)).collect()
+    rows = market_sales_forecast(kept, str(tmp_path)).collect()
     assert sorted(row[:2] for row in rows) == [
         (country, cutoff + timedelta(days=ahead)) for country in sorted(markets) for ahead in range(1, 29)
     ]
@@ -100,13 +114,11 @@ def test_the_forecast_keeps_up_with_repeating_last_week_without_seeing_the_test_
     error = sum(abs(row.forecast_sales - float(row.actual_sales)) for row in rows)
     assert error <= 1.1 * float(sum(abs(row.naive_sales - row.actual_sales) for row in rows))
 
-    blind = market_sales_forecast(without_the_days_between(typical_kept, cutoff, last_day), str(tmp_path))
+    blind = market_sales_forecast(without_the_days_between(kept, cutoff, last_day), str(tmp_path))
     assert_same_rows(blind.drop("actual_sales"), [(*row[:2], *row[3:]) for row in rows])
 
 
-def test_recommendations_are_the_best_scored_new_products_and_keep_up_with_best_sellers(
-    spark, typical_kept, sales, tmp_path
-):
+def test_recommendations_are_the_best_scored_new_products_and_keep_up_with_best_sellers(spark, kept, sales, tmp_path):
     purchases = [sale for sale in sales if sale.customer_id is not None]
     last_day = max(sale.invoice_date for sale in purchases)
     cutoff = last_day - timedelta(days=90)
@@ -117,7 +129,7 @@ def test_recommendations_are_the_best_scored_new_products_and_keep_up_with_best_
             buyers[sale.stock_code].add(sale.customer_id)
     later = {(sale.customer_id, sale.stock_code) for sale in purchases if sale.invoice_date > cutoff}
 
-    rows = product_recommendations(typical_kept, str(tmp_path)).collect()
+    rows = product_recommendations(kept, str(tmp_path)).collect()
     rules = spark.read.parquet(f"{tmp_path}/product_rules.parquet").orderBy("confidence").collect()
 
     def best_ten(customer, rules):
@@ -130,7 +142,7 @@ def test_recommendations_are_the_best_scored_new_products_and_keep_up_with_best_
     best_seller_hits = sum(row[4] for customer in owned for row in best_ten(customer, []))
     assert sum(row.bought_later for row in rows) >= 0.9 * best_seller_hits
 
-    blind = product_recommendations(without_the_days_between(typical_kept, cutoff, last_day), str(tmp_path))
+    blind = product_recommendations(without_the_days_between(kept, cutoff, last_day), str(tmp_path))
     assert_same_rows(blind.drop("bought_later"), [row[:4] for row in rows])
 
 
