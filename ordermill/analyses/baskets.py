@@ -32,12 +32,13 @@ def product_pair_affinity(kept: DataFrame, min_baskets: int = 10) -> DataFrame:
     with_a, with_b = (
         prepare_lookup(items.toDF(f"code_{side}", f"baskets_{side}"), [f"code_{side}"], pairs) for side in "ab"
     )
-    confidence = ratio("pair_baskets", "baskets_a")
+    observed = F.col("pair_baskets").cast("double") * _count_baskets(contents)
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return with_b(with_a(pairs)).withColumns(
         {
-            "confidence_a_to_b": confidence,
+            "confidence_a_to_b": ratio("pair_baskets", "baskets_a"),
             "confidence_b_to_a": ratio("pair_baskets", "baskets_b"),
-            "lift": ratio(confidence * _count_baskets(contents), "baskets_b"),
+            "lift": ratio(observed, by_chance),
         }
     )
 

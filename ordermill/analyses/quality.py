@@ -4,22 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import MONEY, or_zero, ratio
-from ordermill.operators.checks import REQUIRED_LINE_COLUMNS
+from ordermill.operators.checks import REQUIRED_LINE_COLUMNS, rows_with_nulls
 from ordermill.operators.cleaning import LINE_KEY
 
 
 def missing_value_violations(kept: DataFrame) -> DataFrame:
     """One row per kept line and required column that is null in it, with the extract in which to repair it."""
-    gaps = F.array(*(F.when(F.isnull(column), column) for column in REQUIRED_LINE_COLUMNS))
-    has_gap = F.greatest(*map(F.isnull, REQUIRED_LINE_COLUMNS))
-    return kept.where(has_gap).select(
-        "order_line_key",
-        "customer_key",
-        F.explode(F.array_compact(gaps)).alias("column_name"),
-        "invoice_no",
-        "stock_code",
-        "line_amount",
-        "source_sheet",
+    return rows_with_nulls(kept, REQUIRED_LINE_COLUMNS).select(
+        "order_line_key", "customer_key", "column_name", "invoice_no", "stock_code", "line_amount", "source_sheet"
     )
 
 
