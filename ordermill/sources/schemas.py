@@ -1,6 +1,7 @@
 """Declared schemas of the input tables and of the tables that the warehouse stores."""
 
 import re
+from collections.abc import Iterable
 
 _LANDED_LINES = """
     invoice string, stock_code string, description string, quantity double, invoice_time timestamp_ntz,
@@ -93,6 +94,16 @@ SCHEMAS = {
 }
 
 
+def _column_types(table: str) -> dict[str, str]:
+    return dict(field.split() for field in re.split(r",\s", SCHEMAS[table]))
+
+
 def column_names(table: str) -> list[str]:
     """The declared columns of a table, in order."""
-    return [field.split()[0] for field in re.split(r",\s", SCHEMAS[table])]
+    return list(_column_types(table))
+
+
+def partial_schema(table: str, columns: Iterable[str]) -> str:
+    """The schema of some of a table's columns."""
+    types = _column_types(table)
+    return ", ".join(f"{name} {types[name]}" for name in columns)

@@ -7,10 +7,12 @@ from ordermill.operators.cleaning import DUPLICATE_KEY, conform_lines, quarantin
 from ordermill.operators.joins import stack
 from ordermill.operators.staging import interpret_lines, stage_lines
 from ordermill.rules import DEFAULT_RULES, EXACT_DUPLICATE, Rules
-from ordermill.sources.schemas import KEPT_LINES, REJECTED_LINES, SCHEMAS
+from ordermill.sources.schemas import KEPT_LINES, REJECTED_LINES, SCHEMAS, column_names, partial_schema
 from ordermill.sources.scratch import materialize
 from ordermill.streaming.job import BatchLog, StreamJob
 
+_FIRST_COPIES = partial_schema(KEPT_LINES, (name for name in column_names(KEPT_LINES) if name != "was_duplicated"))
+
 
 class LineRouter(StreamJob):
     """Lets the first copy of each product line through to `kept`, and sends all other rows to `quarantine`.
@@ -23,7 +25,7 @@ class LineRouter(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules)
-        self.kept = BatchLog(f"{folder}/kept", SCHEMAS[KEPT_LINES].replace("was_duplicated boolean, ", ""))
+        self.kept = BatchLog(f"{folder}/kept", _FIRST_COPIES)
         self.quarantine = BatchLog(f"{folder}/quarantine", SCHEMAS[REJECTED_LINES])
 
     def prepare(self, source: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import money_total, or_zero
-from ordermill.operators.cleaning import DUPLICATE_KEY, collapse_duplicates, precedence
+from ordermill.operators.cleaning import COPY_DETAILS, DUPLICATE_KEY, collapse_duplicates, precedence
 from ordermill.operators.joins import null_safe_join, stack
 from ordermill.operators.staging import interpret_lines, stage_lines
 from ordermill.operators.star import split_by_line_type
 from ordermill.rules import DEFAULT_RULES, Rules
+from ordermill.sources.schemas import KEPT_LINES, partial_schema
 from ordermill.sources.store import Table, TableStore, months_in
 from ordermill.sources.tables import literal_frame
 from ordermill.streaming.job import BatchLog, StreamJob
@@ -25,10 +26,7 @@ _TABLES = {
     ),
     _LAST_BATCH: Table(_LAST_BATCH, "batch_id bigint"),
 }
-_SEEN_LINES = """
-    invoice_no string, stock_code string, invoice_ts timestamp_ntz, quantity int, unit_price decimal(18,4),
-    customer_id bigint, source_sheet string, description string, country string, loaded_at timestamp_ntz
-"""
+_SEEN_LINES = partial_schema(KEPT_LINES, (*DUPLICATE_KEY, *COPY_DETAILS))
 
 
 class DailyMarketSales(StreamJob):

@@ -7,14 +7,12 @@ from ordermill.analyses.cancellations import full_reversals
 from ordermill.operators.cleaning import DUPLICATE_KEY
 from ordermill.operators.staging import interpret_lines, stage_lines
 from ordermill.rules import DEFAULT_RULES, Rules
+from ordermill.sources.schemas import KEPT_LINES, partial_schema
 from ordermill.sources.scratch import materialize
 from ordermill.sources.store import months_in
 from ordermill.streaming.job import BatchLog, StreamJob
 
-_SEEN_LINES = """
-    invoice_no string, stock_code string, invoice_ts timestamp_ntz, quantity int, unit_price decimal(18,4),
-    customer_id bigint
-"""
+_SEEN_LINES = partial_schema(KEPT_LINES, DUPLICATE_KEY)
 _REVERSALS = """
     customer_id bigint, stock_code string, unit_price decimal(18,4), quantity int, sale_invoice_no string,
     sale_ts timestamp_ntz, cancel_invoice_no string, cancel_ts timestamp_ntz, reversed_amount decimal(29,4)
