@@ -36,26 +36,43 @@ def scan_is_below(rows: DataFrame, file_count: int, total_bytes: int) -> bool:
     return 0 < len(paths) < file_count and sum(size_bytes(rows.sparkSession, unquote(p)) for p in paths) < total_bytes
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
-    """Create a folder that does not exist yet. It goes when the application ends or the result is called."""
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_new_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that does not exist yet."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a folder that does not exist yet. It goes when the application ends or the result is called."""
+    make_new_folder(spark, path)
+    file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return lambda: file_system.delete(location, True) and file_system.cancelDeleteOnExit(location)
 
 
-def write_note(spark: SparkSession, path: str, content: Any) -> None:
-    """Replace a small JSON file, such as a record of progress."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Replace a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Replace a small JSON file, such as a record of progress."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def read_note(spark: SparkSession, path: str, default: Any) -> Any:
     """The content of a small JSON file, or `default` if it is missing or its writer was cut off."""
     file_system, location = _locate(spark, path)

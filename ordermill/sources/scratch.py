@@ -22,11 +22,11 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under `spark.checkpoint.dir`. It lasts as long as the application or `scratch_scope`."""
+def scratch_folder(spark: SparkSession, scoped: bool = True) -> str:
+    """Make a new folder under `spark.checkpoint.dir`. It ends with the application or, if `scoped`, its scope."""
     folder = f"{_shared_root(spark)}/ordermill-{uuid.uuid4().hex}"
     remove = files.make_temporary_folder(spark, folder)
-    if scope := _open_scope.get():
+    if scoped and (scope := _open_scope.get()):
         scope.callback(remove)
     return folder
 
