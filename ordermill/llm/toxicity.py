@@ -31,7 +31,9 @@ WINDOW_WORDS = 24
 
 _COMMON_WORDS = 256
 # A word sets a class apart if it is in this many and this share of its documents, at this multiple of the other's rate.
-_MIN_DOCUMENTS, _MIN_SHARE, _MIN_LIFT = 3, 0.005, 12
+_MIN_DOCUMENTS, _MIN_SHARE, _MIN_LIFT = 3, 0.005, 20
+# The log-likelihood ratio that rules out chance among the very many words that are tried.
+_MIN_SURPRISE = 12.0
 # The savings, in bytes, from which calibration may choose to count a window.
 _THRESHOLDS = tuple(range(1, 9))
 # Zero words around a window. Zstandard stores a frame raw unless it shrinks, and seeks no match in its last bytes.
@@ -112,9 +114,17 @@ def _train_dictionaries(examples: DataFrame, dictionary_words: int, window_words
         top = counts.where(among).orderBy(documents.desc(), "word").limit(limit).collect()
         return np.array([row.word for row in reversed(top)], "<i8").tobytes()
 
+    def excess(label: str) -> Column:
+        expected = (F.col("toxic") + F.col("ordinary")) * sizes[label] / max(sum(sizes), 1)
+        return F.when(F.col(label) > 0, F.col(label) * F.log(F.col(label) / expected)).otherwise(0.0)
+
+    # With a handful of examples no word is beyond doubt, and those nearest to it have to do.
+    surprise = excess("toxic") + excess("ordinary")
+    enough = min(_MIN_SURPRISE, 0.7 * (counts.agg(F.max(surprise)).first()[0] or 0.0))
+
     def sets_apart(own: str, other: str) -> Column:
         rate, other_rate = F.col(own) / max(sizes[own], 1), (F.col(other) + 0.5) / (sizes[other] + 0.5)
-        return (F.col(own) >= _MIN_DOCUMENTS) & (rate >= _MIN_SHARE) & (rate >= _MIN_LIFT * other_rate)
+        return (surprise >= enough) & (rate >= _MIN_SHARE) & (rate >= _MIN_LIFT * other_rate)
 
     is_toxic, is_ordinary = sets_apart("toxic", "ordinary"), sets_apart("ordinary", "toxic")
     common = most(F.col("toxic") + F.col("ordinary"), ~is_toxic & ~is_ordinary, _COMMON_WORDS) + bytes(16)
