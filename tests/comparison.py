@@ -6,18 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("bronze_lines", "incoming_lines", "extract_files", "control_totals", "market_access", "report_requests")
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each input table."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
