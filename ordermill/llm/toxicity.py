@@ -10,7 +10,7 @@ two things keep chance out of the difference in length:
   shared order. A window without any telling word compresses alike under both.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -161,8 +161,9 @@ def train_toxicity_model(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Train on at most `max_rows` labelled documents: the dictionaries on two thirds, the thresholds on the rest.
+    """Train on at most `max_rows` labelled documents.
 
+    Thresholds are calibrated on a third of them under dictionaries from the rest; the final dictionaries use all.
     Copies of a text count once. Rows with a null id or label are no examples, and without any toxic example
     every text scores below one half.
     """
@@ -170,8 +171,9 @@ def train_toxicity_model(
         sample = labelled_sample(docs, labels, label_col, text_col, id_col, max_rows)
         examples = materialize(sample.select("label", "value").distinct())
         for_calibration = F.pmod(F.xxhash64("value"), F.lit(3)) == 0
-        dictionaries = _train_dictionaries(examples.where(~for_calibration), dictionary_words, window_words)
-        return _calibrate(examples.where(for_calibration), dictionaries)
+        train = partial(_train_dictionaries, dictionary_words=dictionary_words, window_words=window_words)
+        calibrated = _calibrate(examples.where(for_calibration), train(examples.where(~for_calibration)))
+        return replace(calibrated, dictionaries=train(examples))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
