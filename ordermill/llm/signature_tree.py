@@ -59,7 +59,7 @@ def similar_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In batches, all pairs of a `left` and a `right` row of sorted, non-empty sets whose Jaccard index is enough.
 
-    If both sides are the same rows, each pair comes once, and each row is paired with itself.
+    If both sides are the same rows, each pair of different rows comes once.
     """
     is_self_join = np.array_equal(left, right)
     bitmaps, sizes, lowest_token = _bitmaps(sets), sets.lengths, sets.values[sets.offsets[:-1]]
@@ -78,7 +78,8 @@ def similar_pairs(
         survives = _may_be_similar(one, a, other, b, threshold)
         a, b = a[survives], b[survives]
         if height == 0:
-            yield left[a], right[b]
+            are_two = left[a] != right[b]
+            yield left[a[are_two]], right[b[are_two]]
             continue
         one, other = levels[height - 1]
         a, b = (_FAN_OUT * a[:, None] + child_a).ravel(), (_FAN_OUT * b[:, None] + child_b).ravel()

@@ -62,7 +62,7 @@ def _read_headers(archive: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
         if not text.strip("\r\n"):
             break
         if text[0] in " \t" and name:
-            fields[name] += f" {text.strip()}"
+            fields[name] = f"{fields[name]} {text.strip()}".strip()
         else:
             label, _, value = text.partition(":")
             name = label.lower()
