@@ -16,7 +16,6 @@ from ordermill.operators.staging import interpret_lines, stage_lines
 from ordermill.rules import DEFAULT_RULES, EXACT_DUPLICATE, NON_PRODUCT, Rules
 from ordermill.sources.schemas import KEPT_LINES, REJECTED_LINES, column_names
 from ordermill.sources.scratch import materialize
-from ordermill.sources.tables import spread_small_scan
 
 # The line key leaves out the customer, so that one line booked to two customers fails the uniqueness check.
 LINE_KEY = ("invoice_no", "stock_code", "invoice_ts", "quantity", "unit_price")
@@ -32,11 +31,6 @@ def precedence() -> Column:
     return F.struct("source_sheet", *nulls_last("description"), *nulls_last("country"), "loaded_at")
 
 
-def stage_for_cleaning(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The staged lines, laid out for grouping by `DUPLICATE_KEY`."""
-    return stage_lines(spread_small_scan(bronze, "invoice", "stock_code"), rules)
-
-
 def collapse_duplicates(staged: DataFrame) -> DataFrame:
     """One row per distinct line: its key, its survivor's details and its number of `copies`.
 
@@ -130,7 +124,7 @@ def quarantine_lines(ranked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def _product_survivors(bronze: DataFrame, rules: Rules) -> DataFrame:
-    return collapse_duplicates(stage_for_cleaning(bronze, rules).where(~F.col("is_non_product")))
+    return collapse_duplicates(stage_lines(bronze, rules).where(~F.col("is_non_product")))
 
 
 def kept_lines(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import MONEY
 from ordermill.operators.checks import Check, Tables, gold_checks, list_violations, run_checks, silver_checks
-from ordermill.operators.cleaning import sort_out_lines, rank_duplicates, stage_for_cleaning
+from ordermill.operators.cleaning import rank_duplicates, sort_out_lines
 from ordermill.operators.joins import stack
 from ordermill.operators.staging import stage_lines
 from ordermill.operators.star import build_gold_table
@@ -97,7 +97,7 @@ def silver_rows(ranked: DataFrame, rules: Rules) -> DataFrame:
 
 def store_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Replace the kept lines and the quarantine in one shuffle and one write, so that they can never disagree."""
-    ranked = rank_duplicates(stage_for_cleaning(bronze, warehouse.rules), in_time_order=True)
+    ranked = rank_duplicates(stage_lines(bronze, warehouse.rules), in_time_order=True)
     warehouse.replace({SILVER: silver_rows(ranked, warehouse.rules)})
     warehouse.record_rules()
     warehouse.replace({MERGED_LOADS: count_loads(bronze)})

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators.cleaning import kept_lines, stage_for_cleaning
+from ordermill.operators.cleaning import kept_lines
+from ordermill.operators.staging import stage_lines
 from ordermill.plans.warehouse import Warehouse
 from ordermill.semantic import LiveSalesModel, SalesModel
 from ordermill.sources.schemas import BRONZE_TABLE
@@ -21,8 +22,8 @@ def incoming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged lines, for a query that groups their copies."""
-    return stage_for_cleaning(bronze(spark, data_dir))
+    """The staged lines, copies included."""
+    return stage_lines(bronze(spark, data_dir))
 
 
 def kept(spark: SparkSession, data_dir: str) -> DataFrame:

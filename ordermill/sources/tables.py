@@ -14,9 +14,6 @@ from ordermill.sources.schemas import SCHEMAS
 # Makes a writer leave the marker that `files.is_finished` looks for, even where a cluster turns it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# Spark does not cut files into smaller scan tasks than this by default.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 class MissingTableError(FileNotFoundError):
     """A table does not exist, or the job that wrote it did not finish."""
@@ -70,15 +67,3 @@ def save_json(report: DataFrame, path: str) -> DataFrame:
     }
     report.hint("rebalance").write.mode("overwrite").options(**options, **MARK_SUCCESS).json(path)
     return report.sparkSession.read.schema(report.schema).options(**options).json(path)
-
-
-def spread_small_scan(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that is too small to occupy half the cores over all of them; leave any other as it is.
-
-    The rows are placed by `keys`, so a later grouping on those columns needs no shuffle of its own. Such a scan
-    is under 32 MB in all, so one task can take any key, however frequent.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough_splits = min(cores // 2, 8)
-    is_small = files.scan_is_below(rows, enough_splits, enough_splits * _SMALLEST_SPLIT_BYTES)
-    return rows.repartition(cores, *keys) if is_small else rows
