@@ -6,20 +6,21 @@ rarely to show their own. Days are counted in `ahead` from the last known day, s
 
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.analyses.customers import dated_sales
 from ordermill.functions.numbers import MONEY, money_total, or_zero, ratio
 from ordermill.sources.scratch import materialize
-from ordermill.sources.tables import save_json, store_table
+from ordermill.sources.tables import read_stored, save_json, store_table
+
+LEVEL_DAYS = 4 * 7
+WEEKDAY_DAYS = 26 * 7
 
-_LEVEL_DAYS = 4 * 7
-_WEEKDAY_DAYS = 26 * 7
 # Whole weeks, so that a day a year earlier is the same weekday.
 _YEAR_DAYS = 52 * 7
-_SEASON_YEARS = 2
 _SEASON_REACH_DAYS = 7
+_TABLES = ("market_levels", "day_factors")
 
 
 def _each_day(first: Column | int, last: Column | int) -> Column:
@@ -34,15 +35,16 @@ def _not_negative(value: Column) -> Column:
     return F.greatest(value, F.lit(0.0))
 
 
-def _season_factors(pooled: DataFrame) -> DataFrame:
-    """How the weeks around each coming day compared, in earlier years, with the weeks that set the level.
+def _season_factors(pooled: DataFrame, horizon_days: int, level_days: int) -> DataFrame:
+    """How the weeks around each coming day compared, in all earlier years, with the weeks that set the level.
 
-    A year without any season is averaged in, which damps the noise of so few years.
+    A year without any season is averaged in, which damps the noise of a short history.
     """
     ahead = F.col("ahead")
-    years = pooled.withColumn("year", F.explode(F.sequence(F.lit(1), F.lit(_SEASON_YEARS))))
+    first, last = (F.floor((day - ahead) / _YEAR_DAYS) for day in (-level_days, horizon_days + _SEASON_REACH_DAYS))
+    years = pooled.withColumn("year", F.explode(F.sequence(first, last))).where(F.col("year") > 0)
     aligned = years.withColumn("ahead", ahead + F.col("year") * _YEAR_DAYS)
-    bases = aligned.where(ahead.between(1 - _LEVEL_DAYS, 0)).groupBy("year").agg(F.median("adjusted").alias("base"))
+    bases = aligned.where(ahead.between(1 - level_days, 0)).groupBy("year").agg(F.median("adjusted").alias("base"))
     return (
         aligned.select("year", "adjusted", _each_day(ahead - _SEASON_REACH_DAYS, ahead + _SEASON_REACH_DAYS))
         .groupBy("year", "ahead")
@@ -60,13 +62,12 @@ class ForecastModel(NamedTuple):
     factors: DataFrame
 
     @classmethod
-    def fit(cls, history: DataFrame, horizon_days: int, folder: str) -> Self:
+    def fit(cls, history: DataFrame, folder: str, horizon_days: int, level_days: int, weekday_days: int) -> Self:
         """Learn from the `sales` of each `country` and day with trade, and store both tables in the folder."""
         ahead = F.col("ahead")
-        first_day = F.greatest(F.min(ahead), F.lit(1 - _LEVEL_DAYS - _SEASON_YEARS * _YEAR_DAYS))
-        recent_median = F.median(F.when(ahead > -_WEEKDAY_DAYS, F.col("sales"))).over(Window.partitionBy("weekday"))
+        recent_median = F.median(F.when(ahead > -weekday_days, F.col("sales"))).over(Window.partitionBy("weekday"))
         pooled = materialize(
-            history.agg(first_day.alias("first_day"))
+            history.agg(F.min(ahead).alias("first_day"))
             .select(_each_day(F.col("first_day"), 0))
             .unionByName(history, allowMissingColumns=True)
             .groupBy("ahead", _weekday())
@@ -77,7 +78,7 @@ class ForecastModel(NamedTuple):
         levels = (
             history.select("country")
             .distinct()
-            .select("country", _each_day(1 - _LEVEL_DAYS, 0))
+            .select("country", _each_day(1 - level_days, 0))
             .join(pooled.select("ahead", "weekday_factor"), "ahead")
             .join(history, ["country", "ahead"], "left")
             .groupBy("country")
@@ -88,10 +89,15 @@ class ForecastModel(NamedTuple):
             .select(_each_day(1, horizon_days))
             .select("ahead", _weekday())
             .join(pooled.select("weekday", "weekday_factor").distinct(), "weekday", "left")
-            .join(_season_factors(pooled), "ahead", "left")
+            .join(_season_factors(pooled, horizon_days, level_days), "ahead", "left")
             .fillna({"weekday_factor": 0.0, "season_factor": 1.0})
         )
-        return cls(store_table(levels, folder, "market_levels"), store_table(factors, folder, "day_factors"))
+        return cls(*(store_table(rows, folder, name) for rows, name in zip((levels, factors), _TABLES)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the tables that `fit` stored."""
+        return cls(*(read_stored(spark, folder, name) for name in _TABLES))
 
     def forecast(self, horizon_days: int) -> DataFrame:
         """The `forecast_sales` of each country and day `ahead`."""
@@ -99,10 +105,17 @@ class ForecastModel(NamedTuple):
         return days.withColumn("forecast_sales", F.col("level") * F.col("weekday_factor") * F.col("season_factor"))
 
 
-def market_sales_forecast(kept: DataFrame, folder: str, horizon_days: int = 28) -> DataFrame:
+def market_sales_forecast(
+    kept: DataFrame, folder: str, horizon_days: int = 28, level_days: int = LEVEL_DAYS, weekday_days: int = WEEKDAY_DAYS
+) -> DataFrame:
     """Forecast the last `horizon_days` of trade from the days before, beside the actual and the naive figures.
 
     The naive figure repeats the last week before them. The model and both total errors are stored in the folder.
+    Seasons are learned from every year of history.
+
+    Args:
+        level_days: How many of the latest days set a market's current level.
+        weekday_days: How many of the latest days set the pattern of the week.
     """
     placed = dated_sales(kept).where(F.isnotnull("country"))
     traded = materialize(placed.groupBy("country", "invoice_date").agg(money_total().alias("sales")))
@@ -110,7 +123,7 @@ def market_sales_forecast(kept: DataFrame, folder: str, horizon_days: int = 28)
     daily = traded.select("country", F.datediff("invoice_date", cutoff).alias("ahead"), "sales")
     last_week = daily.where(F.col("ahead").between(-6, 0)).select("country", _weekday(), F.col("sales").alias("naive"))
     forecast = materialize(
-        ForecastModel.fit(daily.where(F.col("ahead") <= 0), horizon_days, folder)
+        ForecastModel.fit(daily.where(F.col("ahead") <= 0), folder, horizon_days, level_days, weekday_days)
         .forecast(horizon_days)
         .join(daily, ["country", "ahead"], "left")
         .join(last_week, ["country", "weekday"], "left")

@@ -7,7 +7,7 @@ them all: one that no rule leads to can only win if it is among the most popular
 
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.analyses.baskets import basket_contents
@@ -17,10 +17,11 @@ from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.ranking import running_totals, top_k
 from ordermill.sources.scratch import materialize
-from ordermill.sources.tables import store_table
+from ordermill.sources.tables import read_stored, store_table
 
 # The places of the popularity ranking that one task lists for a customer.
 _PLACES_PER_ROW = 10_000
+_TABLES = ("product_popularity", "product_rules")
 
 
 class Recommender(NamedTuple):
@@ -49,7 +50,12 @@ class Recommender(NamedTuple):
             .select(F.col("item").alias("bought"), "stock_code", ratio("baskets", "item_baskets").alias("confidence"))
             .where(F.col("confidence") >= min_confidence)
         )
-        return cls(store_table(popularity, folder, "product_popularity"), store_table(rules, folder, "product_rules"))
+        return cls(*(store_table(rows, folder, name) for rows, name in zip((popularity, rules), _TABLES)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the tables that `fit` stored."""
+        return cls(*(read_stored(spark, folder, name) for name in _TABLES))
 
     def recommend(self, owned: DataFrame, k: int = 10) -> DataFrame:
         """The `k` best products that each customer lacks, given stored, distinct `customer_id` and `stock_code`."""

@@ -6,10 +6,11 @@ from typing import Self
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.analyses.customers import dated_sales
+from ordermill.operators.joins import lookup
 from ordermill.sources import files
 from ordermill.sources.scratch import materialize
 
@@ -20,19 +21,22 @@ def _logged() -> list[Column]:
     return [F.log1p(name) for name in FEATURES]
 
 
-def customer_snapshots(kept: DataFrame, horizon_days: int, earlier_snapshots: int) -> DataFrame:
+def customer_snapshots(kept: DataFrame, horizon_days: int) -> DataFrame:
     """Each buyer's `FEATURES` at several cutoffs, and whether they `bought_again` within the horizon after it.
 
-    Snapshot 0 is cut one horizon before the latest sale, and each further one a horizon earlier. So the outcomes
-    of the earlier snapshots were all known by the cutoff of snapshot 0.
+    Snapshot 0 is cut one horizon before the latest sale, and each further one a horizon earlier, back to the
+    start of trade. So the outcomes of the earlier snapshots were all known by the cutoff of snapshot 0. A horizon
+    in which nobody bought says nothing about customers, and has no snapshot.
     """
     orders = materialize(dated_sales(kept).select("customer_id", "invoice_no", "invoice_date").distinct())
     latest_sale = F.lit(orders.agg(F.max("invoice_date")).first()[0]).cast("date")
+    own_snapshot = F.floor(F.datediff(latest_sale, "invoice_date") / horizon_days).cast("int")
     age = F.col("age")
     known_age = F.when(age >= 0, age)
     return materialize(
         orders.where(F.isnotnull("customer_id"))
-        .withColumn("snapshot", F.explode(F.sequence(F.lit(0), F.lit(earlier_snapshots))))
+        .withColumn("snapshot", F.explode(F.sequence(F.lit(0), own_snapshot)))
+        .transform(lookup, orders.select(own_snapshot.alias("snapshot")).distinct(), ["snapshot"], "semi")
         .withColumn("age", F.datediff(latest_sale, "invoice_date") - (F.col("snapshot") + 1) * horizon_days)
         .where(age >= -horizon_days)
         .groupBy("snapshot", "customer_id")
@@ -70,6 +74,14 @@ class RepurchaseModel:
         fitted = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
         return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read the model that `repurchase_propensity` stored."""
+        record = files.read_note(spark, path, default=None)
+        if record is None:
+            raise FileNotFoundError(f"There is no repurchase model at {path}")
+        return cls(**record["model"])
+
     def probability(self) -> Column:
         """The estimated chance of another purchase for a row with the `FEATURES`."""
         log_odds = self.intercept + sum(value * weight for value, weight in zip(_logged(), self.weights))
@@ -86,7 +98,7 @@ def area_under_curve(scored: DataFrame) -> float | None:
 
 def repurchase_propensity(kept: DataFrame, model_path: str, horizon_days: int = 90) -> DataFrame:
     """Score all buyers one horizon before the end of trade, and store the model with its score on that horizon."""
-    snapshots = customer_snapshots(kept, horizon_days, earlier_snapshots=4)
+    snapshots = customer_snapshots(kept, horizon_days)
     model = RepurchaseModel.fit(snapshots.where(F.col("snapshot") > 0))
     scored = snapshots.where(F.col("snapshot") == 0).select(
         "customer_id", "recency_days", "order_count", "bought_again", model.probability().alias("probability")

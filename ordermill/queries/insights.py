@@ -106,9 +106,16 @@ def repurchase_propensity(spark: SparkSession, data_dir: str, output_dir: str |
     return repurchase.repurchase_propensity(inputs.kept(spark, data_dir), model_path)
 
 
-def market_sales_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def market_sales_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    level_days: int = forecast.LEVEL_DAYS,
+    weekday_days: int = forecast.WEEKDAY_DAYS,
+) -> DataFrame:
     """Forecast, naive and actual daily gross sales per country for the last four weeks of trade."""
-    return forecast.market_sales_forecast(inputs.kept(spark, data_dir), inputs.folder(spark, output_dir))
+    kept, folder = inputs.kept(spark, data_dir), inputs.folder(spark, output_dir)
+    return forecast.market_sales_forecast(kept, folder, level_days=level_days, weekday_days=weekday_days)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -52,6 +52,11 @@ def store_table(rows: DataFrame, folder: str, name: str, compression: str = "sna
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table that `store_table` wrote, with the schema that it was written with."""
+    return spark.read.parquet(_existing_path(spark, folder, name))
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few constant rows, held in the query plan itself so that reading them starts no Python worker."""
     struct = StructType.fromDDL(schema)
