@@ -8,8 +8,8 @@ and cleans itself, and no text is taken apart into rows and put together again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.groups import unused_name
 from ordermill.operators.joins import lookup
+from ordermill.operators.sieves import unused_name
 from ordermill.sources.scratch import materialize
 
 MAX_PAGE_SHARE = 0.01

@@ -10,8 +10,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.groups import sieve, unused_name, without
 from ordermill.operators.joins import lookup
+from ordermill.operators.sieves import sieve, unused_name, without
 from ordermill.sources.scratch import materialize
 
 _KEEPERS = {"smallest": F.min, "largest": F.max}

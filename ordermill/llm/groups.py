@@ -1,4 +1,4 @@
-"""Grouping and filtering that keep texts out of shuffles and no group in one task."""
+"""Totals over groups that may be too large for one task."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,17 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import null_safe_join, shuffle_partitions
-
-# A sieve is broadcast as at most this many rows of two longs. It stays sharp up to some ten million keys.
-SIEVE_WORDS = 1 << 20
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+from ordermill.operators.sieves import unused_name
 
 
 def with_group_totals(
@@ -33,28 +23,3 @@ def with_group_totals(
     group = Window.partitionBy(*keys)
     merged = subtotals.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})
     return null_safe_join(dealt, merged, [*keys, salt]).drop(salt)
-
-
-def _split_by_sieve(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be listed and those whose key is not, by a blocked Bloom filter."""
-    hashed = F.xxhash64(key)
-    word = F.pmod(hashed, F.lit(SIEVE_WORDS))
-    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56)]
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    mask = first.bitwiseOR(second).bitwiseOR(third)
-    number, bits = unused_name(rows, "sieve_word"), unused_name(rows, "sieve_bits")
-    bloom = listed.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(bits))
-    probed = rows.join(F.broadcast(bloom), word == F.col(number), "left")
-    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(passes).drop(number, bits), probed.where(~passes).drop(number, bits)
-
-
-def sieve(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """All rows whose `key` is in `listed`, and some others, without a shuffle. The key has one type in both."""
-    return _split_by_sieve(rows, listed, key)[0]
-
-
-def without(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """An anti join that shuffles only the rows that a `sieve` cannot clear. Both sides are read twice."""
-    doubtful, cleared = _split_by_sieve(rows, listed, key)
-    return cleared.unionByName(doubtful.join(listed.select(key), key, "left_anti"))

@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.groups import sieve, with_group_totals, without
+from ordermill.llm.groups import with_group_totals
 from ordermill.llm.jaccard_routing import SET_KEY, route_sets, shingle_sets, sign_texts
 from ordermill.llm.signature_tree import similar_pairs
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup
+from ordermill.operators.sieves import sieve, without
 from ordermill.sources.scratch import materialize
 
 SLAB_SETS = 1024

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.decision_list import DecisionList, learn_decision_list
-from ordermill.llm.groups import unused_name
 from ordermill.llm.training import MAX_TRAINING_ROWS, labelled_sample
+from ordermill.operators.sieves import unused_name
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50

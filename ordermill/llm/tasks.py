@@ -1,23 +1,17 @@
 """Running numpy code inside Spark tasks, on blocks small enough to keep a Python worker's memory flat."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import ordermill
-from ordermill.sources import files
-from ordermill.sources.scratch import scratch_folder
+from ordermill.shipping import ship_package
 
 # A block holds about this many bytes or list items. A longer value is never cut; it makes its block larger.
 BLOCK_SIZE = 2 << 20
@@ -25,23 +19,6 @@ _ROW_OVERHEAD = 128
 
 Batches = Iterator[pa.RecordBatch]
 
-_supplied_contexts = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it already came to the cluster as an archive."""
-    package = Path(ordermill.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, scoped=False)}/{package.name}-modules.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.full_address(spark, path))
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def block_slices(values: pa.Array, block_size: int = BLOCK_SIZE) -> list[slice]:
     """Cut an array of texts or lists into one or more runs of about `block_size`."""

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import addressable_codes
-from ordermill.llm.task_files import create_file, open_file
 from ordermill.llm.tasks import Batches, map_batches, map_records
 from ordermill.llm.tokenizing import Pool, read_definition, token_pools
 from ordermill.operators.joins import lookup, shuffle_partitions
 from ordermill.sources import files
 from ordermill.sources.scratch import materialize, scratch_scope
+from ordermill.sources.task_files import create_file, open_file
 
 _MARK = b"DACTOKS1"
 _MANIFEST = "file string, start long, n_tokens long, n_docs long, first_doc_id long, last_doc_id long"

@@ -20,11 +20,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.groups import unused_name
 from ordermill.llm.ragged import Ragged, counting_rows
 from ordermill.llm.tasks import with_computed
 from ordermill.llm.training import MAX_TRAINING_ROWS, fit_logistic, labelled_sample, logistic
 from ordermill.llm.words import hash_words, word_spans
+from ordermill.operators.sieves import unused_name
 from ordermill.sources.scratch import materialize, scratch_scope
 
 WINDOW_WORDS = 24

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.groups import with_group_totals
-from ordermill.llm.task_files import create_file, open_file
 from ordermill.llm.tasks import Batches, block_slices, map_records
 from ordermill.llm.warc_format import CorruptArchiveError, chunk_rows, read_records, write_record
 from ordermill.operators.joins import lookup
 from ordermill.sources import files
 from ordermill.sources.scratch import materialize, scratch_scope
+from ordermill.sources.task_files import create_file, open_file
 
 CHUNK_BYTES = 64 << 10
 

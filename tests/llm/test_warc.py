@@ -13,10 +13,10 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ordermill.llm import queries
-from ordermill.llm.task_files import create_file
 from ordermill.llm.warc import chunk_pages, describe_pages, read_warc, write_warc
 from ordermill.llm.warc_format import CorruptArchiveError, read_records, write_record
 from ordermill.sources.tables import literal_frame
+from ordermill.sources.task_files import create_file
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, write_corpus
 
