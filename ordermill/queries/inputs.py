@@ -31,9 +31,9 @@ def kept(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_lines(bronze(spark, data_dir))
 
 
-def model(spark: SparkSession, data_dir: str) -> SalesModel:
-    """The star, computed from bronze as far as a query needs it."""
-    return LiveSalesModel(bronze(spark, data_dir))
+def model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> SalesModel:
+    """The star of a built warehouse, or else the star computed from bronze as far as a query needs it."""
+    return Warehouse(spark, warehouse_dir).model() if warehouse_dir else LiveSalesModel(bronze(spark, data_dir))
 
 
 def folder(spark: SparkSession, output_dir: str | None) -> str:

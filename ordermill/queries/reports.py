@@ -1,4 +1,7 @@
-"""The measures by dimension, under row security and over time."""
+"""The measures by dimension, under row security and over time.
+
+Given a `warehouse_dir`, a report reads the star stored there. Otherwise it collapses the duplicates of bronze itself.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -37,9 +40,11 @@ _WEEKDAY_EXPORT_TRADE = {
 REALISED_PRICE = Measure("realised_unit_price", (GROSS, UNITS), ratio)
 
 
-def star_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def star_measures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """The eleven measures per year and in total, from the star as it reads back after an export."""
-    folder, live = inputs.folder(spark, output_dir), inputs.model(spark, data_dir)
+    folder, live = inputs.folder(spark, output_dir), inputs.model(spark, data_dir, warehouse_dir)
     export_star(spark, {name: live.table(name) for name in GOLD_TABLES}, folder)
     yearly = query_star(StoredSalesModel(load_star(spark, folder)), by=[_YEAR], levels=rollup("calendar_year"))
     year_label = F.coalesce(F.col("calendar_year").cast("string"), F.lit("undated"))
@@ -47,7 +52,7 @@ def star_measures(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return yearly.select(label.alias("period_label"), *MEASURES)
 
 
-def measures_by_country_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_by_country_and_year(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What was sold net of cancellations, by country and year, with subtotals and a grand total."""
     levels = {
         "country_year": ["country", "calendar_year"],
@@ -55,30 +60,31 @@ def measures_by_country_and_year(spark: SparkSession, data_dir: str) -> DataFram
         "year": ["calendar_year"],
         "total": [],
     }
-    return query_star(inputs.model(spark, data_dir), by=[_COUNTRY, _YEAR], levels=levels)
+    return query_star(inputs.model(spark, data_dir, warehouse_dir), by=[_COUNTRY, _YEAR], levels=levels)
 
 
-def measures_by_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_by_product_name(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The measures per settled product name and quarter."""
     by = {
         "product_name": "dim_product.description",
         "calendar_year": _YEAR,
         "calendar_quarter": "dim_date.calendar_quarter",
     }
-    return query_star(inputs.model(spark, data_dir), by=by)
+    return query_star(inputs.model(spark, data_dir, warehouse_dir), by=by)
 
 
-def measures_by_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_by_fiscal_period(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The measures of home and export trade per fiscal month, and with a null month per fiscal year."""
     by = ["dim_country.is_domestic", "dim_date.fiscal_year", "dim_date.fiscal_month_number"]
     levels = {"month": ["is_domestic", "fiscal_year", "fiscal_month_number"], "year": ["is_domestic", "fiscal_year"]}
-    return query_star(inputs.model(spark, data_dir), by=by, where=_DATED, levels=levels).drop("level_name")
+    model = inputs.model(spark, data_dir, warehouse_dir)
+    return query_star(model, by=by, where=_DATED, levels=levels).drop("level_name")
 
 
-def measures_by_trading_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_by_trading_hour(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Trading patterns by month, weekday and hour over all years, numbered in calendar order."""
     pattern = query_star(
-        inputs.model(spark, data_dir),
+        inputs.model(spark, data_dir, warehouse_dir),
         ["net_sales", "units_sold", "orders", "avg_order_value", "customers"],
         by=["dim_date.month_name", "dim_date.day_name", "fct_sales.hour_of_day"],
         where=_DATED,
@@ -88,19 +94,19 @@ def measures_by_trading_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return pattern.select(position.alias("sort_position"), "*")
 
 
-def measures_by_guest_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_by_guest_flag(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Yearly guest and identified trade, by the customer's flag and by the fact's, which a measure can override."""
-    model = inputs.model(spark, data_dir)
+    model = inputs.model(spark, data_dir, warehouse_dir).for_several_queries()
     return stack(
         query_star(model, by=[_YEAR, f"{table}.is_guest"], where=_DATED).select(F.lit(table).alias("flag_source"), "*")
         for table in ("dim_customer", "fct_sales")
     )
 
 
-def measures_by_customer_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_by_customer_market(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The measures by the customer's latest country crossed with the order's country."""
     by = {"customer_country": "dim_customer.country", "order_country": _COUNTRY}
-    return query_star(inputs.model(spark, data_dir), by=by)
+    return query_star(inputs.model(spark, data_dir, warehouse_dir), by=by)
 
 
 def measures_filtered_slice(
@@ -109,47 +115,53 @@ def measures_filtered_slice(
     measures: Iterable[Measure | str] | None = None,
     by: Sequence[str] = ("dim_customer.cohort_month", "dim_date.fiscal_year"),
     where: Mapping[str, object] = _WEEKDAY_EXPORT_TRADE,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The measures under filters; by default weekday exports of named products to identified customers, by cohort."""
-    return query_star(inputs.model(spark, data_dir), measures, by, where)
+    return query_star(inputs.model(spark, data_dir, warehouse_dir), measures, by, where)
 
 
 def market_role_measures(
-    spark: SparkSession, data_dir: str, markets: Sequence[str] = (DEFAULT_RULES.home_market,)
+    spark: SparkSession,
+    data_dir: str,
+    markets: Sequence[str] = (DEFAULT_RULES.home_market,),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Every customer as a manager of some markets sees them: lifetime figures whole, measures on visible lines."""
-    model = inputs.model(spark, data_dir).restrict_to_markets(markets)
+    model = inputs.model(spark, data_dir, warehouse_dir).restrict_to_markets(markets)
     customers = model.table(DIM_CUSTOMER).select(
         "customer_key", F.col("country").alias("customer_country"), F.col("net_sales").alias("lifetime_net_sales")
     )
     return customers.join(query_star(model, by=["dim_customer.customer_key"]), "customer_key", "left")
 
 
-def user_market_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_market_measures(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The yearly measures of each report user's own markets."""
-    return yearly_measures_per_user(inputs.model(spark, data_dir), scan_table(spark, data_dir, "market_access"))
+    grants = scan_table(spark, data_dir, "market_access")
+    return yearly_measures_per_user(inputs.model(spark, data_dir, warehouse_dir), grants)
 
 
 def adhoc_star_query(
     spark: SparkSession,
     data_dir: str,
-    measures: Iterable[Measure | str] = ("net_sales", "orders", "customers", REALISED_PRICE),
+    measures: Sequence[Measure | str] = ("net_sales", "orders", "customers", REALISED_PRICE),
     by: Sequence[str] = (_YEAR, "dim_date.calendar_quarter", "fct_sales.line_type"),
     where: Mapping[str, object] | None = None,
     totals: bool = True,
     time_calc: str | None = "ytd",
     markets: Sequence[str] | None = (DEFAULT_RULES.home_market,),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Any measures by any attributes; by default the home market's year to date by quarter and line type."""
-    model = inputs.model(spark, data_dir)
+    model = inputs.model(spark, data_dir, warehouse_dir)
     visible = model if markets is None else model.restrict_to_markets(markets)
-    return query_star(visible, measures, by, where, rollup(*output_names(by)) if totals else None, time_calc)
+    return query_star(visible, measures, by, where, rollup(*output_names(by, measures)) if totals else None, time_calc)
 
 
-def time_calculation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_calculation_matrix(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All eight time calculations of all eleven measures for every year, quarter and month of the calendar."""
     cells = query_star(
-        inputs.model(spark, data_dir),
+        inputs.model(spark, data_dir, warehouse_dir),
         by={"year": _YEAR, "quarter": "dim_date.calendar_quarter", "month": "dim_date.month_number"},
         levels={"year": ["year"], "quarter": ["year", "quarter"], "month": ["year", "month"]},
         time_calc=list(TIME_CALCULATIONS),
@@ -169,25 +181,25 @@ def time_calculation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_year_to_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every measure year to date for each day of the calendar, with exact distinct counts."""
-    return query_star(inputs.model(spark, data_dir), by=[_DAY], time_calc="ytd")
+    return query_star(inputs.model(spark, data_dir, warehouse_dir), by=[_DAY], time_calc="ytd")
 
 
-def product_quarter_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_quarter_to_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every measure quarter to date for each product and month."""
-    return query_star(inputs.model(spark, data_dir), by=[_PRODUCT, _MONTH], time_calc="qtd")
+    return query_star(inputs.model(spark, data_dir, warehouse_dir), by=[_PRODUCT, _MONTH], time_calc="qtd")
 
 
-def country_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_month_to_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every measure month to date for each country and day."""
-    return query_star(inputs.model(spark, data_dir), by=[_COUNTRY, _DAY], time_calc="mtd")
+    return query_star(inputs.model(spark, data_dir, warehouse_dir), by=[_COUNTRY, _DAY], time_calc="mtd")
 
 
-def daily_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_prior_year(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each day's measures a year earlier and a year earlier to date, aligned across leap years."""
     calculations = ["prior_year", "prior_year_ytd"]
-    days = query_star(inputs.model(spark, data_dir), by=[_DAY], time_calc=calculations)
+    days = query_star(inputs.model(spark, data_dir, warehouse_dir), by=[_DAY], time_calc=calculations)
     rows = (
         F.struct(F.lit(name).alias("time_calc"), *(F.col(f"{measure}_{name}").alias(measure) for measure in MEASURES))
         for name in calculations
@@ -195,12 +207,12 @@ def daily_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("date_day", F.inline(F.array(*rows)))
 
 
-def customer_ytd_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_ytd_comparison(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each identified customer's year to date, month by month, beside the same months of the year before."""
     measures = ["net_sales", "orders", "products_sold"]
     prefixes = {"ytd": "ytd", "prior_year_ytd": "prior"}
     compared = query_star(
-        inputs.model(spark, data_dir),
+        inputs.model(spark, data_dir, warehouse_dir),
         measures,
         by=["dim_customer.customer_key", _MONTH],
         where={"dim_customer.is_guest": False},
@@ -211,22 +223,23 @@ def customer_ytd_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select(customer_id, "month_start", *names).withColumnsRenamed(names)
 
 
-def product_yoy_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_yoy_variance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each product's monthly change in net sales on the year before, new and dropped products included."""
     calculations = ["current", "prior_year", "yoy_variance", "yoy_variance_pct"]
-    changes = query_star(inputs.model(spark, data_dir), ["net_sales"], by=[_PRODUCT, _MONTH], time_calc=calculations)
+    model = inputs.model(spark, data_dir, warehouse_dir)
+    changes = query_star(model, ["net_sales"], by=[_PRODUCT, _MONTH], time_calc=calculations)
     return changes.toDF("stock_code", "month_start", "net_sales", "prior_net_sales", "yoy_variance", "yoy_variance_pct")
 
 
-def report_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_request_values(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The value of each requested figure, under its own measure, time calculation, dates, filters and user."""
     requests, grants = scan_table(spark, data_dir, "report_requests"), scan_table(spark, data_dir, "market_access")
-    return answer_requests(inputs.model(spark, data_dir), requests, grants)
+    return answer_requests(inputs.model(spark, data_dir, warehouse_dir), requests, grants)
 
 
-def weekly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_scorecard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The headline figures of each Monday-to-Sunday week as report text, with net sales to date on its Sunday."""
-    model = inputs.model(spark, data_dir)
+    model = inputs.model(spark, data_dir, warehouse_dir).for_several_queries()
     headlines = ["net_sales", "orders", "avg_order_value", "cancellation_rate", "guest_revenue_share"]
     weeks = query_star(model, headlines, by=["fct_sales.week_start"], where=_DATED, as_text=True)
     sundays = {"dim_date.day_name": "Sunday"}

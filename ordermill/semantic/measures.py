@@ -22,7 +22,7 @@ class Part:
     Attributes:
         value: A column or SQL expression over the fact's columns, `customer_member` and `product_member`.
         where: Attribute values that the rows must have. They take the place of whatever the query groups or
-            filters by on the same attribute. Row security and the days of a time calculation still apply.
+            filters by on the same attribute. Row security still applies, as do days that a time calculation moves.
     """
 
     value: Column | str

@@ -68,6 +68,11 @@ class SalesModel(ABC):
             return self._whole_table(name).where(F.col("country").isin(*self._markets))
         return self._whole_table(name)
 
+    @cached_property
+    def calendar_days(self) -> int:
+        """The length of the calendar."""
+        return self._whole_table(DIM_DATE).count()
+
     def lines(self, attributes: Iterable[str] = (), where: Filters | None = None) -> DataFrame:
         """The visible fact rows that pass the filters, with an `attribute_column` for each attribute.
 
@@ -92,6 +97,10 @@ class SalesModel(ABC):
         """Cheaper `lines` in which rows may repeat and fact columns may be missing, if the model has them."""
         return None
 
+    def for_several_queries(self) -> Self:
+        """The model, with any work that each query would repeat done once."""
+        return self
+
     def skipping_other_days(self, days: Callable[[], DataFrame]) -> Self:
         """A model that may leave out lines dated before the first or after the last `date_day` of the days."""
         return self
@@ -176,6 +185,10 @@ class LiveSalesModel(SalesModel):
             self._shared_lines = shared_kept_lines(self._bronze, self._rules, ("description", "country"))
         return self._shared_lines
 
+    def for_several_queries(self) -> Self:
+        self.shared_lines()
+        return self
+
     def lines_with_repeats(self, attributes: Iterable[str], where: Filters | None = None) -> DataFrame | None:
         """The product rows without collapsing their copies, unless anything depends on which copy survives."""
 
@@ -199,7 +212,8 @@ class LiveSalesModel(SalesModel):
 
     @cached_property
     def _calendar(self) -> DataFrame:
-        return build_date_dim(date_spine(self._copies, "invoice_ts"), self._rules)
+        lines = self._copies if self._shared_lines is None else self._shared_lines
+        return build_date_dim(date_spine(lines, "invoice_ts"), self._rules)
 
     def _from_fact_row(self, table: str, column: str) -> Column | None:
         if table == FACT:

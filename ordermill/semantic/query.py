@@ -11,7 +11,7 @@ from ordermill.semantic.attributes import attribute_column, from_own_table, matc
 from ordermill.semantic.levels import LEVEL, Levels
 from ordermill.semantic.measures import Measure, Part, name_parts, resolve_measures, side_by_side, suffixed
 from ordermill.semantic.model import Filters, SalesModel
-from ordermill.semantic.periods import Period, resolve_calculations
+from ordermill.semantic.periods import CURRENT, Period, resolve_calculations
 from ordermill.semantic.tally import Tally, grouped
 from ordermill.semantic.timeline import Timeline
 from ordermill.sources.schemas import DIM_DATE
@@ -62,7 +62,7 @@ def query_star(
         total and, under a time calculation, the cells of a report that groups by the calendar alone.
     """
     chosen = resolve_measures(measures)
-    attributes = output_names(by)
+    attributes = output_names(by, chosen)
     keys = {name: attribute_column(attribute) for name, attribute in attributes.items()}
     unknown = {name for level in (levels or {}).values() for name in level} - set(keys)
     if unknown:
@@ -91,13 +91,21 @@ def query_star(
     )
 
 
-def output_names(by: Sequence[str] | Mapping[str, str]) -> dict[str, str]:
-    """The attribute behind each grouping column. It goes by its own name, with the table in front if two share it."""
+def output_names(
+    by: Sequence[str] | Mapping[str, str], measures: Iterable[Measure | str] | None = None
+) -> dict[str, str]:
+    """The attribute behind each grouping column.
+
+    It goes by its own name, with the table in front if another attribute or one of the measures has that name.
+    """
+    taken = [measure.name for measure in resolve_measures(measures)]
     if isinstance(by, Mapping):
+        if clashing := sorted(by.keys() & taken):
+            raise ValueError(f"Grouping columns cannot be named like the measures {clashing}")
         return dict(by)
     columns = [split_attribute(attribute)[1] for attribute in by]
     return {
-        column if columns.count(column) == 1 else attribute.replace(".", "_"): attribute
+        column if [*columns, *taken].count(column) == 1 else attribute.replace(".", "_"): attribute
         for column, attribute in zip(columns, by)
     }
 
@@ -163,9 +171,34 @@ def _over_time(
     levels: Levels,
     periods: Sequence[Period],
 ) -> DataFrame:
-    """One row per cell, with a column for each part that is `suffixed` with the name of each period."""
+    """One row per cell, with a column for each part that is `suffixed` with the name of each period.
+
+    The current period moves no days, so there a part's own calendar condition replaces the query's, as it does
+    without a time calculation.
+    """
+    cells = _in_periods(model, parts, by, where, levels, periods)
+    for part, name in parts.items():
+        lifted = {attribute for attribute in (*by, *where) if attribute in part.where and _is_on_calendar(attribute)}
+        if lifted and CURRENT in periods:
+            groups = [attribute for attribute in by if attribute not in part.where]
+            filters = {attribute: test for attribute, test in where.items() if attribute not in part.where}
+            keys, column = [LEVEL, *map(attribute_column, groups)], suffixed(parts, CURRENT.name)[part]
+            values = _in_periods(model, {part: name}, groups, filters, levels, [CURRENT]).select(*keys, column)
+            cells = null_safe_join(cells.drop(column), values, keys, "left")
+    return cells
+
+
+def _in_periods(
+    model: SalesModel,
+    parts: Mapping[Part, str],
+    by: Sequence[str],
+    where: Filters,
+    levels: Levels,
+    periods: Sequence[Period],
+) -> DataFrame:
+    """The parts over the days that each period gives each cell."""
     cell_columns = [attribute_column(attribute) for attribute in by if _is_on_calendar(attribute)]
-    timeline = Timeline(_selected_days(model, by, where), cell_columns, levels, periods)
+    timeline = Timeline(_selected_days(model, by, where), model.calendar_days, cell_columns, levels, periods)
     if any(map(_is_on_calendar, where)):
         model = model.skipping_other_days(timeline.span_ends)
 

@@ -4,7 +4,8 @@ The spans come from the calendar, not from the fact, so a quiet month still has
 ends cut the calendar into slots, which are months for a monthly report and days for a daily one, and the
 fact is reduced to slots before anything is repeated. A slot is named by its first day.
 
-Whatever is broadcast here has at most a row per calendar day, level and period, however large the fact is.
+The tables of spans have at most a row per calendar day, level and period, however large the fact is. They are
+broadcast unless that is too many, as it is when a mistyped year stretches the calendar over centuries.
 """
 
 from collections.abc import Sequence
@@ -18,16 +19,25 @@ from ordermill.semantic.periods import Period
 from ordermill.semantic.tally import COUNTED_IN, MEMBER, Tally
 
 _GROUPING = "_grouping"
+_MAX_BROADCAST_ROWS = 500_000
 
 
 class Timeline:
     """The calendar cells of a report, and the spans of days that each of them evaluates in each period."""
 
-    def __init__(self, days: DataFrame, cell_columns: Sequence[str], levels: Levels, periods: Sequence[Period]) -> None:
+    def __init__(
+        self,
+        days: DataFrame,
+        calendar_days: int,
+        cell_columns: Sequence[str],
+        levels: Levels,
+        periods: Sequence[Period],
+    ) -> None:
         """Group the selected `date_day` rows into cells. A cell such as 'Sundays' is several runs of days."""
         self._cell = [LEVEL, *cell_columns]
         self._levels = levels
         self._periods = periods
+        self._is_small = calendar_days * len(levels) * len(periods) <= _MAX_BROADCAST_ROWS
 
         in_cell = Window.partitionBy(*self._cell)
         runs = (
@@ -46,6 +56,9 @@ class Timeline:
         bounded = cuts.withColumn("slot_end", F.date_sub(F.lead("slot").over(Window.orderBy("slot")), 1))
         self._slots = bounded.where(F.isnotnull("slot") & F.isnotnull("slot_end"))
 
+    def _hinted(self, table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if self._is_small else table
+
     def cells(self) -> DataFrame:
         """Every calendar cell, with or without trade."""
         return self._spans.select(*self._cell).distinct()
@@ -58,7 +71,7 @@ class Timeline:
         """The parts per calendar cell, `period` and value of the other `groups`, from a tally by `invoice_date`."""
         slot_of_day = self._slots.select("slot", F.explode(F.sequence("slot", "slot_end")).alias("invoice_date"))
         dated = tally.map(lambda rows: rows.where(F.isnotnull("invoice_date")))
-        slotted = dated.map(lambda rows: rows.join(F.broadcast(slot_of_day), "invoice_date"))
+        slotted = dated.map(lambda rows: rows.join(self._hinted(slot_of_day), "invoice_date"))
         groupings, grouping = self._levels.narrowed(groups, _GROUPING)
         spans = self._spans.withColumn(_GROUPING, grouping)
 
@@ -92,9 +105,9 @@ class Timeline:
         )
         # To-date spans overlap, so only their bridge can outgrow the calendar.
         if not any(period.since for period in periods) or fits_broadcast(bridge):
-            bridge = F.broadcast(bridge)
+            bridge = self._hinted(bridge)
         spread = tally.map(lambda rows: groupings.blank_unused(rows.join(bridge, "slot"), groups))
-        return spread.total(["extent", *groups]).join(F.broadcast(cells.drop("runs")), "extent")
+        return spread.total(["extent", *groups]).join(self._hinted(cells.drop("runs")), "extent")
 
     def _carried_forward(
         self, tally: Tally, spans: DataFrame, periods: Sequence[Period], groups: Sequence[str], groupings: Levels
@@ -118,4 +131,4 @@ class Timeline:
         )
         last_day = F.col("last_day")
         still_current = (last_day >= F.col("slot")) & (F.isnull("next_slot") | (last_day < F.col("next_slot")))
-        return running.join(F.broadcast(spans), [_GROUPING, "first_day"]).where(still_current)
+        return running.join(self._hinted(spans), [_GROUPING, "first_day"]).where(still_current)

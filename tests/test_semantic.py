@@ -19,9 +19,10 @@ from ordermill.semantic import (
     cube,
     query_star,
     rollup,
+    timeline,
 )
 from ordermill.semantic.security import as_user
-from ordermill.sources.schemas import DIM_COUNTRY, DIM_CUSTOMER, FACT, SCHEMAS
+from ordermill.sources.schemas import DIM_COUNTRY, DIM_CUSTOMER, FACT, GOLD_TABLES, SCHEMAS, column_names
 from ordermill.sources.tables import literal_frame, scan_table
 from tests.comparison import assert_same_rows
 from tests.samples import HOME, bronze, line
@@ -97,6 +98,32 @@ def test_a_measure_can_look_at_a_year_that_the_query_filters_out(small_shop):
     assert tuple(figures.first()) == (44, 24.5)
 
 
+def test_the_current_period_equals_the_plain_value_of_a_measure_with_its_own_year(small_shop):
+    year = "dim_date.calendar_year"
+    measures = ["net_sales", Measure("base_year", (Sum("line_amount", where={year: 2019}),))]
+    by_year = {"by": [year, "dim_country.country"], "levels": rollup("calendar_year", "country")}
+    for question in ({"where": {year: 2020}}, by_year):
+        plain = query_star(small_shop.model(), measures, **question)
+        assert_same_rows(query_star(small_shop.model(), measures, time_calc="current", **question), plain)
+
+
+def test_every_attribute_can_be_grouped_beside_all_measures_and_saved(small_shop, tmp_path):
+    for table in GOLD_TABLES:
+        result = query_star(small_shop.model(), by=[f"{table}.{column}" for column in column_names(table)])
+        assert len(set(result.columns)) == len(result.columns)
+    query_star(small_shop.model(), by=["dim_customer.net_sales"]).write.parquet(str(tmp_path / "saved"))
+
+
+def test_a_calendar_too_long_to_broadcast_gives_the_same_figures(small_shop, as_if_large, monkeypatch, capsys):
+    question = {"measures": ["orders"], "by": ["dim_date.month_start"], "time_calc": ["ytd", "prior_year"]}
+    expected = query_star(small_shop.model(), **question)
+    monkeypatch.setattr(timeline, "_MAX_BROADCAST_ROWS", 1000)
+    unhinted = query_star(small_shop.model(), **question)
+    unhinted.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_same_rows(unhinted, expected)
+
+
 def test_attributes_with_the_same_name_get_their_table_in_front(small_shop):
     crossed = query_star(small_shop.model(), ["orders"], by=["dim_customer.country", "dim_country.country"])
     assert crossed.columns == ["dim_customer_country", "dim_country_country", "orders"]
