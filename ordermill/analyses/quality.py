@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import MONEY, or_zero, ratio
 from ordermill.operators.checks import REQUIRED_LINE_COLUMNS, rows_with_nulls
-from ordermill.operators.cleaning import LINE_KEY
+from ordermill.operators.cleaning import DUPLICATE_KEY, LINE_KEY
+from ordermill.operators.sieves import sieve
 
 
 def missing_value_violations(kept: DataFrame) -> DataFrame:
@@ -16,9 +17,19 @@ def missing_value_violations(kept: DataFrame) -> DataFrame:
 
 
 def line_key_collisions(kept: DataFrame) -> DataFrame:
-    """Line keys that were booked under more than one customer, and the amount that may be counted too often."""
+    """Line keys that were booked under more than one customer, and the amount that may be counted too often.
+
+    The lines may still have their copies. A first pass over hashes alone finds the keys that collide, and only
+    the lines of those are gathered.
+    """
+    line = F.xxhash64(*DUPLICATE_KEY, *map(F.isnull, DUPLICATE_KEY))
+    hashed = kept.withColumn("key_hash", F.xxhash64("order_line_key"))
+    colliding = hashed.groupBy("key_hash").agg((F.min(line) != F.max(line)).alias("collides")).where("collides")
     return (
-        kept.groupBy("order_line_key")
+        sieve(hashed, colliding, "key_hash")
+        .select("order_line_key", *DUPLICATE_KEY, "line_amount", "customer_key")
+        .distinct()
+        .groupBy("order_line_key")
         .agg(
             F.min(F.struct(*LINE_KEY, "line_amount")).alias("line"),
             F.count("*").alias("line_count"),

@@ -1,9 +1,11 @@
 """The command line. It exits with 0 on success, 1 if the data fails a check, and 2 for a missing or bad input."""
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,11 +14,12 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.calendar import calendar_order
 from ordermill.operators.landing import names_without_whole_delivery
-from ordermill.plans.bronze import ingest, store_audit, store_profile
+from ordermill.operators.reconciliation import RowsUnaccountedError
+from ordermill.plans.bronze import ingest, store_audit, store_profile, verify_load
 from ordermill.plans.end_to_end import FAILED, STAGES, FullRun
 from ordermill.plans.export import export_star, export_summary, load_star
 from ordermill.plans.feeds import FEED_FORMATS, open_feed
-from ordermill.plans.incremental import RowsUnaccountedError, apply_loads
+from ordermill.plans.incremental import apply_loads, withdraw_load
 from ordermill.plans.warehouse import Warehouse, check_gold, describe_refresh, refresh
 from ordermill.queries.catalog import all_queries
 from ordermill.rules import DEFAULT_RULES, Rules
@@ -70,9 +73,10 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Load the accepted deliveries into bronze, with a manifest."""
-    load = ingest(open_feed(spark, options.source, options.format), options.output, options.rules)
-    _show(load.manifest.agg(F.count("*").alias("files"), F.sum("file_rows").alias("rows")), options)
+    """Load the accepted deliveries into bronze, with a manifest. Fails if a recount of a file differs."""
+    feed = open_feed(spark, options.source, options.format)
+    loaded = verify_load(feed, ingest(feed, options.output, options.rules), options.rules)
+    _show(loaded.agg(F.count("*").alias("files"), F.sum("row_count").alias("rows")), options)
     return True
 
 
@@ -90,7 +94,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     warehouse = Warehouse(spark, options.warehouse, options.rules)
     bronze = scan_table(spark, options.source, BRONZE_TABLE)
     results = refresh(warehouse, bronze, stop_on_failure=not options.keep_going)
-    _show(describe_refresh(warehouse, bronze, results), options)
+    _show(describe_refresh(warehouse, results), options)
     return options.keep_going or not any(result.failed for result in results.values())
 
 
@@ -101,6 +105,20 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
     return not (options.check and check_gold(warehouse).failed)
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Take one load out of silver and gold, keeping later loads. The source must still hold its rows."""
+    loaded_at = options.loaded_at if options.loaded_at.tzinfo else options.loaded_at.replace(tzinfo=UTC)
+    warehouse = Warehouse(spark, options.warehouse, options.rules)
+    withdraw_load(warehouse, scan_table(spark, options.source, options.table), loaded_at)
+    return True
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """List the folders of superseded table versions. They may be deleted while no job uses the warehouse."""
+    print(*Warehouse(spark, options.warehouse).unused_folders(), sep="\n")
+    return True
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Export the five gold tables as ZSTD Parquet."""
     export_star(spark, Warehouse(spark, options.warehouse).star(), options.output)
@@ -130,7 +148,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
         return lambda column: column.cast("string").isin(*values)
 
     where = {attribute: is_one_of(values) for attribute, *values in options.where}
-    columns = list(output_names(options.by))
+    if len(where) < len(options.where):
+        raise ValueError("Give each attribute one --where, with all the values that it may have")
+    columns = list(output_names(options.by, options.measures))
     levels = rollup(*columns) if options.totals else None
     result = query_star(model, options.measures, options.by, where, levels, options.time_calc, options.as_text)
     in_order = [key.asc_nulls_last() for key in calendar_order(*columns)]
@@ -140,7 +160,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made query on a folder of input tables."""
-    _deliver(all_queries()[options.name](spark, options.source), options)
+    query = all_queries()[options.name]
+    folders = {name: folder for name in ("output_dir", "warehouse_dir") if (folder := getattr(options, name))}
+    if unused := folders.keys() - inspect.signature(query).parameters:
+        raise ValueError(f"{options.name} takes no --{unused.pop().removesuffix('_dir')}")
+    _deliver(query(spark, options.source, **folders), options)
     return True
 
 
@@ -149,7 +173,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     kind, table = _STREAMS[options.job]
     extra = {"control_totals": scan_table(spark, options.source, "control_totals")} if kind is ExtractMonitor else {}
     job = kind(spark, options.output, rules=options.rules, **extra)
-    job.start(stream_table(spark, options.source, table, options.files_per_batch), options.every).awaitTermination()
+    source = stream_table(spark, options.source, table, options.files_per_batch, options.bytes_per_batch)
+    job.start(source, options.every).awaitTermination()
     _show(job.result(), options)
     return True
 
@@ -190,8 +215,12 @@ def _parser() -> argparse.ArgumentParser:
     build = add(_build, "source", "warehouse")
     build.add_argument("--keep-going", action="store_true", help="build everything and only report failed checks")
     merge = add(_merge, "source", "warehouse")
-    merge.add_argument("--table", choices=("incoming_lines", BRONZE_TABLE), default="incoming_lines")
     merge.add_argument("--check", action="store_true", help="run the gold checks afterwards")
+    withdraw = add(_withdraw, "source", "warehouse")
+    withdraw.add_argument("loaded_at", type=datetime.fromisoformat, help="the load's time, in UTC unless it has a zone")
+    for subparser in (merge, withdraw):
+        subparser.add_argument("--table", choices=("incoming_lines", BRONZE_TABLE), default="incoming_lines")
+    add(_unused, "warehouse", rules=False)
     add(_export, "warehouse", "output", rules=False)
     run = add(_run, "source", "output", feed=True)
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
@@ -209,6 +238,8 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add(_report, "source", rules=False)
     report.add_argument("name", choices=list(all_queries()), metavar="name", help="one of the queries below")
+    report.add_argument("--output", dest="output_dir", metavar="FOLDER", help="keep the tables or model that it stores")
+    report.add_argument("--warehouse", dest="warehouse_dir", metavar="FOLDER", help="read this star instead of bronze")
     report.epilog = "\n".join(f"  {name}: {function.__doc__}" for name, function in all_queries().items())
     for subparser in (query, report):
         subparser.add_argument("--save", metavar="FOLDER", help="write Parquet to this new folder instead of printing")
@@ -216,7 +247,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(_stream, "source", "output")
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, like '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int)
+    batch_size = stream.add_mutually_exclusive_group()
+    batch_size.add_argument("--files-per-batch", type=int)
+    batch_size.add_argument("--bytes-per-batch", type=int, help="default: 64 MB for each core")
     return parser
 
 

@@ -5,17 +5,21 @@ first by extract label, then description, country and load time.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.keys import surrogate_key
 from ordermill.functions.ordering import nulls_last
-from ordermill.operators.joins import hot_keys, key_hash
+from ordermill.operators.joins import SAMPLE_FRACTION, hot_in_sample, hot_keys, key_hash, shuffle_partitions
 from ordermill.operators.staging import interpret_lines, stage_lines
 from ordermill.rules import DEFAULT_RULES, EXACT_DUPLICATE, NON_PRODUCT, Rules
 from ordermill.sources.schemas import KEPT_LINES, REJECTED_LINES, column_names
 from ordermill.sources.scratch import materialize
+from ordermill.sources.store import MONTH, month_partition
+from ordermill.sources.tables import literal_frame
 
 # The line key leaves out the customer, so that one line booked to two customers fails the uniqueness check.
 LINE_KEY = ("invoice_no", "stock_code", "invoice_ts", "quantity", "unit_price")
@@ -46,6 +50,37 @@ def by_time_ranges(lines: DataFrame) -> DataFrame:
     return lines.repartitionByRange(*_KEY_IN_TIME_ORDER)
 
 
+def take_census(staged: DataFrame, *by: str, **totals: Column) -> DataFrame:
+    """In one pass, the `row_count` and any other totals of the lines, in enough detail for `plan_layout`."""
+    sampled_key = F.when(F.rand(0) < SAMPLE_FRACTION, key_hash(DUPLICATE_KEY))
+    placed = staged.withColumns({MONTH: month_partition("invoice_ts"), "sampled_key": sampled_key})
+    aggregates = (total.alias(name) for name, total in {"row_count": F.count("*"), **totals}.items())
+    return materialize(placed.groupBy(*by, MONTH, "sampled_key").agg(*aggregates))
+
+
+class Layout(NamedTuple):
+    """The rows of each month, and the `key_hash` of each line with so many copies that it would swamp a task."""
+
+    month_rows: dict[int, int]
+    swamping: list[int]
+
+    def deal(self, lines: DataFrame) -> DataFrame:
+        """Shuffle the lines evenly, each month to its own run of tasks and all copies of a line to one `slot`."""
+        n_tasks, sizes = shuffle_partitions(lines.sparkSession), self.month_rows.values()
+        runs = zip(self.month_rows, accumulate(sizes, initial=0), sizes)
+        months = F.broadcast(literal_frame(lines.sparkSession, runs, f"{MONTH} int, earlier bigint, own bigint"))
+        rank = F.col("earlier") + F.pmod(key_hash(DUPLICATE_KEY), "own")
+        slot = F.coalesce(F.floor(rank * n_tasks / max(sum(sizes), 1)), F.lit(0)).cast("int")
+        placed = lines.join(months, month_partition("invoice_ts") == F.col(MONTH), "left")
+        return placed.select(*lines.columns, slot.alias("slot")).repartitionById(n_tasks, "slot")
+
+
+def plan_layout(census: DataFrame) -> Layout:
+    """How to spread the lines of a `take_census` for storing them by month. It never affects a result."""
+    month_rows = dict(sorted(census.groupBy(MONTH).agg(F.sum("row_count")).collect()))
+    return Layout(month_rows, list(hot_in_sample(census.select("sampled_key", "row_count").dropna())))
+
+
 def _elect_survivors(rows: DataFrame, *subgroup: str) -> DataFrame:
     group = Window.partitionBy(*_KEY_IN_TIME_ORDER, *subgroup).orderBy(*map(F.asc_nulls_last, COPY_DETAILS))
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -64,7 +99,7 @@ def _elect_in_heats(rows: DataFrame) -> DataFrame:
     return _elect_survivors(final, "heat").drop("heat")
 
 
-def rank_duplicates(staged: DataFrame, weight: Column | None = None, in_time_order: bool = False) -> DataFrame:
+def rank_duplicates(staged: DataFrame, weight: Column | None = None, layout: Layout | None = None) -> DataFrame:
     """Every staged row's key and details, with `is_survivor` and, on survivors, the group's `copies`.
 
     Ordinary lines take one shuffle. A line with so many copies that it would swamp a task takes two.
@@ -72,7 +107,7 @@ def rank_duplicates(staged: DataFrame, weight: Column | None = None, in_time_ord
     Args:
         staged: Staged lines.
         weight: How many copies a row stands for, if not one.
-        in_time_order: Let that shuffle be `by_time_ranges`, for a result that is to be stored.
+        layout: Lets that shuffle keep months together, for a result that is to be stored.
     """
     rows = staged.select(
         *DUPLICATE_KEY,
@@ -80,10 +115,10 @@ def rank_duplicates(staged: DataFrame, weight: Column | None = None, in_time_ord
         (F.lit(1) if weight is None else weight).alias("copies"),
         F.lit(True).alias("is_survivor"),
     )
-    swamping = list(hot_keys(rows, DUPLICATE_KEY))
+    swamping = layout.swamping if layout else list(hot_keys(rows, DUPLICATE_KEY))
     is_swamping = key_hash(DUPLICATE_KEY).isin(swamping)
     ordinary = rows.where(~is_swamping) if swamping else rows
-    ranked = _elect_survivors(by_time_ranges(ordinary) if in_time_order else ordinary)
+    ranked = _elect_survivors(layout.deal(ordinary), "slot").drop("slot") if layout else _elect_survivors(ordinary)
     return ranked.unionByName(_elect_in_heats(rows.where(is_swamping))) if swamping else ranked
 
 

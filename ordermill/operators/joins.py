@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from ordermill.sources.tables import literal_frame
 
-_SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
 # A key seen less often than this in the sample is too small to matter, whatever its share.
 _MIN_SAMPLED_ROWS = 20
 _SALT = "_salt"
@@ -44,10 +44,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
     There are at most two per partition. The estimate only steers where rows are sent, never a result.
     """
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    sampled = rows.sample(_SAMPLE_FRACTION, seed=0).select(key_hash(keys).alias("key"))
-    largest = sampled.rollup("key").count().orderBy(F.desc("count"), "key").limit(most + 1)
-    counts = dict(largest.collect())
+    return hot_in_sample(rows.sample(SAMPLE_FRACTION, seed=0).select(key_hash(keys), F.lit(1)))
+
+
+def hot_in_sample(sampled: DataFrame) -> dict[int, float]:
+    """The `hot_keys` from a sample whose two columns are a `key_hash` and the number of rows that it stands for."""
+    most = 2 * shuffle_partitions(sampled.sparkSession)
+    totals = sampled.toDF("key", "count").rollup("key").agg(F.sum("count").alias("count"))
+    counts = dict(totals.orderBy(F.desc("count"), "key").limit(most + 1).collect())
     total = counts.pop(None, 0)
     return {key: count / total for key, count in counts.items() if count >= max(total / most, _MIN_SAMPLED_ROWS)}
 

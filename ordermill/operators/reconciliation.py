@@ -13,6 +13,10 @@ from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.sources.schemas import DIM_DATE, NATURAL_KEYS
 
 
+class RowsUnaccountedError(RuntimeError):
+    """A table does not hold the rows that its source says it should."""
+
+
 def reconcile_extracts(bronze: DataFrame, control_totals: DataFrame, label: str = "source_sheet") -> DataFrame:
     """Compare the landed rows of each label with the `expected_rows` that the sender states.
 

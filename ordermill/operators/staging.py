@@ -51,8 +51,8 @@ def interpret_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return price_lines(flag_non_products(classify_lines(lines, rules), rules))
 
 
-def stage_lines(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One staged line per bronze row, for a batch or a stream.
+def stage_lines(bronze: DataFrame, rules: Rules = DEFAULT_RULES, carry: tuple[Column, ...] = ()) -> DataFrame:
+    """One staged line per bronze row, for a batch or a stream, with any expressions over bronze that it is to `carry`.
 
     Quantities round to whole units, halves to even, and prices to four places, halves away from zero.
     A number too large for its type stops the job.
@@ -69,5 +69,6 @@ def stage_lines(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "source_sheet",
         utc_clock_time(F.col("loaded_at")).alias("loaded_at"),
         "source_sha256",
+        *carry,
     )
     return interpret_lines(clean_text(typed, ["description", "country"]), rules)

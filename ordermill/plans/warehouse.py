@@ -4,19 +4,30 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import MONEY
+from ordermill.functions.numbers import MONEY, or_zero
+from ordermill.operators import summaries
 from ordermill.operators.checks import Check, Tables, gold_checks, list_violations, run_checks, silver_checks
-from ordermill.operators.cleaning import rank_duplicates, sort_out_lines
+from ordermill.operators.cleaning import plan_layout, rank_duplicates, sort_out_lines, take_census
 from ordermill.operators.joins import stack
 from ordermill.operators.staging import stage_lines
 from ordermill.operators.star import build_gold_table
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.semantic import SalesModel, StoredSalesModel
-from ordermill.sources import files
-from ordermill.sources.schemas import FACT, GOLD_TABLES, KEPT_LINES, REJECTED_LINES, SCHEMAS, SILVER_TABLES, STAGING
+from ordermill.sources.schemas import (
+    BRONZE_TABLE,
+    FACT,
+    GOLD_TABLES,
+    KEPT_LINES,
+    REJECTED_LINES,
+    SCHEMAS,
+    SILVER_TABLES,
+    STAGING,
+    column_names,
+)
+from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.store import SECTION, Table, TableStore
 
 SILVER = "silver"
@@ -26,14 +37,31 @@ LAYERS = {SILVER: SILVER_TABLES, GOLD: GOLD_TABLES}
 # The files of each load that silver holds, so that none is taken in twice.
 MERGED_LOADS = "merged_loads"
 LOAD_KEY = ("loaded_at", "source_file", "source_sha256")
-
-_RULES_NOTE = "audit/built_with.json"
+# The bronze rows of loads that were taken out again.
+WITHDRAWN_LINES = "withdrawn_lines"
+
+# Monthly summaries of the kept lines, which a warehouse has from its first merge on.
+CUSTOMER_ORDERS = "customer_orders"
+COUNTRY_ORDERS = "country_orders"
+PRODUCT_MONTHS = "product_months"
+PRODUCT_INVOICES = "product_invoices"
+
+_SUMMARY_SCHEMAS = {
+    CUSTOMER_ORDERS: summaries.ORDERS_SCHEMA,
+    COUNTRY_ORDERS: summaries.ORDERS_SCHEMA,
+    PRODUCT_MONTHS: summaries.PRODUCTS_SCHEMA,
+    PRODUCT_INVOICES: summaries.PRODUCT_INVOICES_SCHEMA,
+}
+_LOADS = """
+    loaded_at timestamp, source_file string, source_sha256 string, row_count bigint, line_amount decimal(38,4),
+    content_digest decimal(38,0)
+"""
 _SILVER_LINES = f"{SCHEMAS[KEPT_LINES]}, reject_reason string, {SECTION} string"
 _CHECK_LABELS = "table_name string, check_name string, column_name string"
 _TABLES = {
     SILVER: Table(f"{SILVER}/lines", _SILVER_LINES, by_month=True, has_sections=True),
     **{
-        name: Table(f"{SILVER}/lines/{SECTION}={name}", SCHEMAS[name], by_month=True, section_of=SILVER)
+        name: Table(f"{SILVER}/lines", SCHEMAS[name], by_month=True, section_of=SILVER)
         for name in SILVER_TABLES
     },
     **{name: Table(f"{GOLD}/{name}", SCHEMAS[name], by_month=name == FACT) for name in GOLD_TABLES},
@@ -42,12 +70,17 @@ _TABLES = {
         for layer in LAYERS
         for kind, columns in (("checks", "failures bigint, passed boolean"), ("violations", "violation string"))
     },
-    MERGED_LOADS: Table(
-        f"audit/{MERGED_LOADS}", "loaded_at timestamp, source_file string, source_sha256 string, row_count bigint"
-    ),
+    MERGED_LOADS: Table(f"audit/{MERGED_LOADS}", _LOADS),
+    WITHDRAWN_LINES: Table(f"audit/{WITHDRAWN_LINES}", SCHEMAS[BRONZE_TABLE]),
+    **{name: Table(f"summaries/{name}", schema, by_month=True) for name, schema in _SUMMARY_SCHEMAS.items()},
 }
 
 
+def summarized_from(dimension: str) -> str:
+    """The catalog note that lists the folders of silver which a dimension and its summaries reflect."""
+    return f"{dimension}_summarized_from"
+
+
 class Warehouse(TableStore):
     """The silver, gold and audit tables under one folder, and the rules that they are built by."""
 
@@ -57,24 +90,25 @@ class Warehouse(TableStore):
 
     def record_rules(self) -> None:
         """Note the rules that silver was built by."""
-        files.write_note(self.spark, f"{self.root}/{_RULES_NOTE}", self._rules_as_text())
+        self.remember("rules", self._rules_as_text())
 
     def require_recorded_rules(self) -> None:
         """Refuse to build on a silver layer that follows other rules."""
-        recorded = files.read_note(self.spark, f"{self.root}/{_RULES_NOTE}", default={})
+        recorded = self.recall("rules", default={})
         if different := dict(recorded.items() - self._rules_as_text().items()):
             raise ValueError(f"The warehouse at {self.root} was built with other rules: {different}")
 
     def _rules_as_text(self) -> dict[str, str]:
         return {name: str(value) for name, value in asdict(self.rules).items()}
 
-    def star(self) -> dict[str, DataFrame]:
-        """The five gold tables."""
-        return {name: self.read(name) for name in GOLD_TABLES}
+    def star(self, keep_month: bool = False) -> dict[str, DataFrame]:
+        """The five gold tables, as of one moment."""
+        snapshot = self.snapshot()
+        return {name: snapshot.read(name, keep_month=keep_month) for name in GOLD_TABLES}
 
     def model(self) -> SalesModel:
         """The star for queries. Those that filter on the calendar read only the months of the fact that they need."""
-        return StoredSalesModel({name: self.read(name, keep_month=True) for name in GOLD_TABLES})
+        return StoredSalesModel(self.star(keep_month=True))
 
 
 class LayerResult(NamedTuple):
@@ -84,9 +118,22 @@ class LayerResult(NamedTuple):
     failed: Sequence[Check]
 
 
-def count_loads(bronze: DataFrame) -> DataFrame:
-    """The rows of `MERGED_LOADS` for some bronze rows."""
-    return bronze.groupBy(*LOAD_KEY).agg(F.count("*").alias("row_count"))
+def _census_of_loads(bronze: DataFrame, rules: Rules) -> DataFrame:
+    columns = column_names(BRONZE_TABLE)
+    carried = F.struct(*LOAD_KEY).alias("load"), F.xxhash64(*columns, *map(F.isnull, columns)).alias("row_hash")
+    digest = F.sum(F.shiftright("row_hash", 5).cast("decimal(18,0)"))
+    staged = stage_lines(bronze, rules, carried)
+    return take_census(staged, "load", line_amount=F.sum("line_amount"), content_digest=digest)
+
+
+def _loads_in(census: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("row_count", "line_amount", "content_digest"))
+    return census.groupBy(*(f"load.{name}" for name in LOAD_KEY)).agg(*totals)
+
+
+def count_loads(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of `MERGED_LOADS` for some bronze rows. A load's digest does not depend on the order of its rows."""
+    return _loads_in(_census_of_loads(bronze, rules))
 
 
 def silver_rows(ranked: DataFrame, rules: Rules) -> DataFrame:
@@ -95,20 +142,25 @@ def silver_rows(ranked: DataFrame, rules: Rules) -> DataFrame:
     return sort_out_lines(ranked, rules).withColumn(SECTION, section)
 
 
+@scratch_scope()
 def store_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Replace the kept lines and the quarantine in one shuffle and one write, so that they can never disagree."""
-    ranked = rank_duplicates(stage_lines(bronze, warehouse.rules), in_time_order=True)
-    warehouse.replace({SILVER: silver_rows(ranked, warehouse.rules)})
-    warehouse.record_rules()
-    warehouse.replace({MERGED_LOADS: count_loads(bronze)})
+    census = _census_of_loads(bronze, warehouse.rules)
+    ranked = rank_duplicates(stage_lines(bronze, warehouse.rules), layout=plan_layout(census))
+    with warehouse.change() as draft:
+        draft.replace({SILVER: silver_rows(ranked, draft.rules), MERGED_LOADS: _loads_in(census)})
+        draft.clear(WITHDRAWN_LINES)
+        draft.record_rules()
 
 
 def store_gold(warehouse: Warehouse, tables: Sequence[str] = GOLD_TABLES) -> None:
-    """Replace gold tables, building them from the stored kept lines alone."""
-    warehouse.recover()
-    kept = warehouse.read(KEPT_LINES)
-    warehouse.require_recorded_rules()
-    warehouse.replace({name: build_gold_table(name, kept, warehouse.rules) for name in tables})
+    """Replace gold tables together, building them from the stored kept lines alone."""
+    with warehouse.change() as draft:
+        kept = draft.read(KEPT_LINES)
+        draft.require_recorded_rules()
+        draft.replace({name: build_gold_table(name, kept, draft.rules) for name in tables})
+        for name in tables:
+            draft.remember(summarized_from(name), None)
 
 
 def _check_layer(warehouse: Warehouse, layer: str, checks: Sequence[Check], tables: Tables) -> LayerResult:
@@ -147,13 +199,14 @@ def refresh(warehouse: Warehouse, bronze: DataFrame, stop_on_failure: bool = Tru
     return results
 
 
-def describe_refresh(warehouse: Warehouse, bronze: DataFrame, results: dict[str, LayerResult]) -> DataFrame:
+def describe_refresh(warehouse: Warehouse, results: dict[str, LayerResult]) -> DataFrame:
     """One row per table: what it holds now, and whether the refresh 'passed', 'failed' or 'skipped' it.
 
-    Figures are null for a table that was never built, and check counts for one that was skipped.
+    Figures are null for a table that was never built, and check counts for one that was skipped. Those of
+    staging were recorded when its loads were taken in.
     """
 
-    def describe(layer: str, name: str, rows: DataFrame | None, result: LayerResult | None) -> DataFrame:
+    def describe(layer: str, name: str, rows: DataFrame | None, count: Column, result: LayerResult | None) -> DataFrame:
         checks, failed = (sum(check.table == name for check in some) for some in result) if result else (None, None)
         stored = warehouse.empty(name) if rows is None else rows
         amount = F.col("line_amount") if "line_amount" in stored.columns else F.lit(None).cast(MONEY)
@@ -161,15 +214,15 @@ def describe_refresh(warehouse: Warehouse, bronze: DataFrame, results: dict[str,
             F.lit(layer).alias("layer"),
             F.lit(name).alias("table_name"),
             F.lit("skipped" if result is None else "failed" if failed else "passed").alias("status"),
-            F.when(F.lit(rows is not None), F.count("*")).alias("row_count"),
+            F.when(F.lit(rows is not None), count).alias("row_count"),
             F.sum(amount).alias("line_amount_total"),
             F.lit(checks).cast("bigint").alias("checks"),
             F.lit(failed).cast("bigint").alias("failed_checks"),
         )
 
-    staging = describe(STAGING, STAGING, stage_lines(bronze, warehouse.rules), LayerResult([], []))
+    staging = describe(STAGING, STAGING, warehouse.read(MERGED_LOADS), or_zero(F.sum("row_count")), LayerResult([], []))
     stored_tables = (
-        describe(layer, name, warehouse.read(name) if warehouse.has(name) else None, results.get(layer))
+        describe(layer, name, warehouse.read(name) if warehouse.has(name) else None, F.count("*"), results.get(layer))
         for layer, names in LAYERS.items()
         for name in names
     )

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analyses import duplicates, ledger, products, quality, tie_out
-from ordermill.operators.cleaning import kept_lines
+from ordermill.operators.cleaning import kept_lines, kept_lines_with_copies
 from ordermill.operators.reconciliation import orphan_keys, reconcile_amounts_by_month, reconcile_rows
 from ordermill.operators.staging import stage_lines
 from ordermill.operators.star import build_sales_fact
-from ordermill.plans.warehouse import store_silver
+from ordermill.plans.incremental import backfill_fact, merge_into_silver
+from ordermill.plans.warehouse import store_gold, store_silver
 from ordermill.queries import inputs
-from ordermill.semantic import LiveSalesModel
 from ordermill.sources.schemas import KEPT_LINES, NATURAL_KEYS, REJECTED_LINES
-from ordermill.sources.tables import scan_table
+from ordermill.sources.tables import scan_table, store_table
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def missing_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that were booked under more than one customer."""
-    return quality.line_key_collisions(inputs.kept(spark, data_dir))
+    return quality.line_key_collisions(kept_lines_with_copies(inputs.bronze(spark, data_dir)))
 
 
 def unlisted_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,29 @@ def stale_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_amounts_by_month(current, build_sales_fact(inputs.kept(spark, data_dir)))
 
 
-def measure_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proof that the measures agree with each other, with the dimensions and with silver."""
-    model = LiveSalesModel(inputs.bronze(spark, data_dir))
-    return tie_out.measure_tie_out(model, model.shared_lines())
+def measure_tie_out(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Proof that the measures of a stored star agree with each other, with its dimensions and with stored silver."""
+    warehouse = inputs.warehouse(spark, warehouse_dir or output_dir)
+    if not warehouse_dir:
+        store_silver(warehouse, inputs.bronze(spark, data_dir))
+        store_gold(warehouse)
+    built = warehouse.snapshot()
+    return tie_out.measure_tie_out(built.model(), built.read(KEPT_LINES))
+
+
+def stored_star_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The measures of every member of a stored star, tied out to silver; by default with dimensions a load behind."""
+    folder = inputs.folder(spark, output_dir)
+    warehouse = inputs.warehouse(spark, warehouse_dir or f"{folder}/warehouse")
+    if not warehouse_dir:
+        incoming = inputs.incoming(spark, data_dir)
+        store_silver(warehouse, inputs.bronze(spark, data_dir))
+        store_gold(warehouse)
+        merge_into_silver(warehouse, incoming)
+        backfill_fact(warehouse, incoming)
+    built = warehouse.snapshot()
+    return store_table(tie_out.member_tie_out(built.model(), built.read(KEPT_LINES)), folder, "star_report")

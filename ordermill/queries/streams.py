@@ -1,4 +1,7 @@
-"""The streaming jobs, run until they have caught up with their input. With an `output_dir`, a rerun resumes."""
+"""The streaming jobs, run until they have caught up with their input. With an `output_dir`, a rerun resumes.
+
+A backlog is worked off in batches of `bytes_per_batch`; see `stream_table` for the default.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,31 +15,41 @@ from ordermill.streaming.market_sales import DailyMarketSales
 from ordermill.streaming.reversals import ReversedSales
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The files that the stream of deliveries has landed in bronze, with their rows and time span."""
     job = FileIngest(spark, inputs.folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, "extract_files"))
+    return job.catch_up(stream_table(spark, data_dir, "extract_files", bytes_per_batch=bytes_per_batch))
 
 
-def stream_line_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_line_dedupe(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Where each distinct incoming line was routed, and how many of its copies were quarantined."""
     job = LineRouter(spark, inputs.folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, "incoming_lines"))
+    return job.catch_up(stream_table(spark, data_dir, "incoming_lines", bytes_per_batch=bytes_per_batch))
 
 
-def stream_daily_market_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_market_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Daily sales per country from the stream of landed lines, free of duplicates and corrected for late rows."""
     job = DailyMarketSales(spark, inputs.folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, BRONZE_TABLE))
+    return job.catch_up(stream_table(spark, data_dir, BRONZE_TABLE, bytes_per_batch=bytes_per_batch))
 
 
-def stream_extract_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_extract_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The rows and defects of each extract in the stream of landed lines, against its control total."""
     job = ExtractMonitor(spark, inputs.folder(spark, output_dir), scan_table(spark, data_dir, "control_totals"))
-    return job.catch_up(stream_table(spark, data_dir, BRONZE_TABLE))
+    return job.catch_up(stream_table(spark, data_dir, BRONZE_TABLE, bytes_per_batch=bytes_per_batch))
 
 
-def stream_reversed_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_reversed_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The incoming sales that were cancelled in full within a week."""
     job = ReversedSales(spark, inputs.folder(spark, output_dir))
-    return job.catch_up(stream_table(spark, data_dir, "incoming_lines"))
+    return job.catch_up(stream_table(spark, data_dir, "incoming_lines", bytes_per_batch=bytes_per_batch))

@@ -35,20 +35,28 @@ def full_address(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def make_new_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder, if there is one."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def make_new_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a folder that does not exist yet. Calling the result removes it again."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+    return lambda: file_system.delete(location, True)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
     """Create a folder that does not exist yet. It goes when the application ends or the result is called."""
-    make_new_folder(spark, path)
+    remove = make_new_folder(spark, path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
-    return lambda: file_system.delete(location, True) and file_system.cancelDeleteOnExit(location)
+    return lambda: remove() and file_system.cancelDeleteOnExit(location)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

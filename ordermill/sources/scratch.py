@@ -39,13 +39,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, scoped: bool = True) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there.
 
     Use it for a result that several steps read, or to cut the lineage of a loop. Readers still prune columns,
     the planner learns the real size, and losing an executor loses nothing.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{scratch_folder(spark, scoped)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

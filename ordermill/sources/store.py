@@ -1,11 +1,17 @@
-"""Stored Parquet tables under one folder, with changes that can be rerun safely after a stop.
+"""Stored Parquet tables under one folder, changed together or not at all.
 
-One job writes to a folder at a time.
+Rows are only ever written to new version folders. A small catalog names the folders that make up each table, and
+writing it is what publishes a change. So a job that stops leaves every table as it was, a reader keeps the
+version that it started with, and an update writes only its own months, once. One job writes at a time.
 """
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+import copy
+import uuid
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +26,8 @@ MONTH = "invoice_month"
 SECTION = "table"
 UNDATED = 0
 
+_VERSION = "version"
+
 
 def month_partition(moment: Column | str) -> Column:
     """The partition of a line: yyyymm, or `UNDATED`."""
@@ -31,6 +39,11 @@ def months_in(lines: DataFrame, moment: Column | str = "invoice_ts") -> list[int
     return sorted(row[0] for row in lines.select(month_partition(moment)).distinct().collect())
 
 
+def month_of(folder: str) -> int:
+    """The month that a folder of a table holds."""
+    return int(folder.rpartition(f"{MONTH}=")[2])
+
+
 def for_each_at_once(spark: SparkSession, action: Callable[[str], object], names: Iterable[str]) -> None:
     """Run a Spark action for each name side by side, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
@@ -44,7 +57,7 @@ class Table:
     """How a table is stored.
 
     Attributes:
-        path: Its folder under the store's root.
+        path: The folder of its versions, under the store's root.
         schema: Its columns.
         by_month: Whether it is partitioned by the month of `invoice_ts`. Rows are written as they lie, so
             each task should hold few months.
@@ -66,26 +79,49 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._tables = tables
-        self._journal = f"{self.root}/pending/journal.json"
-
-    def path(self, name: str) -> str:
-        """The folder of a table."""
-        return f"{self.root}/{self._tables[name].path}"
+        self._pinned: dict | None = None
+        self._is_draft = False
+        self._own_folders: dict[str, Callable[[], object]] = {}
+
+    def snapshot(self) -> Self:
+        """The store as it is now, whatever is published later."""
+        pinned = copy.copy(self)
+        pinned._pinned, pinned._is_draft = {key: copy.copy(part) for key, part in self._catalog().items()}, False
+        return pinned
+
+    @contextmanager
+    def change(self) -> Iterator[Self]:
+        """A draft of the store that sees its own writes. They are published together if the block ends well."""
+        if self._is_draft:
+            yield self
+            return
+        draft = self.snapshot()
+        draft._is_draft = True
+        yield draft
+        self._publish(draft._catalog())
 
     def has(self, name: str) -> bool:
-        """Whether the table is there and whole."""
-        written_as = self._tables[name].section_of or name
-        return files.is_finished(self.spark, self.path(written_as)) and written_as not in self._unfinished()
+        """Whether the table was published and its files are still whole."""
+        snapshot = self.snapshot()
+        versions = snapshot._versions(name) if snapshot._is_listed(name) else None
+        return versions is not None and all(files.is_finished(self.spark, version) for version in versions)
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold the table's rows, relative to its own. A folder's rows never change."""
+        if not self._is_listed(name):
+            raise MissingTableError(f"Table {name} has not been built at {self.root}")
+        if whole := self._tables[name].section_of:
+            return [folder for folder in self.folders(whole) if f"/{SECTION}={name}/" in folder]
+        return self._catalog()["tables"][name]
 
     def read(self, name: str, months: Collection[int] | None = None, keep_month: bool = False) -> DataFrame:
         """The table's rows, or those of some `month_partition` values."""
-        if not self.has(name):
-            raise MissingTableError(f"Table {name} at {self.path(name)} is missing or half-written")
-        if not files.exists(self.spark, self.path(name)):
-            return self.empty(name)
-        rows = self._scan(name, self.path(name))
-        chosen = rows if months is None else rows.where(F.col(MONTH).isin(*months))
-        return chosen if keep_month else chosen.drop(MONTH)
+        table, home = self._tables[name], self._home(name)
+        schema = f"{table.schema}, {MONTH} int" if table.by_month else table.schema
+        paths = [f"{home}/{folder}" for folder in self.folders(name) if months is None or month_of(folder) in months]
+        reader = self.spark.read.schema(schema).option("basePath", home)
+        rows = reader.parquet(*paths) if paths else literal_frame(self.spark, [], schema)
+        return rows.select(*(column for column in StructType.fromDDL(schema).names if keep_month or column != MONTH))
 
     def empty(self, name: str) -> DataFrame:
         """No rows, with the table's schema."""
@@ -93,44 +129,86 @@ class TableStore:
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The table's rows, or none if nothing was ever written to it."""
-        return self.read(name) if files.exists(self.spark, self.path(name)) else self.empty(name)
+        return self.read(name) if self._is_listed(name) else self.empty(name)
 
-    def replace(self, contents: Mapping[str, DataFrame]) -> None:
-        """Overwrite whole tables with rows that can be computed again if the job stops."""
-        self.recover()
-        for_each_at_once(self.spark, lambda name: self._write(name, contents[name], self.path(name)), contents)
+    def replace(self, contents: Mapping[str, DataFrame], months: Collection[int] | None = None) -> None:
+        """Replace tables together, with rows that may be derived from those same tables.
 
-    def update(self, contents: Mapping[str, DataFrame]) -> None:
-        """Change several tables together, with rows that may be derived from those same tables.
-
-        Of a table that is stored by month, only the months among the new rows are replaced. All rows are
-        written aside first. A stop before that is done changes nothing; after it, `recover` finishes the job.
+        Given `months`, a table that is stored by month keeps all its other months.
         """
-        self.recover()
-        for_each_at_once(self.spark, lambda name: self._write(name, contents[name], self._aside(name)), contents)
-        files.write_note(self.spark, self._journal, list(contents))
-        self.recover()
+        with self.change() as draft:
+
+            def write(name: str) -> None:
+                folders = draft._write(name, contents[name])
+                if months is not None and self._tables[name].by_month:
+                    if stray := set(map(month_of, folders)).difference(months):
+                        raise ValueError(f"Rows for {name} lie in months that are not being replaced: {sorted(stray)}")
+                    folders += [folder for folder in draft.folders(name) if month_of(folder) not in months]
+                draft._catalog()["tables"][name] = folders
+
+            for_each_at_once(self.spark, write, contents)
+
+    def clear(self, name: str) -> None:
+        """Make a table empty."""
+        with self.change() as draft:
+            draft._catalog()["tables"][name] = []
+
+    def remember(self, key: str, value: Any) -> None:
+        """Keep a small JSON value in the catalog, where it changes together with the tables."""
+        with self.change() as draft:
+            draft._catalog()["notes"][key] = value
+
+    def recall(self, key: str, default: Any = None) -> Any:
+        """What `remember` kept."""
+        return self._catalog()["notes"].get(key, default)
+
+    def unused_folders(self) -> list[str]:
+        """The version folders that no table needs any more. They may be deleted once no job is using them."""
+        homes = {self._home(name) for name in self._tables}
+        stored = {f"{home}/{version}" for home in homes for version in files.subfolders(self.spark, home)}
+        return sorted(stored - self._versions_in_use())
+
+    def remove_own_unused_folders(self) -> None:
+        """Remove those `unused_folders` that this object wrote, so that a long-running job does not pile them up."""
+        for folder in self._own_folders.keys() - self._versions_in_use():
+            self._own_folders.pop(folder)()
+
+    def _home(self, name: str) -> str:
+        return f"{self.root}/{self._tables[name].path}"
 
-    def recover(self) -> None:
-        """Put the rows of an unfinished `update` in place. Doing so twice does no harm."""
-        if unfinished := self._unfinished():
-            for_each_at_once(self.spark, self._put_in_place, unfinished)
-            files.write_note(self.spark, self._journal, [])
+    def _is_listed(self, name: str) -> bool:
+        return (self._tables[name].section_of or name) in self._catalog()["tables"]
 
-    def _put_in_place(self, name: str) -> None:
-        self._write(name, self._scan(name, self._aside(name)), self.path(name), overwrite="dynamic")
+    def _versions(self, name: str, folders: Iterable[str] | None = None) -> set[str]:
+        listed = self.folders(name) if folders is None else folders
+        return {f"{self._home(name)}/{folder.partition('/')[0]}" for folder in listed}
 
-    def _unfinished(self) -> list[str]:
-        return files.read_note(self.spark, self._journal, default=[])
+    def _versions_in_use(self) -> set[str]:
+        entries = (entry for catalog in self._stored_catalogs() for entry in catalog["tables"].items())
+        return {version for name, folders in entries for version in self._versions(name, folders)}
 
-    def _aside(self, name: str) -> str:
-        return f"{self.root}/pending/{name}"
+    def _catalog_path(self, number: int) -> str:
+        """Two files take turns, so that a write that is cut off leaves the previous catalog whole."""
+        return f"{self.root}/catalog/{number % 2}.json"
 
-    def _scan(self, name: str, path: str) -> DataFrame:
-        table = self._tables[name]
-        return self.spark.read.schema(f"{table.schema}, {MONTH} int" if table.by_month else table.schema).parquet(path)
+    def _stored_catalogs(self) -> list[dict]:
+        """The previous and the current catalog."""
+        paths = map(self._catalog_path, (0, 1))
+        stored = (files.read_note(self.spark, path, {"number": 0, "tables": {}, "notes": {}}) for path in paths)
+        return sorted(stored, key=lambda catalog: catalog["number"])
+
+    def _catalog(self) -> dict:
+        return self._pinned or self._stored_catalogs()[-1]
+
+    def _publish(self, catalog: dict) -> None:
+        current = self._stored_catalogs()[-1]
+        if current["number"] != catalog["number"]:
+            raise RuntimeError(f"Another job changed the tables at {self.root} in the meantime")
+        if catalog != current:
+            number = catalog["number"] + 1
+            files.write_note(self.spark, self._catalog_path(number), catalog | {"number": number})
 
-    def _write(self, name: str, rows: DataFrame, path: str, overwrite: str = "static") -> None:
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
         table = self._tables[name]
         if table.section_of:
             raise ValueError(f"Table {name} is written as part of {table.section_of}")
@@ -139,5 +217,10 @@ class TableStore:
         if table.by_month:
             rows = rows.withColumn(MONTH, month_partition("invoice_ts"))
             partitions.append(MONTH)
-        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite, **MARK_SUCCESS)
-        writer.parquet(path, partitionBy=partitions or None)
+        home, folders = self._home(name), [f"{_VERSION}=v{uuid.uuid4().hex}"]
+        path = f"{home}/{folders[0]}"
+        self._own_folders[path] = files.make_new_folder(self.spark, path)
+        rows.write.mode("append").options(**MARK_SUCCESS).parquet(path, partitionBy=partitions or None)
+        for _ in partitions:
+            folders = [f"{top}/{part}" for top in folders for part in files.subfolders(self.spark, f"{home}/{top}")]
+        return folders

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermill.sources import files
-from ordermill.sources.schemas import SCHEMAS
+from ordermill.sources.schemas import SCHEMAS, column_names
 
 # Makes a writer leave the marker that `files.is_finished` looks for, even where a cluster turns it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -33,14 +33,22 @@ def _existing_path(spark: SparkSession, folder: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table against its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_existing_path(spark, folder, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(_existing_path(spark, folder, name)).select(*column_names(name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, oldest first, against its declared schema."""
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """Read a table as a stream of its files, oldest first, against its declared schema.
+
+    A batch takes `files_per_batch` files, or else up to `bytes_per_batch`, by default 64 MB for each core of the
+    cluster. It always takes at least one file.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch or spark.sparkContext.defaultParallelism << 26)
     # A file stream takes a single file only through a pattern, so the last letter is written as one.
     return reader.parquet(re.sub(r"(.)\Z", r"[\1]", _existing_path(spark, folder, name)))
 

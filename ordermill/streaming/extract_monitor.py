@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.profiling import defect_counts, time_span
 from ordermill.rules import DEFAULT_RULES, Rules
-from ordermill.sources.scratch import materialize
-from ordermill.sources.store import Table, TableStore
 from ordermill.streaming.job import StreamJob
+from ordermill.streaming.log import BatchLog
 
-_STATUS = "extract_status"
 _STATUS_SCHEMA = """
     source_sheet string, row_count bigint, cancellations bigint, negative_quantity bigint, zero_or_neg_price bigint,
     missing_customer bigint, missing_description bigint, first_time timestamp_ntz, last_time timestamp_ntz,
@@ -17,8 +15,17 @@ _STATUS_SCHEMA = """
 """
 
 
+def _latest_statuses(statuses: DataFrame) -> DataFrame:
+    """An extract only grows, so its latest status is the one with the most rows."""
+    latest = F.max_by(F.struct(*statuses.columns), "row_count")
+    return statuses.groupBy("source_sheet").agg(latest.alias("latest")).select("latest.*")
+
+
 class ExtractMonitor(StreamJob):
-    """Keeps each extract's rows and defects current, and says whether it is short of its control total or over it."""
+    """Keeps each extract's rows and defects current, and says whether it is short of its control total or over it.
+
+    A batch writes only the extracts that it changed.
+    """
 
     output_mode = "update"
 
@@ -26,7 +33,7 @@ class ExtractMonitor(StreamJob):
         self, spark: SparkSession, folder: str, control_totals: DataFrame, rules: Rules = DEFAULT_RULES
     ) -> None:
         super().__init__(spark, folder, rules)
-        self.store = TableStore(spark, folder, {_STATUS: Table(_STATUS, _STATUS_SCHEMA)})
+        self._statuses = BatchLog(f"{folder}/extract_status", _STATUS_SCHEMA, compact=_latest_statuses)
         self._control_totals = control_totals
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -35,7 +42,6 @@ class ExtractMonitor(StreamJob):
         )
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.recover()
         landed, expected = F.col("row_count"), F.col("expected_rows")
         status = (
             F.when(expected.isNull(), "not_listed")
@@ -43,9 +49,9 @@ class ExtractMonitor(StreamJob):
             .when(landed == expected, "complete")
             .otherwise("over")
         )
-        changed = materialize(batch.join(self._control_totals, "source_sheet", "left").withColumn("status", status))
-        self.store.update({_STATUS: self.result().join(changed, "source_sheet", "anti").unionByName(changed)})
+        changed = batch.join(self._control_totals, "source_sheet", "left").withColumn("status", status)
+        self._statuses.append(changed, batch_id)
 
     def result(self) -> DataFrame:
         """One row per extract that has landed rows."""
-        return self.store.read_or_empty(_STATUS)
+        return _latest_statuses(self._statuses.read(self.spark))

@@ -5,41 +5,68 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import or_zero
-from ordermill.operators.landing import accepted, audit_deliveries, fingerprint_files, land_deliveries
-from ordermill.operators.profiling import time_span
+from ordermill.operators.joins import lookup
+from ordermill.operators.landing import accepted, audit_deliveries, describe_files, fingerprint_files, land_deliveries
 from ordermill.rules import DEFAULT_RULES, Rules
+from ordermill.sources import files
 from ordermill.sources.schemas import AUDIT_TABLE, BRONZE_TABLE, SCHEMAS
-from ordermill.streaming.job import BatchLog, StreamJob
+from ordermill.sources.scratch import materialize
+from ordermill.sources.tables import MARK_SUCCESS, literal_frame, scan_table, table_path
+from ordermill.streaming.job import StreamJob
+from ordermill.streaming.log import BatchLog
+
+_LOGGED = f"{SCHEMAS[AUDIT_TABLE].strip()}, received_at timestamp, min_bytes bigint, batch_id bigint"
 
 
 class FileIngest(StreamJob):
-    """Loads each file name once from a stream of deliveries, whose batches come in order of arrival.
+    """Loads each file name once from a stream of deliveries, into a `bronze_lines` table that a build can read.
 
-    `audit` logs every delivery, also the truncated and repeated ones, and `bronze` gets the accepted rows.
+    Deliveries may come in any order. If one turns out to precede the delivery that was loaded under its name,
+    it takes that one's place. Every delivery is logged, also the truncated and repeated ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules)
-        self.audit = BatchLog(f"{folder}/{AUDIT_TABLE}", SCHEMAS[AUDIT_TABLE])
-        self.bronze = BatchLog(f"{folder}/{BRONZE_TABLE}", SCHEMAS[BRONZE_TABLE])
+        self._log = BatchLog(f"{folder}/{AUDIT_TABLE}", _LOGGED)
+        self._bronze = table_path(folder, BRONZE_TABLE)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.audit.read(batch.sparkSession, before=batch_id)
-        audit = self.audit.append(audit_deliveries(fingerprint_files(batch, self.rules), earlier), batch_id)
-        self.bronze.append(land_deliveries(batch, audit, datetime.now(UTC)), batch_id)
+        arrived = materialize(fingerprint_files(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        logged = self._log.read(batch.sparkSession, before=batch_id).drop("status")
+        namesakes = materialize(lookup(logged, arrived.select("file_name").distinct(), ["file_name"], "semi"))
+        audit = materialize(audit_deliveries(namesakes.unionByName(arrived), self.rules))
+        own_audit = self._log.append(audit.where(F.col("batch_id") == batch_id), batch_id)
+        self._overwrite(land_deliveries(batch, own_audit, datetime.now(UTC)), f"{self._bronze}/batch={batch_id}")
+
+        displaced = accepted(audit_deliveries(namesakes, self.rules)).join(accepted(audit), "delivery_id", "anti")
+        for (earlier_id,) in displaced.select("batch_id").distinct().collect():
+            self._unload(displaced, earlier_id, batch_id)
+
+    def _unload(self, displaced: DataFrame, earlier_id: int, batch_id: int) -> None:
+        """Take files out of an earlier batch. Its other rows are set aside first, so that a replay finds them."""
+        reader = displaced.sparkSession.read.schema(SCHEMAS[BRONZE_TABLE])
+        stored, aside = f"{self._bronze}/batch={earlier_id}", f"{self.folder}/corrections/{batch_id}-of-{earlier_id}"
+        if not files.is_finished(self.spark, aside):
+            names = displaced.select(F.col("file_name").alias("source_file"))
+            self._overwrite(lookup(reader.parquet(stored), names, ["source_file"], "anti"), aside)
+        self._overwrite(reader.parquet(aside), stored)
+
+    @staticmethod
+    def _overwrite(rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(path)
+
+    def audit(self) -> DataFrame:
+        """Every delivery so far, with the status that it has now."""
+        return audit_deliveries(self._log.read(self.spark), self.rules)
+
+    def bronze(self) -> DataFrame:
+        """The rows of the accepted deliveries."""
+        if not files.exists(self.spark, self._bronze):
+            return literal_frame(self.spark, [], SCHEMAS[BRONZE_TABLE])
+        return scan_table(self.spark, self.folder, BRONZE_TABLE)
 
     def result(self) -> DataFrame:
         """One row per loaded file, with its rows, those that lack a quantity, price or time, and its time span."""
-        is_incomplete = F.isnull("quantity") | F.isnull("price") | F.isnull("invoice_time")
-        landed = (
-            self.bronze.read(self.spark)
-            .groupBy("source_file")
-            .agg(F.count("*").alias("row_count"), F.count_if(is_incomplete).alias("incomplete_rows"), *time_span())
-        )
-        return (
-            accepted(self.audit.read(self.spark))
-            .select(F.col("file_name").alias("source_file"), "delivery_id", F.col("sha256").alias("source_sha256"))
-            .join(landed, "source_file", "left")
-            .withColumns({name: or_zero(name) for name in ("row_count", "incomplete_rows")})
+        return describe_files(self.bronze(), self.audit(), self.rules).select(
+            "source_file", "delivery_id", "source_sha256", "row_count", "incomplete_rows", "first_time", "last_time"
         )

@@ -1,53 +1,18 @@
-"""What all streaming jobs share: a folder, a checkpoint, and writes that a replayed batch cannot double."""
+"""What all streaming jobs share: a folder, a checkpoint, and state that is kept on disk."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from ordermill.operators.cleaning import by_time_ranges
 from ordermill.rules import DEFAULT_RULES, Rules
-from ordermill.sources import files
 from ordermill.sources.scratch import scratch_scope
-from ordermill.sources.store import MONTH, month_partition
-from ordermill.sources.tables import literal_frame
 
-
-class BatchLog:
-    """An append-only table with a folder per micro-batch. A replayed batch overwrites its own folder.
-
-    A log of distinct order lines can be kept `by_month` as well.
-    """
-
-    def __init__(self, path: str, schema: str, by_month: bool = False) -> None:
-        self._path = path
-        self._schema = schema
-        self._by_month = by_month
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a batch and read them back."""
-        declared = rows.to(StructType.fromDDL(self._schema))
-        if self._by_month:
-            declared = by_time_ranges(declared).withColumn(MONTH, month_partition("invoice_ts"))
-        path = f"{self._path}/batch={batch_id}"
-        writer = declared.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(path, partitionBy=[MONTH] if self._by_month else None)
-        return rows.sparkSession.read.schema(declared.schema).parquet(path).drop(MONTH)
-
-    def read(self, spark: SparkSession, before: int | None = None, months: Collection[int] | None = None) -> DataFrame:
-        """All rows, or only those of the batches before one, or of some `month_partition` values."""
-        if before == 0 or not files.exists(spark, self._path):
-            return literal_frame(spark, [], self._schema)
-        partitions = f"batch bigint, {MONTH} int" if self._by_month else "batch bigint"
-        rows = spark.read.schema(f"{self._schema}, {partitions}").parquet(self._path)
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        if months is not None:
-            rows = rows.where(F.col(MONTH).isin(*months))
-        return rows.drop("batch", MONTH)
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -73,7 +38,13 @@ class StreamJob(ABC):
         """What the stored tables say so far."""
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as '5 minutes', or without one work off the backlog and stop."""
+        """Run a batch at an interval such as '5 minutes', or without one work off the backlog and stop.
+
+        Unless the session names a state store, it is set to RocksDB, so that state can outgrow memory.
+        """
+        if self.spark.conf.get(_STATE_STORE, None) is None:
+            for setting, value in _ROCKSDB.items():
+                self.spark.conf.set(setting, value)
         writer = (
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)

@@ -9,7 +9,8 @@ from ordermill.operators.staging import interpret_lines, stage_lines
 from ordermill.rules import DEFAULT_RULES, EXACT_DUPLICATE, Rules
 from ordermill.sources.schemas import KEPT_LINES, REJECTED_LINES, SCHEMAS, column_names, partial_schema
 from ordermill.sources.scratch import materialize
-from ordermill.streaming.job import BatchLog, StreamJob
+from ordermill.streaming.job import StreamJob
+from ordermill.streaming.log import BatchLog
 
 _FIRST_COPIES = partial_schema(KEPT_LINES, (name for name in column_names(KEPT_LINES) if name != "was_duplicated"))
 
@@ -17,8 +18,8 @@ _FIRST_COPIES = partial_schema(KEPT_LINES, (name for name in column_names(KEPT_L
 class LineRouter(StreamJob):
     """Lets the first copy of each product line through to `kept`, and sends all other rows to `quarantine`.
 
-    Spark's state holds one count per distinct line, so a batch never rereads history; use the RocksDB state
-    store once that outgrows memory. A kept row is final, and so has no `was_duplicated` flag.
+    Spark's state holds one count per distinct line, on disk, so a batch never rereads history.
+    A kept row is final, and so has no `was_duplicated` flag.
     """
 
     output_mode = "update"

@@ -10,9 +10,9 @@ from ordermill.operators.staging import interpret_lines, stage_lines
 from ordermill.operators.star import split_by_line_type
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.sources.schemas import KEPT_LINES, partial_schema
-from ordermill.sources.store import Table, TableStore, months_in
-from ordermill.sources.tables import literal_frame
-from ordermill.streaming.job import BatchLog, StreamJob
+from ordermill.sources.store import Table, TableStore
+from ordermill.streaming.job import StreamJob
+from ordermill.streaming.log import BatchLog, days_in
 
 _DAILY_SALES = "daily_market_sales"
 _LAST_BATCH = "last_batch"
@@ -24,7 +24,6 @@ _TABLES = {
         cancellations decimal(38,4), units_sold bigint
         """,
     ),
-    _LAST_BATCH: Table(_LAST_BATCH, "batch_id bigint"),
 }
 _SEEN_LINES = partial_schema(KEPT_LINES, (*DUPLICATE_KEY, *COPY_DETAILS))
 
@@ -33,23 +32,23 @@ class DailyMarketSales(StreamJob):
     """Counts each distinct line once, under its survivor's country, however late it or a copy of it comes.
 
     A batch posts only its differences to the stored days: a new line is added, and a line whose new copy takes
-    over as survivor is moved from the old copy's country to the new one's.
+    over as survivor is moved from the old copy's country to the new one's. It reads the earlier lines of its
+    own days only.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules)
         self.store = TableStore(spark, folder, _TABLES)
-        self._seen = BatchLog(f"{folder}/seen_lines", _SEEN_LINES, by_month=True)
+        self._seen = BatchLog(f"{folder}/seen_lines", _SEEN_LINES, by_day=True)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return stage_lines(source, self.rules).where(~F.col("is_non_product"))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.recover()
-        if self.store.has(_LAST_BATCH) and self.store.read(_LAST_BATCH).first()["batch_id"] >= batch_id:
+        if self.store.recall(_LAST_BATCH, default=-1) >= batch_id:
             return
         arrived = self._seen.append(collapse_duplicates(batch), batch_id)
-        earlier = self._seen.read(batch.sparkSession, before=batch_id, months=months_in(arrived))
+        earlier = self._seen.read(batch.sparkSession, before=batch_id, days=days_in(arrived))
         days = (
             stack([self.result(), self._postings(arrived, earlier)])
             .groupBy("invoice_date", "country")
@@ -59,12 +58,10 @@ class DailyMarketSales(StreamJob):
                 or_zero(F.sum("units_sold")).alias("units_sold"),
             )
         )
-        self.store.update(
-            {
-                _DAILY_SALES: days.where(F.col("line_count") > 0),
-                _LAST_BATCH: literal_frame(self.spark, [(batch_id,)], _TABLES[_LAST_BATCH].schema),
-            }
-        )
+        with self.store.change() as draft:
+            draft.replace({_DAILY_SALES: days.where(F.col("line_count") > 0)})
+            draft.remember(_LAST_BATCH, batch_id)
+        self.store.remove_own_unused_folders()
 
     def _postings(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         holders = (

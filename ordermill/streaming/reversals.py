@@ -9,8 +9,8 @@ from ordermill.operators.staging import interpret_lines, stage_lines
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.sources.schemas import KEPT_LINES, partial_schema
 from ordermill.sources.scratch import materialize
-from ordermill.sources.store import months_in
-from ordermill.streaming.job import BatchLog, StreamJob
+from ordermill.streaming.job import StreamJob
+from ordermill.streaming.log import BatchLog, days_in
 
 _SEEN_LINES = partial_schema(KEPT_LINES, DUPLICATE_KEY)
 _REVERSALS = """
@@ -22,13 +22,13 @@ _REVERSALS = """
 class ReversedSales(StreamJob):
     """Appends each sale and its reversal once, in the batch that brings the later-arriving of the two lines.
 
-    Past lines are kept by month in a table, of which a batch reads only the months within reach of its own lines.
+    Past lines are kept in a table, of which a batch reads only the days within reach of its own lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, within_hours: int = 168) -> None:
         super().__init__(spark, folder, rules)
         self._within_hours = within_hours
-        self._seen = BatchLog(f"{folder}/seen_lines", _SEEN_LINES, by_month=True)
+        self._seen = BatchLog(f"{folder}/seen_lines", _SEEN_LINES, by_day=True)
         self._reversals = BatchLog(f"{folder}/reversed_sales", _REVERSALS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ class ReversedSales(StreamJob):
         reach = self._within_hours // 24 + 1
         days = arrived.select(F.to_date("invoice_ts").alias("day")).distinct()
         nearby = days.select(F.explode(F.sequence(F.date_sub("day", reach), F.date_add("day", reach))).alias("day"))
-        earlier = self._seen.read(batch.sparkSession, before=batch_id, months=months_in(nearby, "day"))
+        earlier = self._seen.read(batch.sparkSession, before=batch_id, days=days_in(nearby, "day"))
         first_seen = self._seen.append(arrived.join(earlier, list(DUPLICATE_KEY), "anti"), batch_id)
 
         old, new = interpret_lines(earlier, self.rules), interpret_lines(first_seen, self.rules)

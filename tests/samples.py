@@ -208,3 +208,15 @@ def awkward_tables(seed=1):
         "market_access": _GRANTS,
         "report_requests": _awkward_requests(chance),
     }
+
+
+def write_skewed_tables(folder, n_files=3):
+    """The awkward tables in several files each. One line holds a third of bronze, and one order another third."""
+    tables = awkward_tables()
+    stuck_till = [line("9", "10001", customer=7, sheet="ab"[number % 2]) for number in range(4000)]
+    huge_order = [line("10", "10002", quantity=number + 5, customer=7, sheet="a") for number in range(4000)]
+    tables["bronze_lines"] += stuck_till + huge_order
+    for name, rows in tables.items():
+        for number in range(n_files):
+            write_file(Path(folder, f"{name}.parquet", f"{number}.parquet"), name, rows[number::n_files])
+    return str(folder)

@@ -9,7 +9,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ordermill import Rules
-from ordermill.operators.cleaning import conform_lines, kept_lines, quarantine_lines, rank_duplicates
+from ordermill.operators.cleaning import (
+    conform_lines,
+    kept_lines,
+    plan_layout,
+    quarantine_lines,
+    rank_duplicates,
+    take_census,
+)
 from ordermill.operators.staging import stage_lines
 from ordermill.sources.schemas import KEPT_LINES, REJECTED_LINES
 from ordermill.sources.tables import scan_table
@@ -78,8 +85,8 @@ def test_kept_and_quarantined_rows_are_exactly_the_staged_rows_in_any_order(spar
     assert_same_rows(kept.select(rejected.columns).union(rejected), stage_lines(landed).select(rejected.columns))
 
 
-@pytest.mark.parametrize("in_time_order", [False, True])
-def test_a_line_with_most_of_the_rows_is_ranked_by_many_tasks(spark, as_if_large, configure, in_time_order):
+@pytest.mark.parametrize("by_month", [False, True])
+def test_a_line_with_most_of_the_rows_is_ranked_by_many_tasks(spark, as_if_large, configure, by_month):
     configure({"spark.sql.shuffle.partitions": "16"})
     rows = spark.range(0, 24_000, numPartitions=24).selectExpr(
         "if(id % 4 = 0, string(id), 'stuck till') as invoice_no",
@@ -93,7 +100,7 @@ def test_a_line_with_most_of_the_rows_is_ranked_by_many_tasks(spark, as_if_large
         "'France' as country",
         "timestamp_ntz'2020-02-01' as loaded_at",
     )
-    ranked = rank_duplicates(rows, in_time_order=in_time_order)
+    ranked = rank_duplicates(rows, layout=plan_layout(take_census(rows)) if by_month else None)
     survivors = ranked.where("is_survivor").select("description", "copies").collect()
     assert len(survivors) == 6001
     assert [tuple(row) for row in survivors if row.copies > 1] == [("17001", 18_000)]

@@ -89,3 +89,14 @@ def test_reports_and_streams_run_by_name(tmp_path, capsys):
     assert run("stream", tmp_path, tmp_path / "monitor", "extracts") == SUCCESS
     printed = capsys.readouterr().out
     assert "SHIP" in printed and "complete" in printed
+
+
+def test_a_report_can_read_a_warehouse_and_keep_what_it_stores(small_shop, tmp_path):
+    assert run("report", tmp_path, "star_measures", "--warehouse", small_shop.root, "--output", tmp_path) == SUCCESS
+    assert (tmp_path / "fct_sales.parquet").exists()
+    assert run("report", tmp_path, "duplicate_impact", "--output", tmp_path) == BAD_INPUT
+
+
+def test_a_repeated_filter_on_one_attribute_is_refused(small_shop):
+    filters = "--where dim_country.country France --where dim_country.country Spain".split()
+    assert run("query", small_shop.root, *filters) == BAD_INPUT

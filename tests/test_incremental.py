@@ -1,15 +1,19 @@
-"""Taking in new loads gives the tables of a full rebuild."""
+"""Taking loads in and out gives the tables of a full rebuild."""
+
+from datetime import timedelta
 
 import pytest
 
 from ordermill import Rules
-from ordermill.plans.incremental import RowsUnaccountedError, apply_loads, backfill_fact, merge_into_silver
-from ordermill.plans.warehouse import MERGED_LOADS, Warehouse, count_loads, store_gold, store_silver
-from ordermill.sources.schemas import DIM_DATE, FACT, GOLD_TABLES, SILVER_TABLES
+from ordermill.cli import main
+from ordermill.operators.reconciliation import RowsUnaccountedError
+from ordermill.plans.incremental import apply_loads, backfill_fact, merge_into_silver, upsert_dimensions, withdraw_load
+from ordermill.plans.warehouse import MERGED_LOADS, WITHDRAWN_LINES, Warehouse, count_loads, store_gold, store_silver
+from ordermill.sources.schemas import DIM_COUNTRY, DIM_DATE, FACT, GOLD_TABLES, KEPT_LINES, SILVER_TABLES
 from ordermill.sources.store import TableStore
 from tests.comparison import assert_same_rows
 from tests.interruptions import data_files, stopped_at
-from tests.samples import SMALL_SHOP, bronze, line
+from tests.samples import FIRST_LOAD, SMALL_SHOP, bronze, line, write_tables
 
 RESENT = [
     line("700001", "20001", "red mug", 4, "2019-03-31 10:00", 2.5, sheet="p0", load=1),
@@ -20,6 +24,8 @@ RESENT = [
 NEW_YEAR = [
     line("700009", "20009", "new jug", 2, "2021-01-04 09:00", 3, 103, "Spain", "p3", load=2),
     line("700008", time=None, country="France", sheet="p3", load=2),
+    # A back order, whose invoice and product already have lines in a month that no new load touches.
+    line("700006", "200045", "elm tray", 2, "2021-01-05 11:00", 10, 102, sheet="p3", load=2),
 ]
 
 
@@ -43,10 +49,63 @@ def assert_as_rebuilt(spark, tmp_path_factory):
 
 def test_all_tables_end_up_as_if_rebuilt_and_untouched_months_keep_their_files(spark, tmp_path, assert_as_rebuilt):
     warehouse = build(spark, tmp_path, SMALL_SHOP)
-    before = data_files(tmp_path)
+    before = {*warehouse.folders(KEPT_LINES), *warehouse.folders(FACT)}
     apply_loads(warehouse, bronze(spark, RESENT + NEW_YEAR))
     assert_as_rebuilt(warehouse, SILVER_TABLES + GOLD_TABLES)
-    assert before & data_files(tmp_path) == {path for path in before if "invoice_month=2020" in path}
+    after = {*warehouse.folders(KEPT_LINES), *warehouse.folders(FACT)}
+    assert before & after == {path for path in before if "invoice_month=2020" in path}
+
+
+def test_dimensions_are_upserted_without_reading_untouched_months_of_silver(spark, tmp_path, assert_as_rebuilt):
+    warehouse = build(spark, tmp_path, SMALL_SHOP, gold_tables=())
+    upsert_dimensions(warehouse)
+    merge_into_silver(warehouse, bronze(spark, RESENT + NEW_YEAR))
+    untouched = list(tmp_path.glob("silver/**/invoice_month=2020*/part-*"))
+    for path in untouched:
+        path.write_bytes(b"made unreadable on purpose")
+    upsert_dimensions(warehouse)
+    assert untouched
+    assert_as_rebuilt(warehouse, set(GOLD_TABLES) - {FACT, DIM_DATE})
+    upserted = data_files(tmp_path)
+    upsert_dimensions(warehouse)
+    assert data_files(tmp_path) == upserted
+
+
+def test_a_known_load_that_comes_back_with_other_rows_is_refused(spark, tmp_path):
+    warehouse = build(spark, tmp_path, SMALL_SHOP, gold_tables=())
+    for offered in ([line("700010")], [line("700010"), *SMALL_SHOP[1:]]):
+        with pytest.raises(RowsUnaccountedError, match="p1.csv"):
+            merge_into_silver(warehouse, bronze(spark, offered))
+
+
+def test_a_withdrawn_load_leaves_no_trace_but_its_own_rows_even_after_a_stop(spark, tmp_path, assert_as_rebuilt):
+    bad = [
+        line("700005", "20002B", "wrong name", 5, "2020-02-29 15:00", 1.4, 101, "Peru", "p0", load=3),
+        line("700011", "20011", "ghost", 1, "2023-05-05 10:00", 1, 111, "Peru", "p0", load=3),
+    ]
+    landed, loaded_at = SMALL_SHOP + bad + RESENT + NEW_YEAR, FIRST_LOAD + timedelta(days=3)
+    warehouse = build(spark, tmp_path / "warehouse", landed)
+    with pytest.raises(RowsUnaccountedError):
+        withdraw_load(warehouse, bronze(spark, bad[:1]), loaded_at)
+    with stopped_at(TableStore, "_write", when=lambda _, name, rows: name == FACT):
+        withdraw_load(warehouse, bronze(spark, landed), loaded_at)
+    assert warehouse.read(KEPT_LINES).where("country = 'Peru'").count() == 2
+
+    source = write_tables(tmp_path / "in", incoming_lines=landed)
+    assert main(["withdraw", source, warehouse.root, loaded_at.isoformat()]) == 0
+    withdraw_load(warehouse, bronze(spark, landed), loaded_at)
+    assert merge_into_silver(warehouse, bronze(spark, bad)) == []
+    assert_as_rebuilt(warehouse, SILVER_TABLES + GOLD_TABLES)
+    assert_same_rows(warehouse.read(WITHDRAWN_LINES), bronze(spark, bad))
+
+
+def test_a_failed_rebuild_leaves_all_five_gold_tables_as_they_were(spark, tmp_path, small_shop):
+    warehouse = build(spark, tmp_path, SMALL_SHOP)
+    store_silver(warehouse, bronze(spark, NEW_YEAR))
+    with stopped_at(TableStore, "_write", when=lambda _, name, rows: name == DIM_COUNTRY):
+        store_gold(warehouse)
+    for name in GOLD_TABLES:
+        assert_same_rows(warehouse.read(name), small_shop.read(name))
 
 
 def test_loads_merge_in_any_order_and_only_once(spark, tmp_path, assert_as_rebuilt):
@@ -62,7 +121,7 @@ def test_loads_merge_in_any_order_and_only_once(spark, tmp_path, assert_as_rebui
 def test_a_merge_and_a_backfill_stopped_midway_can_be_rerun(spark, tmp_path, assert_as_rebuilt):
     warehouse, incoming = build(spark, tmp_path, SMALL_SHOP, [FACT, DIM_DATE]), bronze(spark, RESENT + NEW_YEAR)
     for job, unfinished in ((merge_into_silver, MERGED_LOADS), (backfill_fact, FACT)):
-        with stopped_at(TableStore, "_put_in_place", when=lambda _, name: name == unfinished):
+        with stopped_at(TableStore, "_write", when=lambda _, name, rows: name == unfinished):
             job(warehouse, incoming)
         job(Warehouse(spark, tmp_path), incoming)
     assert_as_rebuilt(warehouse, [*SILVER_TABLES, FACT, DIM_DATE])

@@ -15,14 +15,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill import Rules
-from ordermill.operators.landing import accepted, audit_deliveries, fingerprint_files, land_deliveries
-from ordermill.plans.bronze import ingest, store_profile
+from ordermill.operators.landing import accepted, audit_deliveries
+from ordermill.operators.reconciliation import RowsUnaccountedError
+from ordermill.plans.bronze import ingest, store_audit, store_profile, verify_load
 from ordermill.plans.feeds import FEED_FORMATS, open_feed
 from ordermill.queries import landing
 from ordermill.sources.schemas import SCHEMAS
 from ordermill.sources.tables import MissingTableError, literal_frame, scan_table
 from tests.comparison import assert_same_rows
-from tests.samples import FIRST_LOAD, HEADER, SMALL_SHOP, bronze, delivery, extract_text
+from tests.samples import FIRST_LOAD, HEADER, SMALL_SHOP, bronze, extract_text
 
 
 def read_json_lines(folder):
@@ -89,12 +90,41 @@ def test_bronze_and_its_manifest_hold_every_line_of_every_accepted_file_once(spa
     assert {entry["output_name"] for entry in saved} == {"bronze_lines.parquet"}
 
 
-def test_one_large_file_is_parsed_by_several_tasks(spark, as_if_large):
-    text = extract_text(SMALL_SHOP * 5000)
-    deliveries = literal_frame(spark, [delivery(1, "year.csv", text)], SCHEMAS["extract_files"])
-    landed = land_deliveries(deliveries, audit_deliveries(fingerprint_files(deliveries)), FIRST_LOAD, len(text) - 1)
+def test_one_large_file_is_read_by_several_tasks_without_a_shuffle(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "256k", "spark.sql.shuffle.partitions": "1"})
+    (tmp_path / "year.csv").write_text(extract_text(SMALL_SHOP * 5000))
+    feed = open_feed(spark, str(tmp_path), "csv")
+    landed = feed.land(audit_deliveries(feed.fingerprints, Rules(min_file_bytes=0)), FIRST_LOAD)
     per_task = landed.groupBy(F.spark_partition_id()).agg(F.count("invoice_time").alias("rows")).collect()
-    assert sum(task.rows for task in per_task) == 60_000 and len(per_task) > 1
+    assert sum(task.rows for task in per_task) == 60_000 and len(per_task) > 10
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_no_shuffle_carries_the_text_of_a_file(spark, configure, awkward_dir, tmp_path, capsys, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    feed = open_feed(spark, awkward_dir)
+    landed = feed.land(store_audit(feed, str(tmp_path)), FIRST_LOAD)
+    landed.explain("formatted")
+    assert not re.search(r"\) Exchange\nInput.*file_text", capsys.readouterr().out)
+    loaded = accepted_files(awkward_dir)
+    expected = [row for name, (sheet, text) in loaded.items() for row in rows_of(name, sheet, text)]
+    assert_same_rows(landed.drop("loaded_at"), expected)
+
+
+@pytest.mark.parametrize("mark", ["", "\ufeff"], ids=["plain", "byte-order mark"])
+def test_awkward_files_in_a_folder_land_like_deliveries_and_recount_alike(spark, awkward_dir, tmp_path, mark):
+    expected = []
+    for number, (_, text) in enumerate(accepted_files(awkward_dir).values()):
+        content = (mark + text).encode()
+        (tmp_path / f"{number}.csv").write_bytes(content)
+        rows = rows_of(f"{number}.csv", str(number), text)
+        expected += [(*row[:-1], hashlib.sha256(content).hexdigest()) for row in rows]
+    feed = open_feed(spark, str(tmp_path), "csv")
+    load = ingest(feed, str(tmp_path / "out"), Rules(min_file_bytes=0))
+    assert_same_rows(load.bronze.drop("loaded_at"), expected)
+    assert verify_load(feed, load).agg(F.sum("row_count")).first()[0] == len(expected)
+    with pytest.raises(RowsUnaccountedError):
+        verify_load(feed, load._replace(bronze=load.bronze.where("invoice <> 'C1'")))
 
 
 @pytest.mark.parametrize("feed_format", FEED_FORMATS)

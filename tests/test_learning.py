@@ -3,22 +3,22 @@
 import json
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.learning.forecast import market_sales_forecast
-from ordermill.learning.recommendations import product_recommendations
-from ordermill.learning.repurchase import repurchase_propensity
+from ordermill.learning.forecast import ForecastModel, market_sales_forecast
+from ordermill.learning.recommendations import Recommender, product_recommendations
+from ordermill.learning.repurchase import RepurchaseModel, customer_snapshots, repurchase_propensity
 from ordermill.learning.segments import SegmentModel
 from ordermill.operators.cleaning import shared_kept_lines
 from ordermill.queries import insights
 from ordermill.queries.catalog import plain_sql
-from ordermill.sources.tables import scan_table
+from ordermill.sources.tables import literal_frame, scan_table
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import habitual_trade, line, write_tables
+from tests.samples import SMALL_SHOP, bronze, habitual_trade, line, write_tables
 
 
 @pytest.fixture(scope="module", params=["typical", "habitual"])
@@ -165,3 +165,25 @@ def test_models_cope_with_next_to_no_trade(spark, tmp_path, query, rows):
     result = query(spark, write_tables(tmp_path / "few", bronze_lines=lines)).collect()
     assert len(result) == rows and not any(None in tuple(row) for row in result)
     assert query(spark, write_tables(tmp_path / "none", bronze_lines=lines[3:])).isEmpty()
+
+
+def test_a_season_of_five_years_ago_still_counts_and_the_model_loads_again(spark, tmp_path):
+    days = [("France", ahead, 700 if 0 < ahead + 5 * 364 <= 40 else 100) for ahead in range(-6 * 364 + 100, 1)]
+    ForecastModel.fit(literal_frame(spark, days, "country string, ahead int, sales int"), str(tmp_path), 28, 28, 182)
+    forecast = ForecastModel.load(spark, str(tmp_path)).forecast(28)
+    assert forecast.where("ahead = 20").first().forecast_sales == pytest.approx(100 * (5 + 7) / 6)
+
+
+def test_every_horizon_with_trade_gives_repurchase_examples(spark):
+    times = [datetime(2020, 1, 1) - timedelta(days=90 * horizon) for horizon in (*range(9), 50, 51)]
+    kept = shared_kept_lines(bronze(spark, [line(time=time) for time in times]))
+    assert sorted(row.snapshot for row in customer_snapshots(kept, 90).collect()) == [*range(9), 50]
+
+
+def test_stored_repurchase_and_recommendation_models_load_again(spark, tmp_path):
+    kept, path = shared_kept_lines(bronze(spark, SMALL_SHOP)), str(tmp_path / "model.json")
+    scored = repurchase_propensity(kept, path).select("customer_id", "probability")
+    latest = customer_snapshots(kept, 90).where("snapshot = 0")
+    assert_same_rows(latest.select("customer_id", RepurchaseModel.load(spark, path).probability()), scored)
+    for fitted, loaded in zip(Recommender.fit(kept, str(tmp_path)), Recommender.load(spark, str(tmp_path))):
+        assert_same_rows(loaded, fitted)

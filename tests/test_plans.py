@@ -7,10 +7,11 @@ import pytest
 from ordermill.operators.cleaning import kept_lines
 from ordermill.operators.staging import stage_lines
 from ordermill.operators.star import build_sales_fact
-from ordermill.queries import audits, insights, reports
+from ordermill.queries import audits, insights, layers, reports
 from ordermill.semantic import query_star
 from ordermill.sources.schemas import KEPT_LINES
 from ordermill.sources.tables import scan_table
+from tests.metrics import scans_of
 from tests.samples import SMALL_SHOP, write_file
 
 
@@ -40,8 +41,9 @@ def test_staging_and_the_fact_need_no_shuffle(spark, many_files_dir, small_shop,
     assert "Exchange" not in plan(build_sales_fact(small_shop.read(KEPT_LINES)))
 
 
-def test_copies_are_merged_before_the_only_shuffle_and_unused_text_is_not_read(spark, many_files_dir, plan):
-    kept = kept_lines(scan_table(spark, many_files_dir, "bronze_lines"))
+@pytest.mark.parametrize("inputs", ["many_files_dir", "typical_dir"])
+def test_copies_are_merged_before_the_only_shuffle_and_unused_text_is_not_read(spark, request, plan, inputs):
+    kept = kept_lines(scan_table(spark, request.getfixturevalue(inputs), "bronze_lines"))
     order = [step for step in steps(plan(kept)) if "Aggregate" in step or step in ("Exchange", "Window")]
     assert order == ["SortAggregate", "Exchange", "SortAggregate"]
     assert "description" not in plan(kept.select("invoice_date", "line_amount"))
@@ -72,3 +74,14 @@ def test_a_calendar_filter_prunes_the_months_of_the_fact(small_shop, plan):
 def test_reports_use_neither_python_nor_a_nested_loop(spark, many_files_dir, plan, query):
     for step in steps(plan(query(spark, many_files_dir))):
         assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", step)
+
+
+@pytest.mark.parametrize(
+    ("query", "passes"),
+    [(layers.warehouse_build, 3), (reports.measures_by_guest_flag, 1), (reports.weekly_scorecard, 1)],
+)
+def test_bronze_is_read_no_more_often_than_needed(spark, configure, many_files_dir, query, passes):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    with scans_of(spark, "bronze_lines") as scans:
+        query(spark, many_files_dir).collect()
+    assert 0 < sum(scans) <= passes * len(SMALL_SHOP)

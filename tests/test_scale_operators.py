@@ -13,6 +13,7 @@ from ordermill.operators.components import connected_components
 from ordermill.operators.cooccurrence import frequent_items, frequent_itemsets, frequent_pairs
 from ordermill.operators.joins import fits_broadcast, lookup, null_safe_join
 from ordermill.operators.ranking import running_minimums, running_totals
+from ordermill.operators.sieves import sieve, without
 from ordermill.sources.tables import literal_frame
 from tests.comparison import assert_same_rows
 
@@ -118,3 +119,14 @@ def test_itemsets_of_every_size_are_found(spark, as_if_large):
         frequent_itemsets(as_contents(spark, baskets), 5),
         [(list(found), count) for found, count in sets.items() if count >= 5],
     )
+
+
+def test_a_sieve_keeps_every_listed_row_and_few_others(spark):
+    passed = {row.id for row in sieve(spark.range(20_000), spark.range(0, 20_000, 10), "id").collect()}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2100
+
+
+def test_an_overfull_sieve_still_gives_an_exact_anti_join(spark, monkeypatch):
+    monkeypatch.setattr("ordermill.operators.sieves.SIEVE_WORDS", 8)
+    remaining = without(spark.range(1000), spark.range(0, 1000, 2), "id")
+    assert sorted(row.id for row in remaining.collect()) == list(range(1, 1000, 2))

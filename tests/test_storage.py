@@ -9,7 +9,7 @@ from ordermill.sources.scratch import materialize, scratch_scope
 from ordermill.sources.store import Table, TableStore
 from ordermill.sources.tables import MissingTableError, literal_frame
 from tests.comparison import assert_same_rows
-from tests.interruptions import stopped_at
+from tests.interruptions import data_files, stopped_at
 
 JANUARY, FEBRUARY = datetime(2020, 1, 1), datetime(2020, 2, 1)
 TABLES = {"lines": Table("lines", "invoice_ts timestamp_ntz, n int", by_month=True), "total": Table("total", "n int")}
@@ -34,25 +34,65 @@ def store(spark, tmp_path):
 
 def add_ten_to_february(store):
     lines, total = store.read("lines", months=[202002]), store.read("total")
-    store.update({"lines": lines.withColumn("n", lines.n + 10), "total": total.withColumn("n", total.n + 10)})
+    raised = {"lines": lines.withColumn("n", lines.n + 10), "total": total.withColumn("n", total.n + 10)}
+    store.replace(raised, months=[202002])
 
 
-def test_an_update_stopped_early_changes_nothing(store):
+def assert_february_is(store, n):
+    assert_same_rows(store.read("lines"), [(JANUARY, 1), (FEBRUARY, n), (None, 3)])
+    assert_same_rows(store.read("total"), [(4 + n,)])
+
+
+def test_an_update_stopped_before_its_catalog_is_written_changes_nothing(store):
     with stopped_at(files, "write_note"):
         add_ten_to_february(store)
-    store.recover()
-    assert_same_rows(store.read("lines"), [(JANUARY, 1), (FEBRUARY, 2), (None, 3)])
-    assert_same_rows(store.read("total"), [(6,)])
+    assert_february_is(store, 2)
 
 
-def test_an_update_stopped_halfway_is_unreadable_until_it_is_finished(store):
-    with stopped_at(TableStore, "_put_in_place", when=lambda _, name: name == "total"):
+def test_an_update_stopped_halfway_changes_nothing_and_can_be_run_again(store):
+    with stopped_at(TableStore, "_write", when=lambda _, name, rows: name == "total"):
         add_ten_to_february(store)
-    with pytest.raises(MissingTableError):
-        store.read("lines")
-    store.recover()
-    assert_same_rows(store.read("lines"), [(JANUARY, 1), (FEBRUARY, 12), (None, 3)])
-    assert_same_rows(store.read("total"), [(16,)])
+    assert_february_is(store, 2)
+    add_ten_to_february(store)
+    assert_february_is(store, 12)
+
+
+def test_a_catalog_that_was_cut_off_leaves_the_one_before_in_force(spark, store, tmp_path):
+    add_ten_to_february(store)
+    files.write_bytes(spark, f"{tmp_path}/catalog/0.json", (tmp_path / "catalog/0.json").read_bytes()[:40])
+    assert_february_is(store, 2)
+
+
+def test_an_update_writes_its_rows_once_and_earlier_readers_keep_their_version(store, tmp_path):
+    earlier, before = store.snapshot(), data_files(tmp_path)
+    add_ten_to_february(store)
+    assert len(data_files(tmp_path) - before) == 2
+    assert_february_is(earlier, 2)
+
+
+def test_a_replaced_month_without_rows_goes_and_rows_of_other_months_are_refused(store):
+    with pytest.raises(ValueError, match="202001"):
+        store.replace({"lines": store.read("lines")}, months=[0, 202002])
+    store.replace({"lines": store.empty("lines")}, months=[0, 202002])
+    assert_same_rows(store.read("lines"), [(JANUARY, 1)])
+
+
+def test_a_change_that_another_one_overtook_is_not_published(store):
+    with pytest.raises(RuntimeError, match="Another job"), store.change() as draft:
+        draft.clear("total")
+        store.remember("by", "someone else")
+    assert_february_is(store, 2)
+
+
+def test_a_store_removes_only_the_unused_folders_that_it_wrote_itself(spark, store, tmp_path):
+    [first_total] = store.folders("total")
+    later = TableStore(spark, tmp_path, TABLES)
+    for _ in range(3):
+        add_ten_to_february(later)
+    assert len(later.unused_folders()) == 3
+    later.remove_own_unused_folders()
+    assert later.unused_folders() == [f"{tmp_path}/total/{first_total}"]
+    assert_february_is(later, 32)
 
 
 def test_replacing_drops_old_months_even_where_the_session_overwrites_dynamically(spark, store, configure):

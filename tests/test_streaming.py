@@ -2,19 +2,24 @@
 
 import os
 import random
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordermill.operators.cleaning import DUPLICATE_KEY
 from ordermill.queries.catalog import plain_sql
-from ordermill.sources.tables import scan_table, stream_table
+from ordermill.sources.schemas import KEPT_LINES, partial_schema
+from ordermill.sources.tables import literal_frame, scan_table, stream_table
 from ordermill.streaming.extract_monitor import ExtractMonitor
 from ordermill.streaming.file_ingest import FileIngest
 from ordermill.streaming.line_router import LineRouter
+from ordermill.streaming.log import BatchLog
 from ordermill.streaming.market_sales import DailyMarketSales
 from ordermill.streaming.reversals import ReversedSales
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.interruptions import stopped_at
+from tests.metrics import scans_of
 from tests.samples import awkward_tables, line, write_file
 
 STREAMS = {
@@ -39,8 +44,7 @@ def test_a_replayed_batch_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp
     kind, table = STREAMS[name]
     rows = awkward_tables()[table]
     if kind is FileIngest:
-        rows = sorted(rows, key=lambda row: (row[3], row[0]))
-        batches = [rows[:2], rows[2:-1], rows[-1:]]
+        batches = [rows[2:4] + rows[5:6], rows[4:5] + rows[6:], rows[:2]]
     else:
         random.Random(0).shuffle(rows)
         batches = [rows[start::3] for start in range(3)]
@@ -58,7 +62,8 @@ def test_a_replayed_batch_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp
     resumed = kind(spark, tmp_path / "out", *extra)
     assert_matches_sql(resumed.catch_up(source), plain_sql(name), awkward_dir)
     if kind is FileIngest:
-        assert_matches_sql(resumed.bronze.read(spark).drop("loaded_at"), plain_sql("ingested_rows"), awkward_dir)
+        stored = scan_table(spark, str(tmp_path / "out"), "bronze_lines")
+        assert_matches_sql(stored.drop("loaded_at"), plain_sql("ingested_rows"), awkward_dir)
 
 
 def test_a_line_moves_to_the_country_of_a_later_copy_that_outranks_it(spark, tmp_path):
@@ -73,3 +78,31 @@ def test_a_reversal_is_found_across_months_when_the_cancellation_lands_first(spa
     batches = [cancellations, [line("1", time="2020-02-28 10:00")]]
     pairs = ReversedSales(spark, tmp_path / "out").catch_up(as_stream(spark, tmp_path, "incoming_lines", batches))
     assert_same_rows(pairs.select("sale_invoice_no", "cancel_invoice_no"), [("1", "C1")])
+
+
+def test_the_state_of_a_stream_is_kept_in_rocksdb(spark, tmp_path):
+    LineRouter(spark, tmp_path / "out").catch_up(as_stream(spark, tmp_path, "incoming_lines", [[line()]]))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+
+
+def test_a_log_is_compacted_and_survives_replays_by_a_new_process(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog, "fan_in", 2)
+    log = BatchLog(str(tmp_path), "id bigint")
+    for batch_id in range(10):
+        log.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert {path.name for path in tmp_path.iterdir()} == {"batches=0-to-7", "batches=8-to-8", "batches=9-to-9"}
+    for batch_id in (9, 10, 10):
+        BatchLog(str(tmp_path), "id bigint").append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert_same_rows(log.read(spark), spark.range(11))
+    assert_same_rows(log.read(spark, before=10), spark.range(10))
+
+
+def test_a_log_by_day_does_not_read_other_days(spark, configure, tmp_path):
+    configure({"parquet.page.row.count.limit": "100"})
+    schema = partial_schema(KEPT_LINES, DUPLICATE_KEY)
+    moments = [None, *(datetime(2020, month, day) for month in (1, 2) for day in range(1, 29))] * 100
+    log = BatchLog(str(tmp_path), schema, by_day=True)
+    log.append(literal_frame(spark, [("1", "1", moment, 1, None, 1) for moment in moments], schema), 0)
+    with scans_of(spark, "invoice_day") as scans:
+        assert len(log.read(spark, days=[None, date(2020, 1, 3), date(2020, 1, 4), date(2020, 1, 20)]).collect()) == 400
+    assert scans == [400]
