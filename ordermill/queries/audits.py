@@ -7,7 +7,7 @@ from ordermill.operators.cleaning import kept_lines, kept_lines_with_copies
 from ordermill.operators.reconciliation import orphan_keys, reconcile_amounts_by_month, reconcile_rows
 from ordermill.operators.staging import stage_lines
 from ordermill.operators.star import build_sales_fact
-from ordermill.plans.incremental import backfill_fact, merge_into_silver
+from ordermill.plans.incremental import merge_into_silver
 from ordermill.plans.warehouse import store_gold, store_silver
 from ordermill.queries import inputs
 from ordermill.sources.schemas import KEPT_LINES, NATURAL_KEYS, REJECTED_LINES
@@ -118,10 +118,9 @@ def stored_star_report(
     folder = inputs.folder(spark, output_dir)
     warehouse = inputs.warehouse(spark, warehouse_dir or f"{folder}/warehouse")
     if not warehouse_dir:
-        incoming = inputs.incoming(spark, data_dir)
         store_silver(warehouse, inputs.bronze(spark, data_dir))
-        store_gold(warehouse)
-        merge_into_silver(warehouse, incoming)
-        backfill_fact(warehouse, incoming)
+        store_gold(warehouse, list(NATURAL_KEYS))
+        merge_into_silver(warehouse, inputs.incoming(spark, data_dir))
+        store_gold(warehouse, [FACT])
     built = warehouse.snapshot()
     return store_table(tie_out.member_tie_out(built.model(), built.read(KEPT_LINES)), folder, "star_report")
