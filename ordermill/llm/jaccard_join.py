@@ -8,7 +8,8 @@
    are merged into connected components.
 
 Counting every link takes work quadratic in the size of a group of different near copies. Tiles spread that work
-evenly; exact copies cost none of it.
+evenly, and exact copies cost none of it. Components alone need less: all slabs of a crowded bucket first meet
+just one of them, and after that only the sets outside the bucket's main component meet the rest.
 """
 
 from collections import defaultdict
@@ -31,24 +32,42 @@ SLAB_SETS = 1024
 
 # A slab of long documents has fewer: each counts as one set per this many shingles.
 _SHINGLES_PER_SET = 512
+# A bucket with more slabs than this is crowded.
+_MAX_SLABS = 6
+_MEMBER = (*SET_KEY, "n_shingles", "copies", "doc_id", "text_hash")
 _TILE = ("bucket", "low_slab", "high_slab")
 _LINK_COLUMNS = (*SET_KEY, "doc_id", "reaches", "n_links")
 
 
-def _tiles(texts: DataFrame, sets: DataFrame, routes: DataFrame, slab_sets: int) -> DataFrame:
-    """A row with the text for each set and tile, with the set's `slab` and its `larger_buckets`."""
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SET)
-    totals = {"n_sets": (F.sum, F.lit(1)), "load": (F.sum, weight)}
-    members = with_group_totals(materialize(routes.join(sets, "set_id")), ["bucket"], "set_id", **totals)
-    n_slabs = F.least(F.ceil(F.col("load") / slab_sets), "n_sets").alias("n_slabs")
-    largest_first = F.sort_array(F.collect_list(F.struct("n_sets", "bucket", n_slabs)), asc=False)
-    visits = materialize(members.where("n_sets > 1").groupBy(*sets.columns).agg(largest_first.alias("buckets")))
+def _plan_visits(members: DataFrame, slab_sets: int, spare_crowds: bool = False) -> DataFrame:
+    """Each set's `buckets`, largest first, with its `slab` among their `n_slabs`.
+
+    The first `n_open` slabs hold the members that are marked `is_open`, and meet all slabs. The others do not
+    meet each other. With `spare_crowds`, only one slab of a crowded bucket is open.
+    """
+    weight, is_open = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SET), F.col("is_open")
+    loads = {"open_load": (F.sum, weight * is_open.cast("int")), "other_load": (F.sum, weight * (~is_open).cast("int"))}
+    sized = with_group_totals(materialize(members), ["bucket"], "set_id", n_sets=(F.sum, F.lit(1)), **loads)
+    n_open, n_other = (F.least(F.ceil(F.col(load) / slab_sets), "n_sets") for load in loads)
+    visit = F.struct(
+        "n_sets",
+        "bucket",
+        F.when(is_open, F.pmod("set_id", n_open)).otherwise(n_open + F.pmod("set_id", n_other)).alias("slab"),
+        F.when((n_open > _MAX_SLABS) & spare_crowds, 1).otherwise(n_open).alias("n_open"),
+        (n_open + n_other).alias("n_slabs"),
+    )
+    meeting = sized.where("n_sets > 1 and open_load > 0").groupBy(*_MEMBER)
+    return materialize(meeting.agg(F.sort_array(F.collect_list(visit), asc=False).alias("buckets")))
+
 
+def _tiles(texts: DataFrame, visits: DataFrame) -> DataFrame:
+    """A row with the text for each set and tile, with the set's `slab` and its `larger_buckets`."""
     row_key = ["doc_id", "text_hash"]
     supplied = sieve(texts, visits, "doc_id").dropDuplicates(row_key).join(visits, row_key)
     visiting = supplied.select("*", F.posexplode("buckets").alias("place", "visit"))
-    slab, other = F.pmod("set_id", "visit.n_slabs"), F.col("other_slab")
-    return visiting.withColumn("other_slab", F.explode(F.sequence(F.lit(0), F.col("visit.n_slabs") - 1))).select(
+    slab, other = F.col("visit.slab"), F.col("other_slab")
+    n_met = F.when(slab < F.col("visit.n_open"), F.col("visit.n_slabs")).otherwise(F.col("visit.n_open"))
+    return visiting.withColumn("other_slab", F.explode(F.sequence(F.lit(0), n_met - 1))).select(
         "visit.bucket",
         F.least(slab, other).alias("low_slab"),
         F.greatest(slab, other).alias("high_slab"),
@@ -102,10 +121,32 @@ def _join_tile(tile: pa.Table, n: int, threshold: Fraction) -> pa.Table:
     return pa.table([*tile.select([*SET_KEY, "doc_id"]).columns, reaches, n_links], _LINK_COLUMNS).filter(n_links > 0)
 
 
+def _join_tiles(tiles: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return _join_tile(tile, n, threshold)
+
+    schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
+    return materialize(tiles.groupBy(*_TILE).applyInArrow(join_tile, schema))
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    found = rows.join(components.toDF("doc_id", "component_id"), "doc_id", "left")
+    return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def _open_stragglers(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """Mark as `is_open` the members that are not in the largest component of their bucket."""
+    placed = materialize(_with_component(crowds, components))
+    sizes = placed.groupBy("bucket", "component_id").count()
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main"))
+    return lookup(placed, main, ["bucket"]).withColumn("is_open", F.col("component_id") != F.col("main"))
+
+
 def link_near_duplicates(
     docs: DataFrame,
     n: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     slab_sets: int = SLAB_SETS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -120,15 +161,12 @@ def link_near_duplicates(
     whatever their names. An empty table gives an empty result.
 
     Args:
+        count_links: Without it there is no `n_links`, and a huge group of near copies takes about linear work.
         slab_sets: About how many sets each side of a tile has. It bounds a task's memory and changes no result.
     """
     if n < 1 or slab_sets < 1 or not 0 < threshold <= 1:
         raise ValueError("n and slab_sets must be positive, and threshold above 0 and at most 1")
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
-
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, n, exact_threshold)
-
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts = named.dropna(subset="doc_id").withColumn("text_hash", F.xxhash64("text"))
     signed = materialize(sign_texts(texts, n, exact_threshold))
@@ -136,21 +174,23 @@ def link_near_duplicates(
     grouped = signed.where("n_shingles > 0").groupBy(*SET_KEY, "n_shingles").agg(first, copies)
     sets = materialize(grouped.select(*SET_KEY, "n_shingles", "copies", "first.*"))
 
-    tiles = _tiles(texts, sets, route_sets(signed), slab_sets)
-    links = materialize(tiles.groupBy(*_TILE).applyInArrow(join_tile, " long, ".join(_LINK_COLUMNS) + " long"))
+    members = route_sets(signed).join(sets, "set_id").withColumn("is_open", F.lit(True))
+    visits = _plan_visits(members, slab_sets, spare_crowds=not count_links)
+    links = _join_tiles(_tiles(texts, visits), n, exact_threshold)
     copied = sets.where("copies > 1").select(*SET_KEY, "doc_id", (F.col("copies") - 1).alias("n_links"))
     totals = F.min("doc_id").alias("first_id"), F.sum("n_links").alias("n_links")
     linked_sets = materialize(links.drop("reaches").unionByName(copied).groupBy(*SET_KEY).agg(*totals))
     rows = materialize(lookup(signed.select("doc_id", "n_shingles", *SET_KEY), linked_sets, SET_KEY, "left"))
 
     edges = links.select("doc_id", "reaches").union(rows.select("doc_id", "first_id").dropna())
-    components = connected_components(edges).toDF("doc_id", "lowest")
-    return rows.join(components, "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("lowest", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    components = connected_components(edges)
+    crowds = visits.select(*_MEMBER, F.inline("buckets")).where("n_open < n_slabs").select(*_MEMBER, "bucket")
+    if not count_links and not crowds.isEmpty():
+        second_visits = _plan_visits(_open_stragglers(crowds, components), slab_sets)
+        more_links = _join_tiles(_tiles(texts, second_visits), n, exact_threshold)
+        components = connected_components(components.union(more_links.select("doc_id", "reaches")))
+    n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    return _with_component(rows, components).select("doc_id", "n_shingles", "component_id", *n_links)
 
 
 def drop_near_duplicates(
@@ -160,6 +200,6 @@ def drop_near_duplicates(
 
     Rows without an id or without words stay.
     """
-    linked = link_near_duplicates(docs, n, threshold, id_col=id_col, text_col=text_col)
+    linked = link_near_duplicates(docs, n, threshold, count_links=False, id_col=id_col, text_col=text_col)
     surplus_id = F.col("doc_id").cast(docs.schema[id_col].dataType).alias(id_col)
     return without(docs, materialize(linked.where("component_id != doc_id").select(surplus_id)), id_col)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ordermill.llm import jaccard_routing, plain_sql, queries, signature_tree
+from ordermill.llm import jaccard_join, jaccard_routing, plain_sql, queries, signature_tree
 from ordermill.llm.boilerplate import drop_boilerplate, host_of
 from ordermill.llm.exact_dedup import drop_copies, mark_copies
 from ordermill.llm.groups import with_group_totals
@@ -154,6 +154,20 @@ def test_the_join_finds_every_link_once(spark, monkeypatch, n, threshold, slab_s
     assert_same_rows(linked, brute_force_links(texts, n, Fraction(threshold)))
 
 
+def test_components_alone_are_exact_although_crowded_buckets_skip_most_tiles(spark, monkeypatch):
+    tile_rows, join_tiles = [], jaccard_join._join_tiles
+
+    def counting(tiles, *settings):
+        tile_rows.append(tiles.count())
+        return join_tiles(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counting)
+    texts = edited_families() + [f"{prose('crowd', 100)} ending{number}" for number in range(400)]
+    linked = link_near_duplicates(documents(spark, texts), 3, 0.9, count_links=False, slab_sets=4)
+    assert_same_rows(linked, [row[:3] for row in brute_force_links(texts, 3, Fraction(9, 10))])
+    assert len(tile_rows) == 2 and sum(tile_rows) < 400 * 100 / 3
+
+
 def test_near_duplicates_with_ties_null_and_repeated_ids_and_clashing_columns(spark, as_if_large):
     stay = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (4, "a b c x y"), (5, None), (6, None), (8, "p")]
     go = [(2, "A b c d e"), (9, "p"), (9, "q"), (10, "q")]
