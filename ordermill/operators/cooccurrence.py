@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import or_zero
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, prepare_lookup
 from ordermill.operators.ranking import top_k
 from ordermill.sources.scratch import materialize
 
@@ -31,6 +31,11 @@ def frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(counts.where(F.col("item_baskets") >= min_baskets))
 
 
+def _large_baskets(contents: DataFrame, stripe_length: int) -> DataFrame:
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    return materialize(sizes.where(F.col("size") > stripe_length))
+
+
 def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, stripe_length: int = 2000) -> DataFrame:
     """Every `item` and later `partner` that share at least `min_baskets` baskets, with that number as `baskets`.
 
@@ -40,8 +45,7 @@ def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, stri
         min_baskets: The threshold.
         stripe_length: A basket with more items counts as large. It affects speed only, never the result.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > stripe_length))
+    large = _large_baskets(contents, stripe_length)
     postings = lookup(contents, items, ["item"])
     if large.isEmpty():
         return _count_stripes(_whole_stripes(postings), min_baskets).where(F.col("baskets") >= min_baskets)
@@ -126,34 +130,40 @@ def _count_stripes(stripes: DataFrame, min_baskets: int) -> DataFrame:
     return counted.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
-def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_itemsets(contents: DataFrame, min_baskets: int, stripe_length: int = 2000) -> DataFrame:
     """Every sorted `itemset` of two or more items that at least `min_baskets` baskets hold, and its `baskets`.
 
     Sets grow by one item per pass. An occurrence of a set carries the basket's later items that extend it to
     another frequent set, and equal occurrences merge into one weighted row, so no set is confined to one task.
+    A basket with more than `stripe_length` items is never gathered: its items look up their frequent partners.
     """
-    pairs = frequent_pairs(contents, frequent_items(contents, min_baskets), min_baskets)
+    pairs = frequent_pairs(contents, frequent_items(contents, min_baskets), min_baskets, stripe_length)
     found = materialize(pairs.select(F.array("item").alias("prefix"), F.col("partner").alias("last"), "baskets"))
     paired_items = found.select(F.explode(F.array_append("prefix", F.col("last"))).alias("item")).distinct()
-    occurrences = (
+    large = _large_baskets(contents, stripe_length).select("basket")
+    whole_baskets = (
         lookup(contents, paired_items, ["item"], "semi")
+        .transform(prepare_lookup(large, ["basket"], contents, "anti"))
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
         .select(F.array().cast("array<string>").alias("prefix"), "tail", F.lit(1).alias("baskets"))
     )
+    advanced = _advance(whole_baskets)
+    if not large.isEmpty():
+        advanced = advanced.unionByName(_partners_within(materialize(lookup(contents, large, ["basket"])), found))
     levels = found
     while not found.isEmpty():
         extensions = found.groupBy("prefix").agg(F.collect_list("last").alias("extensions"))
         occurrences = materialize(
-            lookup(_advance(occurrences), extensions.where(F.size("extensions") > 1), ["prefix"])
+            lookup(advanced, extensions.where(F.size("extensions") > 1), ["prefix"])
             .select("prefix", F.array_intersect("tail", "extensions").alias("tail"), "baskets")
             .where(F.size("tail") > 1)
             .groupBy("prefix", "tail")
             .agg(F.sum("baskets").alias("baskets"))
         )
+        advanced = _advance(occurrences)
         found = materialize(
-            _advance(occurrences)
-            .select("prefix", F.explode("tail").alias("last"), "baskets")
+            advanced.select("prefix", F.explode("tail").alias("last"), "baskets")
             .groupBy("prefix", "last")
             .agg(F.sum("baskets").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
@@ -162,6 +172,17 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     return levels.select(F.array_append("prefix", F.col("last")).alias("itemset"), "baskets")
 
 
+def _partners_within(contents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The occurrences of single items, each with its later frequent partners in the same basket as its tail."""
+    return (
+        lookup(contents.select("basket", F.array("item").alias("prefix")), pairs.drop("baskets"), ["prefix"])
+        .join(contents.select("basket", F.col("item").alias("last")), ["basket", "last"], "semi")
+        .groupBy("basket", "prefix")
+        .agg(F.sort_array(F.collect_list("last")).alias("tail"))
+        .select("prefix", "tail", F.lit(1).alias("baskets"))
+    )
+
+
 def _advance(occurrences: DataFrame) -> DataFrame:
     """Move each item of the tail to the prefix in turn, keeping the items after it as the new tail."""
     return occurrences.select("*", F.posexplode("tail").alias("position", "next")).select(
