@@ -8,6 +8,7 @@ length whole, treats repeated rows alike, passes nulls in other columns through,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.names import unused_name
 from ordermill.llm.boilerplate import drop_boilerplate
 from ordermill.llm.jaccard_join import drop_near_duplicates
 from ordermill.llm.packing import pack_documents, sequence_pieces
@@ -15,7 +16,6 @@ from ordermill.llm.quality_rules import drop_low_quality, learn_quality_rules
 from ordermill.llm.queries import BYTE_TOKENIZER, corpus_table, training_labels
 from ordermill.llm.tokenizing import tokenizer_path
 from ordermill.llm.toxicity import drop_toxic, train_toxicity_model
-from ordermill.operators.sieves import unused_name
 from ordermill.sources.scratch import materialize
 
 

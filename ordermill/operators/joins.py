@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from ordermill.functions.names import unused_name
 from ordermill.sources.tables import literal_frame
 
 SAMPLE_FRACTION = 0.01
 # A key seen less often than this in the sample is too small to matter, whatever its share.
 _MIN_SAMPLED_ROWS = 20
-_SALT = "_salt"
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,7 +23,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on same-named keys in which null matches null."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: unused_name(left, f"_right_{key}") for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
@@ -86,16 +86,17 @@ def salted_join(
         return null_safe_join(rows, table, keys, how)
     slots = 4 * shuffle_partitions(rows.sparkSession)
     splits = [(key, round(share * slots)) for key, share in hot.items()]
-    ways_by_key = F.broadcast(literal_frame(rows.sparkSession, splits, "_hot_key bigint, _ways int"))
+    hot_key, n_ways, salt = (unused_name(rows, name) for name in ("_hot_key", "_ways", "_salt"))
+    ways_by_key = F.broadcast(literal_frame(rows.sparkSession, splits, f"{hot_key} bigint, {n_ways} int"))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(ways_by_key, key_hash(keys) == F.col("_hot_key"), "left")
-        return marked.withColumn(_SALT, salt).drop("_hot_key", "_ways")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(ways_by_key, key_hash(keys) == F.col(hot_key), "left")
+        return marked.withColumn(salt, value).drop(hot_key, n_ways)
 
-    ways = F.coalesce("_ways", F.lit(1))
+    ways = F.coalesce(n_ways, F.lit(1))
     dealt = salted(rows, F.spark_partition_id() % ways)
     copied = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return null_safe_join(dealt, copied, [*keys, _SALT], how).drop(_SALT)
+    return null_safe_join(dealt, copied, [*keys, salt], how).drop(salt)
 
 
 def prepare_lookup(

@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.names import unused_name
+
 # A sieve is broadcast as at most this many rows of two longs. It stays sharp up to some ten million keys.
 SIEVE_WORDS = 1 << 20
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def split_by_sieve(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be listed and those whose key is not, by a blocked Bloom filter."""
     hashed = F.xxhash64(key)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.components import connected_components
 from ordermill.operators.cooccurrence import frequent_items, frequent_itemsets, frequent_pairs
-from ordermill.operators.joins import fits_broadcast, lookup, null_safe_join
+from ordermill.operators.joins import fits_broadcast, key_hash, lookup, null_safe_join, salted_join
 from ordermill.operators.ranking import running_minimums, running_totals
 from ordermill.operators.sieves import sieve, without
 from ordermill.sources.tables import literal_frame
@@ -112,11 +112,12 @@ def test_a_basket_with_the_whole_range_is_counted_without_listing_its_pairs(spar
     assert_same_rows(pairs, [(f"{number:05d}", f"{number + 1:05d}", 2) for number in range(0, 50_000, 2)])
 
 
-def test_itemsets_of_every_size_are_found(spark, as_if_large):
+@pytest.mark.parametrize("stripe_length", [4, 2000])
+def test_itemsets_of_every_size_are_found(spark, as_if_large, stripe_length):
     baskets = random_baskets([8, 8, 1, *[3, 4, 6] * 8], products=8)
     sets = Counter(found for basket in baskets for size in range(2, 9) for found in combinations(basket, size))
     assert_same_rows(
-        frequent_itemsets(as_contents(spark, baskets), 5),
+        frequent_itemsets(as_contents(spark, baskets), 5, stripe_length),
         [(list(found), count) for found, count in sets.items() if count >= 5],
     )
 
@@ -130,3 +131,10 @@ def test_an_overfull_sieve_still_gives_an_exact_anti_join(spark, monkeypatch):
     monkeypatch.setattr("ordermill.operators.sieves.SIEVE_WORDS", 8)
     remaining = without(spark.range(1000), spark.range(0, 1000, 2), "id")
     assert sorted(row.id for row in remaining.collect()) == list(range(1, 1000, 2))
+
+
+def test_a_salted_join_leaves_columns_named_like_its_own_alone(spark):
+    clashing = ["_salt", "_ways", "_hot_key", "_right_id"]
+    rows = spark.range(3).withColumns(dict.fromkeys(clashing, F.lit("own")))
+    hot = {rows.select(key_hash(["id"])).first()[0]: 0.5}
+    assert_same_rows(salted_join(rows, spark.range(2), ["id"], hot), [(n, *["own"] * 4) for n in range(2)])
