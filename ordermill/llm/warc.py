@@ -107,13 +107,13 @@ def _write_page(archive: pa.NativeFile, rows: Iterator[dict], date: str, content
         chunks = _payload(head, (row for row in rows if row["chunk_no"] is not None))
         write_record(archive, headers, chain([http_head], chunks), len(http_head) + length)
     else:
-        reference = {
+        pointer = {
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To": original["record_id"],
             "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
             "WARC-Refers-To-Date": date,
         }
-        write_record(archive, headers | reference, [http_head], len(http_head))
+        write_record(archive, headers | pointer, [http_head], len(http_head))
 
 
 def _record_heads(chunks: DataFrame, min_revisit_bytes: int) -> DataFrame:
