@@ -10,7 +10,7 @@ from ordermill.operators.star import build_sales_fact
 from ordermill.plans.incremental import merge_into_silver
 from ordermill.plans.warehouse import store_gold, store_silver
 from ordermill.queries import inputs
-from ordermill.sources.schemas import KEPT_LINES, NATURAL_KEYS, REJECTED_LINES
+from ordermill.sources.schemas import FACT, KEPT_LINES, NATURAL_KEYS, REJECTED_LINES
 from ordermill.sources.tables import scan_table, store_table
 
 
