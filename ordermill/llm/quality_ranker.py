@@ -165,10 +165,11 @@ def calibrated_threshold(
 def classify(ranked: DataFrame, threshold: float, pass_score: float = 0.5) -> DataFrame:
     """Add a `score` from 0 to 1 that is `pass_score` at the threshold, and `predicted`, 1 from there upwards.
 
-    At the default, the score is the chance of being preferred to a document on the threshold. Every row gets a
-    score, null and empty texts too. Equal texts tie, and a tie with the threshold passes. Columns named like the
-    results are replaced, and all others pass through, nulls included. An empty table gives an empty result.
+    Near the threshold, the score's log odds follow the strength. Further out they are damped, so that scores keep
+    the order of the documents instead of rounding to 0 or 1. Every row gets a score, null and empty texts too.
+    Equal texts tie, and a tie with the threshold passes. Columns named like the results are replaced, and all
+    others pass through, nulls included. An empty table gives an empty result.
     """
-    lead = F.col("strength") - threshold
+    lead = F.asinh(F.col("strength") - threshold)
     score = F.when(lead == 0, pass_score).otherwise(1 / (1 + F.exp(math.log(1 / pass_score - 1) - lead)))
     return ranked.withColumn("score", score).withColumn("predicted", (F.col("score") >= pass_score).cast("int"))

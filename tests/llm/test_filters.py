@@ -71,7 +71,7 @@ def test_graded_preferences_give_a_ranking_whose_lowest_share_is_cut(spark):
     docs = documents(spark, texts).withColumns({"features": F.lit(1), "strength": F.lit(2), "score": F.lit("old")})
     pairs = [*((grade, grade + 1) for grade in range(19)), (0, 1), (3, 3), (None, 1), (77, 1)]
     featured = quality_ranker.with_features(docs)
-    weights = quality_ranker.fit_ranker(featured, literal_frame(spark, pairs, "winner long, loser long"), penalty=1e-3)
+    weights = quality_ranker.fit_ranker(featured, literal_frame(spark, pairs, "winner long, loser long"))
     ranked = quality_ranker.with_strength(featured.union(featured.withColumn("doc_id", F.lit(None))), weights)
     scored = quality_ranker.classify(ranked, quality_ranker.strength_quantiles(ranked, [0.25])[0])
     rows = scored.orderBy(F.desc("score"), "doc_id").collect()
