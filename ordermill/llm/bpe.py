@@ -4,8 +4,8 @@ Instead of merging word after word, a task lays the distinct new words of a bloc
 lists, for each mergeable pair, all positions where it occurs. Ranks are applied in ascending order, each to all
 of its positions at once, and only the lists of the pairs that a merge creates are updated.
 
-The tokenizer file's own normalizer and word pattern prepare the words, so that character classes follow the
-Unicode version that the vocabulary is used with elsewhere. Merging and decoding happen here.
+The tokenizer file's own normalizer and word pattern prepare all but plain words, so that character classes
+follow the Unicode version that the vocabulary is used with elsewhere. Merging and decoding happen here.
 """
 
 import heapq
@@ -22,20 +22,20 @@ from tokenizers import Tokenizer
 
 from ordermill.llm.ragged import Ragged
 from ordermill.llm.tasks import with_computed
-from ordermill.llm.tokenizing import TEXT_BLOCK, WordEncoder, is_word_by_word, read_definition
+from ordermill.llm.tokenizing import (
+    TEXT_BLOCK,
+    WordEncoder,
+    byte_alphabet,
+    is_word_by_word,
+    plain_speller,
+    read_definition,
+)
 
 _NONE = -1
 # Settings of a BPE model that change its ids and are not implemented here.
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves and the others as the characters from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)).difference(printable))
-    return {chr(byte): byte for byte in printable} | {chr(0x100 + place): byte for place, byte in enumerate(others)}
-
-
 class MergeTable:
     """Ranked merges, each of a `left` and a `right` id into a `merged` one."""
 
@@ -131,13 +131,15 @@ def _encoder(definition: str) -> WordEncoder:
     no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
     preparer = Tokenizer.from_str(json.dumps(settings | no_model))
     normalize = preparer.normalizer.normalize_str if preparer.normalizer else str
-    split = preparer.pre_tokenizer.pre_tokenize_str
+    split, spell = preparer.pre_tokenizer.pre_tokenize_str, plain_speller(settings)
 
     def encode_words(texts: list[str]) -> Ragged:
         words, first_words, added_at = [], [0], {}
         for text in texts:
             for part in added_pattern.split(text):
-                if part in added:
+                if spelling := spell(part):
+                    words.append(spelling)
+                elif part in added:
                     added_at[len(words)] = added[part]
                     words.append("\0")
                 else:
@@ -155,7 +157,7 @@ def _encoder(definition: str) -> WordEncoder:
 @lru_cache(maxsize=1)
 def _token_bytes(definition: str) -> pa.Array:
     """The bytes of each id, followed by an empty entry that stands for all unknown ids."""
-    settings, alphabet = _parse(definition), _byte_alphabet()
+    settings, alphabet = _parse(definition), byte_alphabet()
     ids = settings["model"]["vocab"] | {token["content"]: token["id"] for token in settings["added_tokens"]}
     spelled = [b""] * (max(ids.values()) + 2)
     for token, number in ids.items():

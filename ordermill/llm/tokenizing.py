@@ -5,6 +5,7 @@ Texts are cut only where the tokenizer's own word pattern cuts them too, so the
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,6 +27,8 @@ _WORDS_PER_CALL = 2000
 # The pattern of the CLIP family of tokenizers, which drops white space and keeps letters, digits and signs apart.
 _SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPACE_SQUEEZER = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# Latin-1 letters, which every Unicode version classes, composes and lower-cases alike.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -38,17 +41,25 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def byte_alphabet() -> dict[str, int]:
+    """Byte-level vocabularies write printable bytes as themselves and the others as the characters from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)).difference(printable))
+    return {chr(byte): byte for byte in printable} | {chr(0x100 + place): byte for place, byte in enumerate(others)}
+
+
+def _steps(definition: dict, stage: str, members: str) -> list[dict]:
+    return definition[stage].get(members, [definition[stage]]) if definition.get(stage) else []
+
+
 def is_word_by_word(definition: dict) -> bool:
     """Whether the tokenizer is of a kind that is known to cut texts wherever `_word_starts` does."""
 
-    def steps(stage: str, members: str) -> list[dict]:
-        return definition[stage].get(members, [definition[stage]]) if definition.get(stage) else []
-
     def is_byte_level(step: dict, use_regex: bool) -> bool:
         return step["type"] == "ByteLevel" and not step["add_prefix_space"] and step.get("use_regex", True) == use_regex
 
-    normalizers = steps("normalizer", "normalizers")
-    match steps("pre_tokenizer", "pretokenizers"):
+    normalizers = _steps(definition, "normalizer", "normalizers")
+    match _steps(definition, "pre_tokenizer", "pretokenizers"):
         case [only]:
             cuts_alike = is_byte_level(only, True) and not normalizers
         case [{"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}, last]:
@@ -59,7 +70,22 @@ def is_word_by_word(definition: dict) -> bool:
     added = definition.get("added_tokens", [])
     names = Ragged.of_bytes(pa.array([token["content"] for token in added], pa.string()))
     are_plain = not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word", "normalized"))
-    return cuts_alike and are_plain and len(_word_starts(names)) == len(added)
+    are_words = any(_PLAIN_WORD.fullmatch(token["content"]) or token["content"].isspace() for token in added)
+    return cuts_alike and are_plain and not are_words and len(_word_starts(names)) == len(added)
+
+
+def plain_speller(definition: dict) -> Callable[[str], str | None]:
+    """A function that spells a word of plain letters as the tokenizer's model gets it, and gives None for others.
+
+    Most new words are of that kind, and the tokenizer's normalizer and word pattern cost more than its model.
+    """
+    if not is_word_by_word(definition):
+        return lambda word: None
+    letters = {byte: letter for letter, byte in byte_alphabet().items()}
+    if len(_steps(definition, "pre_tokenizer", "pretokenizers")) > 1:
+        letters[ord(" ")] = None
+    fold = str.lower if {"type": "Lowercase"} in _steps(definition, "normalizer", "normalizers") else str
+    return lambda word: _PLAIN_WORD.fullmatch(word) and fold(word).encode().decode("latin-1").translate(letters)
 
 
 def _word_starts(texts: Ragged) -> np.ndarray:
@@ -77,13 +103,14 @@ def _word_starts(texts: Ragged) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes blocks of texts through a function of words, and remembers a bounded number of words."""
+    """Encodes blocks of texts through a function of words, and remembers a bounded number of the most used."""
 
     def __init__(self, encode_words: Callable[[list[str]], Ragged], word_by_word: bool) -> None:
         self._encode_words = encode_words
         self._word_by_word = word_by_word
         self._known_words = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text; a null text has none."""
@@ -107,9 +134,13 @@ class WordEncoder:
         new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist()).to_lists()
         self._known_words = pa.concat_arrays([self._known_words, new_words])
         self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
         ids = self._known_ids.take(places)
         if self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
-            self._known_words, self._known_ids = words, ids
+            most_used = np.argsort(self._uses, kind="stable")[len(self._uses) // 2 + 1 :]
+            self._known_words, self._known_ids = self._known_words.take(most_used), self._known_ids.take(most_used)
+            self._uses = self._uses[most_used] // 2
         return ids
 
 
@@ -120,15 +151,20 @@ def library_encoder(definition: str) -> WordEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    settings = json.loads(definition)
+    spell, merge = plain_speller(settings), tokenizer.model.tokenize
 
     def encode_some(words: list[str]) -> Ragged:
-        return Ragged.of_ids([found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        spellings = list(map(spell, words))
+        others = [word for word, spelling in zip(words, spellings, strict=True) if not spelling]
+        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return Ragged.of_ids([[token.id for token in merge(word)] if word else next(encoded).ids for word in spellings])
 
     def encode_words(words: list[str]) -> Ragged:
         firsts = range(0, len(words) + 1, _WORDS_PER_CALL)
         return Ragged.stack([encode_some(words[first : first + _WORDS_PER_CALL]) for first in firsts])
 
-    return WordEncoder(encode_words, is_word_by_word(json.loads(definition)))
+    return WordEncoder(encode_words, is_word_by_word(settings))
 
 
 @dataclass(frozen=True)

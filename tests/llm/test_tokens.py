@@ -41,6 +41,20 @@ def test_word_by_word_ids_equal_those_of_whole_texts(library_ids, name, texts):
     assert [row.tolist() for row in ids] == [library_ids(path, text) for text in texts]
 
 
+def test_every_latin_character_is_encoded_as_the_library_does(library_ids, byte_file, word_file):
+    text = " ".join(f"a{chr(code)}b {chr(code)}" for code in range(0x250))
+    for path in (byte_file, word_file):
+        ids = library_encoder(read_definition(path)).encode(pa.array([text]))
+        assert ids.values.tolist() == library_ids(path, text)
+
+
+@settings(deadline=None)
+@given(texts=tricky_texts)
+def test_indexed_merges_give_the_ids_of_the_library(library_ids, byte_file, texts):
+    ids = bpe._encode_block(read_definition(byte_file), pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [library_ids(byte_file, text) for text in texts]
+
+
 def test_a_full_memory_of_words_changes_no_ids(library_ids, byte_file, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 3000)
     encoder = library_encoder(read_definition(byte_file))
