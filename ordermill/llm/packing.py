@@ -6,7 +6,6 @@ padding, and it takes no shuffle: tokens are made, packed and handed on in one p
 
 import heapq
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.tasks import Batches, map_batches
+from ordermill.llm.tasks import BLOCK_SIZE, Batches, map_batches, release_memory
 from ordermill.llm.tokenizing import Pool, read_definition, token_pools
 
 ID_BYTES = 4
@@ -24,6 +23,9 @@ _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _PIECE = f"struct<{', '.join(f'{name}: long' for name in _PIECE_FIELDS)}>"
 _SEQUENCE = f"sequence_id long, n_tokens long, token_ids binary, pieces array<{_PIECE}>"
 
+# A document's place in its pool, and a start and length within that document.
+_Piece = tuple[int, int, int]
+
 
 def balance(sizes: Sequence[int], n_windows: int) -> list[tuple[int, list[int]]]:
     """Deal items into at most `n_windows` windows of near-equal load; return each load with its items' places.
@@ -86,13 +88,17 @@ def _cut(length: int, capacity: int, min_piece: int) -> Iterator[tuple[int, int]
         start += piece
 
 
-def _pack_pool(pool: Pool, first_id: int, capacity: int, min_piece: int, pad_id: int) -> pa.RecordBatch:
-    doc_tokens, doc_starts = pool.tokens.lengths, pool.tokens.offsets.tolist()
-    cuts = [(doc, *cut) for doc, length in enumerate(doc_tokens.tolist()) for cut in _cut(length, capacity, min_piece)]
+def _plan_sequences(doc_tokens: list[int], capacity: int, min_piece: int) -> list[list[_Piece]]:
+    cuts = [(doc, *cut) for doc, length in enumerate(doc_tokens) for cut in _cut(length, capacity, min_piece)]
     short = [piece for piece in cuts if piece[2] < capacity]
-    sequences = [[piece] for piece in cuts if piece[2] == capacity]
-    sequences += [sorted(short[item] for item in items) for items in fill_windows([n for *_, n in short], capacity)]
+    shared = [sorted(short[item] for item in items) for items in fill_windows([n for *_, n in short], capacity)]
+    return [[piece] for piece in cuts if piece[2] == capacity] + shared
+
 
+def _fill_sequences(
+    pool: Pool, sequences: Sequence[list[_Piece]], first_id: int, capacity: int, pad_id: int
+) -> pa.RecordBatch:
+    doc_tokens, doc_starts = pool.tokens.lengths, pool.tokens.offsets
     token_ids = np.full((len(sequences), capacity), pad_id, "<u4")
     placed, n_tokens = [], []
     for row, sequence in zip(token_ids, sequences, strict=True):
@@ -146,14 +152,17 @@ def pack_documents(
     if min(capacity, min_piece, pool_sequences) < 1:
         raise ValueError("capacity, min_piece and pool_sequences must be positive")
     definition = read_definition(tokenizer_file)
-    pack_pool = partial(_pack_pool, capacity=capacity, min_piece=min_piece, pad_id=pad_id)
+    per_batch = 1 + BLOCK_SIZE // (capacity * ID_BYTES)
 
     def pack(batches: Batches) -> Batches:
         next_id = TaskContext.get().partitionId() << 32
         for pool in token_pools(batches, definition, end_id, pool_sequences * capacity):
-            sequences = pack_pool(pool, next_id)
-            next_id += len(sequences)
-            yield sequences
+            planned = _plan_sequences(pool.tokens.lengths.tolist(), capacity, min_piece)
+            for first in range(0, len(planned), per_batch):
+                yield _fill_sequences(pool, planned[first : first + per_batch], next_id + first, capacity, pad_id)
+            next_id += len(planned)
+            del pool
+            release_memory()
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     # In a fixed order, a task that is run again after a loss makes the same sequences with the same ids.

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,10 +16,18 @@ from ordermill.shipping import ship_package
 # A block holds about this many bytes or list items. A longer value is never cut; it makes its block larger.
 BLOCK_SIZE = 2 << 20
 _ROW_OVERHEAD = 128
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the code and, unless the session sets a limit of its own, keep the batches sent to Python small."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "7m")
+
+
 def block_slices(values: pa.Array, block_size: int = BLOCK_SIZE) -> list[slice]:
     """Cut an array of texts or lists into one or more runs of about `block_size`."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -28,6 +36,16 @@ def block_slices(values: pa.Array, block_size: int = BLOCK_SIZE) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)])]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and numpy allocate apart and each keeps what it once needed, so a worker that Spark reuses for different
+    operators would otherwise grow to the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_computed(
     rows: DataFrame,
     name: str,
@@ -37,18 +55,26 @@ def with_computed(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Add or replace the column `name`, which `kernel` computes from blocks of the column `source`."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
 
     def compute(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(values[block]) for block in block_slices(values, block_size)])
+        computed = pa.concat_arrays([kernel(values[block]) for block in block_slices(values, block_size)])
+        release_memory()
+        return computed
 
     return rows.withColumn(name, F.arrow_udf(compute, data_type)(source))
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn the Arrow batches of each partition into other batches."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    _prepare_workers(rows.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        release_memory()
+        yield from step(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_records(rows: DataFrame, step: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
