@@ -22,16 +22,11 @@ from tokenizers import Tokenizer
 
 from ordermill.llm.ragged import Ragged
 from ordermill.llm.tasks import with_computed
-from ordermill.llm.tokenizing import (
-    TEXT_BLOCK,
-    WordEncoder,
-    byte_alphabet,
-    is_word_by_word,
-    plain_speller,
-    read_definition,
-)
+from ordermill.llm.tokenizing import WordEncoder, byte_alphabet, is_word_by_word, plain_speller, read_definition
 
 _NONE = -1
+# Every block pays once for each active rank, so blocks are larger than usual.
+_TEXT_BLOCK = 4 << 20
 # Settings of a BPE model that change its ids and are not implemented here.
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
 
@@ -188,7 +183,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col
     """
     definition = read_definition(tokenizer_file)
     _parse(definition)
-    return with_computed(docs, ids_col, "array<int>", partial(_encode_block, definition), text_col, TEXT_BLOCK)
+    return with_computed(docs, ids_col, "array<int>", partial(_encode_block, definition), text_col, _TEXT_BLOCK)
 
 
 def decode(rows: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:

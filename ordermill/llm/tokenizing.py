@@ -19,10 +19,7 @@ from tokenizers import Tokenizer
 from ordermill.llm.ragged import Ragged
 from ordermill.llm.tasks import block_slices
 
-# Texts are tokenized in blocks of about this many bytes.
-TEXT_BLOCK = 4 << 20
-
-_MEMO_BYTES = 40 << 20
+_MEMO_BYTES = 16 << 20
 _WORDS_PER_CALL = 2000
 # The pattern of the CLIP family of tokenizers, which drops white space and keeps letters, digits and signs apart.
 _SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -183,13 +180,13 @@ def token_pools(batches: Iterable[pa.RecordBatch], definition: str, end_id: int,
     doc_ids, tokens, room = [], [], pool_tokens
     for batch in batches:
         ids, texts = batch.columns
-        for block in block_slices(texts, TEXT_BLOCK):
+        for block in block_slices(texts):
             waiting_ids, waiting = ids[block], library_encoder(definition).encode(texts[block]).ending_with(end_id)
             while len(waiting):
                 count = min(int(np.searchsorted(waiting.offsets, room)), len(waiting))
                 taken, waiting = waiting.split_at(count)
                 doc_ids.append(waiting_ids[:count])
-                tokens.append(taken)
+                tokens.append(Ragged(taken.values.astype(np.min_scalar_type(taken.values.max())), taken.offsets))
                 waiting_ids, room = waiting_ids[count:], room - len(taken.values)
                 if room <= 0:
                     pool = Pool(pa.concat_arrays(doc_ids), Ragged.stack(tokens))
