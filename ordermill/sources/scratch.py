@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -39,13 +39,22 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, scoped: bool = True) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there.
 
     Use it for a result that several steps read, or to cut the lineage of a loop. Readers still prune columns,
     the planner learns the real size, and losing an executor loses nothing.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, scoped)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_reread(rows, scratch_folder(rows.sparkSession, scoped))
+
+
+def materialize_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the rows that `work` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _write_and_reread(work(), folder)

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from ordermill.sources import files
-from ordermill.sources.scratch import materialize, scratch_scope
+from ordermill.sources.scratch import materialize, materialize_outcome, scratch_scope
 from ordermill.sources.store import Table, TableStore
 from ordermill.sources.tables import literal_frame
 from tests.comparison import assert_same_rows
@@ -24,6 +24,15 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_folders_are_removed(
     assert [path.name for path in tmp_path.iterdir()] == ["not ours"]
 
 
+def test_an_outcome_outlives_its_working_tables_and_ends_with_the_scope_around_it(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    with scratch_scope():
+        outcome = materialize_outcome(spark, lambda: materialize(materialize(spark.range(3))).where("id > 0"))
+        assert len(list(tmp_path.iterdir())) == 1
+        assert_same_rows(outcome, [(1,), (2,)])
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     tables = TableStore(spark, tmp_path, TABLES)
