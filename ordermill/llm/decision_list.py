@@ -6,13 +6,16 @@ in Cohen, "Fast Effective Rule Induction" (1995). The outcome is one CASE expres
 
 import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
+from typing import Self
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.model_files import read_model, write_model
+
 _COMPARISONS = {"<=": operator.le, ">": operator.gt}
 
 Statistics = Mapping[str, np.ndarray]
@@ -50,6 +53,16 @@ class DecisionList:
             verdict = verdict.when(is_met, " and ".join(map(str, rule)))
         return verdict
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules to a new JSON file, which a person can review and edit."""
+        write_model(spark, path, "decision list", [list(map(asdict, rule)) for rule in self.rules])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The rules that `save` wrote."""
+        stored = read_model(spark, path, "decision list")
+        return cls(tuple(tuple(Condition(**condition) for condition in rule) for rule in stored))
+
 
 def _covered(rule: Sequence[Condition], statistics: Statistics, among: np.ndarray) -> np.ndarray:
     return reduce(operator.and_, (condition.holds(statistics[condition.statistic]) for condition in rule), among)

@@ -15,9 +15,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.model_files import read_model, write_model
 from ordermill.llm.ragged import Ragged
 from ordermill.llm.tasks import with_computed
 from ordermill.llm.training import MAX_TRAINING_ROWS, fit_logistic, labelled_sample
@@ -173,3 +174,14 @@ def classify(ranked: DataFrame, threshold: float, pass_score: float = 0.5) -> Da
     lead = F.asinh(F.col("strength") - threshold)
     score = F.when(lead == 0, pass_score).otherwise(1 / (1 + F.exp(math.log(1 / pass_score - 1) - lead)))
     return ranked.withColumn("score", score).withColumn("predicted", (F.col("score") >= pass_score).cast("int"))
+
+
+def save_ranker(spark: SparkSession, path: str, weights: dict[str, float], threshold: float) -> None:
+    """Write the weights and the threshold to a new JSON file, so that later corpora are held to the same standard."""
+    write_model(spark, path, "quality ranker", {"weights": weights, "threshold": threshold})
+
+
+def load_ranker(spark: SparkSession, path: str) -> tuple[dict[str, float], float]:
+    """The weights and the threshold that `save_ranker` wrote."""
+    stored = read_model(spark, path, "quality ranker")
+    return stored["weights"], stored["threshold"]

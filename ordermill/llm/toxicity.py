@@ -12,15 +12,17 @@ two things keep chance out of the difference in length:
 
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.names import unused_name
+from ordermill.llm.model_files import read_model, write_model
 from ordermill.llm.ragged import Ragged, counting_rows
 from ordermill.llm.tasks import with_computed
 from ordermill.llm.training import MAX_TRAINING_ROWS, fit_logistic, labelled_sample, logistic
@@ -97,6 +99,25 @@ class ToxicityModel:
         evidence = _evidence(self.dictionaries.savings(texts), self.window_threshold)
         return pa.array(logistic((evidence * self.weights).sum(axis=1)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file."""
+        content = {
+            "toxic": self.dictionaries.toxic.hex(),
+            "ordinary": self.dictionaries.ordinary.hex(),
+            "window_words": self.dictionaries.window_words,
+            "window_threshold": self.window_threshold,
+            "weights": self.weights,
+        }
+        write_model(spark, path, "toxicity model", content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` wrote."""
+        stored = read_model(spark, path, "toxicity model")
+        toxic, ordinary = bytes.fromhex(stored["toxic"]), bytes.fromhex(stored["ordinary"])
+        dictionaries = Dictionaries(toxic, ordinary, stored["window_words"])
+        return cls(dictionaries, stored["window_threshold"], tuple(stored["weights"]))
+
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
     words = _word_codes(texts).distinct()

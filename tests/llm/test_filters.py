@@ -13,7 +13,7 @@ from ordermill.llm import quality_ranker, queries
 from ordermill.llm.decision_list import Condition, DecisionList, learn_decision_list
 from ordermill.llm.quality_rules import apply_quality_rules, drop_low_quality
 from ordermill.llm.queries import corpus_table, training_labels
-from ordermill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from ordermill.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from ordermill.llm.training import fit_logistic, is_held_out, labelled_sample, logistic
 from ordermill.sources.tables import literal_frame
 from tests.comparison import assert_same_rows
@@ -141,3 +141,26 @@ def test_rules_apply_in_order_in_one_scan_without_python(spark, corpus_dir, caps
     drop_low_quality(corpus_table(spark, corpus_dir, "documents"), rules).explain()
     plan = capsys.readouterr().out
     assert plan.count("sort_array") == 1 and not re.search("Python|Arrow|Pandas|Exchange", plan)
+
+
+def test_saved_filters_load_back_exactly(spark, tmp_path, toxicity_model):
+    rules = DecisionList(((Condition("a", ">", 0.1), Condition("b", "<=", 1 / 3)), (Condition("c", ">", 1e-9),)))
+    for number, model in enumerate([toxicity_model, rules, DecisionList()]):
+        model.save(spark, f"{tmp_path}/{number}.json")
+        assert type(model).load(spark, f"{tmp_path}/{number}.json") == model
+    ranker = {name: 1 / (place - 2.5) for place, name in enumerate(quality_ranker.FEATURES)}, -0.1
+    quality_ranker.save_ranker(spark, f"{tmp_path}/ranker.json", *ranker)
+    assert quality_ranker.load_ranker(spark, f"{tmp_path}/ranker.json") == ranker
+
+
+def test_a_model_file_is_never_replaced_and_a_wrong_one_never_passes_for_an_empty_model(spark, tmp_path):
+    quality_ranker.save_ranker(spark, f"{tmp_path}/ranker.json", {}, 0.0)
+    with pytest.raises(FileExistsError):
+        DecisionList().save(spark, f"{tmp_path}/ranker.json")
+    with pytest.raises(FileNotFoundError):
+        DecisionList.load(spark, f"{tmp_path}/missing.json")
+    # Made up for the test: a file whose writer was cut off.
+    (tmp_path / "cut.json").write_text('{"decision list": [[{"stat')
+    for name in ("ranker", "cut"):
+        with pytest.raises(ValueError, match="no whole decision list"):
+            DecisionList.load(spark, f"{tmp_path}/{name}.json")
