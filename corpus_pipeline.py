@@ -5,6 +5,9 @@ but the last return the columns that they were given, whatever those are named.
 length whole, treats repeated rows alike, passes nulls in other columns through, and turns no rows into no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,11 @@ from ordermill.llm.boilerplate import drop_boilerplate
 from ordermill.llm.jaccard_join import drop_near_duplicates
 from ordermill.llm.packing import pack_documents, sequence_pieces
 from ordermill.llm.quality_rules import drop_low_quality, learn_quality_rules
-from ordermill.llm.queries import BYTE_TOKENIZER, corpus_table, training_labels
+from ordermill.llm.queries import BYTE_TOKENIZER, training_labels
+from ordermill.llm.stages import store_stages
 from ordermill.llm.tokenizing import tokenizer_path
 from ordermill.llm.toxicity import drop_toxic, train_toxicity_model
-from ordermill.sources.scratch import materialize
+from ordermill.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +59,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the table `documents`. Each result is stored as Parquet and read by the next stage."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the `STAGES` to the table `documents`. Each result is stored as Parquet and read by the next stage.
+
+    With an `output_dir`, all results are kept there and a run that stopped can be resumed; see `store_stages`.
+    """
+    *_, last = store_stages(spark, STAGES, sf_dir, output_dir).values()
+    return spark.read.parquet(last)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the rows and the folder of each stage's result."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus. Run it again to resume.")
+    parser.add_argument("source", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    for name, folder in store_stages(spark, STAGES, arguments.source, arguments.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
