@@ -47,3 +47,15 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path, corpus_dir):
     data_dir = write_corpus(tmp_path, documents=documents(spark, []), labels=corpus_table(spark, corpus_dir, "labels"))
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+
+
+def test_the_command_reports_each_stage_and_a_later_run_finds_its_result(
+    spark, tmp_path, corpus_dir, monkeypatch, capsys
+):
+    stages = [("halve", lambda spark, docs, _: docs.where("doc_id < 200")), ("tag", lambda spark, docs, _: docs)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus_pipeline.main([corpus_dir, str(tmp_path)])
+    reported = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [row[:2] for row in reported] == [["halve", "200"], ["tag", "200"]]
+    result_files = corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).inputFiles()
+    assert result_files and all(reported[-1][2] in file for file in result_files)
