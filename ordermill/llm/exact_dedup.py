@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.names import unused_name
 from ordermill.operators.joins import lookup
 from ordermill.operators.sieves import sieve, without
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialize_outcome
 
 _KEEPERS = {"smallest": F.min, "largest": F.max}
 
@@ -80,6 +80,9 @@ def drop_copies(docs: DataFrame, keep: str = "smallest", id_col: str = "doc_id",
 
     Rows go by id, so rows without an id stay, as do all rows that share a kept id.
     """
-    marked = mark_copies(docs.select(id_col, text_col), keep, id_col, text_col)
-    surplus = marked.groupBy(id_col).agg(F.bool_or("kept").alias("kept")).where("not kept")
-    return without(docs, materialize(surplus), id_col)
+
+    def surplus_ids() -> DataFrame:
+        marked = mark_copies(docs.select(id_col, text_col), keep, id_col, text_col)
+        return marked.groupBy(id_col).agg(F.bool_or("kept").alias("kept")).where("not kept")
+
+    return without(docs, materialize_outcome(docs.sparkSession, surplus_ids), id_col)

@@ -26,7 +26,7 @@ from ordermill.llm.signature_tree import similar_pairs
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup
 from ordermill.operators.sieves import sieve, without
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialize_outcome
 
 SLAB_SETS = 1024
 
@@ -198,8 +198,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of `link_near_duplicates`, the rows with its lowest id, with their columns unchanged.
 
-    Rows without an id or without words stay.
+    Rows without an id or without words stay. Only the list of dropped ids remains in scratch space.
     """
-    linked = link_near_duplicates(docs, n, threshold, count_links=False, id_col=id_col, text_col=text_col)
-    surplus_id = F.col("doc_id").cast(docs.schema[id_col].dataType).alias(id_col)
-    return without(docs, materialize(linked.where("component_id != doc_id").select(surplus_id)), id_col)
+
+    def surplus_ids() -> DataFrame:
+        linked = link_near_duplicates(docs, n, threshold, count_links=False, id_col=id_col, text_col=text_col)
+        own_id = F.col("doc_id").cast(docs.schema[id_col].dataType).alias(id_col)
+        return linked.where("component_id != doc_id").select(own_id)
+
+    return without(docs, materialize_outcome(docs.sparkSession, surplus_ids), id_col)
