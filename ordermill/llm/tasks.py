@@ -1,6 +1,7 @@
 """Running numpy code inside Spark tasks, on blocks small enough to keep a Python worker's memory flat."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -14,18 +15,36 @@ from pyspark.sql.types import StructType
 from ordermill.shipping import ship_package
 
 # A block holds about this many bytes or list items. A longer value is never cut; it makes its block larger.
-BLOCK_SIZE = 2 << 20
+BLOCK_SIZE = 1 << 20
 _ROW_OVERHEAD = 128
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
+_partition_caches = []
 
-def _prepare_workers(spark: SparkSession) -> None:
+
+def cached_between_partitions(make: Callable) -> Callable:
+    """Keep what a `map_batches` step needs for the worker's next partition, until the worker computes a column."""
+    _partition_caches.append(cached := lru_cache(maxsize=1)(make))
+    return cached
+
+
+def _clear_partition_caches() -> None:
+    for cached in _partition_caches:
+        cached.cache_clear()
+
+
+def _share_allocator() -> None:
+    """Let Arrow allocate where numpy does, so that each reuses what the other has freed."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def _prepare_workers(spark: SparkSession, block_size: int = BLOCK_SIZE) -> None:
     """Ship the code and, unless the session sets a limit of its own, keep the batches sent to Python small."""
     ship_package(spark)
     if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "7m")
+        spark.conf.set(_BATCH_LIMIT, block_size * 7 // 4)
 
 
 def block_slices(values: pa.Array, block_size: int = BLOCK_SIZE) -> list[slice]:
@@ -39,8 +58,7 @@ def block_slices(values: pa.Array, block_size: int = BLOCK_SIZE) -> list[slice]:
 def release_memory() -> None:
     """Hand freed memory back to the system.
 
-    Arrow and numpy allocate apart and each keeps what it once needed, so a worker that Spark reuses for different
-    operators would otherwise grow to the sum of their peaks.
+    An allocator keeps what it once needed, so a worker that Spark reuses would otherwise stay at its highest peak.
     """
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
@@ -55,9 +73,11 @@ def with_computed(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Add or replace the column `name`, which `kernel` computes from blocks of the column `source`."""
-    _prepare_workers(rows.sparkSession)
+    _prepare_workers(rows.sparkSession, block_size)
 
     def compute(values: pa.Array) -> pa.Array:
+        _share_allocator()
+        _clear_partition_caches()
         computed = pa.concat_arrays([kernel(values[block]) for block in block_slices(values, block_size)])
         release_memory()
         return computed
@@ -70,6 +90,7 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str
     _prepare_workers(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
+        _share_allocator()
         release_memory()
         yield from step(batches)
         release_memory()

@@ -8,7 +8,6 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ordermill.llm.ragged import Ragged
-from ordermill.llm.tasks import block_slices
+from ordermill.llm.tasks import block_slices, cached_between_partitions, release_memory
 
 _MEMO_BYTES = 16 << 20
 _WORDS_PER_CALL = 2000
@@ -141,14 +140,16 @@ class WordEncoder:
         return ids
 
 
-@lru_cache(maxsize=1)
+@cached_between_partitions
 def library_encoder(definition: str) -> WordEncoder:
     """The worker's encoder that gets its ids from the tokenizers library, without special ids or truncation."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    settings = json.loads(definition)
+    del settings["model"]
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    settings = json.loads(definition)
+    release_memory()
     spell, merge = plain_speller(settings), tokenizer.model.tokenize
 
     def encode_some(words: list[str]) -> Ragged:
