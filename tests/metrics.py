@@ -1,4 +1,4 @@
-"""What Spark really read, according to an event log that is kept for the length of a block."""
+"""What Spark really read and shuffled, according to an event log that is kept for the length of a block."""
 
 import json
 import tempfile
@@ -46,3 +46,13 @@ def scans_of(spark, marker):
     for update in (update for task in tasks for update in task["Accumulables"] if update["ID"] in counters):
         rows[update["ID"]] += int(update["Update"])
     scans.extend(rows.values())
+
+
+@contextmanager
+def shuffles_of(spark):
+    """After the block, the `rows` and `bytes` that were shuffled in it."""
+    shuffled = Counter()
+    with _logged_events(spark) as events:
+        yield shuffled
+    for written in (event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event):
+        shuffled.update(rows=written["Shuffle Records Written"], bytes=written["Shuffle Bytes Written"])
