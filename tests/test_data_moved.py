@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analyses.tie_out import member_tie_out
 from ordermill.functions.keys import packed
-from ordermill.plans.warehouse import Warehouse, store_gold, store_silver
+from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs
 from ordermill.sources.schemas import KEPT_LINES
 from ordermill.sources.tables import literal_frame
@@ -50,3 +50,9 @@ def test_packing_halves_keys_and_keeps_different_texts_apart(spark):
     rows = literal_frame(spark, [(text,) for text in texts], "text string").select(F.hex(packed(F.col("text"))))
     values = [value for (value,) in rows.collect()]
     assert len(set(values)) == len(texts) and values[0] == "6A" * 16 and values[-1] is None
+
+
+def test_line_keys_are_checked_without_shuffling_them(spark, orders_dir, built):
+    with shuffles_of(spark) as shuffled:
+        assert not check_silver(built, inputs.bronze(spark, orders_dir)).failed
+    assert shuffled["bytes"] < 16 * LINES
