@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.analyses.tie_out import member_tie_out
 from ordermill.functions.keys import packed
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
-from ordermill.queries import inputs
+from ordermill.queries import inputs, updates
 from ordermill.sources.schemas import KEPT_LINES
 from ordermill.sources.tables import literal_frame
 from tests.metrics import shuffles_of
@@ -56,3 +56,10 @@ def test_line_keys_are_checked_without_shuffling_them(spark, orders_dir, built):
     with shuffles_of(spark) as shuffled:
         assert not check_silver(built, inputs.bronze(spark, orders_dir)).failed
     assert shuffled["bytes"] < 16 * LINES
+
+
+def test_a_rollback_compares_only_the_invoices_of_its_load(spark, orders_dir, as_if_large):
+    changes = updates.load_rollback(spark, orders_dir)
+    with shuffles_of(spark) as shuffled:
+        assert [row.change_type for row in changes.collect()] == ["removed"]
+    assert shuffled["rows"] < LINES / 10
