@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.analyses.tie_out import member_tie_out
 from ordermill.functions.keys import packed
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
-from ordermill.queries import inputs, updates
+from ordermill.queries import inputs, layers, updates
 from ordermill.sources.schemas import KEPT_LINES
 from ordermill.sources.tables import literal_frame
 from tests.metrics import shuffles_of
@@ -63,3 +63,9 @@ def test_a_rollback_compares_only_the_invoices_of_its_load(spark, orders_dir, as
     with shuffles_of(spark) as shuffled:
         assert [row.change_type for row in changes.collect()] == ["removed"]
     assert shuffled["rows"] < LINES / 10
+
+
+def test_the_fact_is_built_from_bronze_in_one_shuffle(spark, orders_dir):
+    with shuffles_of(spark) as shuffled:
+        assert layers.gold_fct_sales(spark, orders_dir).count() == LINES
+    assert shuffled["rows"] < 1.1 * LINES
