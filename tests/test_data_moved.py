@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analyses.tie_out import member_tie_out
 from ordermill.functions.keys import packed
+from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs, layers, updates
 from ordermill.sources.schemas import KEPT_LINES
@@ -69,3 +70,10 @@ def test_the_fact_is_built_from_bronze_in_one_shuffle(spark, orders_dir):
     with shuffles_of(spark) as shuffled:
         assert layers.gold_fct_sales(spark, orders_dir).count() == LINES
     assert shuffled["rows"] < 1.1 * LINES
+
+
+def test_the_invoices_of_products_are_listed_without_a_shuffle(spark, built):
+    with shuffles_of(spark) as shuffled:
+        listed = list_product_invoices(built.read(KEPT_LINES)).collect()
+    assert {(row.invoice_no, row.stock_code) for row in listed} == {order[:2] for order in ORDERS}
+    assert shuffled["rows"] == 0
