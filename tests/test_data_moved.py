@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analyses.tie_out import member_tie_out
 from ordermill.functions.keys import packed
+from ordermill.operators.cleaning import Layout, plan_layout, rank_duplicates, take_census
 from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs, layers, updates
@@ -77,3 +78,16 @@ def test_the_invoices_of_products_are_listed_without_a_shuffle(spark, built):
         listed = list_product_invoices(built.read(KEPT_LINES)).collect()
     assert {(row.invoice_no, row.stock_code) for row in listed} == {order[:2] for order in ORDERS}
     assert shuffled["rows"] == 0
+
+
+def test_bookings_stay_together_in_tasks_of_bounded_size(spark, orders_dir):
+    dealt = Layout({202001: 10_000_000}, []).deal(inputs.staged(spark, orders_dir))
+    assert dealt.select("invoice_no", "slot").distinct().count() == len({order[0] for order in ORDERS})
+    assert dealt.rdd.getNumPartitions() == 20
+
+
+def test_one_huge_booking_is_spread_over_the_tasks(spark, orders_dir, as_if_large):
+    staged = inputs.staged(spark, orders_dir).withColumn("invoice_no", F.substring("invoice_no", 1, 1))
+    ranked = rank_duplicates(staged, layout=plan_layout(take_census(staged))).where("is_survivor")
+    sizes = [size for _, size in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == LINES and max(sizes) < LINES / 2
