@@ -59,15 +59,15 @@ class Recommender(NamedTuple):
 
     def recommend(self, owned: DataFrame, k: int = 10) -> DataFrame:
         """The `k` best products that each customer lacks, given stored, distinct `customer_id` and `stock_code`."""
-        by_rule = lookup(owned.withColumnRenamed("stock_code", "bought"), self.rules, ["bought"]).drop("bought")
-        candidates = materialize(
+        rules = materialize(lookup(self.rules, self.popularity.select("stock_code", "buyers"), ["stock_code"]))
+        by_rule = lookup(owned.withColumnRenamed("stock_code", "bought"), rules, ["bought"]).drop("bought")
+        candidates = (
             stack([by_rule, self._most_popular(owned, k), owned.withColumn("is_owned", F.lit(True))])
             .groupBy("customer_id", "stock_code")
-            .agg(F.max("confidence").alias("confidence"), F.count("is_owned").alias("owned"))
-            .where(F.col("owned") == 0)
+            .agg(*(F.max(name).alias(name) for name in ("confidence", "buyers", "is_owned")))
+            .where(F.isnull("is_owned"))
         )
-        score = F.col("buyers") * (1 + or_zero("confidence"))
-        scored = lookup(candidates, self.popularity, ["stock_code"]).withColumn("score", score)
+        scored = candidates.withColumn("score", F.col("buyers") * (1 + or_zero("confidence")))
         best = top_k(scored, [F.desc("score"), "stock_code"], k, within=["customer_id"])
         return best.select("customer_id", "place", "stock_code", "score")
 
@@ -82,7 +82,7 @@ class Recommender(NamedTuple):
             .repartition("customer_id", "first_rank")
             .select("customer_id", F.explode(ranks).alias("rank"))
         )
-        return lookup(wanted, self.popularity, ["rank"]).select("customer_id", "stock_code")
+        return lookup(wanted, self.popularity, ["rank"]).select("customer_id", "stock_code", "buyers")
 
 
 def product_recommendations(kept: DataFrame, folder: str, k: int = 10, test_days: int = 90) -> DataFrame:

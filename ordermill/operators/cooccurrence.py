@@ -1,7 +1,7 @@
 """Exact counts of the items that share baskets, without shuffling a row for each pair in a basket.
 
-An item gets one stripe per basket: an array of the basket's later items. Stripes are brought together by item
-and counted inside the task, which returns only the partners that can still reach the threshold.
+An item gets one stripe per basket: the basket's later items, as four-byte numbers. Stripes are brought together by
+item and counted inside the task, which returns only the partners that can still reach the threshold.
 
 A huge basket would make stripes quadratic in its size. But a pair needs `min_baskets` baskets, so each item can
 leave out its `min_baskets - 1` largest and still meet all of its frequent partners in the others. The baskets
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import or_zero
 from ordermill.operators.joins import lookup, prepare_lookup
-from ordermill.operators.ranking import top_k
+from ordermill.operators.ranking import running_totals, top_k
 from ordermill.sources.scratch import materialize
 
 _PAIR = ["item", "partner"]
@@ -46,9 +46,20 @@ def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, stri
         stripe_length: A basket with more items counts as large. It affects speed only, never the result.
     """
     large = _large_baskets(contents, stripe_length)
-    postings = lookup(contents, items, ["item"])
+    ranked = running_totals(items, ["item"], {"number": F.lit(1)})
+    numbered = materialize(ranked.withColumn("number", F.col("number").cast("int")))
+    postings = lookup(contents, numbered, ["item"])
+
+    def named(counts: DataFrame) -> DataFrame:
+        pairs = stored = materialize(counts.withColumnsRenamed({side: f"{side}_number" for side in _PAIR}))
+        for side in _PAIR:
+            names = numbered.select("number", "item").toDF(f"{side}_number", side)
+            pairs = pairs.transform(prepare_lookup(names, [f"{side}_number"], stored))
+        return pairs.select(*_PAIR, "baskets")
+
     if large.isEmpty():
-        return _count_stripes(_whole_stripes(postings), min_baskets).where(F.col("baskets") >= min_baskets)
+        counts = _count_stripes(_whole_stripes(postings), min_baskets)
+        return named(counts.where(F.col("baskets") >= min_baskets))
 
     in_large = materialize(lookup(postings, large, ["basket"]))
     largest_first = [F.desc("size"), "basket"]
@@ -56,7 +67,7 @@ def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, stri
     stripes = _whole_stripes(lookup(postings, large, ["basket"], "anti")).unionByName(
         _split_stripes(in_large, in_large.join(left_out, ["item", "basket"], "anti"), stripe_length)
     )
-    candidates = materialize(_count_stripes(stripes, min_baskets))
+    candidates = materialize(named(_count_stripes(stripes, min_baskets)))
     also_shared = (
         lookup(candidates.select(*_PAIR), left_out, ["item"])
         .join(in_large.select(F.col("item").alias("partner"), "basket"), ["partner", "basket"], "semi")
@@ -72,10 +83,10 @@ def frequent_pairs(contents: DataFrame, items: DataFrame, min_baskets: int, stri
 
 def _whole_stripes(postings: DataFrame) -> DataFrame:
     """One stripe per item of each basket that is not large."""
-    in_order = F.sort_array(F.collect_list(F.struct("item", "item_baskets")))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "item_baskets")))
     baskets = postings.groupBy("basket").agg(in_order.alias("all"))
-    return baskets.select(F.col("all.item").alias("items"), F.posexplode("all").alias("position", "own")).select(
-        "own.item",
+    return baskets.select(F.col("all.number").alias("items"), F.posexplode("all").alias("position", "own")).select(
+        F.col("own.number").alias("item"),
         "own.item_baskets",
         F.lit(True).alias("is_whole"),
         F.slice("items", F.col("position") + 2, F.size("items")).alias("partners"),
@@ -87,15 +98,15 @@ def _split_stripes(in_large: DataFrame, owners: DataFrame, stripe_length: int) -
     pieces = F.ceil(F.col("size") / stripe_length)
     piece_items = materialize(
         in_large.groupBy("basket", F.pmod(F.xxhash64("item"), pieces).alias("piece")).agg(
-            F.collect_list("item").alias("items")
+            F.collect_list("number").alias("items")
         )
     )
     wanted = materialize(owners.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))))
     return lookup(wanted, piece_items, ["basket", "piece"]).select(
-        "item",
+        F.col("number").alias("item"),
         "item_baskets",
         F.lit(False).alias("is_whole"),
-        F.filter("items", lambda partner: partner > F.col("item")).alias("partners"),
+        F.filter("items", lambda partner: partner > F.col("number")).alias("partners"),
     )
 
 
@@ -126,7 +137,7 @@ def _count_stripes(stripes: DataFrame, min_baskets: int) -> DataFrame:
 
     salt = F.spark_partition_id() % F.ceil(F.col("item_baskets") / _STRIPES_PER_SALT)
     together = stripes.withColumn("salt", salt).repartition("item", "salt").drop("salt").sortWithinPartitions("item")
-    counted = together.mapInArrow(count_batches, "item string, partner string, baskets bigint")
+    counted = together.mapInArrow(count_batches, "item int, partner int, baskets bigint")
     return counted.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 

@@ -120,4 +120,5 @@ def market_sales_forecast(
 
 def product_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ten new products for each customer, beside whether they bought them in the last 90 days of trade."""
-    return recommendations.product_recommendations(inputs.kept(spark, data_dir), inputs.folder(spark, output_dir))
+    kept = inputs.kept(spark, data_dir, by_invoice=True)
+    return recommendations.product_recommendations(kept, inputs.folder(spark, output_dir))

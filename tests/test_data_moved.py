@@ -7,15 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.analyses.tie_out import member_tie_out
-from ordermill.functions.keys import packed
-from ordermill.operators.cleaning import Layout, plan_layout, rank_duplicates, take_census
+from ordermill.functions.keys import packed, surrogate_key
+from ordermill.operators.cleaning import Layout, kept_lines, plan_layout, rank_duplicates, take_census
+from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
 from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs, layers, updates
 from ordermill.sources.schemas import KEPT_LINES
+from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import literal_frame
+from tests.comparison import assert_same_rows
 from tests.metrics import shuffles_of
-from tests.samples import line, write_tables
+from tests.samples import bronze, line, write_tables
 
 LINES = 12_000
 ORDERS = [line(f"7{n // 200:05}", f"2000{n % 4}", quantity=n + 1, customer=100 + n // 4000) for n in range(LINES)]
@@ -91,3 +94,21 @@ def test_one_huge_booking_is_spread_over_the_tasks(spark, orders_dir, as_if_larg
     ranked = rank_duplicates(staged, layout=plan_layout(take_census(staged))).where("is_survivor")
     sizes = [size for _, size in ranked.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == LINES and max(sizes) < LINES / 2
+
+
+def test_collapsing_by_invoice_gives_the_same_lines_and_spreads_only_a_huge_invoice(spark, as_if_large):
+    huge = [line(None, quantity=n % 3000, sheet=f"p{n // 3000}") for n in range(6000)]
+    landed = bronze(spark, ORDERS + ORDERS[:50] + huge)
+    together = kept_lines(landed, by_invoice=True)
+    assert_same_rows(together, kept_lines(landed))
+    tasks = together.select("invoice_no", F.spark_partition_id()).distinct().groupBy("invoice_no").count()
+    assert [invoice for invoice, count in tasks.collect() if count > 1] == [None]
+
+
+def test_pair_counting_does_not_shuffle_the_text_of_each_partner(spark):
+    baskets, size = 100, 100
+    product = spark.range(baskets * size).selectExpr(f"id div {size} as basket", "pmod(xxhash64(id), 1000) as product")
+    contents = materialize(product.select("basket", surrogate_key("product").alias("item")).distinct())
+    with shuffles_of(spark) as shuffled:
+        assert frequent_pairs(contents, frequent_items(contents, 7), 7).collect()
+    assert shuffled["bytes"] < 100 * baskets * size
