@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analyses.tie_out import member_tie_out
 from ordermill.functions.keys import packed, surrogate_key
+from ordermill.operators.checks import ForeignKey, run_checks
 from ordermill.operators.cleaning import Layout, kept_lines, plan_layout, rank_duplicates, take_census
 from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
 from ordermill.operators.summaries import list_product_invoices
@@ -112,3 +113,11 @@ def test_pair_counting_does_not_shuffle_the_text_of_each_partner(spark):
     with shuffles_of(spark) as shuffled:
         assert frequent_pairs(contents, frequent_items(contents, 7), 7).collect()
     assert shuffled["bytes"] < 100 * baskets * size
+
+
+def test_foreign_keys_are_shuffled_in_less_space_than_their_text(spark):
+    keys = spark.range(LINES).select(surrogate_key("id").alias("key"))
+    tables = {"fact": keys, "parent": spark.range(5).select(surrogate_key("id").alias("key"))}
+    with shuffles_of(spark) as shuffled:
+        assert run_checks([ForeignKey("fact", "key", "parent")], tables).first().failures == LINES - 5
+    assert shuffled["bytes"] < 32 * LINES
