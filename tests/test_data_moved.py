@@ -14,7 +14,7 @@ from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
 from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs, layers, updates
-from ordermill.sources.schemas import KEPT_LINES
+from ordermill.sources.schemas import FACT, KEPT_LINES
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import literal_frame
 from tests.comparison import assert_same_rows
@@ -121,3 +121,8 @@ def test_foreign_keys_are_shuffled_in_less_space_than_their_text(spark):
     with shuffles_of(spark) as shuffled:
         assert run_checks([ForeignKey("fact", "key", "parent")], tables).first().failures == LINES - 5
     assert shuffled["bytes"] < 32 * LINES
+
+
+def test_a_star_from_bronze_keeps_each_invoice_in_one_file(spark, orders_dir, as_if_large):
+    fact = inputs.model(spark, orders_dir).table(FACT)
+    assert fact.select("invoice_no", F.input_file_name()).distinct().count() == len({order[0] for order in ORDERS})
