@@ -11,6 +11,7 @@ from ordermill.functions.keys import packed, surrogate_key
 from ordermill.operators.checks import ForeignKey, run_checks
 from ordermill.operators.cleaning import Layout, kept_lines, plan_layout, rank_duplicates, take_census
 from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
+from ordermill.operators.star import product_activity
 from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs, layers, updates
@@ -126,3 +127,13 @@ def test_foreign_keys_are_shuffled_in_less_space_than_their_text(spark):
 def test_a_star_from_bronze_keeps_each_invoice_in_one_file(spark, orders_dir, as_if_large):
     fact = inputs.model(spark, orders_dir).table(FACT)
     assert fact.select("invoice_no", F.input_file_name()).distinct().count() == len({order[0] for order in ORDERS})
+
+
+def test_product_totals_add_little_to_the_shuffle_that_counts_invoices(spark):
+    orders = [line(f"7{n:05}", quantity=n * n % 997, price=n * n % 9973 / 100) for n in range(LINES)]
+    kept = materialize(kept_lines(bronze(spark, orders)))
+    with shuffles_of(spark) as invoices_alone:
+        kept.groupBy("stock_code").agg(F.count_distinct("invoice_no")).collect()
+    with shuffles_of(spark) as shuffled:
+        assert [product.invoice_count for product in product_activity(kept).collect()] == [LINES]
+    assert shuffled["bytes"] < 1.1 * invoices_alone["bytes"]
