@@ -13,6 +13,7 @@ from ordermill.operators.cleaning import Layout, kept_lines, plan_layout, rank_d
 from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
 from ordermill.operators.star import product_activity
 from ordermill.operators.summaries import list_product_invoices
+from ordermill.plans.incremental import merge_into_silver
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs, layers, updates
 from ordermill.sources.schemas import FACT, KEPT_LINES
@@ -137,3 +138,14 @@ def test_product_totals_add_little_to_the_shuffle_that_counts_invoices(spark):
     with shuffles_of(spark) as shuffled:
         assert [product.invoice_count for product in product_activity(kept).collect()] == [LINES]
     assert shuffled["bytes"] < 1.1 * invoices_alone["bytes"]
+
+
+def test_the_lines_of_many_new_files_are_merged_in_one_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    warehouse = Warehouse(spark, tmp_path)
+    store_silver(warehouse, bronze(spark, ORDERS[:1]))
+    incoming = bronze(spark, [line(f"8{n:05}", sheet=f"p{n // 400}", load=1) for n in range(LINES)])
+    with shuffles_of(spark) as shuffled:
+        merge_into_silver(warehouse, incoming)
+    assert warehouse.read(KEPT_LINES).count() == LINES + 1
+    assert shuffled["rows"] < 1.1 * LINES
