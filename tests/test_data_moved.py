@@ -149,3 +149,10 @@ def test_the_lines_of_many_new_files_are_merged_in_one_shuffle(spark, tmp_path,
         merge_into_silver(warehouse, incoming)
     assert warehouse.read(KEPT_LINES).count() == LINES + 1
     assert shuffled["rows"] < 1.1 * LINES
+
+
+def test_a_merge_compares_only_the_invoices_of_its_loads(spark, orders_dir, as_if_large):
+    changes = updates.silver_incremental_merge(spark, orders_dir)
+    with shuffles_of(spark) as shuffled:
+        assert [row.change_type for row in changes.collect()] == ["inserted"] * 2
+    assert shuffled["rows"] < LINES / 10
