@@ -89,9 +89,12 @@ class Tally:
         """Add up amounts and drop repeated members per key. Do so before rows are copied to several cells."""
         return self.add_up_amounts(keys).map_members(lambda rows: rows.select(*keys, COUNTED_IN, MEMBER).distinct())
 
-    def total(self, keys: Sequence[str], always: Sequence[DataFrame] = ()) -> DataFrame:
-        """A column with the value of each part, for every key that has fact rows or is listed in `always`."""
-        compacted = self.compact(keys)
+    def total(self, keys: Sequence[str], always: Sequence[DataFrame] = (), members_repeat: bool = True) -> DataFrame:
+        """A column with the value of each part, for every key that has fact rows or is listed in `always`.
+
+        Unless `members_repeat` within a key, they are counted without being shuffled.
+        """
+        compacted = self.compact(keys) if members_repeat else self.add_up_amounts(keys)
         totals = [compacted.amounts, *always]
         if self.members is not None:
             names = _of_kind(self.parts, DistinctCount).values()

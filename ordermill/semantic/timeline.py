@@ -122,7 +122,7 @@ class Timeline:
         steps = (
             tally.map(lambda rows: groupings.expand(rows, groups).withColumn("first_day", first_day))
             .map_members(lambda rows: rows.groupBy(*run, COUNTED_IN, MEMBER).agg(F.min("slot").alias("slot")))
-            .total([*run, "slot"])
+            .total([*run, "slot"], members_repeat=False)
         )
         in_order = Window.partitionBy(*run).orderBy("slot")
         running = steps.withColumns(

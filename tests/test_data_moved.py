@@ -16,6 +16,7 @@ from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.incremental import merge_into_silver
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs, layers, updates
+from ordermill.semantic import LiveSalesModel, query_star
 from ordermill.sources.schemas import FACT, KEPT_LINES
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import literal_frame
@@ -156,3 +157,11 @@ def test_a_merge_compares_only_the_invoices_of_its_loads(spark, orders_dir, as_i
     with shuffles_of(spark) as shuffled:
         assert [row.change_type for row in changes.collect()] == ["inserted"] * 2
     assert shuffled["rows"] < LINES / 10
+
+
+def test_a_running_distinct_count_shuffles_its_members_once(spark):
+    model = LiveSalesModel(bronze(spark, [line(f"7{n:05}") for n in range(LINES)])).for_several_queries()
+    with shuffles_of(spark) as shuffled:
+        months = query_star(model, ["orders"], ["dim_date.month_start"], time_calc="qtd").collect()
+    assert [month.orders for month in months if month.orders] == [LINES] * 3
+    assert shuffled["rows"] < 1.5 * LINES
