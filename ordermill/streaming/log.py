@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ordermill.operators.cleaning import by_time_ranges
 from ordermill.sources import files
 from ordermill.sources.store import MONTH, UNDATED, month_partition
-from ordermill.sources.tables import MARK_SUCCESS, literal_frame
+from ordermill.sources.tables import COMPACT, MARK_SUCCESS, literal_frame
 
 _DAY = "invoice_day"
 
@@ -112,6 +112,6 @@ class BatchLog:
             declared = by_time_ranges(declared).withColumns(placed).sortWithinPartitions(MONTH, _DAY)
         if not files.exists(spark, folder):
             self._own_folders[folder] = files.make_new_folder(spark, folder)
-        writer = declared.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
+        writer = declared.write.mode("overwrite").options(partitionOverwriteMode="static", **COMPACT, **MARK_SUCCESS)
         writer.parquet(folder, partitionBy=[MONTH] if self._by_day else None)
         return folder

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import money_total, or_zero
-from ordermill.operators.cleaning import COPY_DETAILS, DUPLICATE_KEY, collapse_duplicates, precedence
+from ordermill.operators.cleaning import COPY_DETAILS, DUPLICATE_KEY, collapse_by_invoice, precedence
 from ordermill.operators.joins import null_safe_join, stack
+from ordermill.operators.sieves import sieve
 from ordermill.operators.staging import interpret_lines, stage_lines
 from ordermill.operators.star import split_by_line_type
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.sources.schemas import KEPT_LINES, partial_schema
+from ordermill.sources.scratch import materialize
 from ordermill.sources.store import Table, TableStore
 from ordermill.streaming.job import StreamJob
 from ordermill.streaming.log import BatchLog, days_in
@@ -47,7 +49,7 @@ class DailyMarketSales(StreamJob):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.recall(_LAST_BATCH, default=-1) >= batch_id:
             return
-        arrived = self._seen.append(collapse_duplicates(batch), batch_id)
+        arrived = self._seen.append(collapse_by_invoice(batch), batch_id)
         earlier = self._seen.read(batch.sparkSession, before=batch_id, days=days_in(arrived))
         days = (
             stack([self.result(), self._postings(arrived, earlier)])
@@ -64,15 +66,13 @@ class DailyMarketSales(StreamJob):
         self.store.remove_own_unused_folders()
 
     def _postings(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        holders = (
-            null_safe_join(earlier, arrived, DUPLICATE_KEY, "semi")
-            .groupBy(*DUPLICATE_KEY)
-            .agg(F.min(precedence()).alias("holder"))
-        )
-        add = F.struct(F.lit(1).cast("bigint").alias("sign"), "country")
-        take_back = F.struct(F.lit(-1).cast("bigint").alias("sign"), "holder.country")
-        moves = F.when(F.isnull("holder"), F.array(add)).when(precedence() < F.col("holder"), F.array(add, take_back))
-        signed = null_safe_join(arrived, holders, DUPLICATE_KEY, "left").select(*DUPLICATE_KEY, F.inline(moves))
+        """Every arrived line is added, and where it meets an earlier copy, the loser of the two is taken back."""
+        rivals = sieve(earlier, arrived, "invoice_no")
+        holders = materialize(rivals.groupBy(*DUPLICATE_KEY).agg(F.min(precedence()).alias("holder")))
+        contests = null_safe_join(sieve(arrived, holders, "invoice_no"), holders, DUPLICATE_KEY)
+        losing_country = F.when(precedence() < F.col("holder"), F.col("holder.country")).otherwise(F.col("country"))
+        taken_back = contests.select(*DUPLICATE_KEY, losing_country.alias("country"), F.lit(-1).alias("sign"))
+        signed = arrived.select(*DUPLICATE_KEY, "country", F.lit(1).cast("bigint").alias("sign")).union(taken_back)
         sign = F.col("sign")
         return split_by_line_type(interpret_lines(signed, self.rules)).select(
             F.to_date("invoice_ts").alias("invoice_date"),

@@ -20,9 +20,10 @@ from ordermill.semantic import LiveSalesModel, query_star
 from ordermill.sources.schemas import FACT, KEPT_LINES
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import literal_frame
+from ordermill.streaming.market_sales import DailyMarketSales
 from tests.comparison import assert_same_rows
 from tests.metrics import shuffles_of
-from tests.samples import bronze, line, write_tables
+from tests.samples import HOME, bronze, line, write_tables
 
 LINES = 12_000
 ORDERS = [line(f"7{n // 200:05}", f"2000{n % 4}", quantity=n + 1, customer=100 + n // 4000) for n in range(LINES)]
@@ -165,3 +166,13 @@ def test_a_running_distinct_count_shuffles_its_members_once(spark):
         months = query_star(model, ["orders"], ["dim_date.month_start"], time_calc="qtd").collect()
     assert [month.orders for month in months if month.orders] == [LINES] * 3
     assert shuffled["rows"] < 1.5 * LINES
+
+
+def test_a_batch_shuffles_only_the_earlier_lines_of_its_own_invoices(spark, orders_dir, tmp_path, as_if_large):
+    job = DailyMarketSales(spark, str(tmp_path))
+    job.store_batch(job.prepare(inputs.bronze(spark, orders_dir)), 0)
+    resent = line("700000", "20000", customer=100, country="Spain", sheet="p0", load=1)
+    with shuffles_of(spark) as shuffled:
+        job.store_batch(job.prepare(bronze(spark, [resent, ORDERS[1]])), 1)
+    assert {row.country: row.line_count for row in job.result().collect()} == {HOME: LINES - 1, "Spain": 1}
+    assert shuffled["rows"] < LINES / 10
