@@ -63,12 +63,12 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that are ordered together, with confidence and lift."""
-    return baskets.product_pair_affinity(inputs.kept(spark, data_dir))
+    return baskets.product_pair_affinity(inputs.kept(spark, data_dir, by_invoice=True))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products, of any size, that are often ordered together."""
-    return baskets.frequent_baskets(inputs.kept(spark, data_dir))
+    return baskets.frequent_baskets(inputs.kept(spark, data_dir, by_invoice=True))
 
 
 def approx_profile_cardinality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

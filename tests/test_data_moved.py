@@ -15,7 +15,7 @@ from ordermill.operators.star import product_activity
 from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.incremental import merge_into_silver
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
-from ordermill.queries import inputs, layers, updates
+from ordermill.queries import inputs, insights, layers, updates
 from ordermill.semantic import LiveSalesModel, query_star
 from ordermill.sources.schemas import FACT, KEPT_LINES
 from ordermill.sources.scratch import materialize
@@ -176,3 +176,12 @@ def test_a_batch_shuffles_only_the_earlier_lines_of_its_own_invoices(spark, orde
         job.store_batch(job.prepare(bronze(spark, [resent, ORDERS[1]])), 1)
     assert {row.country: row.line_count for row in job.result().collect()} == {HOME: LINES - 1, "Spain": 1}
     assert shuffled["rows"] < LINES / 10
+
+
+def test_baskets_are_listed_and_counted_in_the_shuffle_that_collapses_copies(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    orders = [line(f"7{n // 10:05}", f"2000{n % 10}") for n in range(LINES)]
+    with shuffles_of(spark) as shuffled:
+        pairs = insights.product_pair_affinity(spark, write_tables(tmp_path, bronze_lines=orders)).collect()
+    assert [pair.pair_baskets for pair in pairs] == [LINES // 10] * 45
+    assert shuffled["rows"] < 3 * LINES
