@@ -122,7 +122,12 @@ def _selected_days(model: SalesModel, by: Sequence[str], where: Filters) -> Data
 
 
 def _evaluate_parts(
-    model: SalesModel, parts: Mapping[Part, str], by: Sequence[str], where: Filters, totals: _Totals
+    model: SalesModel,
+    parts: Mapping[Part, str],
+    by: Sequence[str],
+    where: Filters,
+    totals: _Totals,
+    is_regrouped: bool = True,
 ) -> DataFrame:
     """Compute all parts. Those whose own filter replaces a slice of the query are computed without that slice."""
     sliced = {*by, *where}
@@ -134,7 +139,8 @@ def _evaluate_parts(
     for lifted, some_parts in parts_by_lifted.items():
         groups = [attribute for attribute in by if attribute not in lifted]
         filters = {attribute: test for attribute, test in where.items() if attribute not in lifted}
-        values = totals(Tally.of(model, some_parts, groups, filters), list(map(attribute_column, groups)))
+        tally = Tally.of(model, some_parts, groups, filters, is_regrouped)
+        values = totals(tally, list(map(attribute_column, groups)))
         if cells is None:
             cells = values
         else:
@@ -160,7 +166,8 @@ def _without_time(
     binding = {name: test for name, test in where.items() if not any(name in part.where for part in parts)}
     if any(map(_is_on_calendar, binding)):
         model = model.skipping_other_days(lambda: _selected_days(model, (), binding))
-    return _evaluate_parts(model, parts, by, where, totals)
+    is_regrouped = len(levels) > 1 or set(levels.columns[0]) != set(map(attribute_column, by))
+    return _evaluate_parts(model, parts, by, where, totals, is_regrouped)
 
 
 def _over_time(

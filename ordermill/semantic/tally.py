@@ -1,6 +1,6 @@
 """Fact rows reduced to what the parts of some measures need, in a form that can still be regrouped exactly."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.keys import packed
-from ordermill.operators.joins import stack
+from ordermill.operators.joins import hot_in_sample, key_hash, shuffle_partitions, stack
 from ordermill.semantic.attributes import attribute_column, matches
 from ordermill.semantic.measures import Aggregate, DistinctCount, Part, Sum
 from ordermill.semantic.model import Filters, SalesModel
@@ -30,9 +30,22 @@ def grouped(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column])
     return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
 
 
+def _gather_small_cells(rows: DataFrame, cell: Sequence[str], sample: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of cells that would swamp a task, as they lie, and the other rows with each cell in one task."""
+    is_swamping = key_hash(cell).isin(list(hot_in_sample(sample.select(key_hash(cell), F.lit(1)))))
+    return rows.where(is_swamping), rows.where(~is_swamping).repartition(shuffle_partitions(rows.sparkSession), *cell)
+
+
+def _as_members(rows: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+    counted = (
+        F.struct(F.lit(name).alias(COUNTED_IN), packed(F.col(name).cast("string")).alias(MEMBER)) for name in names
+    )
+    return rows.select(*keys, F.inline(F.array(*counted))).where(F.isnotnull(MEMBER))
+
+
 @dataclass(frozen=True)
 class Tally:
-    """Three frames with the same key columns, one for each kind of part.
+    """Frames with the same key columns, one for each kind of part.
 
     They are shuffled apart because their sizes differ so much: sums shrink to a row per cell and task, while
     distinct counts keep a narrow row per member.
@@ -42,38 +55,53 @@ class Tally:
         amounts: A column per `Sum`. Every fact row is in it, so it also tells which cells have rows.
         members: Rows that name a `DistinctCount` in `COUNTED_IN` and one of its values, `packed`, in `MEMBER`.
         values: A column per `Aggregate`, never reduced.
+        gathered: The members of cells that lie in one task each. These cells have no rows in `members`.
     """
 
     parts: Mapping[Part, str]
     amounts: DataFrame
     members: DataFrame | None
     values: DataFrame | None
+    gathered: DataFrame | None = None
 
     @classmethod
-    def of(cls, model: SalesModel, parts: Mapping[Part, str], by: Sequence[str], where: Filters | None = None) -> Self:
-        """The tally of the fact rows that pass the filters, keyed by `invoice_date` and the attributes in `by`."""
+    def of(
+        cls,
+        model: SalesModel,
+        parts: Mapping[Part, str],
+        by: Sequence[str],
+        where: Filters | None = None,
+        is_regrouped: bool = True,
+    ) -> Self:
+        """The tally of the fact rows that pass the filters, keyed by `invoice_date` and the attributes in `by`.
+
+        Unless it `is_regrouped`, it may only be totalled by exactly those attributes. Where they can make a cell per
+        product or customer, small cells are then `gathered`: spread over all tasks, they would take a shuffled row
+        for each member and nearly as many again for their partial counts.
+        """
         attributes = [*by, *(attribute for part in parts for attribute in part.where)]
-        keys = ["invoice_date", *map(attribute_column, by)]
-        lines = model.lines(attributes, where)
+        cell = list(map(attribute_column, by))
+        keys = ["invoice_date", *cell]
+        lines, sample = model.sampled_lines(attributes, where)
 
-        def inputs(kind: type[Part]) -> DataFrame:
-            return lines.select(*keys, *(_input(part).alias(name) for part, name in _of_kind(parts, kind).items()))
+        def inputs(kind: type[Part], rows: DataFrame = lines) -> DataFrame:
+            return rows.select(*keys, *(_input(part).alias(name) for part, name in _of_kind(parts, kind).items()))
 
-        members = None
+        members = gathered = None
         if counts := _of_kind(parts, DistinctCount):
             cheaper = model.lines_with_repeats(attributes, where)
             available = [] if cheaper is None else cheaper.columns
             rows = cheaper if all(isinstance(part.value, str) and part.value in available for part in counts) else lines
-            counted = (
-                F.struct(F.lit(name).alias(COUNTED_IN), packed(_input(part).cast("string")).alias(MEMBER))
-                for part, name in counts.items()
-            )
-            members = rows.select(*keys, F.inline(F.array(*counted))).where(F.isnotnull(MEMBER))
-        return cls(parts, inputs(Sum), members, inputs(Aggregate) if _of_kind(parts, Aggregate) else None)
+            counted = inputs(DistinctCount, rows)
+            if not is_regrouped and model.joins_growing_dimension(by):
+                counted, together = _gather_small_cells(counted, cell, sample())
+                gathered = _as_members(together, keys, counts.values())
+            members = _as_members(counted, keys, counts.values())
+        return cls(parts, inputs(Sum), members, inputs(Aggregate) if _of_kind(parts, Aggregate) else None, gathered)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply the same step, such as a join that adds key columns, to each frame."""
-        frames = (self.amounts, self.members, self.values)
+        frames = (self.amounts, self.members, self.values, self.gathered)
         return type(self)(self.parts, *(None if frame is None else step(frame) for frame in frames))
 
     def map_members(self, step: Callable[[DataFrame], DataFrame]) -> Self:
@@ -100,6 +128,8 @@ class Tally:
             names = _of_kind(self.parts, DistinctCount).values()
             counts = [F.count_if(F.col(COUNTED_IN) == name).alias(name) for name in names]
             totals.append(compacted.members.groupBy(*keys).agg(*counts))
+            if self.gathered is not None:
+                totals.append(self.gathered.select(*keys, COUNTED_IN, MEMBER).distinct().groupBy(*keys).agg(*counts))
         if self.values is not None:
             others = [part.function(F.col(name)).alias(name) for part, name in _of_kind(self.parts, Aggregate).items()]
             totals.append(self.values.groupBy(*keys).agg(*others))

@@ -16,7 +16,7 @@ from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.incremental import merge_into_silver
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs, insights, layers, updates
-from ordermill.semantic import LiveSalesModel, query_star
+from ordermill.semantic import LiveSalesModel, query_star, rollup
 from ordermill.sources.schemas import FACT, KEPT_LINES
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import literal_frame
@@ -185,3 +185,17 @@ def test_baskets_are_listed_and_counted_in_the_shuffle_that_collapses_copies(spa
         pairs = insights.product_pair_affinity(spark, write_tables(tmp_path, bronze_lines=orders)).collect()
     assert [pair.pair_baskets for pair in pairs] == [LINES // 10] * 45
     assert shuffled["rows"] < 3 * LINES
+
+
+def test_small_cells_are_counted_in_one_shuffle_and_a_huge_cell_is_still_exact(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = ["COMMON" if code % 4 == 0 else f"NAME {code // 2}" for code in range(400)]
+    orders = [line(f"7{n // 2:05}", f"2{n % 400:04}", names[n % 400], customer=n // 2) for n in range(LINES)]
+    model, by = LiveSalesModel(bronze(spark, orders)).for_several_queries(), ["dim_product.description"]
+    report = query_star(model, by=by)
+    with shuffles_of(spark) as shuffled:
+        counts = {row.description: (row.orders, row.customers, row.products_sold) for row in report.collect()}
+    assert counts["COMMON"] == (3000, 3000, 100) and counts["NAME 1"] == (30, 30, 2)
+    assert shuffled["rows"] < 1.5 * LINES
+    with_total = query_star(model, by=by, levels=rollup("description"))
+    assert_same_rows(report, with_total.where("level_name != 'total'").drop("level_name"))
