@@ -82,7 +82,7 @@ class Tally:
         attributes = [*by, *(attribute for part in parts for attribute in part.where)]
         cell = list(map(attribute_column, by))
         keys = ["invoice_date", *cell]
-        lines, sample = model.sampled_lines(attributes, where)
+        lines, sample = model.sampled_lines(attributes, where, is_reread=len(_of_kind(parts, Sum)) < len(parts))
 
         def inputs(kind: type[Part], rows: DataFrame = lines) -> DataFrame:
             return rows.select(*keys, *(_input(part).alias(name) for part, name in _of_kind(parts, kind).items()))

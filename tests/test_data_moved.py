@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 from ordermill.analyses.tie_out import member_tie_out
 from ordermill.functions.keys import packed, surrogate_key
 from ordermill.operators.checks import ForeignKey, run_checks
-from ordermill.operators.cleaning import Layout, kept_lines, plan_layout, rank_duplicates, take_census
+from ordermill.operators.cleaning import (
+    Layout,
+    collapse_by_hash,
+    collapse_duplicates,
+    kept_lines,
+    plan_layout,
+    rank_duplicates,
+    take_census,
+)
 from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
 from ordermill.operators.star import product_activity
 from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.incremental import merge_into_silver
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
-from ordermill.queries import inputs, insights, layers, updates
+from ordermill.queries import inputs, insights, layers, reports, updates
 from ordermill.semantic import LiveSalesModel, query_star, rollup
 from ordermill.sources.schemas import FACT, KEPT_LINES
 from ordermill.sources.scratch import materialize
@@ -199,3 +207,20 @@ def test_small_cells_are_counted_in_one_shuffle_and_a_huge_cell_is_still_exact(s
     assert shuffled["rows"] < 1.5 * LINES
     with_total = query_star(model, by=by, levels=rollup("description"))
     assert_same_rows(report, with_total.where("level_name != 'total'").drop("level_name"))
+
+
+def test_sums_and_distinct_counts_share_the_shuffle_that_joins_a_large_dimension(spark, orders_dir, as_if_large):
+    report = reports.measures_by_customer_market(spark, orders_dir)
+    with shuffles_of(spark) as shuffled:
+        (market,) = report.collect()
+    assert (market.customer_country, market.orders, market.customers, market.products_sold) == (HOME, 60, 3, 4)
+    assert market.units_sold == LINES * (LINES + 1) // 2
+    assert shuffled["rows"] < 1.1 * LINES
+
+
+def test_collapsing_by_hash_gives_the_same_lines_and_shuffles_few_of_them(spark, awkward_dir, orders_dir):
+    awkward = inputs.staged(spark, awkward_dir)
+    assert_same_rows(collapse_by_hash(awkward), collapse_duplicates(awkward))
+    with shuffles_of(spark) as shuffled:
+        assert len(collapse_by_hash(inputs.staged(spark, orders_dir)).collect()) == LINES
+    assert shuffled["bytes"] < 10 * LINES
