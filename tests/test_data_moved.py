@@ -19,7 +19,7 @@ from ordermill.operators.cleaning import (
     take_census,
 )
 from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
-from ordermill.operators.star import product_activity
+from ordermill.operators.star import build_product_dim, product_activity
 from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.incremental import merge_into_silver
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
@@ -224,3 +224,13 @@ def test_collapsing_by_hash_gives_the_same_lines_and_shuffles_few_of_them(spark,
     with shuffles_of(spark) as shuffled:
         assert len(collapse_by_hash(inputs.staged(spark, orders_dir)).collect()) == LINES
     assert shuffled["bytes"] < 10 * LINES
+
+
+def test_the_totals_and_names_of_products_share_one_shuffle(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    orders = [line(f"7{n // 200:05}", f"2{n % 200:04}") for n in range(LINES)]
+    kept = materialize(kept_lines(bronze(spark, orders)).repartitionByRange(60, "invoice_no"))
+    with shuffles_of(spark) as shuffled:
+        products = build_product_dim(kept).collect()
+    assert [(row.description, row.invoice_count, row.units_sold) for row in products] == [("blue mug", 60, 60)] * 200
+    assert shuffled["rows"] < 1.3 * LINES
