@@ -1,6 +1,8 @@
 """How much the jobs shuffle and store for each line. The orders here are made up for the tests."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,8 @@ from ordermill.analyses.tie_out import member_tie_out
 from ordermill.functions.keys import packed, surrogate_key
 from ordermill.operators.checks import ForeignKey, run_checks
 from ordermill.operators.cleaning import (
+    COPY_DETAILS,
+    DUPLICATE_KEY,
     Layout,
     collapse_by_hash,
     collapse_duplicates,
@@ -234,3 +238,20 @@ def test_the_totals_and_names_of_products_share_one_shuffle(spark, configure):
         products = build_product_dim(kept).collect()
     assert [(row.description, row.invoice_count, row.units_sold) for row in products] == [("blue mug", 60, 60)] * 200
     assert shuffled["rows"] < 1.3 * LINES
+
+
+def test_ranking_shuffles_what_a_booking_shares_in_less_space_than_key_order_takes(spark, tmp_path):
+    draw, orders = Random(0).randrange, []
+    for number in range(LINES // 10):
+        time, customer = datetime(2020, 1, 1) + timedelta(minutes=draw(40_000)), draw(10**6)
+        country = f"market {customer % 40}"
+        for code in (draw(10**4) for _ in range(10)):
+            name = "hand-painted stoneware mug with a lid"[: 10 + code % 27]
+            orders.append(line(f"7{number:05}", f"2{code:04}", name, draw(50), time, code / 100, customer, country))
+    staged = inputs.staged(spark, write_tables(tmp_path, bronze_lines=orders))
+    layout = plan_layout(take_census(staged))
+    with shuffles_of(spark) as in_key_order:
+        layout.deal(staged.selectExpr(*DUPLICATE_KEY, *COPY_DETAILS, "1 as copies", "true as is_survivor")).collect()
+    with shuffles_of(spark) as shuffled:
+        assert len(rank_duplicates(staged, layout=layout).collect()) == LINES
+    assert shuffled["bytes"] < 0.95 * in_key_order["bytes"]
