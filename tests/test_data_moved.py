@@ -23,13 +23,13 @@ from ordermill.operators.cleaning import (
     take_census,
 )
 from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
-from ordermill.operators.star import build_product_dim, product_activity
+from ordermill.operators.star import build_customer_dim, build_product_dim, product_activity
 from ordermill.operators.summaries import list_product_invoices
-from ordermill.plans.incremental import merge_into_silver
+from ordermill.plans.incremental import merge_into_silver, upsert_dimension
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs, insights, layers, reports, updates
 from ordermill.semantic import LiveSalesModel, query_star, rollup
-from ordermill.sources.schemas import FACT, KEPT_LINES
+from ordermill.sources.schemas import DIM_CUSTOMER, FACT, KEPT_LINES
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import literal_frame
 from ordermill.streaming.market_sales import DailyMarketSales
@@ -255,3 +255,14 @@ def test_ranking_shuffles_what_a_booking_shares_in_less_space_than_key_order_tak
     with shuffles_of(spark) as shuffled:
         assert len(rank_duplicates(staged, layout=layout).collect()) == LINES
     assert shuffled["bytes"] < 0.95 * in_key_order["bytes"]
+
+
+def test_an_upsert_does_not_shuffle_the_history_of_untouched_customers(spark, tmp_path, as_if_large):
+    warehouse = Warehouse(spark, tmp_path)
+    store_silver(warehouse, bronze(spark, [line(f"7{n:05}", customer=n % 100) for n in range(LINES)]))
+    upsert_dimension(warehouse, DIM_CUSTOMER)
+    merge_into_silver(warehouse, bronze(spark, [line("800001", time="2020-02-15 10:00", customer=7, load=1)]))
+    with shuffles_of(spark) as shuffled:
+        upsert_dimension(warehouse, DIM_CUSTOMER)
+    assert_same_rows(warehouse.read(DIM_CUSTOMER), build_customer_dim(warehouse.read(KEPT_LINES)))
+    assert shuffled["rows"] < LINES / 10
