@@ -23,7 +23,7 @@ from ordermill.operators.cleaning import (
     take_census,
 )
 from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
-from ordermill.operators.star import build_customer_dim, build_product_dim, product_activity
+from ordermill.operators.star import build_country_dim, build_customer_dim, build_product_dim, product_activity
 from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.incremental import merge_into_silver, upsert_dimension
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
@@ -266,3 +266,12 @@ def test_an_upsert_does_not_shuffle_the_history_of_untouched_customers(spark, tm
         upsert_dimension(warehouse, DIM_CUSTOMER)
     assert_same_rows(warehouse.read(DIM_CUSTOMER), build_customer_dim(warehouse.read(KEPT_LINES)))
     assert shuffled["rows"] < LINES / 10
+
+
+def test_the_countries_are_built_with_one_shuffle_of_the_invoices(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    kept = materialize(kept_lines(bronze(spark, [line(f"7{n:05}", customer=n % 100) for n in range(LINES)])))
+    with shuffles_of(spark) as shuffled:
+        (home,) = build_country_dim(kept).collect()
+    assert (home.invoice_count, home.customer_count, home.gross_sales) == (LINES, 100, 2.5 * LINES)
+    assert shuffled["rows"] < 1.1 * LINES
