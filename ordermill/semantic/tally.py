@@ -1,17 +1,19 @@
 """Fact rows reduced to what the parts of some measures need, in a form that can still be regrouped exactly."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ordermill.functions.keys import packed
 from ordermill.operators.joins import hot_in_sample, key_hash, shuffle_partitions, stack
 from ordermill.semantic.attributes import attribute_column, matches
 from ordermill.semantic.measures import Aggregate, DistinctCount, Part, Sum
-from ordermill.semantic.model import Filters, SalesModel
+from ordermill.semantic.model import Filters, SalesModel, SampledLines
+from ordermill.sources.schemas import DIM_CUSTOMER, DIM_PRODUCT
 
 COUNTED_IN = "_counted_in"
 MEMBER = "_member"
@@ -43,6 +45,19 @@ def _as_members(rows: DataFrame, keys: Sequence[str], names: Iterable[str]) -> D
     return rows.select(*keys, F.inline(F.array(*counted))).where(F.isnotnull(MEMBER))
 
 
+def _sums_shrink_before_join(model: SalesModel, sums: Iterable[Part], attributes: Iterable[str]) -> bool:
+    """Whether customers are looked up, who have many lines in a task, but neither products nor what a sum needs."""
+    joined = model.joined_dimensions(attributes)
+    needed = model.joined_dimensions(attribute for part in sums for attribute in part.where)
+    return DIM_CUSTOMER in joined and DIM_PRODUCT not in joined and not needed
+
+
+def _sums_by_join_key(source: SampledLines, sums: Mapping[Part, str], cell: Sequence[str]) -> DataFrame:
+    on_row = [name for name in cell if name in source.unjoined.columns]
+    totals = (F.sum(_input(part)).alias(name) for part, name in sums.items())
+    return source.join(source.unjoined.groupBy(*source.keys, *on_row).agg(*totals)).select(*cell, *sums.values())
+
+
 @dataclass(frozen=True)
 class Tally:
     """Frames with the same key columns, one for each kind of part.
@@ -56,6 +71,7 @@ class Tally:
         members: Rows that name a `DistinctCount` in `COUNTED_IN` and one of its values, `packed`, in `MEMBER`.
         values: A column per `Aggregate`, never reduced.
         gathered: The members of cells that lie in one task each. These cells have no rows in `members`.
+        sum_types: The types of amounts that were added up before a join. Adding them up again does not widen them.
     """
 
     parts: Mapping[Part, str]
@@ -63,6 +79,7 @@ class Tally:
     members: DataFrame | None
     values: DataFrame | None
     gathered: DataFrame | None = None
+    sum_types: Mapping[str, DataType] = field(default_factory=dict)
 
     @classmethod
     def of(
@@ -77,12 +94,16 @@ class Tally:
 
         Unless it `is_regrouped`, it may only be totalled by exactly those attributes. Where they can make a cell per
         product or customer, small cells are then `gathered`: spread over all tasks, they would take a shuffled row
-        for each member and nearly as many again for their partial counts.
+        for each member and nearly as many again for their partial counts. Sums are then also added up before
+        customers are looked up, so that only the counted columns of each line go through that join.
         """
         attributes = [*by, *(attribute for part in parts for attribute in part.where)]
         cell = list(map(attribute_column, by))
         keys = ["invoice_date", *cell]
-        lines, sample = model.sampled_lines(attributes, where, is_reread=len(_of_kind(parts, Sum)) < len(parts))
+        sums = _of_kind(parts, Sum)
+        adds_first = sums and not is_regrouped and _sums_shrink_before_join(model, sums, [*attributes, *(where or ())])
+        source = model.sampled_lines(attributes, where, is_reread=not adds_first and len(sums) < len(parts))
+        lines = source.lines
 
         def inputs(kind: type[Part], rows: DataFrame = lines) -> DataFrame:
             return rows.select(*keys, *(_input(part).alias(name) for part, name in _of_kind(parts, kind).items()))
@@ -94,15 +115,20 @@ class Tally:
             rows = cheaper if all(isinstance(part.value, str) and part.value in available for part in counts) else lines
             counted = inputs(DistinctCount, rows)
             if not is_regrouped and model.joins_growing_dimension(by):
-                counted, together = _gather_small_cells(counted, cell, sample())
+                counted, together = _gather_small_cells(counted, cell, source.sample())
                 gathered = _as_members(together, keys, counts.values())
             members = _as_members(counted, keys, counts.values())
-        return cls(parts, inputs(Sum), members, inputs(Aggregate) if _of_kind(parts, Aggregate) else None, gathered)
+        values = inputs(Aggregate) if _of_kind(parts, Aggregate) else None
+        if not adds_first:
+            return cls(parts, inputs(Sum), members, values, gathered)
+        amounts = _sums_by_join_key(source, sums, cell)
+        sum_types = {name: amounts.schema[name].dataType for name in sums.values()}
+        return cls(parts, amounts, members, values, gathered, sum_types)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply the same step, such as a join that adds key columns, to each frame."""
         frames = (self.amounts, self.members, self.values, self.gathered)
-        return type(self)(self.parts, *(None if frame is None else step(frame) for frame in frames))
+        return type(self)(self.parts, *(None if frame is None else step(frame) for frame in frames), self.sum_types)
 
     def map_members(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step to the members alone."""
@@ -111,7 +137,8 @@ class Tally:
     def add_up_amounts(self, keys: Sequence[str]) -> Self:
         """Reduce the amounts to one row per key."""
         sums = [F.sum(name).alias(name) for name in _of_kind(self.parts, Sum).values()]
-        return replace(self, amounts=grouped(self.amounts, keys, sums))
+        typed = {name: F.col(name).cast(sum_type) for name, sum_type in self.sum_types.items()}
+        return replace(self, amounts=grouped(self.amounts, keys, sums).withColumns(typed))
 
     def compact(self, keys: Sequence[str]) -> Self:
         """Add up amounts and drop repeated members per key. Do so before rows are copied to several cells."""

@@ -28,7 +28,8 @@ from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.incremental import merge_into_silver, upsert_dimension
 from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
 from ordermill.queries import inputs, insights, layers, reports, updates
-from ordermill.semantic import LiveSalesModel, query_star, rollup
+from ordermill.semantic import LiveSalesModel, Measure, Sum, query_star, rollup
+from ordermill.semantic.attributes import attribute_column
 from ordermill.sources.schemas import DIM_CUSTOMER, FACT, KEPT_LINES
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import literal_frame
@@ -275,3 +276,35 @@ def test_the_countries_are_built_with_one_shuffle_of_the_invoices(spark, configu
         (home,) = build_country_dim(kept).collect()
     assert (home.invoice_count, home.customer_count, home.gross_sales) == (LINES, 100, 2.5 * LINES)
     assert shuffled["rows"] < 1.1 * LINES
+
+
+def test_amounts_stay_out_of_the_shuffle_that_joins_the_customers(spark, as_if_large):
+    draw = Random(0).randrange
+    orders = [
+        line(f"7{n // 20:05}", f"2{draw(50):04}", quantity=draw(10**4), price=draw(10**5) / 100, customer=n // 200)
+        for n in range(LINES)
+    ]
+    model = LiveSalesModel(bronze(spark, orders)).for_several_queries()
+    by = ["dim_customer.country", "dim_country.country"]
+    report, whole_lines = query_star(model, by=by), model.sampled_lines(by, None, is_reread=True).lines
+    with shuffles_of(spark) as with_amounts:
+        (net_sales,) = whole_lines.agg(F.sum("line_amount")).first()
+    with shuffles_of(spark) as shuffled:
+        (market,) = report.collect()
+    assert (market.net_sales, market.orders, market.customers, market.products_sold) == (net_sales, 600, 60, 50)
+    assert shuffled["bytes"] < 0.75 * with_amounts["bytes"]
+
+
+def test_sums_taken_before_the_join_keep_their_values_and_types(spark, awkward_dir, as_if_large):
+    model, by = inputs.model(spark, awkward_dir), {"home": "dim_customer.country", "market": "dim_country.country"}
+    report = query_star(model, ["net_sales", Measure("prices", (Sum("unit_price"),))], by)
+    cells = model.lines(by.values()).groupBy(*(F.col(attribute_column(by[name])).alias(name) for name in by))
+    expected = cells.agg(F.sum("line_amount").alias("net_sales"), F.sum("unit_price").alias("prices"))
+    assert report.dtypes == expected.dtypes
+    assert_same_rows(report, expected)
+
+
+def test_descriptions_are_copied_only_once_a_report_needs_the_products(spark, orders_dir):
+    model = inputs.model(spark, orders_dir)
+    assert "description" not in model.lines(["dim_customer.country"]).columns
+    assert query_star(model, ["orders"], ["dim_product.description"]).collect() == [("blue mug", 60)]
