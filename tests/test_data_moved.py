@@ -308,3 +308,14 @@ def test_descriptions_are_copied_only_once_a_report_needs_the_products(spark, or
     model = inputs.model(spark, orders_dir)
     assert "description" not in model.lines(["dim_customer.country"]).columns
     assert query_star(model, ["orders"], ["dim_product.description"]).collect() == [("blue mug", 60)]
+
+
+def test_more_tasks_do_not_add_partial_invoice_counts_and_a_best_seller_is_still_exact(spark, configure, as_if_large):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    orders = [line(f"7{n // 200:05}", f"2{n % 200:04}") for n in range(LINES)]
+    best_seller = [line(f"8{n // 2:05}", "30000", quantity=n) for n in range(4000)]
+    kept = materialize(kept_lines(bronze(spark, [*orders, *best_seller, line(None, "40000")])).coalesce(1))
+    with shuffles_of(spark) as shuffled:
+        counts = {row.stock_code: row.invoice_count for row in product_activity(kept).collect()}
+    assert counts == {f"2{n:04}": 60 for n in range(200)} | {"30000": 2000, "40000": 0}
+    assert shuffled["rows"] < 1.15 * (LINES + 2000)
