@@ -319,3 +319,26 @@ def test_more_tasks_do_not_add_partial_invoice_counts_and_a_best_seller_is_still
         counts = {row.stock_code: row.invoice_count for row in product_activity(kept).collect()}
     assert counts == {f"2{n:04}": 60 for n in range(200)} | {"30000": 2000, "40000": 0}
     assert shuffled["rows"] < 1.15 * (LINES + 2000)
+
+
+def test_ranking_shuffles_the_usual_names_as_numbers_and_gives_every_name_back(spark, tmp_path):
+    draw = Random(0)
+    names = [draw.randbytes(40).hex() for _ in range(1000)]
+    wordings = [(f"2{code:04}", names[code]) for code in draw.choices(range(1000), k=200_000)]
+    wordings += [("20000", None), (None, names[0]), ("20000", names[0].upper()), ("20000", names[0] * 50)] * 2
+    orders = [line(f"7{n // 20:05}", *wording) for n, wording in enumerate(wordings)]
+    staged = inputs.staged(spark, write_tables(tmp_path, bronze_lines=orders))
+    layout = plan_layout(take_census(staged))
+    with shuffles_of(spark) as shuffled:
+        ranked = materialize(rank_duplicates(staged, layout=layout))
+    assert ranked.count() == len(orders) and ranked.exceptAll(rank_duplicates(staged)).isEmpty()
+    assert shuffled["bytes"] < 40 * len(orders)
+
+
+def test_a_foreign_key_is_not_shuffled_once_for_every_file(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    fact = materialize(spark.range(LINES, numPartitions=60).select((F.col("id") % 200).alias("key")))
+    tables = {"fact": fact, "parent": spark.range(199).toDF("key")}
+    with shuffles_of(spark) as shuffled:
+        assert run_checks([ForeignKey("fact", "key", "parent")], tables).first().failures == 60
+    assert shuffled["rows"] < LINES / 4
