@@ -56,3 +56,12 @@ def shuffles_of(spark):
         yield shuffled
     for written in (event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event):
         shuffled.update(rows=written["Shuffle Records Written"], bytes=written["Shuffle Bytes Written"])
+
+
+@contextmanager
+def memory_of(spark):
+    """After the block, the most bytes that each task in it held for sorting, grouping and joining."""
+    peaks = []
+    with _logged_events(spark) as events:
+        yield peaks
+    peaks.extend(event["Task Metrics"]["Peak Execution Memory"] for event in events if "Task Metrics" in event)

@@ -30,12 +30,14 @@ from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store
 from ordermill.queries import inputs, insights, layers, reports, updates
 from ordermill.semantic import LiveSalesModel, Measure, Sum, query_star, rollup
 from ordermill.semantic.attributes import attribute_column
+from ordermill.session import with_settings
 from ordermill.sources.schemas import DIM_CUSTOMER, FACT, KEPT_LINES
 from ordermill.sources.scratch import materialize
+from ordermill.sources.store import Table, TableStore
 from ordermill.sources.tables import literal_frame
 from ordermill.streaming.market_sales import DailyMarketSales
 from tests.comparison import assert_same_rows
-from tests.metrics import shuffles_of
+from tests.metrics import memory_of, shuffles_of
 from tests.samples import HOME, bronze, line, write_tables
 
 LINES = 12_000
@@ -342,3 +344,31 @@ def test_a_foreign_key_is_not_shuffled_once_for_every_file(spark, configure):
     with shuffles_of(spark) as shuffled:
         assert run_checks([ForeignKey("fact", "key", "parent")], tables).first().failures == 60
     assert shuffled["rows"] < LINES / 4
+
+
+def test_the_fact_is_stored_by_month_without_holding_its_lines_in_memory(spark, tmp_path):
+    times = [None, *(f"2020-{month:02}-15 10:00" for month in range(1, 13))]
+    landed, warehouse = bronze(spark, [line("700001", time=time) for time in times]), Warehouse(spark, tmp_path)
+    store_silver(warehouse, landed)
+    with memory_of(spark) as peaks:
+        store_gold(warehouse, [FACT])
+    assert max(peaks) == 0
+    stored = warehouse.read(FACT, keep_month=True).select("invoice_month", "date_key")
+    assert_same_rows(stored, [(0, None), *((month, month * 100 + 15) for month in range(202001, 202013))])
+
+
+def test_a_session_with_other_settings_keeps_the_rest_and_leaves_the_first_alone(spark, configure):
+    inherited = {"spark.sql.files.maxPartitionBytes": "3m", "fs.example.region": "north"}
+    changed = "spark.sql.ansi.enabled"
+    configure(inherited | {changed: "true"})
+    twin = with_settings(spark, {changed: "false"})
+    assert inherited.items() <= twin.conf.getAll.items()
+    assert (spark.conf.get(changed), twin.conf.get(changed)) == ("true", "false")
+
+
+def test_the_keys_of_a_wide_range_are_stored_once_in_a_file(spark, tmp_path):
+    lines = spark.range(360_000, numPartitions=1).selectExpr("id div 2 % 60000 as stock_code")
+    store = TableStore(spark, tmp_path, {"sales": Table("sales", "product_key string")})
+    store.replace({"sales": lines.select(surrogate_key("stock_code").alias("product_key"))})
+    assert store.read("sales").groupBy("product_key").count().where("count = 6").count() == 60_000
+    assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 6 * 360_000
