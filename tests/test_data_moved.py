@@ -23,10 +23,11 @@ from ordermill.operators.cleaning import (
     take_census,
 )
 from ordermill.operators.cooccurrence import frequent_items, frequent_pairs
+from ordermill.operators.staging import stage_lines
 from ordermill.operators.star import build_country_dim, build_customer_dim, build_product_dim, product_activity
 from ordermill.operators.summaries import list_product_invoices
 from ordermill.plans.incremental import merge_into_silver, upsert_dimension
-from ordermill.plans.warehouse import Warehouse, check_silver, store_gold, store_silver
+from ordermill.plans.warehouse import Warehouse, check_silver, count_loads, store_gold, store_silver
 from ordermill.queries import inputs, insights, layers, reports, updates
 from ordermill.semantic import LiveSalesModel, Measure, Sum, query_star, rollup
 from ordermill.semantic.attributes import attribute_column
@@ -372,3 +373,14 @@ def test_the_keys_of_a_wide_range_are_stored_once_in_a_file(spark, tmp_path):
     store.replace({"sales": lines.select(surrogate_key("stock_code").alias("product_key"))})
     assert store.read("sales").groupBy("product_key").count().where("count = 6").count() == 60_000
     assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 6 * 360_000
+
+
+def test_a_file_is_counted_once_however_many_months_and_sampled_lines_it_has(spark):
+    orders = [line(f"7{n:05}", time=f"2020-{n % 12 + 1:02}-15 10:00", sheet=f"p{n // 12}") for n in range(LINES)]
+    landed = materialize(bronze(spark, orders).withColumn("source_file", F.col("source_sheet")))
+    with shuffles_of(spark) as shuffled:
+        loads = count_loads(landed).collect()
+    assert [(load.row_count, load.line_amount) for load in loads] == [(12, 30)] * (LINES // 12)
+    assert shuffled["rows"] < 1.5 * len(loads)
+    layout = plan_layout(take_census(stage_lines(landed), "source_sheet"))
+    assert list(layout.month_rows.items()) == [(month, LINES // 12) for month in range(202001, 202013)]
